@@ -17,14 +17,23 @@ PLACEHOLDER_NPI = "9999999999"
 # The check digit is computed as if the NPI followed this card-issuer prefix.
 ISSUER_PREFIX = "80840"
 
+_WORD = 2**62
+
+
+def _plain_digits(whole: Column) -> Column:
+    """A whole double, exact up to 37 digits. Java's formatter alone would print zeros after the 17th."""
+    low = whole % F.lit(float(_WORD))
+    high = ((whole - low) / _WORD).try_cast("long")
+    exact = high.cast("decimal(19, 0)") * _WORD + low.try_cast("long")
+    return F.coalesce(exact.cast("string"), F.format_string("%.0f", whole))
+
 
 def npi_text(token: Column) -> Column:
     """A string's content, a number rounded half to even in plain digits, anything else as written.
 
     The first branches answer nearly all tokens without starting a JSON parser.
     """
-    whole = F.rint(token.try_cast("double"))
-    digits = F.coalesce(whole.try_cast("long").cast("string"), F.format_string("%.0f", whole))
+    digits = _plain_digits(F.rint(token.try_cast("double")))
     return (
         F.when(token.isNull() | (token == "null"), NULL_NPI_TEXT)
         .when(token.rlike(r"\A[0-9]{1,15}\z"), token)

@@ -3,14 +3,14 @@
 import json
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from ratelake.operators.matching import MATCH_ORDER, match_rates
 from ratelake.plans.conversion import FAILED_FETCHES, FILES, Conversion, RateOutput
 from ratelake.plans.loading import load_registry_extracts
 from ratelake.sinks.commits import OutputFolder
-from ratelake.sinks.formats import write_csv
+from ratelake.sinks.formats import six_decimals, write_csv
 from ratelake.sources import csv_files
 from ratelake.sources.remote import Fetcher
 from ratelake.storage import create_text, stage
@@ -61,14 +61,13 @@ def match_archived_csv(run_files: DataFrame, extracts: DataFrame, billing_code:
     return match_tables(rates, csv_files.parse_provider_files(run_files), registry, "run_id", output_dir)
 
 
-def match_csv_paths(
-    spark: SparkSession, registry_csv: list[str], provider_csv: str, rates_dir: str, billing_code: str, output_dir: str
-) -> MatchResult:
-    """Match from the CSV files of a single-document run. ``rates_dir`` is its ``in_network`` folder."""
-    rate_file = csv_files.RATE_FILE.format(code=billing_code).removeprefix(csv_files.RATE_FOLDER)
-    rates = csv_files.read_rate_csv(spark, f"{rates_dir}/{rate_file}").withColumn("run_id", F.lit(1))
-    members = csv_files.read_provider_csv(spark, provider_csv).withColumn("run_id", F.lit(1))
-    return match_tables(rates, members, csv_files.read_registry_csv(spark, registry_csv), "run_id", output_dir)
+def match_run_folder(run_dir: str, registry: DataFrame, billing_code: str, output_dir: str) -> MatchResult:
+    """Match from the provider CSV and the code's rate CSV in the folder of a single-document run."""
+    spark, run_id = registry.sparkSession, F.lit(1).cast("long")
+    rates = csv_files.read_rate_csv(spark, f"{run_dir}/{csv_files.RATE_FILE.format(code=billing_code)}")
+    members = csv_files.read_provider_csv(spark, f"{run_dir}/{csv_files.PROVIDER_FILE}")
+    rates, members = rates.withColumn("run_id", run_id), members.withColumn("run_id", run_id)
+    return match_tables(rates, members, registry, "run_id", output_dir)
 
 
 def match_converted(converted: RateOutput, registry: DataFrame, billing_code: str, output_dir: str) -> MatchResult:
@@ -85,4 +84,6 @@ def match_documents(
     run = output.begin()
     conversion.write(run, FILES, FAILED_FETCHES)
     rates = conversion.rates.where(F.col("billing_code") == billing_code)
+    # Amounts are rounded as the rate files round them, so both routes to a match agree.
+    rates = rates.withColumn("negotiated_rate", six_decimals(F.col("negotiated_rate")).cast("double"))
     return _commit_matches(match_rates(rates, conversion.providers, registry, "file_id"), "file_id", output, run)

@@ -149,7 +149,9 @@ def link_citations(
 
     left, right = timed(citations, "cited_at").alias("item"), timed(targets, "defined_at").alias("entry")
     same_key = [F.col(f"item.{name}") == F.col(f"entry.{name}") for name in (*GROUP, "salt")]
-    in_time = F.col("cited_at").between(F.col("defined_at") - F.lit(max_gap), F.col("defined_at") + F.lit(max_gap))
+    # An interval of seconds, because one of days would stretch with the session's daylight saving time.
+    gap = F.make_interval(secs=F.lit(max_gap.total_seconds()))
+    in_time = F.col("cited_at").between(F.col("defined_at") - gap, F.col("defined_at") + gap)
     links = left.join(right, [*same_key, in_time]).select(
         "item_id", "entry_id", "item.document_id", "item.provider_group_id", "n_citations"
     )
