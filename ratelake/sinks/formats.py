@@ -4,7 +4,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructField, StructType
 
-from ratelake.functions.text import or_empty
 from ratelake.schemas import GROUP, PROVIDER_ROW, RATE_ROW, TEXT, WHOLE, record, with_file_id
 from ratelake.storage import empty_table
 
@@ -24,8 +23,8 @@ _CSV_DIALECT = {
 
 def code_folder(billing_code: Column) -> Column:
     """A code's folder name: the code itself where that is safe on every store, else a digest of it."""
-    code = or_empty(billing_code)
-    return F.when(code.rlike(r"\A[A-Za-z0-9.-]{1,64}\z"), code).otherwise(F.concat(F.lit("~"), F.md5(code)))
+    digest = F.concat(F.lit("~"), F.coalesce(F.md5(billing_code), F.lit("null")))
+    return F.when(billing_code.rlike(r"\A[A-Za-z0-9.-]{1,64}\z"), billing_code).otherwise(digest)
 
 
 def six_decimals(amount: Column) -> Column:
