@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratelake.analytics.prices import GROUP, SERVICE, dollar_prices, provider_codes
+from ratelake.functions.hashing import row_hash
 from ratelake.functions.npi import has_valid_check_digit, is_ten_digits
 from ratelake.functions.text import clean_text, or_empty, strip_space
 from ratelake.operators.equal_sets import group_equal_sets
@@ -89,9 +90,7 @@ def frequent_amounts(rates: DataFrame, min_share: float = 0.002) -> DataFrame:
 
 def equal_fee_schedules(rates: DataFrame) -> DataFrame:
     """For each group, how many groups of its document have the very same price list."""
-    # Adding zero turns -0.0 into 0.0, so that equal amounts print alike.
-    lines = rates.withColumn("negotiated_rate", F.col("negotiated_rate") + 0.0).distinct()
-    return group_equal_sets(lines, ["document_id", "provider_reference"], within=("document_id",)).select(
+    return group_equal_sets(rates.distinct(), ["document_id", "provider_reference"], within=("document_id",)).select(
         "document_id",
         "provider_reference",
         F.col("set_size").alias("n_lines"),
@@ -104,7 +103,7 @@ def specialty_code_shares(rates: DataFrame, members: DataFrame, registry: DataFr
     """The share of each specialty that has a code, flagged when under one in ``rarity``."""
     specialties = registry.select("npi", "taxonomy_code").dropna().distinct()
     counts = provider_codes(rates, members).join(specialties, "npi").groupBy("taxonomy_code", "billing_code")
-    priced_groups = by_group(rates).dropna(subset="billing_code").select(GROUP).distinct()
+    priced_groups = stage(by_group(rates).dropna(subset="billing_code").select(GROUP).distinct(), "priced-groups")
     priced_npis = members.join(priced_groups, GROUP, "left_semi").select("npi").distinct()
     sizes = specialties.join(priced_npis, "npi").groupBy("taxonomy_code").agg(F.count("*").alias("n_specialty"))
     return (
@@ -159,18 +158,24 @@ def audit_sample(rates: DataFrame, n: int = 100, seed: int = 1) -> DataFrame:
 
     Each row gets an exponential waiting time from a hash, and the earliest rows win. Of a row's ``c`` copies
     only the ``n`` earliest can win, and those are generated directly: the gap before the j-th is exponential
-    with rate ``c - j + 1``.
+    with rate ``c - j + 1``. Only rows within the time in which ``4n + 200`` are expected get sorted; the chance
+    that fewer than ``n`` fall there is below 1e-80.
     """
-    copies = rates.groupBy(rates.columns).agg(F.count("*").alias("n_copies"))
-    copies = copies.withColumn("row_hash", F.xxhash64(F.lit(seed), F.to_json(F.struct(*rates.columns))))
+    code, n_copies = F.struct("billing_code").alias("code"), F.col("n_copies")
+    sizes = stage(rates.groupBy(code).agg(F.count("*").alias("n_code_rows")), "code-sizes")
+    horizon = F.coalesce(-F.log1p(-(4 * n + 200) / F.col("n_code_rows")), F.lit(float("inf")))
 
     def add_gap(elapsed: Column, copy: Column) -> Column:
         uniform = (F.shiftrightunsigned(F.xxhash64("row_hash", copy), 12) + 0.5) / 2.0**52
-        return elapsed - F.log(uniform) / (F.col("n_copies") - copy + 1)
-
-    candidates = copies.withColumn("copy", F.explode(F.sequence(F.lit(1), F.least("n_copies", F.lit(n))))).withColumn(
-        "arrival", F.aggregate(F.sequence(F.lit(1), "copy"), F.lit(0.0), add_gap)
+        return elapsed - F.log(uniform) / (n_copies - copy + 1)
+
+    candidates = (
+        rates.groupBy(rates.columns)
+        .agg(F.count("*").alias("n_copies"))
+        .select("*", code, row_hash(rates.columns, seed).alias("row_hash"))
+        .join(sizes, "code")
+        .where(add_gap(F.lit(0.0), F.lit(1)) <= horizon)
+        .withColumn("copy", F.explode(F.sequence(F.lit(1), F.least(n_copies, F.lit(n)).cast("int"))))
+        .withColumn("arrival", F.aggregate(F.sequence(F.lit(1), "copy"), F.lit(0.0), add_gap))
     )
-    sizes = rates.groupBy(F.col("billing_code").alias("code")).agg(F.count("*").alias("n_code_rows"))
-    drawn = first_rows(candidates, ["billing_code"], ["arrival", "row_hash"], n)
-    return drawn.join(sizes, F.col("billing_code").eqNullSafe(F.col("code"))).select(*rates.columns, "n_code_rows")
+    return first_rows(candidates, ["billing_code"], ["arrival", "row_hash"], n).select(*rates.columns, "n_code_rows")

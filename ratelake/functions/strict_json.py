@@ -1,9 +1,12 @@
 """Strict typing on top of ``from_json``.
 
-Spark reads any JSON value into a STRING field and the string "NaN" into a DOUBLE field. To notice such
-values, those fields are read as VARIANT, checked for their JSON kind and only then cast.
+Spark refuses most mistyped values, but reads any JSON value into a STRING field and the string "NaN" into
+a DOUBLE field. Reading those fields as VARIANT shows their true kind, at several times the cost. A regular
+expression therefore first picks the texts that might hold such a value, and only they are parsed again.
 """
 
+from collections.abc import Iterator
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StructField, StructType
@@ -13,6 +16,29 @@ from ratelake.schemas import ANY_JSON, NUMBER, TEXT
 _UNREADABLE = "_unreadable"
 
 
+def _all_fields(kind: DataType) -> Iterator[StructField]:
+    if isinstance(kind, ArrayType):
+        yield from _all_fields(kind.elementType)
+    elif isinstance(kind, StructType):
+        for field in kind:
+            yield field
+            yield from _all_fields(field.dataType)
+
+
+def suspect_pattern(declared: StructType) -> str:
+    """Matches every JSON text with a mistyped value that Spark would let pass, and a few harmless ones."""
+
+    def key_of(kind: DataType) -> str:
+        names = sorted({field.name for field in _all_fields(declared) if field.dataType == kind})
+        return rf'(?:{"|".join(names)})"\s*+:\s*+' if names else "(?!)"
+
+    no_text = key_of(TEXT) + '[^"n]'
+    no_text_list = key_of(ArrayType(TEXT)) + r'\[(?:[\s,]|null|"[^"\\]*+")*+[^\]]'
+    quoted_number = key_of(NUMBER) + '"'
+    escaped_key = r"[a-z_]*+\\u00[5-7]"
+    return f'"(?:{no_text}|{no_text_list}|{quoted_number}|{escaped_key})'
+
+
 def _loosen(kind: DataType) -> DataType:
     if isinstance(kind, StructType):
         return StructType([StructField(field.name, _loosen(field.dataType)) for field in kind])
@@ -26,7 +52,7 @@ def _check_sql(value: str, kind: DataType, depth: int = 0) -> str:
         return " AND ".join(_check_sql(f"{value}.{field.name}", field.dataType, depth) for field in kind)
     if isinstance(kind, ArrayType):
         check = _check_sql(f"x{depth}", kind.elementType, depth + 1)
-        return check if check == "true" else f"({value} IS NULL OR forall({value}, x{depth} -> {check}))"
+        return check if check == "true" else f"coalesce(forall({value}, x{depth} -> {check}), true)"
     if kind == TEXT:
         return f"({value} IS NULL OR schema_of_variant({value}) IN ('STRING', 'VOID'))"
     if kind == NUMBER:
@@ -34,29 +60,34 @@ def _check_sql(value: str, kind: DataType, depth: int = 0) -> str:
     return "true"
 
 
-def _cast_sql(value: str, kind: DataType, depth: int = 0) -> str:
-    if isinstance(kind, StructType):
-        fields = (f"'{field.name}', {_cast_sql(f'{value}.{field.name}', field.dataType, depth)}" for field in kind)
-        return f"named_struct({', '.join(fields)})"
-    if isinstance(kind, ArrayType):
-        return f"transform({value}, x{depth} -> {_cast_sql(f'x{depth}', kind.elementType, depth + 1)})"
+def _tokens_sql(value: str, kind: DataType, depth: int = 0) -> str:
     if kind == ANY_JSON:
         return f"nullif(to_json({value}), 'null')"
-    return f"try_cast({value} AS {kind.simpleString()})"
+    if ANY_JSON.simpleString() not in kind.simpleString():
+        return value
+    if isinstance(kind, ArrayType):
+        return f"transform({value}, x{depth} -> {_tokens_sql(f'x{depth}', kind.elementType, depth + 1)})"
+    fields = (f"'{field.name}', {_tokens_sql(f'{value}.{field.name}', field.dataType, depth)}" for field in kind)
+    return f"named_struct({', '.join(fields)})"
 
 
-def parse_loosely(text: Column, declared: StructType) -> Column:
-    """Parse JSON once, into the form that :func:`is_well_typed` and :func:`typed_value` read."""
-    schema = _loosen(declared).add(_UNREADABLE, TEXT)
-    options = {"columnNameOfCorruptRecord": _UNREADABLE, "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-    return F.from_json(text, schema, options)
+def parse_declared(text: Column, declared: StructType) -> Column:
+    """Parse JSON into the form that :func:`is_well_typed` and :func:`typed_value` read."""
+    schema = StructType([*declared.fields, StructField(_UNREADABLE, TEXT)])
+    return F.from_json(text, schema, {"columnNameOfCorruptRecord": _UNREADABLE})
 
 
-def is_well_typed(parsed: str, declared: StructType) -> Column:
-    """Whether every declared field in the named column is absent, null or of its declared JSON type."""
-    return F.expr(f"{parsed}.{_UNREADABLE} IS NULL AND {_check_sql(parsed, declared)}")
+def is_well_typed(text: str, parsed: str, declared: StructType) -> Column:
+    """Whether every declared field is absent, null or of its JSON type. Takes the names of both columns."""
+    reparsed = f"array(from_json({text}, '{_loosen(declared).simpleString()}'))"
+    has_right_kinds = F.expr(_check_sql(reparsed, ArrayType(declared)))
+    return (
+        F.when(F.col(parsed)[_UNREADABLE].isNotNull(), False)
+        .when(F.col(text).rlike(suspect_pattern(declared)), has_right_kinds)
+        .otherwise(True)
+    )
 
 
 def typed_value(parsed: str, declared: StructType) -> Column:
-    """The named column in its declared types. Fields of any JSON kind become their JSON text."""
-    return F.expr(_cast_sql(parsed, declared))
+    """The named column in storable types: fields of any JSON kind become their JSON text."""
+    return F.expr(_tokens_sql(parsed, declared))

@@ -3,21 +3,20 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ratelake.functions.hashing import row_hash
 from ratelake.storage import stage
 
 
 def group_equal_sets(rows: DataFrame, owner: list[str], within: tuple[str, ...] = ()) -> DataFrame:
     """Per owner of distinct ``rows``: ``set_size``, ``n_copies`` and ``canonical``, the lowest owner of that set.
 
-    A set's fingerprint is the sum of its rows' SHA-256 digests, in three 60-bit lanes. Sums combine before the
-    shuffle, and a chance collision is out of reach at any table size. Owners are compared only with those
-    that agree in the ``within`` columns.
+    A set's fingerprint is the exclusive or of its rows' hashes, under three seeds. It combines before the
+    shuffle, and at 192 bits a chance collision is out of reach at any table size. Owners are compared only
+    with those that agree in the ``within`` columns.
     """
-    digest = F.sha2(F.to_json(F.struct(*[name for name in rows.columns if name not in owner])), 256)
-    lanes = [F.sum(F.conv(F.substring("digest", 1 + 15 * lane, 15), 16, 10).cast("decimal(20, 0)")) for lane in range(3)]
-    sets = rows.withColumn("digest", digest).groupBy(owner).agg(
-        F.count("*").alias("set_size"), F.concat_ws(":", *lanes).alias("fingerprint")
-    )
+    content = [name for name in rows.columns if name not in owner]
+    lanes = [F.bit_xor(row_hash(content, seed)).alias(f"lane_{seed}") for seed in range(3)]
+    sets = rows.groupBy(owner).agg(F.count("*").alias("set_size"), F.struct(*lanes).alias("fingerprint"))
     sets, identity = stage(sets, "sets"), [*within, "set_size", "fingerprint"]
     classes = sets.groupBy(identity).agg(F.count("*").alias("n_copies"), F.min(F.struct(*owner)).alias("canonical"))
     return sets.join(stage(classes, "set-classes"), identity).drop("fingerprint")

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from ratelake.functions.text import or_zero
 from ratelake.operators.ranking import first_rows
 from ratelake.schemas import PROVIDER_ROW, REGISTRY_COLUMNS
+from ratelake.storage import stage
 
 MATCH_ORDER = ("npi", "negotiated_rate")
 MATCH_COLUMNS = [
@@ -38,7 +39,7 @@ def registry_records(registry: DataFrame) -> DataFrame:
 
 def records_per_npi(registry: DataFrame) -> DataFrame:
     """The factor by which matching multiplies each provider's rates."""
-    return registry_records(registry).groupBy("npi").agg(F.count("*").alias("n_records"))
+    return stage(registry_records(registry).groupBy("npi").agg(F.count("*").alias("n_records")), "record-counts")
 
 
 def registered_members(members: DataFrame, registry: DataFrame, scope: str) -> DataFrame:
@@ -87,12 +88,19 @@ def summarize_by_code(rates: DataFrame, members: DataFrame, registry: DataFrame,
 def first_matches(rates: DataFrame, members: DataFrame, registry: DataFrame, scope: str, n: int = 10) -> DataFrame:
     """The first ``n`` matches of each code by NPI and rate.
 
-    They can only come from a group's first ``n`` providers and its ``n`` lowest rates for the code, so both
-    sides shrink before the join without changing the answer.
+    They can only come from the ``n`` groups whose own first match comes first, and there from the first ``n``
+    providers and the ``n`` lowest rates. So at most ``n ** 3`` matches per code are ever built.
     """
     group = [scope, "provider_group_id"]
-    providers = first_rows(provider_directory(members, registry, scope), group, ["npi"], n)
-    lowest = first_rows(by_group(rates), [*group, "billing_code"], ["negotiated_rate"], n)
+    offer, rates = [*group, "code"], by_group(rates).withColumn("code", F.struct("billing_code"))
+    providers = stage(first_rows(provider_directory(members, registry, scope), group, ["npi"], n, "place"), "providers")
+    openers = (
+        rates.groupBy(*group, "billing_code")
+        .agg(F.min("negotiated_rate").alias("negotiated_rate"))
+        .join(providers.where(F.col("place") == 1).select(*group, "npi"), group)
+    )
+    leading = first_rows(openers, ["billing_code"], list(MATCH_ORDER), n).select(*group, F.struct("billing_code").alias("code"))
+    lowest = first_rows(rates.join(stage(leading, "leading-groups"), offer, "left_semi"), offer, ["negotiated_rate"], n)
     matches = attach_directory(lowest, providers, scope)
     return first_rows(matches, ["billing_code"], list(MATCH_ORDER), n, "row_no").select("row_no", *matches.columns)
 

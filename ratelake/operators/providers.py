@@ -6,9 +6,11 @@ A group id means something only within its own document. ``scope`` names the col
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ratelake.functions.evaluation import once
 from ratelake.functions.npi import is_present, npi_text, npi_texts
 from ratelake.functions.text import length_of, or_empty, or_zero, pipe_join, strip_space
 from ratelake.sources.remote import is_remote
+from ratelake.storage import stage
 
 
 def _remote_entries(entries: DataFrame, answers: DataFrame, scope: str) -> DataFrame:
@@ -64,7 +66,7 @@ def failed_fetches(entries: DataFrame, answers: DataFrame, scope: str) -> DataFr
 def failures_with_cover(entries: DataFrame, answers: DataFrame, scope: str) -> DataFrame:
     """Lost entries, and whether another entry of the document still supplies their id."""
     failures = failed_fetches(entries, answers, scope)
-    covered = _candidate_ids(entries, answers, scope).distinct().withColumn("covered", F.lit(True))
+    covered = stage(_candidate_ids(entries, answers, scope).distinct(), "ids").withColumn("covered", F.lit(True))
     joined = failures.join(covered, [scope, "provider_group_id"], "left")
     return joined.select(*failures.columns, F.col("covered").isNotNull().alias("id_covered"))
 
@@ -86,12 +88,8 @@ def explode_members(rows: DataFrame, carried: list[str], trim: bool = False) ->
     members = (
         rows.select(*carried, F.inline("provider_groups"))
         .select(*carried, "tin", F.explode("npi").alias("token"))
-        .select(
-            *carried,
-            (strip_space(text) if trim else text).alias("npi"),
-            or_empty("tin.type").alias("tin_type"),
-            or_empty("tin.value").alias("tin_value"),
-        )
+        .withColumn("npi", once(strip_space(text) if trim else text))
+        .select(*carried, "npi", or_empty("tin.type").alias("tin_type"), or_empty("tin.value").alias("tin_value"))
     )
     return members.where(F.col("npi") != "" if trim else is_present(F.col("npi")))
 

@@ -44,7 +44,7 @@ def salvage_documents(files: DataFrame, output_dir: str) -> DataFrame:
 def load_registry_extracts(extracts: DataFrame, report_dir: str) -> DataFrame:
     """The records of all complete extracts. Incomplete ones are listed in ``incomplete_extracts``."""
     csv_files.incomplete_extracts(extracts).write.mode("append").parquet(f"{report_dir}/incomplete_extracts")
-    return csv_files.parse_registry_extracts(extracts)
+    return csv_files.parse_registry_extracts(spread(extracts))
 
 
 def import_rate_files(run_files: DataFrame, output_dir: str) -> DataFrame:

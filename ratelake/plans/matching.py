@@ -2,6 +2,7 @@
 
 import json
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 from ratelake.operators.matching import MATCH_ORDER, match_rates
 from ratelake.plans.conversion import FAILED_FETCHES, FILES, Conversion, RateOutput
 from ratelake.plans.loading import load_registry_extracts
+from ratelake.session import run_together
 from ratelake.sinks.commits import OutputFolder
 from ratelake.sinks.formats import six_decimals, write_csv
 from ratelake.sources import csv_files
@@ -34,14 +36,17 @@ def _commit_matches(matches: DataFrame, scope: str, output: OutputFolder, run: s
     """Write range-sorted part files, which are in order when read by name, and a summary beside them."""
     matches = stage(matches, "matches")
     ordered = matches.orderBy(*MATCH_ORDER)
-    write_csv(ordered, f"{run}/{MATCHES}")
     totals = matches.agg(
         F.count("*").alias("n_records"),
         F.count_distinct("npi").alias("n_npis"),
         F.count_distinct(scope, "provider_group_id").alias("n_groups"),
     )
-    summary = totals.withColumn("columns", F.lit(matches.columns)).first()
-    preview = ordered.take(PREVIEW_ROWS)
+    summary, preview, _ = run_together(
+        output.spark,
+        totals.withColumn("columns", F.lit(matches.columns)).first,
+        partial(ordered.take, PREVIEW_ROWS),
+        partial(write_csv, ordered, f"{run}/{MATCHES}"),
+    )
     report = {**summary.asDict(), "first_rows": [row.asDict() for row in preview]}
     create_text(output.spark, f"{run}/{SUMMARY}", json.dumps(report, indent=2))
     output.commit(run)

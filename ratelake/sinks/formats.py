@@ -46,6 +46,10 @@ def _only_code(rows: DataFrame, billing_code: str | None) -> DataFrame:
     return rows.drop(CODE_FOLDER)
 
 
+def write_parquet(rows: DataFrame, path: str) -> None:
+    rows.write.parquet(path)
+
+
 def write_csv(rows: DataFrame, path: str) -> None:
     rows.write.options(**_CSV_DIALECT).csv(path)
 

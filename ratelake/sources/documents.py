@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from ratelake.functions.strict_json import is_well_typed, parse_loosely, typed_value
+from ratelake.functions.evaluation import once
+from ratelake.functions.strict_json import is_well_typed, parse_declared, typed_value
 from ratelake.schemas import ENTRY, ENTRY_SECTION, ITEM, ITEM_SECTION
 from ratelake.sources import cutter
 from ratelake.storage import require_files, spread, stage
@@ -61,12 +62,12 @@ def type_elements(shards: DataFrame) -> DataFrame:
     """Parse each element into an ``entry`` or an ``item``. Only ``mistyped`` ones keep their raw text."""
     is_entry, is_item = F.col("section") == ENTRY_SECTION, F.col("section") == ITEM_SECTION
     text = F.nullif(F.col("element"), F.lit("null"))
+    fits = F.when(is_entry, is_well_typed("element", "entry", ENTRY)).otherwise(is_well_typed("element", "item", ITEM))
     return (
         shards.repartition("file_id", "pos")
-        .withColumns(
-            {"entry": parse_loosely(F.when(is_entry, text), ENTRY), "item": parse_loosely(F.when(is_item, text), ITEM)}
-        )
-        .withColumn("mistyped", ~(is_well_typed("entry", ENTRY) & is_well_typed("item", ITEM)))
+        .withColumn("entry", parse_declared(F.when(is_entry, text), ENTRY))
+        .withColumn("item", parse_declared(F.when(is_item, text), ITEM))
+        .withColumn("mistyped", once(~fits))
         .withColumns(
             {
                 "entry": F.when(is_entry, typed_value("entry", ENTRY)),

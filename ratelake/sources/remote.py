@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from ratelake.functions.strict_json import is_well_typed, parse_loosely, typed_value
+from ratelake.functions.strict_json import is_well_typed, parse_declared, typed_value
 from ratelake.schemas import ENTRY
 from ratelake.sources import cutter, http
 from ratelake.storage import stage
@@ -68,13 +68,13 @@ def fetch_answers(entries: DataFrame, fetcher: Fetcher) -> DataFrame:
         F.when(F.col("http_status").isNull(), "unreachable")
         .when(F.col("elapsed_ms") > 1000 * REQUEST_TIMEOUT_S, "timeout")
         .when(F.col("http_status") != 200, "bad_status")
-        .when(is_object("body") & is_well_typed("payload", ENTRY), "ok")
+        .when(is_object("body") & is_well_typed("body", "payload", ENTRY), "ok")
         .otherwise("bad_body")
     )
     groups = F.when(F.col("outcome") == "ok", typed_value("payload", ENTRY)["provider_groups"])
     answers = (
         fetcher(entries.where(is_remote()).select("location").distinct())
-        .withColumn("payload", parse_loosely(F.col("body"), ENTRY))
+        .withColumn("payload", parse_declared(F.col("body"), ENTRY))
         .withColumn("outcome", outcome)
     )
     return stage(answers.select("location", "outcome", groups.alias("provider_groups")), "answers")
