@@ -11,6 +11,7 @@ from ratelake.analytics.prices import (
     group_extremes,
     group_npis,
     group_tins,
+    of_documents,
     provider_markets,
 )
 from ratelake.functions.text import length_of, or_empty
@@ -74,9 +75,10 @@ def cheapest_providers(
     latest_date = priced.agg(F.max("edition_date")).first()[0]
     latest = documents.where(F.col("edition_date") == F.lit(latest_date)).select("document_id", "payer_name")
     areas = registry.where(F.col("zip").rlike(r"\A[0-9]{5}")).select("npi", F.substring("zip", 1, 3).alias("area"))
+    rates, members = of_documents(latest, rates, members)
     offers = (
-        group_extremes(rates.join(latest, "document_id", "left_semi"), F.min("negotiated_rate"))
-        .join(group_npis(members.join(latest, "document_id", "left_semi")).join(latest, "document_id"), GROUP)
+        group_extremes(rates, F.min("negotiated_rate"))
+        .join(group_npis(members).join(latest, "document_id"), GROUP)
         .groupBy("billing_code", "npi")
         .agg(F.min(F.struct("rate", "payer_name")).alias("best"))
         .join(areas.distinct(), "npi")

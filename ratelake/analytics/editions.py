@@ -6,7 +6,7 @@ Windows here run over the editions of one plan, which is one row per month.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ratelake.analytics.prices import GROUP, PLAN, group_extremes, group_tins
+from ratelake.analytics.prices import GROUP, PLAN, group_extremes, group_tins, of_documents
 from ratelake.functions.npi import is_ten_digits
 from ratelake.functions.text import or_zero
 from ratelake.storage import stage
@@ -29,10 +29,10 @@ def documents_with(documents: DataFrame, rows: DataFrame) -> DataFrame:
 
 def edition_prices(rates: DataFrame, members: DataFrame, editions: DataFrame) -> DataFrame:
     """The lowest base ``rate`` per edition, tax entity and code, with the edition's columns."""
-    wanted = editions.select("document_id")
+    rates, members = of_documents(editions, rates, members)
     return (
-        group_extremes(rates.join(wanted, "document_id", "left_semi"), F.min("negotiated_rate"))
-        .join(group_tins(members.join(wanted, "document_id", "left_semi")), GROUP)
+        group_extremes(rates, F.min("negotiated_rate"))
+        .join(group_tins(members), GROUP)
         .groupBy("document_id", "tin_value", "billing_code")
         .agg(F.min("rate").alias("rate"))
         .join(editions, "document_id")

@@ -11,6 +11,16 @@ GROUP = ["document_id", "provider_group_id"]
 PLAN = ["payer_name", "plan_name"]
 SERVICE = ["billing_code", "billing_class", "billing_code_modifier"]
 
+_MAX_PUSHED_IDS = 1000
+
+
+def of_documents(documents: DataFrame, *tables: DataFrame) -> list[DataFrame]:
+    """Restrict tables to some documents: by a filter that prunes the scans if they are few, else by a join."""
+    ids = [row.document_id for row in documents.select("document_id").take(_MAX_PUSHED_IDS + 1)]
+    if len(ids) > _MAX_PUSHED_IDS:
+        return [table.join(documents, "document_id", "left_semi") for table in tables]
+    return [table.where(F.col("document_id").isin(ids)) for table in tables]
+
 
 def dollar_prices(rates: DataFrame) -> DataFrame:
     """Positive dollar amounts for a known billing code."""

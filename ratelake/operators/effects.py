@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratelake.functions.text import or_zero
+from ratelake.operators.ranking import medians, quantile, rank_values
 from ratelake.storage import store
 
 # Keeps the exponential of a sum of effects positive and finite.
@@ -37,13 +38,14 @@ class EffectsModel:
         barely move. A factor may come again to refine it. ``shrinkage`` pulls the effects of thinly
         observed combinations of columns towards zero.
         """
-        rows = cells.withColumn("target", F.log(price))
-        base = store(rows.agg(_middle(F.col("target")).alias("effect")), f"{path}/base")
+        rows = cells.withColumns({"target": F.log(price), "level": F.lit(0)})
+        base = store(medians(rows, ["level"], "target", "effect").select("effect"), f"{path}/base")
         rows, effects = rows.withColumn("estimate", base.scalar()), []
         for step, factor in enumerate(factors):
-            trust = F.count("*") / (F.count("*") + (shrinkage if len(factor) > 1 else 0))
-            effect = _middle(F.col("target") - F.col("estimate")) * trust
-            table = store(rows.groupBy(_level(factor).alias("level")).agg(effect.alias("effect")), f"{path}/step-{step}")
+            residuals = rows.withColumns({"level": _level(factor), "residual": F.col("target") - F.col("estimate")})
+            trust = F.sum("weight") / (F.sum("weight") + (shrinkage if len(factor) > 1 else 0))
+            levels = rank_values(residuals, ["level"], "residual").groupBy("level")
+            table = store(levels.agg((quantile(0.5) * trust).alias("effect")), f"{path}/step-{step}")
             effects.append((factor, table))
             rows = _add_effect(rows, factor, table)
         return cls(base, effects)
@@ -61,9 +63,3 @@ class EffectsModel:
         estimate = F.col("estimate")
         bounded = F.when(F.abs(estimate) > _MAX_LOG_PRICE, F.signum(estimate) * _MAX_LOG_PRICE).otherwise(estimate)
         return scored.select(*rows.columns, F.exp(bounded).alias("predicted_rate"))
-
-
-def _middle(value: Column) -> Column:
-    """A median from a mergeable sketch of bounded size."""
-    neighbours = F.percentile_approx(value, [0.5, 0.5 + 1e-9])
-    return (neighbours[0] + neighbours[1]) / 2

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratelake.analytics.editions import EDITION, documents_with, edition_prices, plan_editions, price_periods
-from ratelake.analytics.prices import PLAN
+from ratelake.analytics.prices import PLAN, of_documents
 from ratelake.sinks.commits import KeyedTable
 from ratelake.storage import stage
 
@@ -36,7 +36,7 @@ class RateHistory:
         The stored periods of the affected plans are unfolded over the editions that still stand, joined by
         the new editions' prices, and folded anew.
         """
-        known = self.editions()
+        known, (rates,) = self.editions(), of_documents(documents, rates)
         editions = plan_editions(known.union(documents_with(documents, rates).select(known.columns)))
         arrived = stage(editions.join(known, "document_id", "left_anti"), "arrived")
         affected = editions.join(arrived, PLAN, "left_semi")

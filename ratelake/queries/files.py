@@ -6,7 +6,7 @@ Each writes to a new folder in the session's shared scratch space and returns wh
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratelake.functions.text import length_of, or_empty
+from ratelake.functions.text import length_of, or_empty, or_zero
 from ratelake.operators.counting import with_row_counts
 from ratelake.operators.providers import tin_values
 from ratelake.operators.rates import summed_lengths
@@ -14,7 +14,7 @@ from ratelake.plans import conversion, incremental, loading
 from ratelake.plans.conversion import FAILED_FETCHES, PROVIDERS, RATES, REFERENCES, Conversion, RateOutput
 from ratelake.schemas import ITEM_TEXT_COLUMNS
 from ratelake.sources import documents
-from ratelake.sources.remote import Fetcher, recorded_fetcher
+from ratelake.sources.remote import Fetcher, is_remote, recorded_fetcher
 from ratelake.sources.tables import in_batches, load_table
 from ratelake.storage import scratch_dir, stage
 
@@ -143,3 +143,15 @@ def scan_in_network_items(spark: SparkSession, data_dir: str) -> DataFrame:
         summed_lengths("provider_references").alias("n_ids"),
         summed_lengths("provider_groups").alias("n_inline_groups"),
     )
+
+
+def scan_provider_references(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The provider entries of accepted deliveries as published, each marked as local or remote."""
+    return documents.read_documents(load_table(spark, data_dir, "rate_files")).entries.select(
+        "file_id",
+        F.col("entry_id").alias("pos"),
+        or_zero("provider_group_id").alias("provider_group_id"),
+        or_empty("location").alias("location"),
+        is_remote().alias("is_remote"),
+        length_of("provider_groups").alias("n_inline_groups"),
+    )

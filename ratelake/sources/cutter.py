@@ -9,6 +9,7 @@ It is sent to executors by value and must therefore import nothing else from thi
 
 import codecs
 import gzip
+import hashlib
 import json
 import re
 import zlib
@@ -173,13 +174,22 @@ def cut_document(packed: BinaryIO, outline: dict, window_bytes: int = WINDOW_BYT
 def _open(source: pa.Scalar) -> BinaryIO:
     if pa.types.is_binary(source.type) or pa.types.is_large_binary(source.type):
         return pa.BufferReader(source.as_buffer())
-    path = source.as_py()
+    return _open_path(source.as_py())
+
+
+def _open_path(path: str) -> BinaryIO:
     if path.startswith(("file:", "/")):
         return open(path.removeprefix("file:"), "rb")
     file_system, inner_path = pyarrow.fs.FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", path))
     return file_system.open_input_stream(inner_path, compression=None, buffer_size=WINDOW_BYTES)
 
 
+def digest_of_path(path: str) -> str:
+    """The SHA-256 of a file of any size."""
+    with _open_path(path) as stream:
+        return hashlib.file_digest(stream, "sha256").hexdigest()
+
+
 def _as_batch(rows: list[tuple]) -> pa.RecordBatch:
     return pa.record_batch([list(column) for column in zip(*rows)], schema=SHARD)
 

@@ -25,11 +25,9 @@ cloudpickle.register_pickle_by_value(cutter)
 UNREADABLE = ("bad_gzip", "bad_json", "root_not_object")
 
 
-def list_documents(spark: SparkSession, inputs: list[str]) -> DataFrame:
-    """A table of files from paths, folders or globs. A file rewritten in place is a new delivery."""
-    files = require_files(spark, inputs)
-    listing = spark.createDataFrame(files, "path string, size long, modified_ms long")
-    return listing.repartitionByRange(len(files), "path").select(
+def _as_files(listing: DataFrame) -> DataFrame:
+    """A file's id depends on its path, size and time, so a file rewritten in place is a new delivery."""
+    return listing.select(
         F.xxhash64("path", "size", "modified_ms").alias("file_id"),
         F.substring_index("path", "/", -1).alias("file_name"),
         F.timestamp_add("MILLISECOND", "modified_ms", F.expr("TIMESTAMP_NTZ '1970-01-01'")).alias("received_at"),
@@ -37,6 +35,28 @@ def list_documents(spark: SparkSession, inputs: list[str]) -> DataFrame:
     )
 
 
+def list_documents(spark: SparkSession, inputs: list[str]) -> DataFrame:
+    """A table of files from paths, folders or globs, with one task for each."""
+    files = require_files(spark, inputs)
+    listing = spark.createDataFrame(files, "path string, size long, modified_ms long")
+    return _as_files(listing.repartitionByRange(len(files), "path"))
+
+
+def stream_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """A stream of the files that land in a folder. It carries their paths, so their size has no limit."""
+    schema = "path string, modificationTime timestamp, length long, content binary"
+    landed = spark.readStream.format("binaryFile").schema(schema).load(folder)
+    listing = landed.select("path", "length", F.unix_millis("modificationTime"))
+    return _as_files(listing.toDF("path", "size", "modified_ms"))
+
+
+def with_digest(files: DataFrame) -> DataFrame:
+    """Add the ``digest`` of each file's bytes."""
+    if "content" in files.columns:
+        return files.withColumn("digest", F.sha2("content", 256))
+    return files.withColumn("digest", F.udf(cutter.digest_of_path, useArrow=True)("path"))
+
+
 def cut_files(files: DataFrame, with_elements: bool = True) -> DataFrame:
     """One row per element with its raw text, and per file one row with a null section and its ``outline``."""
     sources = files.select("file_id", "content" if "content" in files.columns else "path")
@@ -120,7 +140,7 @@ def read_documents(files: DataFrame) -> Documents:
 
 def catalog_files(files: DataFrame) -> DataFrame:
     """Publisher, plan, date and size of each readable file, and the first file with the same bytes."""
-    digests = stage(files.select("file_id", F.sha2("content", 256).alias("digest")), "digests")
+    digests = stage(with_digest(files).select("file_id", "digest"), "digests")
     originals = stage(digests.groupBy("digest").agg(F.min("file_id").alias("original")), "originals")
     copies = digests.join(originals, "digest").select("file_id", F.nullif("original", "file_id").alias("copy_of"))
     readable = outlines(cut_files(files, with_elements=False)).where(

@@ -4,8 +4,10 @@ It is sent to executors by value and must therefore import nothing else from thi
 """
 
 import gzip
+import string
 import time
 import urllib.error
+import urllib.parse
 import urllib.request
 import zlib
 from collections.abc import Callable, Iterator
@@ -26,7 +28,8 @@ def http_get(location: str, timeout_s: float) -> tuple[int | None, str | None]:
         return None, None
     give_up_at, status, pieces = time.monotonic() + timeout_s, None, []
     try:
-        request = urllib.request.Request(location, headers={"Accept-Encoding": "gzip"})
+        url = urllib.parse.quote(location, safe=string.punctuation)
+        request = urllib.request.Request(url, headers={"Accept-Encoding": "gzip"})
         with urllib.request.urlopen(request, timeout=timeout_s) as response:
             status = response.status
             while piece := response.read1(1 << 20):

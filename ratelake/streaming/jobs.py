@@ -17,6 +17,7 @@ from ratelake.operators.ranking import first_rows
 from ratelake.operators.rates import item_yield, rate_rows
 from ratelake.plans.conversion import FAILED_FETCHES, FILES, PROVIDERS, RATES, Conversion, RateOutput
 from ratelake.sinks.commits import KeyedTable
+from ratelake.sources.documents import with_digest
 from ratelake.sources.remote import Fetcher
 from ratelake.storage import stage
 
@@ -32,7 +33,7 @@ def ingest_files(deliveries: DataFrame, output: RateOutput, fetcher: Fetcher | N
     def convert(batch: DataFrame, batch_id: int) -> None:
         if output.has_batch(batch_id):
             return
-        versions = batch.withColumn("digest", F.sha2("content", 256)).groupBy(version).agg(F.min("file_id").alias("file_id"))
+        versions = with_digest(batch).groupBy(version).agg(F.min("file_id").alias("file_id"))
         if output.paths(FILES):
             versions = versions.join(output.read(FILES).select(version), version, "left_anti")
         versions = stage(versions, "versions")

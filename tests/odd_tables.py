@@ -41,12 +41,15 @@ BAD_ITEMS = [
     *(f'{{"negotiated_rates": [{{"negotiated_prices": [{{"negotiated_rate": {bad}}}]}}]}}' for bad in ('"1"', '"NaN"', "[]")),
     '{"negotiated_rates": [{"negotiated_prices": [{"service_code": [11]}]}]}',
     '{"negotiated_rates": [{"provider_groups": [{"npi": 5}]}]}',
+    r'{"negotiated_rates": [{"negotiated_prices": [{"service_code": ["]", null, "\"]", true]}]}]}',
+    r'{"n\u0061me": 5}', '{"name"\n:\t[]}',
 ]
 EMPTY = '{"provider_references": [], "in_network": []}'
 ODD_DOCUMENTS = [
     "", " ", "null", "5", "[{}]", "[", "{}", EMPTY, EMPTY + " x", EMPTY + EMPTY, EMPTY[:-1], EMPTY[:-1] + ",}",
     '{"provider_references": null, "in_network": [null, {}, {"_unreadable": "x"}]}',
     '{"provider_references": [null, {}], "in_network": null}',
+    '{"provider_references": [{"x": {"type": 1}}], "in_network": [{"x": {"name": 5, "negotiated_rate": "1"}}]}',
     '{"provider_references": {}, "in_network": [{"name": 1}]}',
     '{"provider_references": [{"provider_group_id": "7"}], "in_network": [], "plan_name": 5}',
     '{"provider_references": [], "in_network": [{}, {"x": NaN}]}',

@@ -94,10 +94,20 @@ def test_matching_from_csv(spark, data_dir):
     assert_rows(matches.match_rates_from_csv(spark, data_dir), expected)
 
 
-def test_matching_from_documents(spark, data_dir):
-    records = [record[1:] for record in extract_records(data_dir)]
+def delivered_matches(data_dir, records):
     expected = []
     for file in brute_force.deliveries(data_dir):
-        expected += brute_force.matches(file.file_id, [r for r in file.rates if r[2] == "0002M"], file.providers, records)
+        rates = [rate for rate in file.rates if rate[2] == "0002M"]
+        expected += brute_force.matches(file.file_id, rates, file.providers, records)
     assert expected
-    assert_rows(matches.match_rates_from_files(spark, data_dir), expected)
+    return expected
+
+
+def test_matching_from_documents(spark, data_dir):
+    records = [record[1:] for record in extract_records(data_dir)]
+    assert_rows(matches.match_rates_from_files(spark, data_dir), delivered_matches(data_dir, records))
+
+
+def test_matching_from_converted_output(spark, data_dir):
+    records = [tuple(row[name] for name in REGISTRY_COLUMNS) for row in table(data_dir, "provider_registry")]
+    assert_rows(matches.match_rates_from_output(spark, data_dir), delivered_matches(data_dir, records))

@@ -143,3 +143,13 @@ def test_stored_items(spark, data_dir, delivered):
 
     expected = [(f.file_id, pos, *describe(item)) for f in delivered for pos, item in enumerate(f.items)]
     assert_rows(files.scan_in_network_items(spark, data_dir), expected)
+
+
+def test_published_entries(spark, data_dir, delivered):
+    def describe(entry):
+        location = field(entry, "location", "")
+        return field(entry, "provider_group_id", 0), location, location != "", len(field(entry, "provider_groups"))
+
+    entries = {f.file_id: field(f.root, "provider_references") for f in delivered if f.ok}
+    expected = [(file_id, pos, *describe(entry)) for file_id in entries for pos, entry in enumerate(entries[file_id])]
+    assert_rows(files.scan_provider_references(spark, data_dir), expected)

@@ -15,6 +15,7 @@ from ratelake.queries import archives
 from ratelake.queries.reports_sql import MERGE_RATE_HISTORY
 from ratelake.queries.streams_sql import STREAM_CURRENT_RATES, STREAM_LINK_REFERENCES
 from ratelake.sinks.commits import KeyedTable
+from ratelake.sources.documents import stream_documents
 from ratelake.sources.tables import in_batches, load_tables
 from ratelake.storage import create_text, read_text, shared_root
 from ratelake.streaming import jobs
@@ -124,6 +125,15 @@ def test_a_replayed_batch_of_files_is_not_appended_twice(spark, tmp_path):
     assert (output.rates().count(), output.providers().count()) == (2, 2)
 
 
+def test_a_landing_folder_yields_each_version_once(spark, tmp_path):
+    output = RateOutput(spark, str(tmp_path / "out"))
+    for day, codes, n_rates in [("mon", "AB", 2), ("tue", "AB", 2), ("wed", "C", 3)]:
+        (tmp_path / "in" / day).mkdir(parents=True)
+        (tmp_path / "in" / day / "plan 1%.json.gz").write_bytes(pack(document(*codes)))
+        run_available(jobs.ingest_files(stream_documents(spark, f"{tmp_path}/in/*"), output), f"{tmp_path}/checkpoint")
+        assert output.rates().count() == n_rates
+
+
 def test_a_replayed_batch_of_rates_is_not_counted_twice(spark, odd_dir, tmp_path):
     rates, documents = load_tables(spark, odd_dir, "rate_rows", "rate_documents")
     stream, table = landed(rates, tmp_path / "landing"), jobs.current_rates_table(spark, str(tmp_path / "out"))
