@@ -45,7 +45,7 @@ def price_distribution(rates: DataFrame) -> DataFrame:
 def regional_benchmarks(rates: DataFrame, members: DataFrame, registry: DataFrame) -> DataFrame:
     """Base prices per code by specialty and state, by state, and overall. Each NPI and rate counts once."""
     area = ["billing_code", "state", "taxonomy_code"]
-    paid = base_prices(rates).distinct().join(group_npis(members), GROUP).select("npi", "billing_code", "negotiated_rate")
+    paid = base_prices(rates).distinct().join(group_npis(members), GROUP)
     markets = provider_markets(registry).groupingSets(
         [["npi", "state", "taxonomy_code"], ["npi", "state"], ["npi"]], "npi", "state", "taxonomy_code"
     )
@@ -153,7 +153,8 @@ def prices_by_place(items: DataFrame) -> DataFrame:
     key = ["billing_code", "service_code"]
     places = F.array_remove(F.array_distinct(F.array_compact("service_code")), "")
     prices = (
-        explode_prices(items.where(F.col("billing_code") != ""), ["billing_code"], n_ids=length_of("rate.provider_references"))
+        explode_prices(items, ["billing_code"], n_ids=length_of("rate.provider_references"))
+        .where(F.col("billing_code") != "")
         .where(is_dollar_price() & (F.col("negotiated_rate") > 0) & (F.col("n_ids") > 0))
         .withColumn("place", F.explode_outer(places))
         .withColumn("service_code", or_empty("place"))

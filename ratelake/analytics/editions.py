@@ -19,7 +19,10 @@ def plan_editions(documents: DataFrame) -> DataFrame:
     """Each plan's editions with the dates before and after. A reissue supersedes the lower document id."""
     in_order = Window.partitionBy(PLAN).orderBy("edition_date")
     editions = documents.groupBy(EDITION).agg(F.max("document_id").alias("document_id"))
-    neighbours = {"previous_date": F.lag("edition_date").over(in_order), "next_date": F.lead("edition_date").over(in_order)}
+    neighbours = {
+        "previous_date": F.lag("edition_date").over(in_order),
+        "next_date": F.lead("edition_date").over(in_order),
+    }
     return stage(editions.withColumns(neighbours), "editions")
 
 
@@ -46,7 +49,9 @@ def with_neighbour_rates(prices: DataFrame) -> DataFrame:
     def neighbour(shift, date: str):
         return F.when(shift("edition_date").over(in_order) == F.col(date), shift("rate").over(in_order))
 
-    return prices.withColumns({"previous_rate": neighbour(F.lag, "previous_date"), "next_rate": neighbour(F.lead, "next_date")})
+    return prices.withColumns(
+        {"previous_rate": neighbour(F.lag, "previous_date"), "next_rate": neighbour(F.lead, "next_date")}
+    )
 
 
 def price_changes(rates: DataFrame, members: DataFrame, documents: DataFrame) -> DataFrame:
@@ -55,7 +60,8 @@ def price_changes(rates: DataFrame, members: DataFrame, documents: DataFrame) ->
     rate, previous = F.col("rate"), F.col("previous_rate")
 
     def change(date: str, kind, old, new):
-        return F.struct(F.col(date).alias("edition_date"), kind.alias("change_type"), old.alias("old_rate"), new.alias("new_rate"))
+        fields = {"edition_date": F.col(date), "change_type": kind, "old_rate": old, "new_rate": new}
+        return F.struct(*[value.alias(name) for name, value in fields.items()])
 
     arrival = F.when(previous.isNull(), "added").when(rate > previous, "raised").when(rate < previous, "lowered")
     departure = F.when(F.col("next_rate").isNull(), "removed")
@@ -118,6 +124,7 @@ def price_periods(prices: DataFrame) -> DataFrame:
     bounds = with_neighbour_rates(prices).withColumns(
         {"opens": ~rate.eqNullSafe(F.col("previous_rate")), "closes": ~rate.eqNullSafe(F.col("next_rate"))}
     )
-    opened_on = F.max(F.when(F.col("opens"), F.col("edition_date"))).over(Window.partitionBy(PRICE_KEY).orderBy("edition_date"))
+    in_order = Window.partitionBy(PRICE_KEY).orderBy("edition_date")
+    opened_on = F.max(F.when(F.col("opens"), F.col("edition_date"))).over(in_order)
     closing = bounds.withColumn("valid_from", opened_on).where("closes")
     return closing.select(*PRICE_KEY, "valid_from", F.col("next_date").alias("valid_to"), "rate")

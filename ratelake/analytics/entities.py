@@ -134,7 +134,8 @@ def duplicate_providers(registry: DataFrame) -> DataFrame:
     ).distinct()
 
     def person(one: Column, other: Column) -> Column:
-        return F.when(one.isNotNull() & other.isNotNull(), F.concat_ws(",", F.least(one, other), F.greatest(one, other)))
+        either_order = F.concat_ws(",", F.least(one, other), F.greatest(one, other))
+        return F.when(one.isNotNull() & other.isNotNull(), either_order)
 
     names = F.concat(
         _spellings(F.col("org")),
@@ -143,6 +144,7 @@ def duplicate_providers(registry: DataFrame) -> DataFrame:
     )
     keys = records.select("npi", "contacts", F.explode(F.array_distinct(F.array_compact(names))).alias("name"))
     keys = stage(keys.select("npi", "name", F.explode("contacts").alias("contact")), "provider-keys")
-    linked = label_components(registry.select("npi").distinct(), "npi", link_through(keys, "npi", ["name", "contact"]), "canonical_npi")
+    edges = link_through(keys, "npi", ["name", "contact"])
+    linked = label_components(registry.select("npi").distinct(), "npi", edges, "canonical_npi")
     sizes = linked.groupBy("canonical_npi").agg(F.count("*").alias("n_npis")).where(F.col("n_npis") > 1)
     return linked.join(stage(sizes, "provider-sets"), "canonical_npi").select("npi", "canonical_npi", "n_npis")

@@ -64,7 +64,8 @@ def predict_hidden_prices(
     place = F.row_number().over(Window.partitionBy("payer_name", "tin_value").orderBy("billing_code"))
     cells = stage(median_prices(rates, owners).withColumn("hidden", place % hide_every == 0), "cells")
     model = EffectsModel.fit(cells.where(~F.col("hidden")), "price", TIN_PRICE_FACTORS, model_dir, shrinkage=1.0)
-    hidden = cells.where("hidden").select("payer_name", "tin_value", "billing_code", F.col("price").alias("actual_rate"))
+    hidden = cells.where("hidden").select("payer_name", "tin_value", "billing_code", "price")
+    hidden = hidden.withColumnRenamed("price", "actual_rate")
     return model.predict(hidden)
 
 

@@ -37,7 +37,8 @@ def payer_overlap(members: DataFrame, documents: DataFrame) -> DataFrame:
     listed = stage(payer_sets, "payer-sets").withColumn("payer_a", F.explode("payers"))
     is_ordered, pair = F.col("payer_a") < F.col("payer_b"), ["edition_date", "payer_a", "payer_b"]
     sizes = listed.groupBy("edition_date", "payer_a").agg(F.sum("count").alias("n_a"))
-    shared = listed.withColumn("payer_b", F.explode("payers")).where(is_ordered).groupBy(pair).agg(F.sum("count").alias("n_shared"))
+    paired = listed.withColumn("payer_b", F.explode("payers")).where(is_ordered)
+    shared = paired.groupBy(pair).agg(F.sum("count").alias("n_shared"))
     return (
         sizes.join(sizes.toDF("edition_date", "payer_b", "n_b"), "edition_date")
         .where(is_ordered)
@@ -58,9 +59,11 @@ def market_coverage(members: DataFrame, registry: DataFrame, n_blocks: int = 64)
     each market's size goes to all of them, so the grid is built in parallel and nothing is broadcast unchecked.
     """
     markets = provider_markets(registry)
-    covered = members.select("document_id", "npi").distinct().join(markets, "npi").groupBy("document_id", *MARKET).count()
+    in_network = members.select("document_id", "npi").distinct()
+    covered = in_network.join(markets, "npi").groupBy("document_id", *MARKET).count()
     sizes = markets.groupBy(MARKET).agg(F.count("*").alias("n_registered"))
-    documents = members.select("document_id").distinct().withColumn("block", F.pmod(F.hash("document_id"), F.lit(n_blocks)))
+    block = F.pmod(F.hash("document_id"), F.lit(n_blocks))
+    documents = members.select("document_id").distinct().withColumn("block", block)
     return (
         documents.join(sizes.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1)))), "block")
         .join(covered, ["document_id", *MARKET], "left")
@@ -134,6 +137,10 @@ def estimate_network_sizes(sketches: DataFrame, documents: DataFrame) -> DataFra
     return (
         sketches.join(documents, "document_id")
         .rollup(*PLAN, "document_id")
-        .agg(level.alias("level"), F.count("*").alias("n_documents"), _merged_estimate("providers").alias("approx_providers"))
+        .agg(
+            level.alias("level"),
+            F.count("*").alias("n_documents"),
+            _merged_estimate("providers").alias("approx_providers"),
+        )
         .select("level", *PLAN, "document_id", "n_documents", "approx_providers")
     )

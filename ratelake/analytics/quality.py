@@ -46,7 +46,11 @@ def unknown_npis(members: DataFrame, registry: DataFrame) -> DataFrame:
         .count()
         .join(registry.select("npi"), "npi", "left_anti")
         .groupBy("npi")
-        .agg(F.sum("count").alias("n_rows"), F.count("*").alias("n_groups"), F.count_distinct("document_id").alias("n_documents"))
+        .agg(
+            F.sum("count").alias("n_rows"),
+            F.count("*").alias("n_groups"),
+            F.count_distinct("document_id").alias("n_documents"),
+        )
         .join(registered.toDF("bare_npi"), strip_space(npi) == F.col("bare_npi"), "left")
         .select("npi", cause.alias("cause"), "n_rows", "n_groups", "n_documents")
     )
@@ -69,7 +73,8 @@ def price_conflicts(rates: DataFrame) -> DataFrame:
 def outlying_prices(rates: DataFrame, factor: float = 10.0) -> DataFrame:
     """Dollar prices more than ``factor`` times above or below the lower median of their service."""
     prices, service, ratio = dollar_prices(rates), F.struct(*SERVICE).alias("service"), F.col("ratio")
-    typical = rank_values(prices, SERVICE, "negotiated_rate").groupBy(service).agg(lower_quantile(0.5).alias("median_rate"))
+    ranked = rank_values(prices, SERVICE, "negotiated_rate")
+    typical = ranked.groupBy(service).agg(lower_quantile(0.5).alias("median_rate"))
     return (
         prices.select("document_id", "provider_reference", service, "negotiated_rate")
         .join(stage(typical, "medians"), "service")

@@ -26,7 +26,8 @@ def _convert(spark: SparkSession, args: argparse.Namespace) -> int:
         only_dollars=args.only_dollars,
     )
     output = conversion.RateOutput(spark, args.output_dir)
-    files, failures = (spark.read.parquet(output.paths(name)[-1]) for name in (conversion.FILES, conversion.FAILED_FETCHES))
+    files = spark.read.parquet(output.paths(conversion.FILES)[-1])
+    failures = spark.read.parquet(output.paths(conversion.FAILED_FETCHES)[-1])
     n_accepted, n_rejected, n_items = files.agg(F.count_if("ok"), F.count("reason"), F.sum("n_items")).first()
     print(f"{n_accepted} files converted ({n_items} items), {n_rejected} rejected, {failures.count()} fetches failed")
     print(f"Reports: {output.paths('reports')[-1]}")

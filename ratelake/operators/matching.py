@@ -99,7 +99,7 @@ def first_matches(rates: DataFrame, members: DataFrame, registry: DataFrame, sco
         .agg(F.min("negotiated_rate").alias("negotiated_rate"))
         .join(providers.where(F.col("place") == 1).select(*group, "npi"), group)
     )
-    leading = first_rows(openers, ["billing_code"], list(MATCH_ORDER), n).select(*group, F.struct("billing_code").alias("code"))
+    leading = first_rows(openers, ["billing_code"], list(MATCH_ORDER), n).withColumn("code", F.struct("billing_code"))
     lowest = first_rows(rates.join(stage(leading, "leading-groups"), offer, "left_semi"), offer, ["negotiated_rate"], n)
     matches = attach_directory(lowest, providers, scope)
     return first_rows(matches, ["billing_code"], list(MATCH_ORDER), n, "row_no").select("row_no", *matches.columns)

@@ -60,7 +60,8 @@ def build_lookup(entries: DataFrame, answers: DataFrame, scope: str) -> DataFram
 def failed_fetches(entries: DataFrame, answers: DataFrame, scope: str) -> DataFrame:
     """The remote entries that were lost, with the reason."""
     failures = answers.where(F.col("outcome") != "ok").select("location", F.col("outcome").alias("reason"))
-    return _remote_entries(entries, failures, scope).select("entry_id", scope, "provider_group_id", "location", "reason")
+    lost = _remote_entries(entries, failures, scope)
+    return lost.select("entry_id", scope, "provider_group_id", "location", "reason")
 
 
 def failures_with_cover(entries: DataFrame, answers: DataFrame, scope: str) -> DataFrame:

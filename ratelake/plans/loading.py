@@ -61,7 +61,7 @@ def import_rate_files(run_files: DataFrame, output_dir: str) -> DataFrame:
         n_malformed=bad.where(F.col("line_class") == "malformed"),
         n_cut=bad.where(F.col("line_class") == "cut"),
     )
-    return counted.select("file_id", "run_id", or_zero("n_loaded").alias("n_loaded"), "n_malformed", "n_cut", "max_rate")
+    return counted.fillna(0, ["n_loaded"]).select("file_id", "run_id", "n_loaded", "n_malformed", "n_cut", "max_rate")
 
 
 def compact_rates(rates: DataFrame, path: str) -> DataFrame:

@@ -60,7 +60,8 @@ def normalize_npi_lists(spark: SparkSession, data_dir: str) -> DataFrame:
 def reference_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the winning group list of each id, and describe it."""
     lookup = stage(providers.build_lookup(*_entries_and_answers(spark, data_dir), SCOPE), "lookup")
-    return lookup.select("*", length_of("provider_groups").alias("n_groups"), providers.tin_values()).drop("provider_groups")
+    n_groups = length_of("provider_groups").alias("n_groups")
+    return lookup.select("*", n_groups, providers.tin_values()).drop("provider_groups")
 
 
 def reference_counts(spark: SparkSession, data_dir: str) -> DataFrame:

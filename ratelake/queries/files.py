@@ -77,7 +77,8 @@ def append_rates_across_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     files, fetcher = deliveries(spark, data_dir)
     output, quarter = new_output(spark), F.trunc(F.to_date("received_at"), "quarter")
     for (first_day,) in sorted(files.select(quarter).distinct().collect()):
-        Conversion(files.where(quarter == first_day), fetcher).commit_to(output, PROVIDERS, RATES, FAILED_FETCHES, append=True)
+        batch = Conversion(files.where(quarter == first_day), fetcher)
+        batch.commit_to(output, PROVIDERS, RATES, FAILED_FETCHES, append=True)
     run = F.regexp_extract(F.input_file_name(), f"/([^/]+)/{RATES}/[^/]+/[^/]+$", 1)
     return output.rates().withColumn("run", run).groupBy("billing_code").agg(
         F.count("*").alias("n_rows"),

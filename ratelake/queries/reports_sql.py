@@ -43,7 +43,8 @@ UNREGISTERED_NPIS = f"""
 SELECT npi,
   CASE WHEN {stripped("npi")} IN (SELECT npi FROM provider_registry) THEN 'padded'
     WHEN NOT regexp_full_match(npi, '[0-9]{{10}}') THEN 'bad_format'
-    WHEN (24 + list_sum([d // 10 + d % 10 FOR d IN [(ascii(npi[i]) - 48) * (1 + i % 2) FOR i IN range(1, 11)]])) % 10 > 0
+    WHEN (24 + list_sum([d // 10 + d % 10
+      FOR d IN [(ascii(npi[i]) - 48) * (1 + i % 2) FOR i IN range(1, 11)]])) % 10 > 0
     THEN 'bad_check_digit' ELSE 'not_listed' END AS cause,
   count(*) AS n_rows, count(DISTINCT (document_id, provider_group_id)) AS n_groups,
   count(DISTINCT document_id) AS n_documents
@@ -69,7 +70,8 @@ SHARED_FEE_SCHEDULES = """
 SELECT document_id, provider_reference, len(lines) AS n_lines, count(*) OVER alike AS n_sharing,
   min(provider_reference) OVER alike AS schedule_reference
 FROM (SELECT document_id, provider_reference, list_sort(list(DISTINCT (negotiated_rate, billing_code, billing_code_type,
-  negotiation_arrangement, negotiated_type, billing_class, billing_code_modifier))) AS lines FROM rate_rows GROUP BY ALL)
+  negotiation_arrangement, negotiated_type, billing_class, billing_code_modifier))) AS lines
+  FROM rate_rows GROUP BY ALL)
 WINDOW alike AS (PARTITION BY document_id, lines)"""
 
 OFF_SPECIALTY_RATES = f"""WITH coded AS (
@@ -134,8 +136,10 @@ JOIN rate_documents USING (document_id) WHERE ratio IS NOT NULL AND billing_code
 
 APPROX_RATE_PERCENTILES = f"""
 SELECT billing_code, sum(weight)::BIGINT AS total_weight,
-  min(negotiated_rate) FILTER (running >= 1e-1 * total) AS p10, min(negotiated_rate) FILTER (running >= 5e-1 * total) AS p50,
-  min(negotiated_rate) FILTER (running >= 9e-1 * total) AS p90, min(negotiated_rate) FILTER (running >= 99e-2 * total) AS p99
+  min(negotiated_rate) FILTER (running >= 0.1::DOUBLE * total) AS p10,
+  min(negotiated_rate) FILTER (running >= 0.5::DOUBLE * total) AS p50,
+  min(negotiated_rate) FILTER (running >= 0.9::DOUBLE * total) AS p90,
+  min(negotiated_rate) FILTER (running >= 0.99::DOUBLE * total) AS p99
 FROM (SELECT *, sum(weight) OVER (PARTITION BY billing_code ORDER BY negotiated_rate) AS running,
     sum(weight) OVER (PARTITION BY billing_code) AS total
   FROM {DOLLAR_ROWS}
@@ -177,7 +181,8 @@ NETWORK_CHURN = f"""WITH {_editions("group_members")}, networks AS (
 SELECT payer_name, plan_name, edition_date, previous_date, len(npis) AS n_providers,
   len(npis) - n_stayed AS n_joined, len(previous) - n_stayed AS n_left,
   len(list_intersect(npis, earlier)) - n_stayed AS n_returned
-FROM (SELECT *, CASE WHEN previous IS NOT NULL THEN len(list_intersect(npis, previous)) END AS n_stayed FROM compared)"""
+FROM (SELECT *, CASE WHEN previous IS NOT NULL THEN len(list_intersect(npis, previous)) END AS n_stayed
+  FROM compared)"""
 
 PAYER_NETWORK_OVERLAP = f"""WITH networks AS (
   SELECT edition_date, payer_name, list(DISTINCT npi) AS npis

@@ -30,7 +30,8 @@ def stream_ingest_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_hourly_intake(spark: SparkSession, data_dir: str) -> DataFrame:
     """Items and rate rows per document and hour of receipt."""
-    items, table = load_table(spark, data_dir, "in_network_items"), jobs.intake_table(spark, scratch_dir(spark, "intake"))
+    items = load_table(spark, data_dir, "in_network_items")
+    table = jobs.intake_table(spark, scratch_dir(spark, "intake"))
     replay([items], partial(jobs.count_intake, table=table), scratch_dir(spark, "stream"))
     return table.read()
 
@@ -38,7 +39,8 @@ def stream_hourly_intake(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_match_rates(spark: SparkSession, data_dir: str, billing_code: str = DEFAULT_CODE) -> DataFrame:
     """One code's matches, appended while the items arrive."""
     items, registry = load_tables(spark, data_dir, "in_network_items", "provider_registry")
-    directory = stage(provider_directory(flatten_provider_groups(spark, data_dir), registry, "document_id"), "directory")
+    members = flatten_provider_groups(spark, data_dir)
+    directory = stage(provider_directory(members, registry, "document_id"), "directory")
     path = scratch_dir(spark, "matched")
     job = partial(jobs.match_items, directory=directory, billing_code=billing_code, path=path)
     replay([items], job, scratch_dir(spark, "stream"))

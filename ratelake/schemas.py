@@ -1,6 +1,15 @@
 """The layout of a rate document and of the flat tables made from it."""
 
-from pyspark.sql.types import ArrayType, DataType, DoubleType, LongType, StringType, StructField, StructType, VariantType
+from pyspark.sql.types import (
+    ArrayType,
+    DataType,
+    DoubleType,
+    LongType,
+    StringType,
+    StructField,
+    StructType,
+    VariantType,
+)
 
 TEXT, WHOLE, NUMBER, ANY_JSON = StringType(), LongType(), DoubleType(), VariantType()
 

@@ -55,14 +55,16 @@ def count_intake(items: DataFrame, table: KeyedTable) -> DataStreamWriter:
     """Keep counts per document and hour of receipt. The state is one row per such hour."""
     counts = (
         items.withColumn("n_rows", item_yield())
-        .groupBy("document_id", F.to_date("received_at").alias("intake_date"), F.hour("received_at").alias("intake_hour"))
+        .withColumns({"intake_date": F.to_date("received_at"), "intake_hour": F.hour("received_at")})
+        .groupBy(table.keys)
         .agg(
             F.count("*").alias("n_items"),
             F.count_if(F.col("n_rows") == 0).alias("n_empty_items"),
             F.sum("n_rows").alias("n_rate_rows"),
         )
     )
-    return counts.writeStream.outputMode("update").foreachBatch(lambda changed, _: table.upsert(stage(changed, "intake")))
+    updates = counts.writeStream.outputMode("update")
+    return updates.foreachBatch(lambda changed, _: table.upsert(stage(changed, "intake")))
 
 
 def match_items(items: DataFrame, directory: DataFrame, billing_code: str, path: str) -> DataStreamWriter:

@@ -13,7 +13,9 @@ def run_available(job: DataStreamWriter, checkpoint_dir: str) -> None:
     job.option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start().awaitTermination()
 
 
-def replay(tables: list[DataFrame], build_job: Callable[..., DataStreamWriter], work_dir: str, n_waves: int = 3) -> None:
+def replay(
+    tables: list[DataFrame], build_job: Callable[..., DataStreamWriter], work_dir: str, n_waves: int = 3
+) -> None:
     """Land all rows of ``tables`` in waves, in no particular order, and restart the job after each wave.
 
     ``build_job`` receives one stream per table.

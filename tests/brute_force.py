@@ -14,7 +14,7 @@ ENTRY = {"provider_group_id": int, "provider_groups": [GROUP], "location": str}
 PRICE = {"negotiated_rate": float, "billing_code_modifier": [str], "service_code": [str]} | dict.fromkeys(
     ["negotiated_type", "billing_class", "expiration_date", "additional_information"], str
 )
-ITEM_TEXTS = ["negotiation_arrangement", "name", "billing_code_type", "billing_code_type_version", "billing_code", "description"]
+ITEM_TEXTS = "negotiation_arrangement name billing_code_type billing_code_type_version billing_code description".split()
 ITEM = dict.fromkeys(ITEM_TEXTS, str) | {
     "negotiated_rates": [{"provider_references": [int], "negotiated_prices": [PRICE], "provider_groups": [GROUP]}]
 }
@@ -85,7 +85,7 @@ class Delivery:
         fetched = [entry for entry in remote if entry["location"] in self.payloads]
         self.n_failed = len(remote) - len(fetched)
         self.references = [
-            *((field(e, "provider_group_id", 0), field(e, "provider_groups")) for e in entries if not field(e, "location")),
+            *((field(e, "provider_group_id", 0), field(e, "provider_groups")) for e in entries if e not in remote),
             *{field(entry, "provider_group_id", 0): self.payloads[entry["location"]] for entry in fetched}.items(),
         ]
         self.providers = [
@@ -96,6 +96,7 @@ class Delivery:
             if npi not in ("", "null", "<nil>")
         ]
         self.rates = [row for item in self.items for row in item_rows(item)]
+        self.codes = {rate[2] for rate in self.rates}
 
     def _judge(self):
         try:

@@ -19,15 +19,18 @@ TOKENS = [
     *NPIS, *map(json.dumps, NPIS[:4] + ODD_NPIS), "null", '"null"', '"<nil>"', "9000000007.0", "9.000000014e9",
     "12.5", "13.5", "-7", "1e22", "12345678901234567890", '"12.5"', "true", "[1,2]", '{"a":1}', r'"a\"b\\cé"',
 ]
-TINS = [None, "", "01-1", "011", "02-2", "03-3", "é", "\U0001f600", "￮"]
+TINS = [None, "", "01-1", "011", "02-2", "03-3", "é", "\U0001f600", "\uffee"]
 CODES = ["0002M"] * 4 + [None, "", "0731", "731", "0002m", "K7/B2", "A%=B C", "..", "é" * 300]
-TEXTS = [None, "", " ", "null", " null ", "<nil>", "NULL", "　a​\x85", 'a,"b"', "a\\", "a\r\nb", "a\rb", "#a", "\x1fa"]
+TEXTS = [None, "", " ", "null", " null ", "<nil>", "NULL", "\u3000a\u200b\x85", 'a,"b"', "a\\", "a\r\nb", "a\rb", "#a", "\x1fa"]
 MODIFIERS = [None] * 6 + ["", "26", "26|59", "59|26", '"80"']
 AMOUNTS = [0.0, -0.0, -5.0, 0.01, 10.0, 10.0, 10.0, 10.5, 12.25, 12.25, 100.0, 101.0, 999999.99, 1e-7, 1e21]
 TYPES = ["negotiated"] * 4 + ["fee schedule", "percentage", "Negotiated", "", None]
 CLASSES = ["professional"] * 5 + ["institutional", "", None]
 ARRANGEMENTS = ["ffs", "ffs", "", None, "FFS", " ffs", "bundle"]
-DATES = [None, "", "9999-12-31", "0000-01-01", "0001-01-01", "2025-02-30", "2025-1-1", "2025-04-01", "2025-04-02 ", "2024-02-29"]
+DATES = [
+    None, "", "9999-12-31", "0000-01-01", "0001-01-01", "2025-02-30", "2025-1-1", "2025-04-01", "2025-04-02 ",
+    "2024-02-29",
+]
 IDS = [0, 1, 2, 3, 4, 2**62 + 1]
 BODIES = [
     None, "", "null", "[]", "{}", "{} x", "{}{}", "{'a': 1}", '{"a": NaN}', '{"provider_groups": [{"npi": [',
@@ -38,7 +41,10 @@ BAD_ITEMS = [
     "5", '"x"', '""', "[]", "[{}]", "true", '{"name": 5}', '{"name": {}}', '{"billing_code": true}',
     '{"negotiated_rates": {}}', '{"negotiated_rates": ""}', '{"negotiated_rates": [[]]}', '{"negotiated_rates": [""]}',
     *(f'{{"negotiated_rates": [{{"provider_references": [{bad}]}}]}}' for bad in ('"1"', "1.0", "1e2", '""', 2**63)),
-    *(f'{{"negotiated_rates": [{{"negotiated_prices": [{{"negotiated_rate": {bad}}}]}}]}}' for bad in ('"1"', '"NaN"', "[]")),
+    *(
+        f'{{"negotiated_rates": [{{"negotiated_prices": [{{"negotiated_rate": {bad}}}]}}]}}'
+        for bad in ('"1"', '"NaN"', "[]")
+    ),
     '{"negotiated_rates": [{"negotiated_prices": [{"service_code": [11]}]}]}',
     '{"negotiated_rates": [{"provider_groups": [{"npi": 5}]}]}',
     r'{"negotiated_rates": [{"negotiated_prices": [{"service_code": ["]", null, "\"]", true]}]}]}',
@@ -103,7 +109,8 @@ class _Maker:
                 "provider_groups": self.some(lambda: self.group(token), 1),
             }
 
-        texts = {name: self.pick(TEXTS) for name in ("name", "billing_code_type", "billing_code_type_version", "description")}
+        names = ("name", "billing_code_type", "billing_code_type_version", "description")
+        texts = {name: self.pick(TEXTS) for name in names}
         return texts | {
             "negotiation_arrangement": self.pick(ARRANGEMENTS),
             "billing_code": self.pick(CODES),
@@ -131,7 +138,8 @@ class _Maker:
 
     def rate_documents(self):
         plans = [("Ash", "PPO")] * 3 + [("Ash", "HMO"), ("Élan", "PPO"), ("Birch", "PPO")]
-        return [(n, *self.pick(plans), date(2025, self.pick(range(1, 7)), 1), self.moment(0, 30, 60)) for n in range(1, 19)]
+        months = [date(2025, month, 1) for month in range(1, 7)]
+        return [(n, *self.pick(plans), self.pick(months), self.moment(0, 30, 60)) for n in range(1, 19)]
 
     def provider_references(self):
         return [(n, self.pick([1, 2, 3, 99]), *self.entry(str).values(), self.moment(0, 2, 4)) for n in range(200)]
@@ -146,7 +154,8 @@ class _Maker:
         choices = [[*range(1, 17), 99], IDS, AMOUNTS, CODES, ["CPT", "CPT", None], ["ffs"], TYPES, CLASSES, MODIFIERS]
         rows = [tuple(map(self.pick, choices)) for _ in range(2500)]
         copies = [(row[0], 7, *row[2:]) for row in rows if row[1] == 1]
-        return rows + rows[:200] + copies + [(1, 2, 10.0, "731", "CPT", "ffs", "negotiated", "professional", None)] * 150
+        hot = (1, 2, 10.0, "731", "CPT", "ffs", "negotiated", "professional", None)
+        return rows + rows[:200] + copies + [hot] * 150
 
     def group_members(self):
         choices = [[*range(2, 18), 99], [*IDS[1:], 9], NPIS * 3 + ODD_NPIS, ["ein", "ein", None], TINS]
@@ -166,17 +175,19 @@ class _Maker:
         return rows + [row | {"street": "1 ELM ST"} for row in rows[:5]]
 
     def registry_files(self):
-        files = ["", "﻿", "NPI\n1\n"]
+        files = ["", "\ufeff", "NPI\n1\n"]
         for _ in range(10):
             names = self.random.sample([*REGISTRY_HEADERS, "other"], 10)
             text = io.StringIO()
-            writer = csv.writer(text, lineterminator=self.pick(["\n", "\r\n"]), quoting=self.pick([csv.QUOTE_ALL, csv.QUOTE_MINIMAL]))
+            line_end, quoting = self.pick(["\n", "\r\n"]), self.pick([csv.QUOTE_ALL, csv.QUOTE_MINIMAL])
+            writer = csv.writer(text, lineterminator=line_end, quoting=quoting)
             writer.writerow(REGISTRY_HEADERS.get(name, name) for name in names)
             for _ in range(self.pick([0, 3, 6])):
                 record = self.record() | {"npi": self.pick([*NPIS[3:], ""])}
                 fields = [record.get(name) for name in names]
-                writer.writerows(self.pick([[fields], [fields], [fields] * 2, [fields[1:]], [[*fields, ""]], [[], fields]]))
-            files.append(self.pick(["", "﻿"]) + text.getvalue().rstrip(self.pick(["", "\r\n"])))
+                variants = [[fields], [fields], [fields] * 2, [fields[1:]], [[*fields, ""]], [[], fields]]
+                writer.writerows(self.pick(variants))
+            files.append(self.pick(["", "\ufeff"]) + text.getvalue().rstrip(self.pick(["", "\r\n"])))
         return [(n, "extract.csv", self.moment(0, 1), text) for n, text in enumerate(files)]
 
     def run_csv_files(self):
@@ -188,12 +199,15 @@ class _Maker:
             for code in ("0002M", "0002m", "K7/B2"):
                 amounts = ["1.500000", "1.500000", "-2", "10", "1e3", "1.", ".5", "NaN", ""]
                 lines = [
-                    f"{self.pick(ids)},{self.pick(amounts)},{code},CPT,, x,professional,{self.pick(['', '26,50', '"80', 'a\r'])}"
+                    f"{self.pick(ids)},{self.pick(amounts)},{code},CPT,, x,professional,"
+                    + self.pick(["", "26,50", '"80', "a\r"])
                     for _ in range(15 * run)
                 ]
                 ending = self.pick(["", "\n", "\n\n"])
-                rows.append((run, f"in_network/in_network_{code}.csv", "\n".join([",".join(RATE_ROW.names), *lines]) + ending))
-        return [(n, *row) for n, row in enumerate([*rows, (0, "in_network/in_network_.csv", ""), (0, "notes.txt", "a\nb\n")])]
+                content = "\n".join([",".join(RATE_ROW.names), *lines]) + ending
+                rows.append((run, f"in_network/in_network_{code}.csv", content))
+        rows += [(0, "in_network/in_network_.csv", ""), (0, "notes.txt", "a\nb\n")]
+        return [(n, *row) for n, row in enumerate(rows)]
 
 
 TABLES = [

@@ -12,7 +12,7 @@ from tests.support import assert_rows
 
 
 def csv_records(text):
-    return list(csv.reader(io.StringIO(text.removeprefix("﻿"), newline=""))) or [[]]
+    return list(csv.reader(io.StringIO(text.removeprefix("\ufeff"), newline=""))) or [[]]
 
 
 def is_long(text):
@@ -42,7 +42,8 @@ def good_lines(content):
 
 
 def code_records(data_dir):
-    files = [file for file in table(data_dir, "run_csv_files") if file["file_path"] == "in_network/in_network_0002M.csv"]
+    path = "in_network/in_network_0002M.csv"
+    files = [file for file in table(data_dir, "run_csv_files") if file["file_path"] == path]
     return [(file["run_id"], *line) for file in files for line in good_lines(file["content"])]
 
 

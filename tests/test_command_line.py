@@ -41,18 +41,21 @@ def write_registry(path, names, rows, encoding="utf-8"):
 def work(spark, tmp_path):
     (tmp_path / "in put").mkdir()
     (tmp_path / "in put" / "plan 1%.json.gz").write_bytes(pack(DOCUMENT))
-    answer = ("https://rosters.example/3", 200, 1, '{"provider_group_id": 7, "provider_groups": [{"npi": [1000000005]}]}')
+    body = '{"provider_group_id": 7, "provider_groups": [{"npi": [1000000005]}]}'
+    answer = ("https://rosters.example/3", 200, 1, body)
     spark.createDataFrame([answer], PAYLOADS_SCHEMA).write.parquet(str(tmp_path / "answers"))
     write_registry(tmp_path / "registry.csv", ["other", *REGISTRY_HEADERS], [{"npi": npi} for npi, _ in MATCHED])
     return tmp_path
 
 
 def convert(work, *options):
-    return main(["convert", str(work / "in put"), str(work / "out"), "--recorded-answers", str(work / "answers"), *options])
+    paths = [str(work / "in put"), str(work / "out")]
+    return main(["convert", *paths, "--recorded-answers", str(work / "answers"), *options])
 
 
 def match(spark, work, folder):
-    assert main(["match", str(work / folder), "0002M", str(work / "matched"), "--registry", str(work / "registry.csv")]) == 0
+    arguments = [str(work / folder), "0002M", str(work / "matched"), "--registry", str(work / "registry.csv")]
+    assert main(["match", *arguments]) == 0
     (path,) = RateOutput(spark, str(work / "matched")).paths(MATCHES)
     parts = [csv.DictReader(part.read_text().splitlines()) for part in sorted(Path(path).glob("*.csv"))]
     return [(row["npi"], row["negotiated_rate"]) for part in parts for row in part]
@@ -69,7 +72,8 @@ def test_convert_then_match(spark, work, capsys):
     assert_rows(output.rates("0450").select("provider_reference", "billing_code"), [(3, "0450")])
     assert_rows(output.read(FAILED_FETCHES).select("provider_group_id", "reason"), [(4, "unreachable")])
 
-    lines = [line for part in Path(output.paths(REFERENCES)[0]).glob("*.json") for line in part.read_text().splitlines()]
+    parts = Path(output.paths(REFERENCES)[0]).glob("*.json")
+    lines = [line for part in parts for line in part.read_text().splitlines()]
     assert {reference["provider_group_id"]: reference["provider_groups"] for reference in map(json.loads, lines)} == {
         1: [{"npi": [1000000002, "1000000001", None, "null", 1000000002], "tin": {"value": "01"}}],
         3: [{"npi": [1000000005], "tin": {}}],
@@ -101,7 +105,8 @@ def test_a_failed_publication_is_an_error(work):
 def test_a_rejected_file_stops_no_other(spark, work):
     (work / "in put" / "empty.json.gz").write_bytes(b"")
     assert convert(work) == 1
-    assert_rows(RateOutput(spark, str(work / "out")).read(FILES).select("reason", "n_items"), [(None, 4), ("bad_gzip", 0)])
+    report = RateOutput(spark, str(work / "out")).read(FILES)
+    assert_rows(report.select("reason", "n_items"), [(None, 4), ("bad_gzip", 0)])
 
 
 def test_impossible_requests_are_refused(work):
@@ -116,14 +121,16 @@ def test_match_from_the_files_of_a_single_document_run(spark, work):
     (work / "run/provider_references/provider_groups.csv").write_text(
         "provider_group_id,npi,tin_type,tin_value\n1,1000000001,,\n1,1000000001,,\n1,1000000002,\nx,1000000005,,\n"
     )
-    lines = [",".join(RATE_ROW.names), "1,10.0,0002M,,,,,", "1,9.0,0002M,,,,,", "1,8.0,0002M,,,,,a,b", "1,10.0,0002M,,,,,"]
+    header = ",".join(RATE_ROW.names)
+    lines = [header, "1,10.0,0002M,,,,,", "1,9.0,0002M,,,,,", "1,8.0,0002M,,,,,a,b", "1,10.0,0002M,,,,,"]
     (work / "run/in_network/in_network_0002M.csv").write_text("\n".join(lines))
     assert match(spark, work, "run") == [("1000000001", "9.0"), ("1000000001", "10.0")]
 
 
 def test_registry_files_are_read_by_their_own_headers(spark, tmp_path):
     names = list(REGISTRY_HEADERS)
-    write_registry(tmp_path / "a.csv", names, [{"npi": "01", "zip": "01234", "city": 'A,\n"B"'}, ["1", "2"]], "utf-8-sig")
+    quoted = {"npi": "01", "zip": "01234", "city": 'A,\n"B"'}
+    write_registry(tmp_path / "a.csv", names, [quoted, ["1", "2"]], "utf-8-sig")
     write_registry(tmp_path / "b.csv", [*names[::-1], "other"], [{"npi": "02", "city": " C "}, ["3"] * 11])
     records = read_registry_csv(spark, [str(tmp_path)]).select("npi", "zip", "city")
     assert_rows(records, [("01", "01234", 'A,\n"B"'), ("02", None, " C ")])

@@ -64,7 +64,8 @@ def test_code_reach_is_within_five_percent(spark, data_dir, db):
 def test_network_sizes_are_within_five_percent(spark, data_dir, db):
     sql = f"""SELECT ['document', 'plan', 'payer', 'all'][1 + bit_count(grouping(payer_name, plan_name, document_id))],
     payer_name, plan_name, document_id, count(DISTINCT document_id), count(DISTINCT npi)
-    FROM {LISTED_MEMBERS} JOIN rate_documents USING (document_id) GROUP BY ROLLUP (payer_name, plan_name, document_id)"""
+    FROM {LISTED_MEMBERS} JOIN rate_documents USING (document_id)
+    GROUP BY ROLLUP (payer_name, plan_name, document_id)"""
     truth = {row[:-1]: row[-1] for row in db.execute(sql).fetchall()}
     estimates = {row[:-1]: row[-1] for row in rows_of(reports.approx_network_sizes(spark, data_dir))}
     assert estimates.keys() == truth.keys()
@@ -72,7 +73,8 @@ def test_network_sizes_are_within_five_percent(spark, data_dir, db):
 
 
 def test_sample_is_complete_real_and_unbiased(spark, data_dir, db):
-    rows, sample = db.execute("SELECT * FROM rate_rows").fetchall(), rows_of(reports.sample_rates_by_code(spark, data_dir))
+    rows = db.execute("SELECT * FROM rate_rows").fetchall()
+    sample = rows_of(reports.sample_rates_by_code(spark, data_dir))
     sizes = Counter(row[3] for row in rows)
     assert Counter((row[3], row[-1]) for row in sample) == {(code, n): min(n, 100) for code, n in sizes.items()}
     assert Counter(row[:-1] for row in sample) <= Counter(rows)

@@ -39,7 +39,7 @@ def test_validation(spark, data_dir, delivered):
 
 def test_conversion_report(spark, data_dir, delivered):
     expected = [
-        (f.file_id, f.ok, len(f.items), f.n_failed, *map(len, (f.references, f.providers, f.rates, {r[2] for r in f.rates})))
+        (f.file_id, f.ok, len(f.items), f.n_failed, len(f.references), len(f.providers), len(f.rates), len(f.codes))
         for f in delivered
     ]
     assert_rows(files.process_rate_files(spark, data_dir), expected)
@@ -67,7 +67,8 @@ def test_exported_references(spark, data_dir, delivered):
 def test_published_contents(spark, data_dir, delivered):
     sizes = [len(f.providers) for f in delivered if f.providers]
     expected = [
-        ("in_network", code, len(rows), len({f.file_id for f, _ in rows})) for code, rows in rates_by_code(delivered).items()
+        ("in_network", code, len(rows), len({f.file_id for f, _ in rows}))
+        for code, rows in rates_by_code(delivered).items()
     ]
     assert_rows(files.publish_outputs(spark, data_dir), [*expected, ("provider_groups", None, sum(sizes), len(sizes))])
 
@@ -83,7 +84,8 @@ def test_appended_runs(spark, data_dir, delivered):
 
 def test_resumed_run(spark, data_dir, delivered):
     expected = [
-        (f.file_id, 1 + (f.received_at >= datetime(2025, 4, 1)), f.ok, len(f.providers), len(f.rates)) for f in delivered
+        (f.file_id, 1 if f.received_at < datetime(2025, 4, 1) else 2, f.ok, len(f.providers), len(f.rates))
+        for f in delivered
     ]
     assert_rows(files.resume_stopped_run(spark, data_dir), expected)
 
@@ -91,7 +93,8 @@ def test_resumed_run(spark, data_dir, delivered):
 def test_redeliveries(spark, data_dir, delivered):
     current = [max(group, key=lambda f: (f.received_at, f.file_id)) for group in accepted_by_name(delivered).values()]
     expected = [
-        (f.file_name, f.file_id, len(f.providers), len(f.rates), max((r[1] for r in f.rates), default=None)) for f in current
+        (f.file_name, f.file_id, len(f.providers), len(f.rates), max((r[1] for r in f.rates), default=None))
+        for f in current
     ]
     assert_rows(files.upsert_redelivered_files(spark, data_dir), expected)
 
@@ -100,14 +103,18 @@ def test_streamed_versions(spark, data_dir, delivered):
     expected = []
     for name, group in accepted_by_name(delivered).items():
         versions = {f.content: f for f in group}.values()
-        expected.append((name, len(versions), sum(len(f.providers) for f in versions), sum(len(f.rates) for f in versions)))
+        n_providers, n_rates = sum(len(f.providers) for f in versions), sum(len(f.rates) for f in versions)
+        expected.append((name, len(versions), n_providers, n_rates))
     assert_rows(streams.stream_ingest_files(spark, data_dir), expected)
 
 
 def test_shards_are_exact_slices(spark, data_dir, delivered):
     shards = files.shard_rate_files(spark, data_dir).collect()
     expected = {
-        (f.file_id, key, pos): value for f in delivered for key, array in f.arrays().items() for pos, value in enumerate(array)
+        (f.file_id, key, pos): value
+        for f in delivered
+        for key, array in f.arrays().items()
+        for pos, value in enumerate(array)
     }
     texts = {f.file_id: f.text for f in delivered}
     assert len(shards) == len(expected)
@@ -121,7 +128,8 @@ def test_quarantine(spark, data_dir, delivered):
         for key, array in f.arrays().items():
             bad = [pos for pos, value in enumerate(array) if not fits(value, SECTIONS[key])]
             n_rows = sum(len(item_rows(v)) for pos, v in enumerate(array) if key == "in_network" and pos not in bad)
-            expected += [(f.file_id, key, len(array) - len(bad), len(bad), min(bad, default=None), n_rows)] * bool(array)
+            if array:
+                expected.append((f.file_id, key, len(array) - len(bad), len(bad), min(bad, default=None), n_rows))
     assert_rows(files.quarantine_bad_elements(spark, data_dir), expected)
 
 
@@ -131,7 +139,8 @@ def test_catalog(spark, data_dir, delivered):
         header = [f.root.get(key) for key in ("reporting_entity_name", "plan_name", "last_updated_on")]
         lengths = [len(f.arrays()[key]) if key in f.arrays() else None for key in SECTIONS]
         copy_of = min((o.file_id for o in delivered if o.content == f.content and o.file_id < f.file_id), default=None)
-        expected.append((f.file_id, *(v if isinstance(v, str) else None for v in header), len(f.text.encode()), *lengths, copy_of))
+        texts = [value if isinstance(value, str) else None for value in header]
+        expected.append((f.file_id, *texts, len(f.text.encode()), *lengths, copy_of))
     assert_rows(files.catalog_rate_files(spark, data_dir), expected)
 
 

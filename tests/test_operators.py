@@ -18,7 +18,7 @@ from ratelake.sources.documents import read_documents
 from ratelake.sources.tables import load_table, load_tables
 from tests.support import assert_rows, files_table, rows_of
 
-REGISTRY_SCHEMA = "npi string, org_name string, last_name string, first_name string, street string, city string, zip string, phone string"
+REGISTRY_SCHEMA = ["npi", "org_name", "last_name", "first_name", "street", "city", "zip", "phone"]
 
 
 def base_rates(spark, amounts_by_code):
@@ -32,8 +32,12 @@ def base_rates(spark, amounts_by_code):
 
 def test_quantiles_across_signs_and_magnitudes(spark):
     draw = np.random.default_rng(1)
-    groups = {None: draw.normal(size=400).round(1), "wide": draw.normal(size=301) * 10.0 ** draw.integers(-20, 20, 301), "one": [0.0]}
-    rows = spark.createDataFrame([(key, float(v)) for key, values in groups.items() for v in values], "k string, v double")
+    groups = {
+        None: draw.normal(size=400).round(1),
+        "wide": draw.normal(size=301) * 10.0 ** draw.integers(-20, 20, 301),
+        "one": [0.0],
+    }
+    rows = spark.createDataFrame([(key, float(v)) for key, values in groups.items() for v in values], ["k", "v"])
     shares = [0, 0.1, 0.5, 0.73, 1]
     result = rank_values(rows, ["k"], "v").groupBy("k").agg(*map(quantile, shares))
     assert_rows(result, [(key, *np.quantile(values, shares).tolist()) for key, values in groups.items()])
@@ -52,8 +56,10 @@ def test_similar_rosters_are_all_found(spark):
     for family in range(25):
         core = draw.sample(range(1, 60), draw.randint(2, 20))
         for variant in range(5):
-            rosters[f"{variant}-{family}"] = {0, *core[draw.randint(0, 2) :], *draw.sample(range(60), draw.randint(0, 1))}
-    members = spark.createDataFrame([(tin, f"{n:010d}") for tin, npis in rosters.items() for n in npis], "tin_value string, npi string")
+            kept, added = core[draw.randint(0, 2) :], draw.sample(range(60), draw.randint(0, 1))
+            rosters[f"{variant}-{family}"] = {0, *kept, *added}
+    rows = [(tin, f"{n:010d}") for tin, npis in rosters.items() for n in npis]
+    members = spark.createDataFrame(rows, ["tin_value", "npi"])
     expected = [
         (tin_a, tin_b, len(a), len(b), len(a & b), len(a & b) / len(a | b))
         for (tin_a, a), (tin_b, b) in combinations(sorted(rosters.items()), 2)
@@ -110,12 +116,14 @@ def test_held_out_values_never_reach_a_prediction(spark, sample_dir, tmp_path):
     )
     latest_date = documents.join(rates, "document_id").agg(F.max("edition_date")).first()[0]
     latest = [row.document_id for row in documents.where(F.col("edition_date") == latest_date).collect()]
-    scaled = rates.withColumn("negotiated_rate", F.col("negotiated_rate") * F.when(F.col("document_id").isin(latest), 9).otherwise(1))
+    factor = F.when(F.col("document_id").isin(latest), 9).otherwise(1)
+    scaled = rates.withColumn("negotiated_rate", F.col("negotiated_rate") * factor)
     predicted = rows_of(models.predict_latest_prices(rates, documents, str(tmp_path / "a")))
     assert_rows(models.predict_latest_prices(scaled, documents, str(tmp_path / "b")), predicted)
 
     label = F.when(F.col("npi").rlike("[01]$"), F.concat("taxonomy_code", F.lit("?"))).otherwise(F.col("taxonomy_code"))
-    guesses = [models.infer_specialties(rates, members, r).drop("known_taxonomy") for r in (registry, registry.withColumn("taxonomy_code", label))]
+    registries = [registry, registry.withColumn("taxonomy_code", label)]
+    guesses = [models.infer_specialties(rates, members, labels).drop("known_taxonomy") for labels in registries]
     assert_rows(guesses[0], rows_of(guesses[1]))
 
 
@@ -123,7 +131,8 @@ def test_a_table_stored_by_code_is_sorted_and_keeps_every_code_apart(spark, odd_
     rates, path = load_table(spark, odd_dir, "rate_rows"), tmp_path / "rates"
     assert_rows(store_by_code(rates, str(path), order=("negotiated_rate",)), rows_of(rates))
     for code in ("731", "0731", "K7/B2", "", "absent"):
-        assert_rows(read_by_code(spark, str(path), rates.schema, code), rows_of(rates.where(F.col("billing_code") == code)))
+        expected = rows_of(rates.where(F.col("billing_code") == code))
+        assert_rows(read_by_code(spark, str(path), rates.schema, code), expected)
     parts = [spark.read.parquet(str(part)).collect() for part in sorted((path / "code=0002M").glob("*.parquet"))]
     amounts = [row.negotiated_rate for part in parts for row in part]
     assert amounts and amounts == sorted(amounts)

@@ -22,7 +22,8 @@ def test_flattening_neither_shuffles_nor_leaves_the_jvm(spark, sample_dir):
 
 
 def test_filters_reach_the_scan(spark, sample_dir):
-    assert "EqualTo(file_path,in_network/in_network_0002M.csv)" in plan_of(archives.scan_rates_for_code(spark, sample_dir))
+    one_code = plan_of(archives.scan_rates_for_code(spark, sample_dir))
+    assert "EqualTo(file_path,in_network/in_network_0002M.csv)" in one_code
     assert "In(negotiation_arrangement" in plan_of(elements.filter_negotiated_rates(spark, sample_dir))
 
 

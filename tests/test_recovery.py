@@ -26,7 +26,8 @@ from tests.support import FILES_SCHEMA, assert_matches_sql, assert_rows, connect
 def document(*codes):
     rates = [{"provider_references": [1], "negotiated_prices": [{"negotiated_rate": 5}]}]
     entries = [{"provider_group_id": 1, "provider_groups": [{"npi": list(codes)}]}]
-    return {"provider_references": entries, "in_network": [{"billing_code": c, "negotiated_rates": rates} for c in codes]}
+    items = [{"billing_code": code, "negotiated_rates": rates} for code in codes]
+    return {"provider_references": entries, "in_network": items}
 
 
 def snapshot(folder):
