@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratelake.functions.text import or_zero
+from ratelake.operators.joins import salt_hot_keys
 from ratelake.operators.ranking import first_rows
 from ratelake.schemas import PROVIDER_ROW, REGISTRY_COLUMNS
 from ratelake.storage import stage
@@ -53,12 +54,17 @@ def provider_directory(members: DataFrame, registry: DataFrame, scope: str) -> D
 
 
 def attach_directory(rates: DataFrame, directory: DataFrame, scope: str) -> DataFrame:
-    """Give every rate row, stored or streaming, to the providers of its group in its own document."""
+    """The plain matching join, for streams and for inputs whose groups are known to be small."""
     return by_group(rates).join(directory, [scope, "provider_group_id"]).select(scope, *MATCH_COLUMNS)
 
 
 def match_rates(rates: DataFrame, members: DataFrame, registry: DataFrame, scope: str) -> DataFrame:
-    return attach_directory(rates, provider_directory(members, registry, scope), scope)
+    """Every rate row with every registered provider of its group. Large groups are split over many tasks."""
+    group = [scope, "provider_group_id"]
+    directory = stage(provider_directory(members, registry, scope), "directory")
+    rates, directory = salt_hot_keys(by_group(rates), directory, group)
+    # Even a small directory is shuffled: broadcasting it would leave a group's fan-out in the task that reads it.
+    return rates.join(directory.hint("merge"), [*group, "salt"]).select(scope, *MATCH_COLUMNS)
 
 
 def _member_weights(members: DataFrame, registry: DataFrame, scope: str, how: str) -> DataFrame:

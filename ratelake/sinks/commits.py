@@ -12,12 +12,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ratelake.storage import create_text, empty_table, list_files, read_text
+from ratelake.storage import create_text, empty_table, last_match, read_text
 
 
 def _latest_manifest(spark: SparkSession, root: str) -> dict:
-    manifests = list_files(spark, f"{root}/_commits/*.json")
-    return json.loads(read_text(spark, manifests[-1].path)) if manifests else {"version": 0}
+    path = last_match(spark, f"{root}/_commits/*.json")
+    return json.loads(read_text(spark, path)) if path else {"version": 0}
 
 
 def _commit(spark: SparkSession, root: str, previous: dict, **changes) -> None:

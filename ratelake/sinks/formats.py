@@ -14,6 +14,7 @@ REFERENCE_JSON = record(file_id=WHOLE, provider_group_id=WHOLE, provider_groups=
 _CSV_DIALECT = {
     "header": True,
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "lineSep": "\n",
     "emptyValue": "",
     "ignoreLeadingWhiteSpace": False,

@@ -85,6 +85,13 @@ def list_files(spark: SparkSession, pattern: str) -> list[StoredFile]:
     return sorted(walk(file_system.globStatus(location) or []))
 
 
+def last_match(spark: SparkSession, pattern: str) -> str | None:
+    """The path that sorts last among those matching a glob."""
+    file_system, location = _locate(spark, pattern)
+    in_order = file_system.globStatus(location)
+    return in_order[-1].getPath().toString() if in_order else None
+
+
 def require_files(spark: SparkSession, patterns: list[str]) -> list[StoredFile]:
     """List input files, each once. A pattern that matches nothing is an error."""
     files = set()

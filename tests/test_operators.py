@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 from ratelake.analytics import benchmarks, entities, models, quality
 from ratelake.operators.effects import EffectsModel
 from ratelake.operators.graph import label_components
+from ratelake.operators.joins import salt_hot_keys
 from ratelake.operators.ranking import quantile, rank_values
 from ratelake.operators.rates import rate_rows
-from ratelake.schemas import RATE_ROW
-from ratelake.sinks.formats import read_by_code, store_by_code
+from ratelake.schemas import PROVIDER_ROW, RATE_ROW, with_file_id
+from ratelake.sinks.formats import read_by_code, read_providers, store_by_code, write_csv
 from ratelake.sources.documents import read_documents
 from ratelake.sources.tables import load_table, load_tables
 from tests.support import assert_rows, files_table, rows_of
@@ -43,6 +44,25 @@ def test_quantiles_across_signs_and_magnitudes(spark):
     assert_rows(result, [(key, *np.quantile(values, shares).tolist()) for key, values in groups.items()])
 
 
+def test_salting_splits_a_hot_key_and_keeps_the_result(spark):
+    def table(n, name):
+        return spark.range(n).select(F.when(F.col("id") < n / 3, -1).otherwise(F.col("id")), "id").toDF("key", name)
+
+    left, right = table(900, "a"), table(90, "b")
+    salted_left, salted_right = salt_hot_keys(left, right, ["key"], max_rows=600)
+    joined = salted_left.join(salted_right, ["key", "salt"])
+    assert_rows(joined.drop("salt"), rows_of(left.join(right, "key")))
+    assert joined.groupBy("key", "salt").count().agg(F.max("count")).first()[0] < 2 * 600
+
+
+def test_csv_round_trip_keeps_any_text(spark, tmp_path):
+    draw = random.Random(3)
+    texts = ["".join(draw.choices('a ,"\\\r\n\t\0#\'\ufeff\u2028é', k=draw.randint(0, 5))) for _ in range(3000)]
+    rows = [(n, 0, text, draw.choice(texts), draw.choice(texts)) for n, text in enumerate([*texts, "x," * 2_000_000])]
+    write_csv(spark.createDataFrame(rows, with_file_id(PROVIDER_ROW)), str(tmp_path / "csv"))
+    assert_rows(read_providers(spark, [str(tmp_path / "csv")]), rows)
+
+
 def test_components_of_a_long_chain_and_a_hub(spark):
     chain = random.Random(1).sample(range(300), 300)
     links = [*zip(chain, chain[1:]), *((999, leaf) for leaf in range(500, 600))]
