@@ -3,12 +3,14 @@
 A group id means something only within its own document. ``scope`` names the column that identifies it.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratelake.functions.evaluation import once
 from ratelake.functions.npi import is_present, npi_text, npi_texts
 from ratelake.functions.text import length_of, or_empty, or_zero, pipe_join, strip_space
+from ratelake.operators.joins import MAX_ROWS_PER_KEY
+from ratelake.operators.ranking import first_rows
 from ratelake.sources.remote import is_remote
 from ratelake.storage import stage
 
@@ -23,23 +25,35 @@ def _local_entries(entries: DataFrame, scope: str) -> DataFrame:
     return entries.where(~is_remote()).select(scope, "entry_id", group_id, "provider_groups")
 
 
+def _payloads(answers: DataFrame) -> DataFrame:
+    """The successful answers, with the number of tasks that should share the provider rows they expand to."""
+    n_npis = length_of(F.flatten(F.array_compact("provider_groups.npi")))
+    n_salts = F.least("n_entries", 1 + F.floor(F.col("n_entries") / MAX_ROWS_PER_KEY * n_npis))
+    return answers.where(F.col("outcome") == "ok").select("location", "provider_groups", n_salts.alias("n_salts"))
+
+
 def _fetched_entries(entries: DataFrame, answers: DataFrame, scope: str) -> DataFrame:
     """The remote entries whose fetch succeeded, still without their groups."""
-    return _remote_entries(entries, answers.where(F.col("outcome") == "ok").select("location"), scope)
+    return _remote_entries(entries, _payloads(answers).drop("provider_groups"), scope)
 
 
 def _last_per_id(candidates: DataFrame, scope: str, *order: str) -> DataFrame:
-    window = Window.partitionBy(scope, "provider_group_id").orderBy(*map(F.desc, order))
-    return candidates.withColumn("place", F.row_number().over(window)).where(F.col("place") == 1).drop("place")
+    return first_rows(candidates, [scope, "provider_group_id"], [F.desc(name) for name in order])
 
 
 def resolve_references(entries: DataFrame, answers: DataFrame, scope: str) -> DataFrame:
     """Every local entry, plus for each id the last remote entry that could be fetched.
 
     Winners are chosen before their groups are attached, so a much-cited payload is not shuffled per citation.
+    It is copied to a few salts instead, among which its citations are dealt out.
     """
     winners = _last_per_id(_fetched_entries(entries, answers, scope), scope, "entry_id")
-    remote = winners.join(answers.select("location", "provider_groups"), "location").drop("location")
+    copies = _payloads(answers).withColumn("salt", F.explode(F.sequence(F.lit(0), F.col("n_salts") - 1)))
+    remote = (
+        winners.withColumn("salt", F.pmod(F.xxhash64(scope, "entry_id"), "n_salts"))
+        .join(copies, ["location", "salt"])
+        .select(scope, "entry_id", "provider_group_id", "provider_groups")
+    )
     local = _local_entries(entries, scope)
     return local.withColumn("is_remote", F.lit(False)).unionByName(remote.withColumn("is_remote", F.lit(True)))
 
@@ -72,11 +86,10 @@ def failures_with_cover(entries: DataFrame, answers: DataFrame, scope: str) -> D
     return joined.select(*failures.columns, F.col("covered").isNotNull().alias("id_covered"))
 
 
-def fetch_report(entries: DataFrame, answers: DataFrame) -> DataFrame:
+def fetch_report(answers: DataFrame) -> DataFrame:
     """Per location, the outcome, the entries citing it and the groups it delivered."""
-    citations = entries.where(is_remote()).groupBy("location").agg(F.count("*").alias("n_entries"))
     n_groups = F.when(F.col("outcome") == "ok", length_of("provider_groups")).alias("n_groups")
-    return answers.join(citations, "location").select("location", "outcome", "n_entries", n_groups)
+    return answers.select("location", "outcome", "n_entries", n_groups)
 
 
 def explode_members(rows: DataFrame, carried: list[str], trim: bool = False) -> DataFrame:

@@ -28,13 +28,13 @@ def _entries_and_answers(spark: SparkSession, data_dir: str) -> tuple[DataFrame,
 
 def fetch_remote_references(spark: SparkSession, data_dir: str) -> DataFrame:
     """The outcome of every cited URL, from its recorded answer."""
-    return providers.fetch_report(*_entries_and_answers(spark, data_dir))
+    _, answers = _entries_and_answers(spark, data_dir)
+    return providers.fetch_report(answers)
 
 
 def fetch_live_references(spark: SparkSession, data_dir: str) -> DataFrame:
     """The outcome of every cited URL, asked over HTTP."""
-    entries = _entries(spark, data_dir)
-    return providers.fetch_report(entries, fetch_answers(entries, live_fetcher()))
+    return providers.fetch_report(fetch_answers(_entries(spark, data_dir), live_fetcher()))
 
 
 def remote_fetch_failures(spark: SparkSession, data_dir: str) -> DataFrame:

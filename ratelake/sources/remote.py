@@ -59,7 +59,7 @@ def is_remote() -> Column:
 
 
 def fetch_answers(entries: DataFrame, fetcher: Fetcher) -> DataFrame:
-    """Ask once for every cited location and store ``(location, outcome, provider_groups)``.
+    """Ask once for every cited location and store its ``outcome``, ``provider_groups`` and citing ``n_entries``.
 
     The answers are staged, so later steps see the same ones and never ask again.
     """
@@ -72,9 +72,11 @@ def fetch_answers(entries: DataFrame, fetcher: Fetcher) -> DataFrame:
         .otherwise("bad_body")
     )
     groups = F.when(F.col("outcome") == "ok", typed_value("payload", ENTRY)["provider_groups"])
+    citations = entries.where(is_remote()).groupBy("location").agg(F.count("*").alias("n_entries"))
     answers = (
-        fetcher(entries.where(is_remote()).select("location").distinct())
+        fetcher(citations.select("location"))
+        .join(citations, "location")
         .withColumn("payload", parse_declared(F.col("body"), ENTRY))
         .withColumn("outcome", outcome)
     )
-    return stage(answers.select("location", "outcome", groups.alias("provider_groups")), "answers")
+    return stage(answers.select("location", "outcome", "n_entries", groups.alias("provider_groups")), "answers")
