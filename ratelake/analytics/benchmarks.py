@@ -42,19 +42,20 @@ def price_distribution(rates: DataFrame) -> DataFrame:
     )
 
 
+def _distinct_levels(rows: DataFrame, keys: list[str], details: list[str]) -> DataFrame:
+    """Distinct rows at every level of detail, with the details that a level leaves out set to null."""
+    levels = [[*keys, *details[:depth]] for depth in range(len(details) + 1)]
+    return rows.groupingSets(levels, *keys, *details).count().drop("count")
+
+
 def regional_benchmarks(rates: DataFrame, members: DataFrame, registry: DataFrame) -> DataFrame:
     """Base prices per code by specialty and state, by state, and overall. Each NPI and rate counts once."""
     area = ["billing_code", "state", "taxonomy_code"]
     paid = base_prices(rates).distinct().join(group_npis(members), GROUP)
-    markets = provider_markets(registry).groupingSets(
-        [["npi", "state", "taxonomy_code"], ["npi", "state"], ["npi"]], "npi", "state", "taxonomy_code"
-    )
-    # The rollup's row without a rate stands for the provider, so one join feeds both counts.
-    observations = paid.groupingSets(
-        [["npi", "billing_code", "negotiated_rate"], ["npi", "billing_code"]], "npi", "billing_code", "negotiated_rate"
-    )
-    placed = observations.count().drop("count").join(markets.count().drop("count"), "npi")
-    counts = stage(placed.groupBy(*area, "negotiated_rate").count(), "observations")
+    markets = _distinct_levels(provider_markets(registry), ["npi"], ["state", "taxonomy_code"])
+    # The row without a rate stands for the provider, so one join feeds both counts.
+    observations = _distinct_levels(paid, ["npi", "billing_code"], ["negotiated_rate"])
+    counts = stage(observations.join(markets, "npi").groupBy(*area, "negotiated_rate").count(), "observations")
     ranked = rank_values(counts.dropna(subset="negotiated_rate"), area, "negotiated_rate", "count")
     providers = counts.where(F.col("negotiated_rate").isNull()).select(*area, "count")
     level = F.when(F.col("state").isNull(), "all").when(F.col("taxonomy_code").isNull(), "state").otherwise("specialty")

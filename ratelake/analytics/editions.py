@@ -3,7 +3,9 @@
 Windows here run over the editions of one plan, which is one row per month.
 """
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratelake.analytics.prices import GROUP, PLAN, group_extremes, group_tins, of_documents
@@ -46,7 +48,7 @@ def with_neighbour_rates(prices: DataFrame) -> DataFrame:
     """Add the price in the plan's previous and next edition, null where that edition lacks it."""
     in_order = Window.partitionBy(PRICE_KEY).orderBy("edition_date")
 
-    def neighbour(shift, date: str):
+    def neighbour(shift: Callable[[str], Column], date: str) -> Column:
         return F.when(shift("edition_date").over(in_order) == F.col(date), shift("rate").over(in_order))
 
     return prices.withColumns(
@@ -59,7 +61,7 @@ def price_changes(rates: DataFrame, members: DataFrame, documents: DataFrame) ->
     prices = with_neighbour_rates(edition_prices(rates, members, plan_editions(documents_with(documents, rates))))
     rate, previous = F.col("rate"), F.col("previous_rate")
 
-    def change(date: str, kind, old, new):
+    def change(date: str, kind: Column, old: Column, new: Column) -> Column:
         fields = {"edition_date": F.col(date), "change_type": kind, "old_rate": old, "new_rate": new}
         return F.struct(*[value.alias(name) for name, value in fields.items()])
 

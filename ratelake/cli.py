@@ -9,7 +9,14 @@ from pyspark.sql import functions as F
 from ratelake.plans import conversion, matching
 from ratelake.session import build_session
 from ratelake.sources.csv_files import read_registry_csv
-from ratelake.sources.remote import recorded_fetcher
+from ratelake.sources.documents import stream_documents
+from ratelake.sources.remote import Fetcher, live_fetcher, recorded_fetcher
+from ratelake.streaming.jobs import ingest_files
+from ratelake.streaming.replay import run_available
+
+
+def _fetcher(spark: SparkSession, args: argparse.Namespace) -> Fetcher:
+    return recorded_fetcher(spark.read.parquet(args.recorded_answers)) if args.recorded_answers else live_fetcher()
 
 
 def _convert(spark: SparkSession, args: argparse.Namespace) -> int:
@@ -17,7 +24,7 @@ def _convert(spark: SparkSession, args: argparse.Namespace) -> int:
         spark,
         args.inputs,
         args.output_dir,
-        fetcher=recorded_fetcher(spark.read.parquet(args.recorded_answers)) if args.recorded_answers else None,
+        fetcher=_fetcher(spark, args),
         append=args.append,
         destination=args.destination,
         prefix=args.prefix,
@@ -34,6 +41,13 @@ def _convert(spark: SparkSession, args: argparse.Namespace) -> int:
     return 1 if n_rejected else 0
 
 
+def _ingest(spark: SparkSession, args: argparse.Namespace) -> int:
+    landed, output = stream_documents(spark, args.landing_dir), conversion.RateOutput(spark, args.output_dir)
+    run_available(ingest_files(landed, output, _fetcher(spark, args)), args.checkpoint)
+    print(f"{output.root} holds {len(output.paths(conversion.FILES))} runs")
+    return 0
+
+
 def _match(spark: SparkSession, args: argparse.Namespace) -> int:
     registry = read_registry_csv(spark, args.registry, multi_line=args.multi_line)
     converted = conversion.RateOutput(spark, args.converted_dir)
@@ -63,7 +77,14 @@ def _parser() -> argparse.ArgumentParser:
     convert.add_argument("--keep-local", action=switch, default=True, help="write the CSV tables to output_dir")
     convert.add_argument("--only-ffs", action="store_true", help="leave out bundles and capitation")
     convert.add_argument("--only-dollars", action="store_true", help="keep only negotiated and fee-schedule prices")
-    convert.add_argument("--recorded-answers", help="Parquet table that answers URLs in place of the network")
+
+    ingest = commands.add_parser("ingest", help="append the documents that have landed since the last call")
+    ingest.set_defaults(run=_ingest)
+    ingest.add_argument("landing_dir")
+    ingest.add_argument("output_dir")
+    ingest.add_argument("--checkpoint", required=True, help="folder in which the stream keeps its progress")
+    for command in (convert, ingest):
+        command.add_argument("--recorded-answers", help="Parquet table that answers URLs in place of the network")
 
     match = commands.add_parser("match", help="list what each registry provider is paid for one billing code")
     match.set_defaults(run=_match)
@@ -76,7 +97,7 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def main(argv: list[str] | None = None) -> int:
-    """Exit status: 0 on success, 1 if some files were rejected, 2 if the job could not start."""
+    """Exit status: 0 on success, 1 if convert rejected some files, 2 if the job could not start."""
     args = _parser().parse_args(argv)
     try:
         return args.run(SparkSession.getActiveSession() or build_session(args.master), args)

@@ -16,13 +16,13 @@ from ratelake.storage import create_text, empty_table, last_match, read_text
 
 
 def _latest_manifest(spark: SparkSession, root: str) -> dict:
-    path = last_match(spark, f"{root}/_commits/*.json")
+    path = last_match(spark, f"{root}/_commits/*.commit")
     return json.loads(read_text(spark, path)) if path else {"version": 0}
 
 
 def _commit(spark: SparkSession, root: str, previous: dict, **changes) -> None:
     manifest = {**previous, **changes, "version": previous["version"] + 1}
-    create_text(spark, f"{root}/_commits/{manifest['version']:010d}.json", json.dumps(manifest))
+    create_text(spark, f"{root}/_commits/{manifest['version']:010d}.commit", json.dumps(manifest))
 
 
 def _new_run_name() -> str:
@@ -39,16 +39,11 @@ class OutputFolder:
         """The path of a new run. Nothing written there is visible before :meth:`commit`."""
         return f"{self.root}/{_new_run_name()}"
 
-    def commit(self, run: str, append: bool = False, batch_id: int | None = None) -> None:
+    def commit(self, run: str, append: bool = False) -> None:
         """Show a run beside the earlier ones, or in their place."""
         previous = _latest_manifest(self.spark, self.root)
         kept = previous.get("runs", []) if append else []
-        progress = {} if batch_id is None else {"batch_id": batch_id}
-        _commit(self.spark, self.root, previous, runs=[*kept, run.rpartition("/")[2]], **progress)
-
-    def has_batch(self, batch_id: int) -> bool:
-        """Whether a stream has committed this batch already."""
-        return batch_id <= _latest_manifest(self.spark, self.root).get("batch_id", -1)
+        _commit(self.spark, self.root, previous, runs=[*kept, run.rpartition("/")[2]])
 
     def paths(self, table: str) -> list[str]:
         """Where the visible runs keep a table."""

@@ -26,22 +26,22 @@ def ingest_files(deliveries: DataFrame, output: RateOutput, fetcher: Fetcher | N
     """Convert each version of a file once. A version is a file name and the digest of its bytes.
 
     The committed file reports are the record of known versions, so the stream itself keeps no state. A batch
-    commits its rows, reports and batch id together, which makes replaying it harmless.
+    commits its rows and reports together, which makes a replay harmless, even after losing the checkpoint.
     """
     version = ["file_name", "digest"]
 
-    def convert(batch: DataFrame, batch_id: int) -> None:
-        if output.has_batch(batch_id):
-            return
+    def convert(batch: DataFrame, _: int) -> None:
         versions = with_digest(batch).groupBy(version).agg(F.min("file_id").alias("file_id"))
         if output.paths(FILES):
             versions = versions.join(output.read(FILES).select(version), version, "left_anti")
         versions = stage(versions, "versions")
+        if output.paths(FILES) and versions.isEmpty():
+            return
         conversion = Conversion(batch.join(versions, "file_id", "left_semi"), fetcher)
         run = output.begin()
         conversion.write(run, PROVIDERS, RATES, FAILED_FETCHES)
         conversion.files.join(versions, "file_id").write.parquet(f"{run}/{FILES}")
-        output.commit(run, append=True, batch_id=batch_id)
+        output.commit(run, append=True)
 
     return deliveries.writeStream.foreachBatch(convert)
 

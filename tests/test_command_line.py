@@ -93,7 +93,7 @@ def test_publishing_twice_without_a_local_copy(spark, work):
     for _ in range(2):
         assert convert(work, "--destination", str(work / "bucket"), "--no-keep-local") == 0
     assert RateOutput(spark, str(work / "bucket" / "mrf-output")).rates().count() == 8
-    assert not list((work / "out").rglob("*.csv")) and not list((work / "bucket").rglob("part-*.json"))
+    assert not list((work / "out").rglob("*.csv")) and not list((work / "bucket").rglob("*.json"))
 
 
 def test_a_failed_publication_is_an_error(work):
@@ -109,6 +109,17 @@ def test_a_rejected_file_stops_no_other(spark, work):
     assert_rows(report.select("reason", "n_items"), [(None, 4), ("bad_gzip", 0)])
 
 
+def test_ingesting_is_safe_even_with_a_lost_checkpoint(spark, work):
+    def ingest(checkpoint):
+        options = ["--checkpoint", str(work / checkpoint), "--recorded-answers", str(work / "answers")]
+        assert main(["ingest", str(work / "in put"), str(work / "out"), *options]) == 0
+        return RateOutput(spark, str(work / "out")).rates().count()
+
+    assert ingest("first") == 8
+    (work / "in put" / "another.json.gz").write_bytes(pack(DOCUMENT))
+    assert [ingest("second"), ingest("third")] == [16, 16]
+
+
 def test_impossible_requests_are_refused(work):
     assert convert(work, "--no-keep-local") == 2
     assert main(["convert", str(work / "missing.json.gz"), str(work / "out")]) == 2
