@@ -22,7 +22,7 @@ TOKENS = [
 TINS = [None, "", "01-1", "011", "02-2", "03-3", "é", "\U0001f600", "\uffee"]
 CODES = ["0002M"] * 4 + [None, "", "0731", "731", "0002m", "K7/B2", "A%=B C", "..", "é" * 300]
 TEXTS = [
-    None, "", " ", "null", " null ", "<nil>", "NULL", "　a​\x85", 'a,"b"', "a\\", "a\r\nb", "a\rb", "#a",
+    None, "", " ", "null", " null ", "<nil>", "NULL", "\u3000a\u200b\x85", 'a,"b"', "a\\", "a\r\nb", "a\rb", "#a",
     "\x1fa",
 ]
 MODIFIERS = [None] * 6 + ["", "26", "26|59", "59|26", '"80"']
