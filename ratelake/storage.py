@@ -35,20 +35,20 @@ def scratch_dir(spark: SparkSession, label: str) -> str:
     return f"{shared_root(spark)}/ratelake-{spark.sparkContext.applicationId}/{label}-{uuid.uuid4().hex[:12]}"
 
 
-def store(rows: DataFrame, path: str) -> DataFrame:
+def store(rows: DataFrame, path: str, options: dict | None = None) -> DataFrame:
     """Write a new Parquet table and return a scan of it."""
-    rows.write.parquet(path)
+    rows.write.options(**(options or {})).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def stage(rows: DataFrame, label: str) -> DataFrame:
+def stage(rows: DataFrame, label: str, options: dict | None = None) -> DataFrame:
     """Compute ``rows`` once into the shared folder, where they survive the loss of any executor.
 
     Besides cutting lineage, this tells the planner the table's true size. A join with a staged table
     is broadcast only under Spark's size threshold; above it, it is a plain shuffle join whose hot
     keys adaptive execution can split, which it cannot do for a join fed directly by an aggregation.
     """
-    return store(rows, scratch_dir(rows.sparkSession, label))
+    return store(rows, scratch_dir(rows.sparkSession, label), options)
 
 
 def spread(scan: DataFrame) -> DataFrame:
@@ -114,14 +114,18 @@ def read_text(spark: SparkSession, path: str, offset: int = 0) -> str:
         stream.close()
 
 
-def create_text(spark: SparkSession, path: str, text: str) -> None:
+def create_file(spark: SparkSession, path: str, content: bytes) -> None:
     """Create a small file that appears whole or not at all. An existing file is never replaced."""
     file_system, location = _locate(spark, path)
     draft = location.suffix(f".{uuid.uuid4().hex}.draft")
     stream = file_system.create(draft, False)
     try:
-        stream.write(text.encode())
+        stream.write(content)
     finally:
         stream.close()
     if file_system.exists(location) or not file_system.rename(draft, location):
         raise FileExistsError(f"another writer created {path}")
+
+
+def create_text(spark: SparkSession, path: str, text: str) -> None:
+    create_file(spark, path, text.encode())
