@@ -3,12 +3,16 @@
 import tempfile
 import uuid
 from collections.abc import Iterator
+from contextlib import contextmanager
+from functools import cache, partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from ratelake.session import run_together
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
@@ -26,8 +30,12 @@ def shared_root(spark: SparkSession) -> str:
         return root.rstrip("/")
     if context.master.split("[")[0] != "local":
         raise ValueError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="ratelake-"))
-    return context.getCheckpointDir()
+    return _local_root()
+
+
+@cache
+def _local_root() -> str:
+    return f"file:{tempfile.mkdtemp(prefix='ratelake-')}"
 
 
 def scratch_dir(spark: SparkSession, label: str) -> str:
@@ -35,6 +43,17 @@ def scratch_dir(spark: SparkSession, label: str) -> str:
     return f"{shared_root(spark)}/ratelake-{spark.sparkContext.applicationId}/{label}-{uuid.uuid4().hex[:12]}"
 
 
+@contextmanager
+def temporary_dir(spark: SparkSession, parent: str | None = None) -> Iterator[str]:
+    """A new folder within ``parent`` or the shared folder. What is still in it afterwards is removed with it."""
+    path = f"{parent}/_draft-{uuid.uuid4().hex}" if parent else scratch_dir(spark, "draft")
+    file_system, location = _locate(spark, path)
+    try:
+        yield path
+    finally:
+        file_system.delete(location, True)
+
+
 def store(rows: DataFrame, path: str, options: dict | None = None) -> DataFrame:
     """Write a new Parquet table and return a scan of it."""
     rows.write.options(**(options or {})).parquet(path)
@@ -51,6 +70,12 @@ def stage(rows: DataFrame, label: str, options: dict | None = None) -> DataFrame
     return store(rows, scratch_dir(rows.sparkSession, label), options)
 
 
+def stage_together(**tables: DataFrame) -> list[DataFrame]:
+    """Stage independent tables, labelled by their keywords, side by side."""
+    spark = next(iter(tables.values())).sparkSession
+    return run_together(spark, *[partial(stage, rows, label) for label, rows in tables.items()])
+
+
 def spread(scan: DataFrame) -> DataFrame:
     """Give every core a share of a scan that has few splits but much work per row."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
@@ -68,6 +93,29 @@ def _locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path with its scheme, so that it means the same on every machine."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    file_system, location = _locate(spark, path)
+    return file_system.exists(location)
+
+
+def size_of(spark: SparkSession, path: str) -> int:
+    file_system, location = _locate(spark, path)
+    return file_system.getContentSummary(location).getLength()
+
+
+def rename(spark: SparkSession, draft: str, path: str) -> None:
+    """Give a finished file or folder its name. One that has the name already is never replaced."""
+    file_system, location = _locate(spark, path)
+    if file_system.exists(location) or not file_system.rename(_locate(spark, draft)[1], location):
+        raise FileExistsError(f"another writer created {path}")
+
+
 def list_files(spark: SparkSession, pattern: str) -> list[StoredFile]:
     """The files at or below a path or glob, empty ones included and hidden ones left out."""
     file_system, location = _locate(spark, pattern)
@@ -103,28 +151,38 @@ def require_files(spark: SparkSession, patterns: list[str]) -> list[StoredFile]:
     return sorted(files)
 
 
-def read_text(spark: SparkSession, path: str, offset: int = 0) -> str:
-    """Read a small file, or the end of a large one."""
+@contextmanager
+def _opened(spark: SparkSession, path: str) -> Iterator:
     file_system, location = _locate(spark, path)
     stream = file_system.open(location)
     try:
-        stream.seek(offset)
-        return bytes(stream.readAllBytes()).decode(errors="replace")
+        yield stream
     finally:
         stream.close()
 
 
+def read_text(spark: SparkSession, path: str, offset: int = 0) -> str:
+    """Read a small file, or the end of a large one."""
+    with _opened(spark, path) as stream:
+        stream.seek(offset)
+        return bytes(stream.readAllBytes()).decode(errors="replace")
+
+
+def first_line(spark: SparkSession, path: str) -> str | None:
+    with _opened(spark, path) as stream:
+        return spark._jvm.java.io.BufferedReader(spark._jvm.java.io.InputStreamReader(stream, "UTF-8")).readLine()
+
+
 def create_file(spark: SparkSession, path: str, content: bytes) -> None:
     """Create a small file that appears whole or not at all. An existing file is never replaced."""
-    file_system, location = _locate(spark, path)
-    draft = location.suffix(f".{uuid.uuid4().hex}.draft")
-    stream = file_system.create(draft, False)
+    draft = f"{path}.{uuid.uuid4().hex}.draft"
+    file_system, location = _locate(spark, draft)
+    stream = file_system.create(location, False)
     try:
         stream.write(content)
     finally:
         stream.close()
-    if file_system.exists(location) or not file_system.rename(draft, location):
-        raise FileExistsError(f"another writer created {path}")
+    rename(spark, draft, path)
 
 
 def create_text(spark: SparkSession, path: str, text: str) -> None:
