@@ -1,10 +1,9 @@
-"""Corpus-wide counts of hashed keys, joined back to the blocks of documents that hold them.
+"""Count tables of hashed keys, partitioned by hash, and their join to the documents that hold the keys.
 
 A corpus has about as many n-grams as words, so a Spark row for each would outweigh the text many times. Here
-documents are stored in blocks of a few megabytes. A block reduces its keys to distinct ones with counts and sends
-them as one list per hash range, or shard. Each shard adds up its part of the count table and joins it to the lists
-it received. The totals go back in the order of the keys, so neither keys nor document ids make the return trip.
-However frequent a key is, it costs one entry per block.
+documents are stored in blocks of a few megabytes, and both sides of the join are packed: a row holds all the keys
+that one block, or the count table, has in one hash range, or *shard*. Totals go back to a block in the order of its
+keys, so neither keys nor document ids make the return trip. However frequent a key is, it costs one entry per block.
 """
 
 from collections.abc import Callable, Iterator
@@ -55,22 +54,14 @@ def _unpack(rows: pa.Scalar) -> pa.RecordBatch:
     return pa.ipc.open_stream(rows.as_buffer(), options=pa.ipc.IpcReadOptions(use_threads=False)).read_next_batch()
 
 
-def join_counts(blocks: DataFrame, keys_of: KeysOf, n_keys: int, counted: DataFrame | None = None) -> DataFrame:
-    """How often each block's keys occur in the ``counted`` blocks, which default to ``blocks`` themselves.
+def explode_keys(blocks: DataFrame, keys_of: KeysOf, n_keys: int) -> DataFrame:
+    """Per ``block`` and ``shard``, the distinct ``keys`` with their ``counts``, partitioned by shard.
 
-    ``keys_of`` gives a block's keys as well-mixed unsigned 64-bit hashes, and ``n_keys`` says roughly how many
-    there are in all. The result is stored; read a block's rows of it with :func:`totals_for`.
+    ``keys_of`` gives a block's keys as well-mixed unsigned 64-bit hashes. ``n_keys`` says roughly how many there are
+    in all; it sets the number of shards, and so must be the same for both sides of a join.
     """
     n_shards = n_keys // _KEYS_PER_SHARD + 1
-    lists = _key_lists(blocks, keys_of, n_shards).withColumn("is_counted", F.lit(counted is None))
-    if counted is not None:
-        only_counted = {"block": F.lit(None).cast("long"), "is_counted": F.lit(True)}
-        lists = lists.union(_key_lists(counted, keys_of, n_shards).withColumns(only_counted))
-    totals = lists.groupBy("shard").applyInArrow(_count_and_join, "block long, shard long, totals array<long>")
-    return settle(totals, "key-totals")
 
-
-def _key_lists(blocks: DataFrame, keys_of: KeysOf, n_shards: int) -> DataFrame:
     def list_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block, rows in zip(batch["block"], batch["rows"]):
@@ -86,16 +77,37 @@ def _key_lists(blocks: DataFrame, keys_of: KeysOf, n_shards: int) -> DataFrame:
                     }
                 )
 
-    return map_tasks(blocks, list_keys, "block long, shard long, keys array<long>, counts array<int>")
+    exploded = map_tasks(blocks, list_keys, "block long, shard long, keys array<long>, counts array<int>")
+    return exploded.repartition("shard")
+
+
+def count_keys(exploded: DataFrame, min_total: int = 1) -> DataFrame:
+    """The count table: per ``shard``, the ``keys`` that occur at least ``min_total`` times, and their ``totals``."""
+
+    def add_up(shard: pa.Table) -> pa.Table:
+        entries = pa.table({"key": pc.list_flatten(shard["keys"]), "count": pc.list_flatten(shard["counts"])})
+        sums = entries.group_by("key", use_threads=False).aggregate([("count", "sum")])
+        sums = sums.filter(pc.greater_equal(sums["count_sum"], min_total))
+        keys, totals = (as_lists(sums[name].to_numpy(), [0, len(sums)]) for name in ("key", "count_sum"))
+        return pa.table({"shard": shard["shard"][:1], "keys": keys, "totals": totals})
+
+    return exploded.groupBy("shard").applyInArrow(add_up, "shard long, keys array<long>, totals array<long>")
+
+
+def join_counts(exploded: DataFrame, count_table: DataFrame) -> DataFrame:
+    """A left join, shard by shard, in which a missing key gets 0. It is stored, to be read by :func:`totals_for`.
+
+    A count table made from the same ``exploded`` rows shares their shuffle with the join.
+    """
 
+    def look_up(asking: pa.Table, known: pa.Table) -> pa.Table:
+        keys, bounds = from_lists(asking["keys"])
+        places = pc.index_in(keys, value_set=pa.array(from_lists(known["keys"])[0])).fill_null(-1).to_numpy()
+        totals = np.append(from_lists(known["totals"])[0], 0)[places]
+        return pa.table({"block": asking["block"], "shard": asking["shard"], "totals": as_lists(totals, bounds)})
 
-def _count_and_join(shard: pa.Table) -> pa.Table:
-    counted, asking = shard.filter(shard["is_counted"]), shard.filter(pc.is_valid(shard["block"]))
-    entries = pa.table({"key": pc.list_flatten(counted["keys"]), "count": pc.list_flatten(counted["counts"])})
-    count_table = entries.group_by("key", use_threads=False).aggregate([("count", "sum")])
-    keys, bounds = from_lists(asking["keys"])
-    totals = count_table["count_sum"].take(pc.index_in(keys, value_set=count_table["key"])).fill_null(0)
-    return pa.table({"block": asking["block"], "shard": asking["shard"], "totals": as_lists(totals.to_numpy(), bounds)})
+    shards = exploded.groupBy("shard").cogroup(count_table.groupBy("shard"))
+    return settle(shards.applyInArrow(look_up, "block long, shard long, totals array<long>"), "key-totals")
 
 
 def totals_for(keys: np.ndarray, answers: pa.Table) -> np.ndarray:

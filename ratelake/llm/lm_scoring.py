@@ -1,9 +1,9 @@
 """Scoring documents with a stupid-backoff n-gram model (Brants et al., 2007).
 
 A word scores the relative frequency of the longest known n-gram that ends with it, times ``backoff`` for each word
-of context that had to be given up. Nothing is normalised, so the model is just its count tables. They are built
-from every n-gram of the corpus, partitioned by hash and joined to the documents' n-grams, one order at a time;
-the word scores are then summed per document. No table is broadcast or pruned.
+of context that had to be given up. Nothing is normalised, so the model is just its count tables, and scoring is
+relational. For each order, the documents' n-grams are exploded and partitioned by hash, aggregated into a count
+table, and joined to that table. The word scores are then summed per document. No table is broadcast or sampled.
 """
 
 from functools import partial, reduce
@@ -15,7 +15,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratelake.llm.arrays import count_per_row, occurrences_in_row, owners_of
-from ratelake.llm.blocks import BLOCK_BYTES, join_counts, map_blocks, store_blocks, total_size, totals_for
+from ratelake.llm.blocks import (
+    BLOCK_BYTES,
+    count_keys,
+    explode_keys,
+    join_counts,
+    map_blocks,
+    store_blocks,
+    total_size,
+    totals_for,
+)
 from ratelake.llm.corpus import ids_and_texts
 from ratelake.llm.words import DIGITS, LETTERS, Words, ngrams, split_words
 
@@ -44,12 +53,16 @@ def score_documents(
     counted = None if training is None else _word_blocks(training, block_bytes)
     n_scored = total_size(blocks)
     n_counted = n_scored if counted is None else total_size(counted)
-    counts = [
-        join_counts(blocks, partial(_ngram_keys, n), max(n_scored, n_counted), counted).withColumn("n", F.lit(n))
-        for n in range(1, order + 1)
-    ]
-    score = partial(_score_block, order, backoff, n_counted, counted is None)
-    scores = map_blocks(blocks, reduce(DataFrame.union, counts), score, _SCORES)
+
+    def counts_of_order(n: int) -> DataFrame:
+        explode = partial(explode_keys, keys_of=partial(_ngram_keys, n), n_keys=max(n_scored, n_counted))
+        grams = explode(blocks)
+        # An n-gram that the corpus has once is unknown to its only document, so the table can do without it.
+        table = count_keys(grams, min_total=2) if counted is None else count_keys(explode(counted))
+        return join_counts(grams, table).withColumn("n", F.lit(n))
+
+    counts = reduce(DataFrame.union, map(counts_of_order, range(1, order + 1)))
+    scores = map_blocks(blocks, counts, partial(_score_block, order, backoff, n_counted, counted is None), _SCORES)
     return scores.withColumn("perplexity", F.pow(10.0, -F.try_divide("log10_score", "n_words")))
 
 

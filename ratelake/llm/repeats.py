@@ -24,7 +24,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ratelake.llm.arrays import GOLDEN_GAMMA, changes, from_binary, ranges, scramble, true_runs
-from ratelake.llm.blocks import BLOCK_BYTES, join_counts, map_blocks, store_blocks, total_size, totals_for
+from ratelake.llm.blocks import (
+    BLOCK_BYTES,
+    count_keys,
+    explode_keys,
+    join_counts,
+    map_blocks,
+    store_blocks,
+    total_size,
+    totals_for,
+)
 from ratelake.llm.corpus import ids_and_texts, settle, with_names_of, with_safe_names
 from ratelake.llm.suffix_sort import Q, qgrams, repeated_windows
 
@@ -98,7 +107,8 @@ def _with_spans(
         raise ValueError(f"min_bytes must be at least {Q}")
     blocks = store_blocks(docs, lambda rows: len(from_binary(rows["text"])[0]), block_bytes)
     n_anchors = 2 * total_size(blocks) // (width - _anchor_bytes(width) + 2)
-    counts = join_counts(blocks, lambda rows: _anchor_runs(*from_binary(rows["text"]), width)[0], n_anchors)
+    anchors = explode_keys(blocks, lambda rows: _anchor_runs(*from_binary(rows["text"]), width)[0], n_anchors)
+    counts = join_counts(anchors, count_keys(anchors, min_total=2))
     cut = partial(_cut_snippets, width)
     snippets = map_blocks(blocks, counts, cut, "block long, anchor long, snippet binary, starts array<long>")
     snippets = settle(snippets.withColumn("n_windows", F.length("snippet") - width + 1), "snippets")
