@@ -32,7 +32,8 @@ def no_docs(table_of):
 @pytest.fixture(scope="session")
 def sample_rows(sample_dir):
     def read(table, *columns):
-        return [tuple(row.values()) for row in pq.read_table(f"{sample_dir}/{table}.parquet").select(columns).to_pylist()]
+        rows = pq.read_table(f"{sample_dir}/{table}.parquet").select(columns).to_pylist()
+        return [tuple(row.values()) for row in rows]
 
     return read
 

@@ -1,5 +1,6 @@
 import math
 import zlib
+from functools import cache
 
 import numpy as np
 import pytest
@@ -21,6 +22,17 @@ def segmentations(word, pieces):
             yield from ([number, *rest] for rest in segmentations(word[len(piece) :], pieces))
 
 
+@cache
+def forward_sum(model, word):
+    """A word's log-likelihood in each language, one byte position at a time."""
+    data, scores = f" {word}".encode(), dict(zip(model.pieces, model.piece_scores()))
+    longest, totals = max(map(len, scores)), [np.zeros(len(model.languages))]
+    for stop in range(1, len(data) + 1):
+        starts = [start for start in range(max(stop - longest, 0), stop) if data[start:stop] in scores]
+        totals.append(np.logaddexp.reduce([totals[start] + scores[data[start:stop]] for start in starts]))
+    return totals[-1]
+
+
 def test_the_lattice_sums_over_all_segmentations():
     pieces, words = [b"a", b"b", b"ab", b"ba", b"aa", b"abab", b"bbb"], [b"abab", b"b", b"aababbbba", b"ab"]
     shares = np.random.default_rng(0).dirichlet(np.ones(len(pieces)))
@@ -52,7 +64,12 @@ def test_odd_rows_with_a_model_fitted_to_a_small_sample(odd_docs, table_of, voca
     assert len(rows) == len(ODD_DOCUMENTS) and all(0 <= row.score <= 1 for row in rows)
     assert bag(row for row in rows if row.lang_pred == "und") == bag((n, "und", 0.0) for n in (1, 2, 3, 12, None))
     assert {row.lang_pred for row in rows if row.doc_id in (6, 7, 8)} == {"xx"}
-    assert {row.lang_pred for row in rows if row.doc_id in (-(2**63), 2**63 - 1)} == {"yy"}
+    texts = dict(ODD_DOCUMENTS)
+    for row in (row for row in rows if row.doc_id in (4, 5, 9, -(2**63), 2**63 - 1)):
+        joint = model.log_priors + sum(forward_sum(model, word) for word in texts[row.doc_id].lower().split())
+        assert row.lang_pred == model.languages[joint.argmax()]
+        assert row.score == pytest.approx(np.exp(joint.max() - np.logaddexp.reduce(joint)))
+    assert [row.lang_pred for row in rows if row.doc_id == 2**63 - 1] == ["yy"]
 
 
 def test_a_tie_goes_to_the_first_language(table_of, vocabulary):

@@ -41,7 +41,8 @@ def test_files_have_the_layout_asked_for(spark, table_of, byte_tokenizer, tmp_pa
     footers = [pq.read_metadata(path) for path in sorted((tmp_path / "tokens").glob("*.parquet"))]
     groups = [footer.row_group(number) for footer in footers for number in range(footer.num_row_groups)]
     assert len(groups) > len(footers)
-    id_ranges = [bound for group in groups for bound in (group.column(0).statistics.min, group.column(0).statistics.max)]
+    id_statistics = [group.column(0).statistics for group in groups]
+    id_ranges = [bound for statistics in id_statistics for bound in (statistics.min, statistics.max)]
     assert id_ranges == sorted(id_ranges)
     for group in groups:
         token_ids = group.column(group.num_columns - 1)
