@@ -20,14 +20,14 @@ from pyspark.sql import functions as F
 from ratelake.llm.arrays import as_lists, bounds_of
 from ratelake.llm.corpus import ids_and_texts
 from ratelake.llm.tasks import map_tasks, text_slices
-from ratelake.llm.tokens import encoder_for, read_tokenizer
+from ratelake.llm.tokens import TokenIds, encoder_for, read_tokenizer
 
 # A layer of width d takes 24 d^2 n operations in its dense parts and 4 d n^2 in attention. This is for d = 2048.
 ATTENTION_WEIGHT = 1 / (6 * 2048)
 _POOLS_PER_TASK = 4
 _PIECES = (
     "doc_id long, doc_tokens long, start long, length long, sequence_id long, offset long, cost double, "
-    "token_ids array<int>"
+    "token_ids array<int>, ids_crc32 long"
 )
 
 
@@ -84,7 +84,7 @@ def pack_documents(
     attention_weight: float = ATTENTION_WEIGHT,
     pool_bytes: int = 4 << 20,
 ) -> DataFrame:
-    """One row per piece of a document, with its ``token_ids``, its ``cost`` and its place in a sequence.
+    """One row per piece of a document, with its ``token_ids``, their checksum, its ``cost`` and its place.
 
     A document is its ids and then ``end_id``, ``doc_tokens`` in all, so a null or empty text is one token. Every
     id lies in exactly one piece, which begins at ``start`` in its document and at ``offset`` in its sequence.
@@ -105,6 +105,7 @@ def pack_documents(
             ids = encoder_for(definition).encode(pool["text"]).ended_with(end_id)
             doc_tokens = np.diff(ids.bounds)
             pieces = Piece(*np.array(place_documents(doc_tokens.tolist(), capacity, attention_weight)).T)
+            piece_ids = TokenIds(ids.values, bounds_of(pieces.length))
             yield pa.record_batch(
                 {
                     "doc_id": pool["doc_id"].take(pieces.document),
@@ -114,7 +115,8 @@ def pack_documents(
                     "sequence_id": first_sequence + pieces.sequence,
                     "offset": pieces.offset,
                     "cost": piece_cost(pieces.length, float(attention_weight)),
-                    "token_ids": as_lists(ids.values, bounds_of(pieces.length)),
+                    "token_ids": as_lists(*piece_ids),
+                    "ids_crc32": piece_ids.checksums(),
                 }
             )
             first_sequence += pieces.sequence.max() + 1

@@ -6,7 +6,6 @@ from ``tokenizer_dir``, by default the folder that the environment variable ``TO
 """
 
 import os
-import zlib
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +25,7 @@ from ratelake.llm import (
     token_files,
 )
 from ratelake.llm.arrays import from_lists
+from ratelake.llm.tokens import TokenIds
 from ratelake.sources.tables import load_table, load_tables
 from ratelake.storage import scratch_dir
 
@@ -40,13 +40,9 @@ def _tokenizer_file(name: str, tokenizer_dir: str | None) -> str:
 
 
 def _ids_crc32(token_ids: str) -> Column:
-    """The CRC-32 of each list of ids, taken as little-endian unsigned 32-bit integers."""
-
     @F.arrow_udf("long")
     def checksums(lists: pa.Array) -> pa.Array:
-        values, bounds = from_lists(lists)
-        ids = values.astype("<i4", copy=False)
-        return pa.array([zlib.crc32(ids[start:stop]) for start, stop in zip(bounds, bounds[1:])], pa.int64())
+        return TokenIds(*from_lists(lists)).checksums()
 
     return checksums(token_ids).alias("ids_crc32")
 
@@ -139,8 +135,7 @@ def pack_for_training(documents: DataFrame, tokenizer_dir: str | None = None) ->
 
 def describe_pieces(pieces: DataFrame) -> DataFrame:
     """Where each packed piece lies in its document and in its sequence, with a checksum in place of its ids."""
-    checksum = _ids_crc32("token_ids")
-    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "cost")
+    return pieces.select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", "cost")
 
 
 def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:

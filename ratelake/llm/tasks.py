@@ -17,6 +17,7 @@ from ratelake.storage import create_file, scratch_dir
 SLICE_BYTES = 4 << 20
 # Every row counts as this much text at least, so that a slice of empty texts is bounded too.
 _ROW_BYTES = 64
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 @cache
@@ -56,8 +57,21 @@ def text_slices(batches: Iterable[pa.RecordBatch], max_bytes: int = SLICE_BYTES)
 def map_tasks(
     rows: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: StructType | str
 ) -> DataFrame:
-    ship_package(rows.sparkSession)
-    return rows.mapInArrow(work, schema)
+    """``mapInArrow`` with little memory outside the JVM's heap.
+
+    Unless the session has chosen a size for Arrow batches, it is set to that of a slice: Spark's default is held
+    several times over by each task. A worker that waits for its next task gives its freed memory back.
+    """
+
+    def work_and_release(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from work(batches)
+        pa.default_memory_pool().release_unused()
+
+    spark = rows.sparkSession
+    ship_package(spark)
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, SLICE_BYTES)
+    return rows.mapInArrow(work_and_release, schema)
 
 
 def map_slices(

@@ -2,13 +2,16 @@
 
 import json
 import os
-from functools import lru_cache
-from itertools import batched, chain
+import string
+import zlib
+from functools import cached_property, lru_cache
+from itertools import batched, chain, pairwise
 from pathlib import Path
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from ratelake.llm.arrays import as_binary, as_lists, bounds_of, from_binary, from_lists
@@ -24,7 +27,10 @@ _LOCAL_NORMALIZERS = [
     {"type": "Lowercase"},
     {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
 ]
-_TEXTS_PER_CALL = 4096
+_PUNCTUATION = ".,;:!?"
+# The Latin, Greek and Cyrillic alphabets, in which no letter is normalized together with the next.
+_LETTERS = [chr(code) for code in range(0x530) if chr(code).isalpha()]
+_TEXTS_PER_CALL = 256
 
 
 class TokenIds(NamedTuple):
@@ -36,6 +42,11 @@ class TokenIds(NamedTuple):
     def ended_with(self, end_id: int) -> "TokenIds":
         return TokenIds(np.insert(self.values, self.bounds[1:], end_id), self.bounds + np.arange(len(self.bounds)))
 
+    def checksums(self) -> pa.Array:
+        """The CRC-32 of each text's ids, taken as little-endian unsigned 32-bit integers."""
+        ids = self.values.astype("<i4", copy=False)
+        return pa.array([zlib.crc32(ids[start:stop]) for start, stop in pairwise(self.bounds)], pa.int64())
+
 
 def read_tokenizer(path: str) -> str:
     """The content of a tokenizer file. It travels with the tasks, so executors need no copy of the file."""
@@ -45,8 +56,9 @@ def read_tokenizer(path: str) -> str:
 class Encoder:
     """Gives the library's ids, without special tokens added, truncation or padding.
 
-    Most tokenizers never look across the place where white space begins. Texts are then cut at those places
-    and the library encodes each distinct word once, which is many times faster. Other tokenizers get whole texts.
+    Most tokenizers never look across the place where white space begins, or where punctuation follows a letter.
+    Texts are then cut at those places and the library encodes each distinct word once, which is many times faster.
+    Other tokenizers get whole texts.
     """
 
     def __init__(self, definition: str):
@@ -55,16 +67,41 @@ class Encoder:
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self._memo = WordMemo(self._encode_each) if _works_word_by_word(json.loads(definition)) else None
+        self._memo = WordMemo(self._encode_words) if _works_word_by_word(json.loads(definition)) else None
 
     def encode(self, texts: pa.Array) -> TokenIds:
         if self._memo is None:
             return TokenIds(*from_lists(self._encode_each(as_binary(*from_binary(texts)))))
-        words = _cut_before_spaces(texts)
+        words = _cut_into_words(texts)
         distinct_ids, places = self._memo.look_up(words.values)
         values, word_bounds = from_lists(distinct_ids.take(places))
         return TokenIds(values, word_bounds[words.bounds])
 
+    @cached_property
+    def _plain_forms(self) -> dict[int, str]:
+        """What the steps before the model make of a leading space, and of each letter at which they do not split."""
+        normalize = self.tokenizer.normalizer.normalize_str if self.tokenizer.normalizer else str
+
+        def pre_tokens(text: str) -> list[str]:
+            return [token for token, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(normalize(text))]
+
+        probes = {ord(letter): pre_tokens(f"a{letter}a") for letter in _LETTERS}
+        forms = {code: tokens[0][1:-1] for code, tokens in probes.items() if len(tokens) == 1}
+        return forms | {ord(" "): pre_tokens(" a")[0][:-1]}
+
+    def _encode_words(self, words: pa.LargeBinaryArray) -> pa.ListArray:
+        """A word of only such letters is one pre-token. It goes straight to the model, at a fraction of the cost."""
+        letters = "".join(map(chr, self._plain_forms)).strip()
+        is_plain = pc.match_substring_regex(words.view(pa.large_string()), rf"\A ?[{letters}]+\z")
+        is_plain = is_plain.to_numpy(zero_copy_only=False)
+        tokenize, ids, bounds = self.tokenizer.model.tokenize, [], [0]
+        for word in words.filter(is_plain).to_numpy(zero_copy_only=False):
+            ids += [token.id for token in tokenize(word.decode().translate(self._plain_forms))]
+            bounds.append(len(ids))
+        others = self._encode_each(words.filter(~is_plain))
+        places = np.where(is_plain, len(others) + np.cumsum(is_plain), np.cumsum(~is_plain)) - 1
+        return pa.concat_arrays([others, as_lists(pa.array(ids, pa.int32()), bounds)]).take(places)
+
     def _encode_each(self, texts: pa.LargeBinaryArray) -> pa.ListArray:
         parts = [pa.array([], pa.list_(pa.int32()))]
         for some in batched(texts.to_numpy(zero_copy_only=False), _TEXTS_PER_CALL):
@@ -91,7 +128,8 @@ def _works_word_by_word(settings: dict) -> bool:
 
     def is_self_contained(token: dict) -> bool:
         takes_context = token["lstrip"] or token["rstrip"] or token["single_word"]
-        return not takes_context and not any(character.isspace() for character in token["content"])
+        could_be_cut = any(character.isspace() or character in _PUNCTUATION for character in token["content"])
+        return not (takes_context or could_be_cut or token["content"].isalpha())
 
     splitters = steps("pre_tokenizer", "pretokenizers")
     return (
@@ -104,13 +142,14 @@ def _works_word_by_word(settings: dict) -> bool:
     )
 
 
-def _cut_before_spaces(texts: pa.Array) -> Words:
-    """Cut before every ASCII white space that follows a character other than white space. No byte is lost."""
+def _cut_into_words(texts: pa.Array) -> Words:
+    """Cut before ASCII white space that follows anything else, and before punctuation that follows an ASCII letter."""
     data, text_bounds = from_binary(texts)
-    spaces = np.flatnonzero(byte_kinds(data, WHITE_SPACE).view(bool))
+    kinds = byte_kinds(data, WHITE_SPACE, _PUNCTUATION.encode(), string.ascii_letters.encode())
+    spaces, marks = np.flatnonzero(kinds == 1), np.flatnonzero(kinds == 2)
     four_before = np.ndarray(len(data) + 1, ">u4", bytes(4) + data, strides=1)[spaces]
     is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[spaces] = True
+    is_cut[spaces] = is_cut[marks[kinds[marks - 1] == 3]] = True
     for width in (1, 2, 3):
         codes = [int.from_bytes(space) for space in _UNICODE_SPACES if len(space) == width]
         is_cut[spaces[np.isin(four_before & (256**width - 1), codes)]] = False

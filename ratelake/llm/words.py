@@ -72,13 +72,14 @@ def ngrams(word_hashes: np.ndarray, word_bounds: np.ndarray, n: int) -> Ngrams:
 
 
 class WordMemo:
-    """Remembers a costly function of a word across slices, and starts afresh when it outgrows ``max_bytes``."""
+    """Remembers a costly function of a word across slices. Beyond ``max_bytes`` it forgets those not asked again."""
 
-    def __init__(self, compute: Callable[[pa.Array], pa.Array], max_bytes: int = 48 << 20):
+    def __init__(self, compute: Callable[[pa.Array], pa.Array], max_bytes: int = 32 << 20):
         self._compute = compute
         self._max_bytes = max_bytes
         self._words = pa.array([], pa.large_binary())
         self._values = compute(self._words)
+        self._asked_again = np.zeros(0, bool)
 
     def look_up(self, words: pa.LargeBinaryArray) -> tuple[pa.Array, pa.Array]:
         """The values of the distinct words, and for each given word the index of its value."""
@@ -92,7 +93,9 @@ class WordMemo:
         new_words = coded.dictionary.take(missing)
         self._values = pa.concat_arrays([self._values, self._compute(new_words)])
         self._words = pa.concat_arrays([self._words, new_words])
+        self._asked_again = np.append(self._asked_again | (wanted_as >= 0), np.zeros(len(missing), bool))
         values = self._values.take(places)
         if self._words.nbytes + self._values.nbytes > self._max_bytes:
-            self._words, self._values = coded.dictionary, values
+            self._words, self._values = self._words.filter(self._asked_again), self._values.filter(self._asked_again)
+            self._asked_again = np.zeros(len(self._words), bool)
         return values, coded.indices

@@ -10,7 +10,8 @@ from ratelake.llm.tokens import Encoder, encoder_for, read_tokenizer
 from ratelake.llm.words import WordMemo
 from tests.llm import brute_force
 
-FRAGMENTS = [*" \n\t\r\v\x1c\x85\xa0 　'sAΣİéà́漢😀7.", "  ", "ll", "word", "<|endoftext|>", "<|end"]
+FRAGMENTS = [*" \n\t\r\v\x1c\x85\xa0 　'sAΣİéà́漢😀7.,!", "  ", "ll", "word", " Word", " Ñß", "Жё"]
+FRAGMENTS += ["<|endoftext|>", "<|end"]
 TEXTS = st.lists(st.none() | st.lists(st.sampled_from(FRAGMENTS), max_size=20).map("".join), max_size=5)
 
 
