@@ -10,11 +10,12 @@ from ratelake.analytics.prices import (
     dollar_prices,
     group_extremes,
     group_npis,
-    group_tins,
     of_documents,
     provider_markets,
+    with_tins,
 )
 from ratelake.functions.text import length_of, or_empty
+from ratelake.operators.joins import reach_members
 from ratelake.operators.matching import by_group
 from ratelake.operators.ranking import first_rows, lower_quantile, quantile, rank_values
 from ratelake.operators.rates import explode_prices, is_dollar_price
@@ -51,7 +52,7 @@ def _distinct_levels(rows: DataFrame, keys: list[str], details: list[str]) -> Da
 def regional_benchmarks(rates: DataFrame, members: DataFrame, registry: DataFrame) -> DataFrame:
     """Base prices per code by specialty and state, by state, and overall. Each NPI and rate counts once."""
     area = ["billing_code", "state", "taxonomy_code"]
-    paid = base_prices(rates).distinct().join(group_npis(members), GROUP)
+    paid = reach_members(base_prices(rates), group_npis(members), GROUP)
     markets = _distinct_levels(provider_markets(registry), ["npi"], ["state", "taxonomy_code"])
     # The row without a rate stands for the provider, so one join feeds both counts.
     observations = _distinct_levels(paid, ["npi", "billing_code"], ["negotiated_rate"])
@@ -77,9 +78,9 @@ def cheapest_providers(
     latest = documents.where(F.col("edition_date") == F.lit(latest_date)).select("document_id", "payer_name")
     areas = registry.where(F.col("zip").rlike(r"\A[0-9]{5}")).select("npi", F.substring("zip", 1, 3).alias("area"))
     rates, members = of_documents(latest, rates, members)
+    lowest = group_extremes(rates, F.min("negotiated_rate")).join(latest, "document_id")
     offers = (
-        group_extremes(rates, F.min("negotiated_rate"))
-        .join(group_npis(members).join(latest, "document_id"), GROUP)
+        reach_members(lowest, group_npis(members), GROUP)
         .groupBy("billing_code", "npi")
         .agg(F.min(F.struct("rate", "payer_name")).alias("best"))
         .join(areas.distinct(), "npi")
@@ -92,9 +93,9 @@ def cheapest_providers(
 def compare_payers(rates: DataFrame, members: DataFrame, documents: DataFrame) -> DataFrame:
     """The lowest and highest of the payers' prices for one tax entity, code and month."""
     key = ["edition_date", "tin_value", "billing_code"]
+    editions = documents.select("document_id", "payer_name", "edition_date")
     return (
-        group_extremes(rates, F.min("negotiated_rate"))
-        .join(group_tins(members).join(documents, "document_id"), GROUP)
+        with_tins(group_extremes(rates, F.min("negotiated_rate")).join(editions, "document_id"), members)
         .groupBy(*key, "payer_name")
         .agg(F.min("rate").alias("rate"))
         .groupBy(key)
@@ -113,7 +114,7 @@ def compare_payers(rates: DataFrame, members: DataFrame, documents: DataFrame) -
 def rank_tins(rates: DataFrame, members: DataFrame) -> DataFrame:
     """Where each tax entity's highest base price stands among all entities of its document and code."""
     peers = ["document_id", "billing_code"]
-    prices = group_extremes(rates, F.max("negotiated_rate")).join(group_tins(members), GROUP)
+    prices = with_tins(group_extremes(rates, F.max("negotiated_rate")), members)
     prices = stage(prices.groupBy(*peers, "tin_value").agg(F.max("rate").alias("rate")), "tin-prices")
     ranks = rank_values(prices, peers, "rate").withColumnRenamed("value", "rate")
     return prices.join(ranks, [*peers, "rate"]).select(

@@ -8,7 +8,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ratelake.analytics.prices import GROUP, PLAN, group_extremes, group_tins, of_documents
+from ratelake.analytics.prices import PLAN, group_extremes, of_documents, with_tins
 from ratelake.functions.npi import is_ten_digits
 from ratelake.functions.text import or_zero
 from ratelake.storage import stage
@@ -36,8 +36,7 @@ def edition_prices(rates: DataFrame, members: DataFrame, editions: DataFrame) ->
     """The lowest base ``rate`` per edition, tax entity and code, with the edition's columns."""
     rates, members = of_documents(editions, rates, members)
     return (
-        group_extremes(rates, F.min("negotiated_rate"))
-        .join(group_tins(members), GROUP)
+        with_tins(group_extremes(rates, F.min("negotiated_rate")), members)
         .groupBy("document_id", "tin_value", "billing_code")
         .agg(F.min("rate").alias("rate"))
         .join(editions, "document_id")
@@ -121,12 +120,12 @@ def provider_churn(members: DataFrame, documents: DataFrame) -> DataFrame:
 
 
 def price_periods(prices: DataFrame) -> DataFrame:
-    """Fold edition prices into periods. A period ends at the first edition with another price or none."""
+    """Join the validity periods of edition prices, each up to the first edition with another price or none."""
     rate = F.col("rate")
     bounds = with_neighbour_rates(prices).withColumns(
         {"opens": ~rate.eqNullSafe(F.col("previous_rate")), "closes": ~rate.eqNullSafe(F.col("next_rate"))}
     )
     in_order = Window.partitionBy(PRICE_KEY).orderBy("edition_date")
-    opened_on = F.max(F.when(F.col("opens"), F.col("edition_date"))).over(in_order)
+    opened_on = F.max(F.when(F.col("opens"), F.col("valid_from"))).over(in_order)
     closing = bounds.withColumn("valid_from", opened_on).where("closes")
-    return closing.select(*PRICE_KEY, "valid_from", F.col("next_date").alias("valid_to"), "rate")
+    return closing.select(*PRICE_KEY, "valid_from", "valid_to", "rate")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ratelake.analytics.prices import SERVICE, dollar_prices, group_tins, median_prices, provider_codes
 from ratelake.functions.npi import is_ten_digits
 from ratelake.operators.effects import EffectsModel
+from ratelake.operators.equal_sets import group_equal_sets
 from ratelake.operators.ranking import first_rows, medians, quantile, rank_values
 from ratelake.storage import stage
 
@@ -73,7 +74,8 @@ def infer_specialties(rates: DataFrame, members: DataFrame, registry: DataFrame)
     """Guess specialties from billing codes, for providers without one and for a held-out fifth of the rest.
 
     A specialty's profile says how often its providers have each code, with codes that everybody has weighted
-    down. A provider gets the specialty whose profile is closest to their own codes by cosine.
+    down. A provider gets the specialty whose profile is closest to their own codes by cosine. Providers of
+    one group have the same codes, so each distinct set of codes is scored once.
     """
     labels = registry.groupBy("npi").agg(F.min("taxonomy_code").alias("known_taxonomy"))
     evidence = provider_codes(rates, members.where(is_ten_digits(F.col("npi")))).join(labels, "npi", "left")
@@ -87,14 +89,21 @@ def infer_specialties(rates: DataFrame, members: DataFrame, registry: DataFrame)
     norms = weighted.groupBy("label").agg(F.sqrt(F.sum(F.pow("count", 2) * F.col("rarity"))).alias("norm"))
     votes = weighted.join(norms, "label").withColumn("vote", F.col("count") * F.col("rarity") / F.col("norm"))
 
-    scores = asked.join(votes, "billing_code").groupBy("npi", "label").agg(F.round(F.sum("vote"), 12).alias("score"))
-    best = first_rows(scores, ["npi"], [F.desc("score"), "label"])
-    fallback = counts.agg(F.max(F.struct("count", "label"))["label"]).scalar()
-    return (
-        asked.groupBy("npi", "known_taxonomy")
-        .agg(F.count("*").alias("n_codes"))
-        .join(best, "npi", "left")
-        .select("npi", "n_codes", "known_taxonomy", F.coalesce("label", fallback).alias("predicted_taxonomy"))
+    # A code's votes are one row, with an entry per specialty.
+    ballots = votes.groupBy("billing_code").agg(F.collect_list(F.struct("label", "vote")).alias("votes"))
+    code_sets = group_equal_sets(asked.select("npi", "known_taxonomy", "billing_code"), ["npi", "known_taxonomy"])
+    code_sets = stage(code_sets.withColumn("scored_as", F.col("canonical.npi")), "code-sets")
+    scores = (
+        asked.join(code_sets.where(F.col("npi") == F.col("scored_as")), "npi", "left_semi")
+        .join(stage(ballots, "votes"), "billing_code")
+        .select(F.col("npi").alias("scored_as"), F.inline("votes"))
+        .groupBy("scored_as", "label")
+        .agg(F.round(F.sum("vote"), 12).alias("score"))
+    )
+    best = first_rows(scores, ["scored_as"], [F.desc("score"), "label"])
+    predicted = F.coalesce("label", counts.agg(F.max(F.struct("count", "label"))["label"]).scalar())
+    return code_sets.join(best, "scored_as", "left").select(
+        "npi", F.col("set_size").alias("n_codes"), "known_taxonomy", predicted.alias("predicted_taxonomy")
     )
 
 

@@ -3,23 +3,19 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ratelake.operators.joins import reach_members, split_join
 from ratelake.operators.matching import by_group
 from ratelake.operators.ranking import medians
 from ratelake.operators.rates import is_dollar_price
+from ratelake.storage import stage_together
 
 GROUP = ["document_id", "provider_group_id"]
 PLAN = ["payer_name", "plan_name"]
 SERVICE = ["billing_code", "billing_class", "billing_code_modifier"]
 
-_MAX_PUSHED_IDS = 1000
-
 
 def of_documents(documents: DataFrame, *tables: DataFrame) -> list[DataFrame]:
-    """Restrict tables to some documents: by a filter that prunes the scans if they are few, else by a join."""
-    ids = [row.document_id for row in documents.select("document_id").take(_MAX_PUSHED_IDS + 1)]
-    if len(ids) > _MAX_PUSHED_IDS:
-        return [table.join(documents, "document_id", "left_semi") for table in tables]
-    return [table.where(F.col("document_id").isin(ids)) for table in tables]
+    return [table.join(documents, "document_id", "left_semi") for table in tables]
 
 
 def dollar_prices(rates: DataFrame) -> DataFrame:
@@ -50,15 +46,20 @@ def group_codes(rates: DataFrame) -> DataFrame:
     return by_group(rates).select(*GROUP, "billing_code").dropna(subset="billing_code").distinct()
 
 
+def with_tins(facts: DataFrame, members: DataFrame) -> DataFrame:
+    """Each row about a group with each of the group's tax entities."""
+    return split_join(*stage_together(facts=facts, tins=group_tins(members)), GROUP)
+
+
 def provider_codes(rates: DataFrame, members: DataFrame) -> DataFrame:
     """Each NPI with each billing code that any of its groups has a rate for."""
-    return group_codes(rates).join(group_npis(members), GROUP).select("npi", "billing_code").distinct()
+    return reach_members(group_codes(rates), group_npis(members), GROUP).select("npi", "billing_code").distinct()
 
 
 def median_prices(rates: DataFrame, owners: DataFrame) -> DataFrame:
     """Per code and owner, the median ``price`` of the distinct base rates. ``owners`` labels groups."""
     cell = [*(name for name in owners.columns if name not in GROUP), "billing_code"]
-    amounts = base_prices(rates).distinct().join(owners, GROUP).select(*cell, "negotiated_rate").distinct()
+    amounts = reach_members(base_prices(rates), owners, GROUP).select(*cell, "negotiated_rate").distinct()
     return medians(amounts, cell, "negotiated_rate", "price")
 
 

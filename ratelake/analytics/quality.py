@@ -163,12 +163,10 @@ def audit_sample(rates: DataFrame, n: int = 100, seed: int = 1) -> DataFrame:
 
     Each row gets an exponential waiting time from a hash, and the earliest rows win. Of a row's ``c`` copies
     only the ``n`` earliest can win, and those are generated directly: the gap before the j-th is exponential
-    with rate ``c - j + 1``. Only rows within the time in which ``4n + 200`` are expected get sorted; the chance
-    that fewer than ``n`` fall there is below 1e-80.
+    with rate ``c - j + 1``.
     """
     code, n_copies = F.struct("billing_code").alias("code"), F.col("n_copies")
     sizes = stage(rates.groupBy(code).agg(F.count("*").alias("n_code_rows")), "code-sizes")
-    horizon = F.coalesce(-F.log1p(-(4 * n + 200) / F.col("n_code_rows")), F.lit(float("inf")))
 
     def add_gap(elapsed: Column, copy: Column) -> Column:
         uniform = (F.shiftrightunsigned(F.xxhash64("row_hash", copy), 12) + 0.5) / 2.0**52
@@ -178,9 +176,8 @@ def audit_sample(rates: DataFrame, n: int = 100, seed: int = 1) -> DataFrame:
         rates.groupBy(rates.columns)
         .agg(F.count("*").alias("n_copies"))
         .select("*", code, row_hash(rates.columns, seed).alias("row_hash"))
-        .join(sizes, "code")
-        .where(add_gap(F.lit(0.0), F.lit(1)) <= horizon)
         .withColumn("copy", F.explode(F.sequence(F.lit(1), F.least(n_copies, F.lit(n)).cast("int"))))
         .withColumn("arrival", F.aggregate(F.sequence(F.lit(1), "copy"), F.lit(0.0), add_gap))
     )
-    return first_rows(candidates, ["billing_code"], ["arrival", "row_hash"], n).select(*rates.columns, "n_code_rows")
+    drawn = first_rows(candidates, ["billing_code"], ["arrival", "row_hash"], n)
+    return drawn.join(sizes, "code").select(*rates.columns, "n_code_rows")

@@ -1,22 +1,37 @@
-"""Command line: convert rate documents and match them to a provider registry."""
+"""Command line: convert and publish rate documents, and match them to a provider registry."""
 
 import argparse
 import sys
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ratelake.analytics.deliveries import locate_faults
 from ratelake.plans import conversion, matching
 from ratelake.session import build_session
 from ratelake.sources.csv_files import read_registry_csv
-from ratelake.sources.documents import stream_documents
-from ratelake.sources.remote import Fetcher, live_fetcher, recorded_fetcher
+from ratelake.sources.documents import list_documents, stream_documents
+from ratelake.sources.remote import OVERALL_TIMEOUT_S, Fetcher, live_fetcher, recorded_fetcher
+from ratelake.storage import stage, store
 from ratelake.streaming.jobs import ingest_files
 from ratelake.streaming.replay import run_available
 
+_PRINTED_ROWS = 20
+
 
 def _fetcher(spark: SparkSession, args: argparse.Namespace) -> Fetcher:
-    return recorded_fetcher(spark.read.parquet(args.recorded_answers)) if args.recorded_answers else live_fetcher()
+    if args.recorded_answers:
+        return recorded_fetcher(spark.read.parquet(args.recorded_answers))
+    return live_fetcher(overall_timeout_s=args.fetch_timeout)
+
+
+def _report(files: DataFrame, failures: DataFrame) -> int:
+    n_accepted, n_rejected, n_items = files.agg(F.count_if("ok"), F.count("reason"), F.sum("n_items")).first()
+    print(f"{n_accepted} files converted ({n_items} items), {n_rejected} rejected, {failures.count()} fetches failed")
+    for file in files.where(~F.col("ok")).orderBy("path").take(_PRINTED_ROWS):
+        place = f", first bad element {file.bad_section}[{file.bad_pos}]" if file.bad_section else ""
+        print(f"Rejected {file.path}: {file.reason}{place}", file=sys.stderr)
+    return 1 if n_rejected else 0
 
 
 def _convert(spark: SparkSession, args: argparse.Namespace) -> int:
@@ -33,12 +48,26 @@ def _convert(spark: SparkSession, args: argparse.Namespace) -> int:
         only_dollars=args.only_dollars,
     )
     output = conversion.RateOutput(spark, args.output_dir)
-    files = spark.read.parquet(output.paths(conversion.FILES)[-1])
-    failures = spark.read.parquet(output.paths(conversion.FAILED_FETCHES)[-1])
-    n_accepted, n_rejected, n_items = files.agg(F.count_if("ok"), F.count("reason"), F.sum("n_items")).first()
-    print(f"{n_accepted} files converted ({n_items} items), {n_rejected} rejected, {failures.count()} fetches failed")
-    print(f"Reports: {output.paths('reports')[-1]}")
-    return 1 if n_rejected else 0
+    reports = [output.paths(table)[-1] for table in (conversion.FILES, conversion.FAILED_FETCHES)]
+    print("Reports:", *reports)
+    return _report(*map(spark.read.parquet, reports))
+
+
+def _publish(spark: SparkSession, args: argparse.Namespace) -> int:
+    filters = {"only_ffs": args.only_ffs, "only_dollars": args.only_dollars}
+    converted = conversion.Conversion(list_documents(spark, args.inputs), _fetcher(spark, args), **filters)
+    converted.publish_by_name(conversion.under_prefix(args.destination, args.prefix))
+    return _report(stage(converted.files, "files"), converted.failures)
+
+
+def _check(spark: SparkSession, args: argparse.Namespace) -> int:
+    faults = store(locate_faults(list_documents(spark, args.inputs)), args.report_dir)
+    n_faults = faults.count()
+    print(f"{n_faults} faults: {args.report_dir}")
+    for row in faults.orderBy("file_name", "path").take(_PRINTED_ROWS):
+        types = f", expected {row.expected}, found {row.found}" if row.expected else ""
+        print(f"{row.file_name} {row.path}: {row.fault}{types}")
+    return 1 if n_faults else 0
 
 
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> int:
@@ -55,6 +84,15 @@ def _match(spark: SparkSession, args: argparse.Namespace) -> int:
         result = matching.match_converted(converted, registry, args.billing_code, args.output_dir)
     else:
         result = matching.match_run_folder(args.converted_dir, registry, args.billing_code, args.output_dir)
+    return _show(result)
+
+
+def _match_files(spark: SparkSession, args: argparse.Namespace) -> int:
+    registry = read_registry_csv(spark, args.registry, multi_line=args.multi_line)
+    return _show(matching.match_csv_files(args.rate_file, args.provider_file, registry, args.output_dir, args.quoted))
+
+
+def _show(result: matching.MatchResult) -> int:
     summary = result.summary
     print(f"{summary.n_records} matches, {summary.n_npis} providers, {summary.n_groups} groups: {result.path}")
     for row in [summary.columns, *result.preview]:
@@ -69,35 +107,50 @@ def _parser() -> argparse.ArgumentParser:
 
     convert = commands.add_parser("convert", help="turn gzipped rate documents into provider and rate files")
     convert.set_defaults(run=_convert)
-    convert.add_argument("inputs", nargs="+", help="files, folders or globs")
+    publish = commands.add_parser("publish", help="write each document's CSV files under predictable names")
+    publish.set_defaults(run=_publish)
+    check = commands.add_parser("check", help="list every fault for which documents would be rejected")
+    check.set_defaults(run=_check)
+    for command in (convert, publish, check):
+        command.add_argument("inputs", nargs="+", help="files, folders or globs")
+    publish.add_argument("destination", help="a folder or store, such as s3a://bucket")
+    check.add_argument("report_dir", help="new folder for the Parquet report")
     convert.add_argument("output_dir")
     convert.add_argument("--append", action="store_true", help="add to earlier runs instead of replacing them")
     convert.add_argument("--destination", help="also publish the CSV tables to this store, such as s3a://bucket")
-    convert.add_argument("--prefix", default=conversion.DEFAULT_PREFIX, help="folder within the destination")
     convert.add_argument("--keep-local", action=switch, default=True, help="write the CSV tables to output_dir")
-    convert.add_argument("--only-ffs", action="store_true", help="leave out bundles and capitation")
-    convert.add_argument("--only-dollars", action="store_true", help="keep only negotiated and fee-schedule prices")
+    for command in (convert, publish):
+        command.add_argument("--prefix", default=conversion.DEFAULT_PREFIX, help="folder within the destination")
+        command.add_argument("--only-ffs", action="store_true", help="leave out bundles and capitation")
+        command.add_argument("--only-dollars", action="store_true", help="keep only negotiated and fee-schedule prices")
 
     ingest = commands.add_parser("ingest", help="append the documents that have landed since the last call")
     ingest.set_defaults(run=_ingest)
     ingest.add_argument("landing_dir")
     ingest.add_argument("output_dir")
     ingest.add_argument("--checkpoint", required=True, help="folder in which the stream keeps its progress")
-    for command in (convert, ingest):
+    for command in (convert, publish, ingest):
+        command.add_argument("--fetch-timeout", type=float, default=OVERALL_TIMEOUT_S, help="seconds for all fetches")
         command.add_argument("--recorded-answers", help="Parquet table that answers URLs in place of the network")
 
     match = commands.add_parser("match", help="list what each registry provider is paid for one billing code")
     match.set_defaults(run=_match)
     match.add_argument("converted_dir", help="output of convert, or a folder of per-code CSV files")
     match.add_argument("billing_code")
-    match.add_argument("output_dir")
-    match.add_argument("--registry", nargs="+", required=True, help="provider registry CSV files")
-    match.add_argument("--multi-line", action=switch, default=True, help="registry values may hold line breaks")
+    match_files = commands.add_parser("match-files", help="match one rate CSV and its provider CSV, wherever they lie")
+    match_files.set_defaults(run=_match_files)
+    match_files.add_argument("rate_file")
+    match_files.add_argument("provider_file")
+    match_files.add_argument("--quoted", action=switch, default=True, help="the rate file has standard quoting")
+    for command in (match, match_files):
+        command.add_argument("output_dir")
+        command.add_argument("--registry", nargs="+", required=True, help="provider registry CSV files")
+        command.add_argument("--multi-line", action=switch, default=True, help="registry values may hold line breaks")
     return parser
 
 
 def main(argv: list[str] | None = None) -> int:
-    """Exit status: 0 on success, 1 if convert rejected some files, 2 if the job could not start."""
+    """Exit status: 0 on success, 1 if some files were rejected, 2 if the job could not start."""
     args = _parser().parse_args(argv)
     try:
         return args.run(SparkSession.getActiveSession() or build_session(args.master), args)

@@ -1,9 +1,20 @@
-"""Hashes of whole rows."""
+"""Hashes of whole rows and tables."""
 
-from pyspark.sql import Column
+import hashlib
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
 def row_hash(columns: list[str], seed: int) -> Column:
     """A 64-bit hash of the columns. Spark's hash skips nulls, so their places are hashed as well."""
     return F.xxhash64(F.lit(seed), *columns, *[F.isnull(name) for name in columns])
+
+
+def fingerprint(*tables: DataFrame) -> str:
+    """A short name that depends on the tables' rows and their repeats, but not on their order or partitioning."""
+    sums = [
+        tuple(table.select([F.sum(row_hash(table.columns, seed).cast("decimal(19, 0)")) for seed in (0, 1)]).first())
+        for table in tables
+    ]
+    return hashlib.sha256(repr(sums).encode()).hexdigest()[:24]

@@ -31,15 +31,17 @@ def _plain_digits(whole: Column) -> Column:
 def npi_text(token: Column) -> Column:
     """A string's content, a number rounded half to even in plain digits, anything else as written.
 
-    The first branches answer nearly all tokens without starting a JSON parser.
+    A number beyond the range of a double stays as written too. The first branches answer nearly all tokens
+    without starting a JSON parser.
     """
-    digits = _plain_digits(F.rint(token.try_cast("double")))
+    value = token.try_cast("double")
+    is_number = token.rlike(r"\A-?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\z") & (F.abs(value) < float("inf"))
     return (
         F.when(token.isNull() | (token == "null"), NULL_NPI_TEXT)
         .when(token.rlike(r"\A[0-9]{1,15}\z"), token)
         .when(token.rlike(r'\A"[^"\\]*+"\z'), F.btrim(token, F.lit('"')))
         .when(token.startswith('"'), F.coalesce(F.try_parse_json(token).try_cast("string"), token))
-        .when(token.rlike(r"\A-?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"), digits)
+        .when(is_number, _plain_digits(F.rint(value)))
         .otherwise(token)
     )
 

@@ -1,19 +1,36 @@
-"""Strict typing on top of ``from_json``.
+"""Strict typing on top of ``from_json``, for JSON of any length and depth.
 
-Spark refuses most mistyped values, but reads any JSON value into a STRING field and the string "NaN" into
-a DOUBLE field. Reading those fields as VARIANT shows their true kind, at several times the cost. A regular
-expression therefore first picks the texts that might hold such a value, and only they are parsed again.
+Spark refuses most mistyped values, but reads any JSON value into a STRING field. A regular expression picks the
+texts that might hold such a value, and only they are parsed again, with every string turned into ``true``: a
+BOOLEAN field takes nothing else.
+
+Values of any kind are read as VARIANT, which would reprint a list, an object or a huge number in its own way.
+The rare texts that hold one are rewritten first, so that it arrives as a list of one string, its source text.
 """
 
 from collections.abc import Iterator
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, StructField, StructType
+from pyspark.sql.types import ArrayType, BooleanType, DataType, StructField, StructType
 
-from ratelake.schemas import ANY_JSON, NUMBER, TEXT
+from ratelake.schemas import ANY_JSON, TEXT
 
 _UNREADABLE = "_unreadable"
+_PARSER_OPTIONS = {
+    **dict.fromkeys(["maxStringLen", "maxNumLen", "maxNestingDepth"], str(2**31 - 1)),
+    **dict.fromkeys(["allowSingleQuotes", "allowNonNumericNumbers"], "false"),
+    "columnNameOfCorruptRecord": _UNREADABLE,
+}
+
+# Possessive quantifiers keep matching linear and off the stack, whatever a text's length.
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+_MODEST_NUMBER = r"-?\d{1,199}+(?:\.\d++)?+(?:[eE][+-]?\d\d?+)?+(?!\d)"
+_PLAIN = rf"[\s,]++|{_STRING}|{_MODEST_NUMBER}|null|true|false"
+_UP_TO_STRING_VALUE = rf'\G((?:[^"]++|{_STRING}\s*+:)*+){_STRING}'
+_UP_TO_LONG_KEY = rf'\G((?:[^"]++|{_STRING}(?!\s*+:)|"(?:[^"\\]|\\.){{0,1000}}+")*+){_STRING}'
+# The parser's limit on the length of a key, which no option lifts.
+_MAX_KEY_LENGTH = 50_000
 
 
 def _all_fields(kind: DataType) -> Iterator[StructField]:
@@ -25,69 +42,128 @@ def _all_fields(kind: DataType) -> Iterator[StructField]:
             yield from _all_fields(field.dataType)
 
 
-def suspect_pattern(declared: StructType) -> str:
-    """Matches every JSON text with a mistyped value that Spark would let pass, and a few harmless ones."""
+def _names_of(kind: DataType, declared: StructType) -> list[str]:
+    return sorted({field.name for field in _all_fields(declared) if field.dataType == kind})
+
 
-    def key_of(kind: DataType) -> str:
-        names = sorted({field.name for field in _all_fields(declared) if field.dataType == kind})
-        return rf'(?:{"|".join(names)})"\s*+:\s*+' if names else "(?!)"
+def _key_pattern(names: list[str]) -> str:
+    return rf'(?:{"|".join(names)})"\s*+:\s*+' if names else "(?!)"
 
-    no_text = key_of(TEXT) + '[^"n]'
-    no_text_list = key_of(ArrayType(TEXT)) + r'\[(?:[\s,]|null|"[^"\\]*+")*+[^\]]'
-    quoted_number = key_of(NUMBER) + '"'
+
+def _suspect_pattern(declared: StructType) -> str:
+    """Matches every JSON text with a mistyped value that Spark would let pass, and a few harmless ones."""
+    no_text = _key_pattern(_names_of(TEXT, declared)) + '[^"n]'
+    no_text_list = _key_pattern(_names_of(ArrayType(TEXT), declared)) + r'\[(?:[\s,]|null|"[^"\\]*+")*+[^\]]'
     escaped_key = r"[a-z_]*+\\u00[5-7]"
-    return f'"(?:{no_text}|{no_text_list}|{quoted_number}|{escaped_key})'
+    return f'"(?:{no_text}|{no_text_list}|{escaped_key})'
 
 
-def _loosen(kind: DataType) -> DataType:
-    if isinstance(kind, StructType):
-        return StructType([StructField(field.name, _loosen(field.dataType)) for field in kind])
-    if isinstance(kind, ArrayType):
-        return ArrayType(_loosen(kind.elementType))
-    return ANY_JSON if kind in (TEXT, NUMBER) else kind
+def _free_list_pattern(declared: StructType) -> str:
+    """Matches the key, however it is escaped, and the opening bracket of a list that may hold any value."""
+    spellings = [
+        "".join(rf"(?:{letter}|\\u(?i:{ord(letter):04x}))" for letter in name)
+        for name in _names_of(ArrayType(ANY_JSON), declared)
+    ]
+    return rf'"{_key_pattern(spellings)}\['
 
 
-def _check_sql(value: str, kind: DataType, depth: int = 0) -> str:
-    if isinstance(kind, StructType):
-        return " AND ".join(_check_sql(f"{value}.{field.name}", field.dataType, depth) for field in kind)
-    if isinstance(kind, ArrayType):
-        check = _check_sql(f"x{depth}", kind.elementType, depth + 1)
-        return check if check == "true" else f"coalesce(forall({value}, x{depth} -> {check}), true)"
-    if kind == TEXT:
-        return f"({value} IS NULL OR schema_of_variant({value}) IN ('STRING', 'VOID'))"
-    if kind == NUMBER:
-        return f"({value} IS NULL OR schema_of_variant({value}) RLIKE '^(DECIMAL|BIGINT|DOUBLE|VOID)')"
-    return "true"
+def _without_long_keys(text: Column) -> Column:
+    return F.regexp_replace(text, _UP_TO_LONG_KEY, '$1""')
 
 
-def _tokens_sql(value: str, kind: DataType, depth: int = 0) -> str:
-    if kind == ANY_JSON:
-        return f"nullif(to_json({value}), 'null')"
-    if ANY_JSON.simpleString() not in kind.simpleString():
-        return value
-    if isinstance(kind, ArrayType):
-        return f"transform({value}, x{depth} -> {_tokens_sql(f'x{depth}', kind.elementType, depth + 1)})"
-    fields = (f"'{field.name}', {_tokens_sql(f'{value}.{field.name}', field.dataType, depth)}" for field in kind)
-    return f"named_struct({', '.join(fields)})"
+def _quote_odd_values(text: Column, list_opening: str) -> Column:
+    """Within the lists that open so, replace each list, object and huge number by ``["<its source text>"]``."""
+
+    def advance(scan: Column, token: Column) -> Column:
+        at, depth = scan["at"], scan["depth"]
+        opens, closes = token.endswith("[") | (token == "{"), token.isin("]", "}")
+        step = F.when(depth == 0, token.rlike(rf"\A{list_opening}")).otherwise(opens).cast("int")
+        edges = (
+            F.when((depth == 1) & opens, F.array_append(scan["edges"], at))
+            .when((depth == 2) & closes, F.array_append(scan["edges"], at + 1))
+            .when((depth != 1) | closes | token.rlike(rf"\A(?:{_PLAIN})"), scan["edges"])
+            .otherwise(F.concat(scan["edges"], F.array(at, at + 1)))
+        )
+        return scan_state(at + 1, F.greatest(depth + step - closes.cast("int"), F.lit(0)), edges)
+
+    def scan_state(at: Column, depth: Column, edges: Column) -> Column:
+        return F.struct(at.alias("at"), depth.alias("depth"), edges.alias("edges"))
+
+    def rewrite(tokens: Column) -> Column:
+        def cut(scan: Column) -> Column:
+            stops = F.array_append(F.slice(scan["edges"], 2, F.size(scan["edges"])), scan["at"])
+            return F.zip_with(scan["edges"], stops, lambda start, stop: F.slice(tokens, start, stop - start))
+
+        def quote_every_other(stretch: Column, number: Column) -> Column:
+            source = F.array_join(stretch, "")
+            return F.when(number % 2 == 0, source).otherwise(F.to_json(F.array(source)))
+
+        start = scan_state(F.lit(1), F.lit(0), F.array(F.lit(1)).cast("array<int>"))
+        return F.array_join(F.transform(F.aggregate(tokens, start, advance, cut), quote_every_other), "")
+
+    token = rf'{list_opening}|{_STRING}|[\s,:]++|[\w.+-]++|(?s:.)'
+    return F.transform(F.array(F.regexp_extract_all(text, F.lit(token), 0)), rewrite)[0]
+
+
+def _parse(text: Column, schema: StructType) -> Column:
+    return F.from_json(text, StructType([*schema.fields, StructField(_UNREADABLE, TEXT)]), _PARSER_OPTIONS)
 
 
 def parse_declared(text: Column, declared: StructType) -> Column:
     """Parse JSON into the form that :func:`is_well_typed` and :func:`typed_value` read."""
-    schema = StructType([*declared.fields, StructField(_UNREADABLE, TEXT)])
-    return F.from_json(text, schema, {"columnNameOfCorruptRecord": _UNREADABLE})
+    list_opening = _free_list_pattern(declared)
+    has_odd_value = text.rlike(rf"{list_opening}(?:{_PLAIN})*+[^\]]")
+    has_long_key = (F.octet_length(text) > _MAX_KEY_LENGTH) & text.rlike(_UP_TO_LONG_KEY)
+    rewritten = _without_long_keys(_quote_odd_values(text, list_opening))
+    return _parse(F.when(has_odd_value | has_long_key, rewritten).otherwise(text), declared)
+
+
+def _texts_as_flags(kind: DataType) -> DataType:
+    if isinstance(kind, StructType):
+        checked = [field for field in kind if field.dataType != ArrayType(ANY_JSON)]
+        return StructType([StructField(field.name, _texts_as_flags(field.dataType)) for field in checked])
+    if isinstance(kind, ArrayType):
+        return ArrayType(_texts_as_flags(kind.elementType))
+    return BooleanType() if kind == TEXT else kind
 
 
 def is_well_typed(text: str, parsed: str, declared: StructType) -> Column:
     """Whether every declared field is absent, null or of its JSON type. Takes the names of both columns."""
-    reparsed = f"array(from_json({text}, '{_loosen(declared).simpleString()}'))"
-    has_right_kinds = F.expr(_check_sql(reparsed, ArrayType(declared)))
+    without_booleans = F.regexp_replace(_without_long_keys(F.col(text)), r"(?<=[\s,:\[])(?:true|false)", "0")
+    flags = _parse(F.regexp_replace(without_booleans, _UP_TO_STRING_VALUE, "$1true"), _texts_as_flags(declared))
     return (
         F.when(F.col(parsed)[_UNREADABLE].isNotNull(), False)
-        .when(F.col(text).rlike(suspect_pattern(declared)), has_right_kinds)
+        .when(F.col(text).rlike(_suspect_pattern(declared)), flags[_UNREADABLE].isNull())
         .otherwise(True)
     )
 
 
-def typed_value(parsed: str, declared: StructType) -> Column:
-    """The named column in storable types: fields of any JSON kind become their JSON text."""
-    return F.expr(_tokens_sql(parsed, declared))
+def is_one_object(text: str) -> Column:
+    """Whether the text is exactly one JSON object. The parser overlooks what follows a value, but not in a list."""
+
+    def n_values(ending: str) -> Column:
+        return F.array_size(F.from_json(F.concat(F.lit("["), text, F.lit(ending)), "array<struct<>>", _PARSER_OPTIONS))
+
+    return F.col(text).rlike(r"\A\s*+\{") & (n_values("]") == 1) & (n_values(",{}]") == 2)
+
+
+def _tokens_sql(value: str, kind: DataType, depth: int = 0) -> str:
+    if kind == ANY_JSON:
+        return f"coalesce(variant_get({value}, '$[0]', 'string'), nullif(to_json({value}), 'null'))"
+    if isinstance(kind, ArrayType):
+        element = _tokens_sql(f"x{depth}", kind.elementType, depth + 1)
+        return value if element == f"x{depth}" else f"transform({value}, x{depth} -> {element})"
+    if isinstance(kind, StructType):
+        fields = (f"'{field.name}', {_tokens_sql(f'{value}.{field.name}', field.dataType, depth)}" for field in kind)
+        return f"IF({value} IS NULL, NULL, named_struct({', '.join(fields)}))"
+    return value
+
+
+def typed_value(parsed: str, wanted: StructType) -> Column:
+    """The ``wanted`` fields of the named column, in storable types: values of any JSON kind become their text."""
+    return F.expr(_tokens_sql(parsed, wanted))
+
+
+def compact(json_text: Column) -> Column:
+    """JSON without the white space between its tokens."""
+    return F.regexp_replace(json_text, rf"({_STRING})|\s++", "$1")

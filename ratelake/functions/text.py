@@ -1,5 +1,7 @@
 """Defaults and cleaning for text and lists."""
 
+import string
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -28,6 +30,10 @@ def pipe_join(values: Column | str) -> Column:
     return or_empty(F.array_join(values, "|", ""))
 
 
+def ascii_upper(text: Column | str) -> Column:
+    return F.translate(text, string.ascii_lowercase, string.ascii_uppercase)
+
+
 def strip_space(text: Column | str) -> Column:
     """Remove Unicode white space from both ends, where ``trim`` would remove only plain spaces."""
     return F.regexp_replace(text, _OUTER_SPACE, "")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ratelake.functions.text import or_zero
 from ratelake.operators.ranking import medians, quantile, rank_values
-from ratelake.storage import store
+from ratelake.storage import stage, store
 
 # Keeps the exponential of a sum of effects positive and finite.
 _MAX_LOG_PRICE = 700.0
@@ -42,6 +42,7 @@ class EffectsModel:
         base = store(medians(rows, ["level"], "target", "effect").select("effect"), f"{path}/base")
         rows, effects = rows.withColumn("estimate", base.scalar()), []
         for step, factor in enumerate(factors):
+            rows = stage(rows, "estimates")
             residuals = rows.withColumns({"level": _level(factor), "residual": F.col("target") - F.col("estimate")})
             trust = F.sum("weight") / (F.sum("weight") + (shrinkage if len(factor) > 1 else 0))
             levels = rank_values(residuals, ["level"], "residual").groupBy("level")

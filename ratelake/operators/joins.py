@@ -1,28 +1,71 @@
-"""Salting for many-to-many joins."""
+"""Many-to-many joins in which one key may make a large share of the output."""
+
+import math
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ratelake.storage import stage
+from ratelake.operators.equal_sets import group_equal_sets
+from ratelake.storage import stage, stage_together
 
 MAX_ROWS_PER_KEY = 500_000
 
 
-def salt_hot_keys(
-    left: DataFrame, right: DataFrame, keys: list[str], max_rows: int = MAX_ROWS_PER_KEY
-) -> tuple[DataFrame, DataFrame]:
+def split_join(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
+    """An inner join that spreads each hot key over many tasks. Both sides are read twice, so costly ones are staged."""
+    left, right = salt_hot_keys(left, right, keys, MAX_ROWS_PER_KEY)
+    # Even a small side is shuffled: broadcasting it would leave a key's fan-out in the task that reads the other.
+    return left.join(right.hint("merge"), [*keys, "salt"]).drop("salt")
+
+
+def salt_hot_keys(left: DataFrame, right: DataFrame, keys: list[str], max_rows: int) -> tuple[DataFrame, DataFrame]:
     """Give both sides a ``salt``, so that joining on ``keys`` and it yields about ``max_rows`` per value at most.
 
     Adaptive execution splits a key by the size of its input, and so misses one whose modest sides multiply
-    into billions of rows. Here the output is counted first. Left rows of a hot key are dealt out by their
-    hash, which a retried task repeats exactly, and its right rows are copied to every salt.
+    into billions of rows. Here the output is counted first, and a hot key's is cut into a grid of tiles that are
+    as square as its sides allow, which copies the fewest rows.
     """
     sizes = left.groupBy(keys).agg(F.count("*").alias("n_left")).join(right.groupBy(keys).count(), keys)
-    n_salts = F.least("n_left", F.ceil(F.col("n_left") / max_rows * F.col("count")))
-    hot = stage(sizes.select(*keys, n_salts.alias("n_salts")).where(F.col("n_salts") > 1), "hot-keys")
-    salts = F.coalesce("n_salts", F.lit(1))
-    dealt, copied = F.pmod(F.xxhash64(*left.columns), salts), F.explode(F.sequence(F.lit(0), salts - 1))
-    return (
-        left.join(hot, keys, "left").select(*left.columns, dealt.alias("salt")),
-        right.join(hot, keys, "left").select(*right.columns, copied.alias("salt")),
+    n_left, n_right = F.col("n_left"), F.col("count")
+    width = F.least(n_right, F.greatest(F.lit(math.sqrt(max_rows)), max_rows / n_left))
+    grid = [F.ceil(n_left * width / max_rows).alias("n_down"), F.ceil(n_right / width).alias("n_across")]
+    hot = stage(sizes.where(n_left / max_rows * n_right > 1).select(*keys, *grid), "hot-keys")
+    if hot.isEmpty():
+        return left.withColumn("salt", F.lit(0)), right.withColumn("salt", F.lit(0))
+    return _deal(left, hot, keys, "down", "across"), _deal(right, hot, keys, "across", "down")
+
+
+def _deal(rows: DataFrame, hot: DataFrame, keys: list[str], dealt: str, copied: str) -> DataFrame:
+    """Deal the rows of hot keys out along one axis of their grid, and copy them along the other.
+
+    A row's place comes from its hash, which a retried task repeats exactly. Identical rows are counted and then
+    take turns, starting from that place.
+    """
+    n_places, turn = F.col(f"n_{dealt}"), F.col("turn")
+    salted = (
+        rows.join(hot, keys)
+        .groupBy(*rows.columns, "n_down", "n_across")
+        .agg(F.count("*").alias("n_identical"))
+        .withColumn("turn", F.explode(F.sequence(F.lit(0), F.least("n_identical", n_places) - 1)))
+        .withColumn(dealt, (F.pmod(F.xxhash64(*rows.columns), n_places) + turn) % n_places)
+        .repartition(*keys, dealt)
+        .withColumn("repeat", F.explode(F.sequence(turn, F.col("n_identical") - 1, n_places)))
+        .withColumn(copied, F.explode(F.sequence(F.lit(0), F.col(f"n_{copied}") - 1)))
+        .select(*rows.columns, (F.col("down") * F.col("n_across") + F.col("across")).alias("salt"))
+    )
+    return salted.unionByName(rows.join(hot, keys, "left_anti").withColumn("salt", F.lit(0)))
+
+
+def reach_members(facts: DataFrame, members: DataFrame, group: list[str]) -> DataFrame:
+    """Each fact with each member of its group, at least once and without the group's columns.
+
+    The same roster recurs under many ids, so groups with equal members are reduced to one before the join.
+    """
+    members = stage(members.distinct(), "members")
+    rosters = stage(group_equal_sets(members, group).select(*group, "canonical"), "rosters")
+    details = [name for name in facts.columns if name not in group]
+    facts, members = stage_together(
+        facts=facts.distinct().join(rosters, group).select("canonical.*", *details).distinct(),
+        members=members.join(rosters.where(F.col("canonical") == F.struct(*group)), group, "left_semi"),
     )
+    return split_join(facts, members, group).drop(*group)

@@ -1,17 +1,22 @@
 """Matching: what each registry provider is paid for each service.
 
-Memberships meet the registry first, so the far larger rate table is joined only once. The reports work
-on counts per provider group and never build the matches themselves.
+Memberships meet the registry first, so the far larger rate table is joined only once. The reports work on
+counts per provider group or on distinct rosters, and never build all matches.
 """
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratelake.functions.text import or_zero
-from ratelake.operators.joins import salt_hot_keys
+from ratelake.operators.joins import reach_members, split_join
 from ratelake.operators.ranking import first_rows
 from ratelake.schemas import PROVIDER_ROW, REGISTRY_COLUMNS
-from ratelake.storage import stage
+from ratelake.storage import stage, stage_together
+
+# What a broadcast registry record takes in memory beside its text.
+_RECORD_OVERHEAD = 200
 
 MATCH_ORDER = ("npi", "negotiated_rate")
 MATCH_COLUMNS = [
@@ -54,17 +59,41 @@ def provider_directory(members: DataFrame, registry: DataFrame, scope: str) -> D
 
 
 def attach_directory(rates: DataFrame, directory: DataFrame, scope: str) -> DataFrame:
-    """The plain matching join, for streams and for inputs whose groups are known to be small."""
-    return by_group(rates).join(directory, [scope, "provider_group_id"]).select(scope, *MATCH_COLUMNS)
+    """Every rate row with every row of a staged directory for its group. Large groups are split over many tasks."""
+    return split_join(by_group(rates), directory, [scope, "provider_group_id"]).select(scope, *MATCH_COLUMNS)
 
 
 def match_rates(rates: DataFrame, members: DataFrame, registry: DataFrame, scope: str) -> DataFrame:
-    """Every rate row with every registered provider of its group. Large groups are split over many tasks."""
-    group = [scope, "provider_group_id"]
-    directory = stage(provider_directory(members, registry, scope), "directory")
-    rates, directory = salt_hot_keys(by_group(rates), directory, group)
-    # Even a small directory is shuffled: broadcasting it would leave a group's fan-out in the task that reads it.
-    return rates.join(directory.hint("merge"), [*group, "salt"]).select(scope, *MATCH_COLUMNS)
+    """Every rate row with every registered provider of its group."""
+    return attach_directory(rates, stage(provider_directory(members, registry, scope), "directory"), scope)
+
+
+def match_in_ranges(
+    rates: DataFrame,
+    members: DataFrame,
+    registry: DataFrame,
+    scope: str,
+    rows_per_task: int = 4_000_000,
+    max_broadcast_bytes: int = 64 << 20,
+) -> DataFrame:
+    """:func:`match_rates` in partitions that are consecutive ranges of billing code, NPI and rate.
+
+    Finding the ranges takes a pass of its own, so the join's output is staged rather than made twice. The registry's
+    text is attached only after the shuffle if it is measured to fit in ``max_broadcast_bytes``, and first otherwise.
+    """
+    records, rosters = stage_together(
+        records=registry_records(registry), rosters=registered_members(members, registry, scope)
+    )
+    record_bytes = F.octet_length(F.concat_ws("", *REGISTRY_COLUMNS)) + _RECORD_OVERHEAD
+    is_small = records.select(or_zero(F.sum(record_bytes))).first()[0] <= max_broadcast_bytes
+    directory = rosters if is_small else stage(rosters.join(records, "npi"), "directory")
+    matches = split_join(by_group(rates).drop("billing_code_modifier"), directory, [scope, "provider_group_id"])
+    matches = stage(matches, "matches")
+    n_tasks = max(math.ceil(matches.count() / rows_per_task), rates.sparkSession.sparkContext.defaultParallelism)
+    # A row's place in the stored table breaks ties, so even equal matches spread over several ranges.
+    placed = matches.withColumn("place", F.monotonically_increasing_id())
+    ranges = placed.repartitionByRange(n_tasks, "billing_code", *MATCH_ORDER, "place")
+    return (ranges.join(F.broadcast(records), "npi") if is_small else ranges).select(scope, *MATCH_COLUMNS)
 
 
 def _member_weights(members: DataFrame, registry: DataFrame, scope: str, how: str) -> DataFrame:
@@ -75,19 +104,16 @@ def _member_weights(members: DataFrame, registry: DataFrame, scope: str, how: st
 def summarize_by_code(rates: DataFrame, members: DataFrame, registry: DataFrame, scope: str) -> DataFrame:
     """Per billing code, the exact number of matches, providers and groups."""
     group = [scope, "provider_group_id"]
-    weights = _member_weights(members, registry, scope, "inner")
-    # A row without an NPI carries its group's total, so one join serves all three counts.
-    totals = weights.groupBy(group).agg(F.sum("n_records").alias("n_records"))
-    roster = totals.unionByName(weights.select(*group, "npi").distinct(), allowMissingColumns=True)
-    priced = by_group(rates).groupBy(*group, "billing_code").agg(F.count("*").alias("n_rates"))
-    return (
-        priced.join(roster, group)
-        .groupBy("billing_code")
-        .agg(
-            F.sum(F.col("n_rates") * F.col("n_records")).alias("n_records"),
-            F.count_distinct("npi").alias("n_npis"),
-            F.count("n_records").alias("n_groups"),
-        )
+    weights, offers = stage_together(
+        weights=_member_weights(members, registry, scope, "inner"),
+        offers=by_group(rates).groupBy(*group, "billing_code").agg(F.count("*").alias("n_rates")),
+    )
+    by_offer = offers.join(weights.groupBy(group).agg(F.sum("n_records").alias("n_records")), group)
+    by_provider = reach_members(offers.drop("n_rates"), weights.drop("n_records"), group).distinct()
+    return by_offer.unionByName(by_provider, allowMissingColumns=True).groupBy("billing_code").agg(
+        F.sum(F.col("n_rates") * F.col("n_records")).alias("n_records"),
+        F.count("npi").alias("n_npis"),
+        F.count("n_records").alias("n_groups"),
     )
 
 
@@ -107,7 +133,7 @@ def first_matches(rates: DataFrame, members: DataFrame, registry: DataFrame, sco
     )
     leading = first_rows(openers, ["billing_code"], list(MATCH_ORDER), n).withColumn("code", F.struct("billing_code"))
     lowest = first_rows(rates.join(stage(leading, "leading-groups"), offer, "left_semi"), offer, ["negotiated_rate"], n)
-    matches = attach_directory(lowest, providers, scope)
+    matches = lowest.join(providers, group).select(scope, *MATCH_COLUMNS)
     return first_rows(matches, ["billing_code"], list(MATCH_ORDER), n, "row_no").select("row_no", *matches.columns)
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from ratelake.functions.evaluation import once
 from ratelake.functions.npi import is_present, npi_text, npi_texts
+from ratelake.functions.strict_json import compact
 from ratelake.functions.text import length_of, or_empty, or_zero, pipe_join, strip_space
 from ratelake.operators.joins import MAX_ROWS_PER_KEY
 from ratelake.operators.ranking import first_rows
@@ -92,13 +93,16 @@ def fetch_report(answers: DataFrame) -> DataFrame:
     return answers.select("location", "outcome", "n_entries", n_groups)
 
 
-def explode_members(rows: DataFrame, carried: list[str], trim: bool = False) -> DataFrame:
+def explode_members(rows: DataFrame, carried: list[str], trim: bool = False, compact_tokens: bool = False) -> DataFrame:
     """One row per NPI in ``provider_groups``, with its group's TIN.
 
     By default NPIs stay as they are and null words are dropped. With ``trim`` they are stripped, and only
-    blank ones are dropped.
+    blank ones are dropped. With ``compact_tokens``, a list or object in an NPI's place loses its layout.
     """
-    text = npi_text(F.col("token"))
+    token = F.col("token")
+    text = npi_text(token)
+    if compact_tokens:
+        text = F.when(token.startswith("[") | token.startswith("{"), compact(token)).otherwise(text)
     members = (
         rows.select(*carried, F.inline("provider_groups"))
         .select(*carried, "tin", F.explode("npi").alias("token"))
@@ -108,10 +112,10 @@ def explode_members(rows: DataFrame, carried: list[str], trim: bool = False) ->
     return members.where(F.col("npi") != "" if trim else is_present(F.col("npi")))
 
 
-def provider_rows(references: DataFrame, scope: str, trim: bool = False) -> DataFrame:
+def provider_rows(references: DataFrame, scope: str, **npi_options: bool) -> DataFrame:
     """The provider table: one row per NPI occurrence, repeats kept."""
     identified = references.withColumn("provider_group_id", or_zero("provider_group_id"))
-    return explode_members(identified, [scope, "provider_group_id"], trim)
+    return explode_members(identified, [scope, "provider_group_id"], **npi_options)
 
 
 def npi_lists(entries: DataFrame) -> DataFrame:

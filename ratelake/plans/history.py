@@ -3,14 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratelake.analytics.editions import EDITION, documents_with, edition_prices, plan_editions, price_periods
-from ratelake.analytics.prices import PLAN, of_documents
+from ratelake.analytics.editions import PRICE_KEY, documents_with, edition_prices, plan_editions, price_periods
+from ratelake.analytics.prices import PLAN
 from ratelake.sinks.commits import KeyedTable
 from ratelake.storage import stage
 
 _SCHEMA = (
     "payer_name string, plan_name string, tin_value string, billing_code string, "
-    "valid_from date, valid_to date, rate double, edition_date date, document_id long"
+    "valid_from date, valid_to date, rate double, document_id long"
 )
 
 
@@ -21,31 +21,44 @@ class RateHistory:
     therefore change in a single commit.
     """
 
-    def __init__(self, spark: SparkSession, root: str, n_buckets: int = 16):
-        self.table = KeyedTable(spark, root, _SCHEMA, PLAN, n_buckets)
+    def __init__(self, spark: SparkSession, root: str):
+        self.table = KeyedTable(spark, root, _SCHEMA, [*PRICE_KEY, "valid_from"])
 
     def periods(self) -> DataFrame:
-        return self.table.read().where(F.col("document_id").isNull()).drop("edition_date", "document_id")
+        return self.table.read().where(F.col("document_id").isNull()).drop("document_id")
 
     def editions(self) -> DataFrame:
-        return self.table.read().where(F.col("document_id").isNotNull()).select(*EDITION, "document_id")
+        merged = self.table.read().where(F.col("document_id").isNotNull())
+        return merged.select(*PLAN, F.col("valid_from").alias("edition_date"), "document_id")
 
     def merge(self, documents: DataFrame, rates: DataFrame, members: DataFrame) -> None:
         """Merge a batch of documents. The rows of earlier batches are not needed again.
 
-        The stored periods of the affected plans are unfolded over the editions that still stand, joined by
-        the new editions' prices, and folded anew.
+        New editions can only affect the periods that reach from the edition before them to the one after. Those
+        are unfolded over that span, joined by the new prices and folded anew. Only periods that differ are written.
         """
-        known, (rates,) = self.editions(), of_documents(documents, rates)
+        known = self.editions()
         editions = plan_editions(known.union(documents_with(documents, rates).select(known.columns)))
         arrived = stage(editions.join(known, "document_id", "left_anti"), "arrived")
-        affected = editions.join(arrived, PLAN, "left_semi")
-        date = F.col("edition_date")
+        date, first, last = F.col("edition_date"), F.col("first_date"), F.col("last_date")
+        spans = arrived.groupBy(PLAN).agg(
+            F.min(F.coalesce("previous_date", date)).alias("first_date"),
+            F.max(F.coalesce("next_date", date)).alias("last_date"),
+        )
+        begins, ends = F.col("valid_from"), F.col("valid_to")
+        touched = self.periods().join(spans, PLAN).where((begins <= last) & (ends.isNull() | (first < ends)))
+        touched = stage(touched, "touched-periods")
         unfolded = (
-            self.periods()
-            .join(affected.join(arrived, "document_id", "left_anti"), PLAN)
-            .where((date >= F.col("valid_from")) & (F.col("valid_to").isNull() | (date < F.col("valid_to"))))
-            .drop("valid_from", "valid_to")
+            touched.join(editions.join(arrived, "document_id", "left_anti"), PLAN)
+            .where(date.between(F.greatest(begins, first), last) & (ends.isNull() | (date < ends)))
+            .withColumn("valid_from", F.when(date == first, begins).otherwise(date))
+            .withColumn("valid_to", F.when(date == last, ends).otherwise(F.col("next_date")))
+        )
+        fresh = edition_prices(rates, members, arrived)
+        fresh = fresh.withColumns({"valid_from": date, "valid_to": F.col("next_date")})
+        periods = stage(price_periods(fresh.union(unfolded.select(fresh.columns))), "periods")
+        changes = periods.exceptAll(touched.select(periods.columns))
+        self.table.upsert(
+            changes.unionByName(arrived.withColumn("valid_from", date), allowMissingColumns=True),
+            removed=touched.join(periods, self.table.keys, "left_anti"),
         )
-        periods = price_periods(unfolded.unionByName(edition_prices(rates, members, arrived)))
-        self.table.replace(arrived, periods.unionByName(affected.select(known.columns), allowMissingColumns=True))

@@ -1,6 +1,6 @@
 """Jobs that load raw inputs into tables and set aside what cannot be loaded."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratelake.functions.text import or_zero
@@ -13,10 +13,19 @@ from ratelake.storage import spread, stage, store
 
 
 def shard_documents(files: DataFrame, output_dir: str) -> DataFrame:
-    """Store the raw text of each array element in ``elements``, and files that cannot be cut in ``unreadable``."""
-    shards = stage(documents.cut_files(files), "shards")
+    """Store the raw text of each array element, and list the files that cannot be cut in ``unreadable``.
+
+    The text is written once, while it is cut. Damage shows only at a file's end, so use :func:`read_shards`.
+    """
+    shards = store(documents.cut_files(files), f"{output_dir}/shards")
     documents.unreadable_files(shards).write.parquet(f"{output_dir}/unreadable")
-    return store(documents.readable_elements(shards), f"{output_dir}/elements")
+    return read_shards(files.sparkSession, output_dir)
+
+
+def read_shards(spark: SparkSession, output_dir: str) -> DataFrame:
+    """The stored elements of all readable files."""
+    elements = spark.read.parquet(f"{output_dir}/shards").where(F.col("section").isNotNull()).drop("outline")
+    return elements.join(spark.read.parquet(f"{output_dir}/unreadable"), "file_id", "left_anti")
 
 
 def salvage_documents(files: DataFrame, output_dir: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """The matching job for one billing code, from each kind of input to a sorted CSV."""
 
 import json
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -8,11 +9,11 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from ratelake.operators.matching import MATCH_ORDER, match_rates
-from ratelake.plans.conversion import FAILED_FETCHES, FILES, Conversion, RateOutput
+from ratelake.plans.conversion import Conversion, RateOutput
 from ratelake.plans.loading import load_registry_extracts
 from ratelake.session import run_together
 from ratelake.sinks.commits import OutputFolder
-from ratelake.sinks.formats import six_decimals, write_csv
+from ratelake.sinks.formats import plain_decimal, six_decimals, write_csv
 from ratelake.sources import csv_files
 from ratelake.sources.remote import Fetcher
 from ratelake.storage import create_text, stage
@@ -32,10 +33,13 @@ class MatchResult:
     preview: list[Row]
 
 
-def _commit_matches(matches: DataFrame, scope: str, output: OutputFolder, run: str) -> MatchResult:
+def _commit_matches(
+    matches: DataFrame, scope: str, output: OutputFolder, run: str, reports: Sequence[str] = ()
+) -> MatchResult:
     """Write range-sorted part files, which are in order when read by name, and a summary beside them."""
     matches = stage(matches, "matches")
     ordered = matches.orderBy(*MATCH_ORDER)
+    printed = ordered.withColumn("negotiated_rate", plain_decimal(F.col("negotiated_rate")))
     totals = matches.agg(
         F.count("*").alias("n_records"),
         F.count_distinct("npi").alias("n_npis"),
@@ -45,11 +49,11 @@ def _commit_matches(matches: DataFrame, scope: str, output: OutputFolder, run: s
         output.spark,
         totals.withColumn("columns", F.lit(matches.columns)).first,
         partial(ordered.take, PREVIEW_ROWS),
-        partial(write_csv, ordered, f"{run}/{MATCHES}"),
+        partial(write_csv, printed, f"{run}/{MATCHES}"),
     )
     report = {**summary.asDict(), "first_rows": [row.asDict() for row in preview]}
     create_text(output.spark, f"{run}/{SUMMARY}", json.dumps(report, indent=2))
-    output.commit(run)
+    output.commit(run, [MATCHES, SUMMARY, *reports])
     return MatchResult(matches, f"{run}/{MATCHES}", summary, preview)
 
 
@@ -66,15 +70,26 @@ def match_archived_csv(run_files: DataFrame, extracts: DataFrame, billing_code:
     return match_tables(rates, csv_files.parse_provider_files(run_files), registry, "run_id", output_dir)
 
 
-def match_run_folder(run_dir: str, registry: DataFrame, billing_code: str, output_dir: str) -> MatchResult:
-    """Match from the provider CSV and the code's rate CSV in the folder of a single-document run."""
+def match_csv_files(
+    rate_path: str, provider_path: str, registry: DataFrame, output_dir: str, quoted: bool = True
+) -> MatchResult:
+    """Match one rate file with the provider file of its document, wherever the two lie.
+
+    Switch ``quoted`` off for a rate file in which quotes are ordinary characters.
+    """
     spark, run_id = registry.sparkSession, F.lit(1).cast("long")
-    rates = csv_files.read_rate_csv(spark, f"{run_dir}/{csv_files.RATE_FILE.format(code=billing_code)}")
-    members = csv_files.read_provider_csv(spark, f"{run_dir}/{csv_files.PROVIDER_FILE}")
+    rates = (csv_files.read_quoted_rate_csv if quoted else csv_files.read_rate_csv)(spark, rate_path)
+    members = csv_files.read_provider_csv(spark, provider_path)
     rates, members = rates.withColumn("run_id", run_id), members.withColumn("run_id", run_id)
     return match_tables(rates, members, registry, "run_id", output_dir)
 
 
+def match_run_folder(run_dir: str, registry: DataFrame, billing_code: str, output_dir: str) -> MatchResult:
+    """Match from the provider CSV and the code's rate CSV in the folder of a single-document run."""
+    rate_path = f"{run_dir}/{csv_files.RATE_FILE.format(code=billing_code)}"
+    return match_csv_files(rate_path, f"{run_dir}/{csv_files.PROVIDER_FILE}", registry, output_dir, quoted=False)
+
+
 def match_converted(converted: RateOutput, registry: DataFrame, billing_code: str, output_dir: str) -> MatchResult:
     """Match from the output of earlier conversions, opening only the code's own rate files."""
     return match_tables(converted.rates(billing_code), converted.providers(), registry, "file_id", output_dir)
@@ -83,12 +98,12 @@ def match_converted(converted: RateOutput, registry: DataFrame, billing_code: st
 def match_documents(
     files: DataFrame, registry: DataFrame, billing_code: str, output_dir: str, fetcher: Fetcher | None = None
 ) -> MatchResult:
-    """Match straight from gzipped documents. Items of other codes are checked but never flattened."""
-    conversion = Conversion(files, fetcher)
+    """Match straight from gzipped documents. Items of other codes are checked but never stored."""
+    conversion = Conversion(files, fetcher, billing_code=billing_code)
     output = OutputFolder(files.sparkSession, output_dir)
     run = output.begin()
-    conversion.write(run, FILES, FAILED_FETCHES)
-    rates = conversion.rates.where(F.col("billing_code") == billing_code)
+    conversion.write(run, conversion.reports)
     # Amounts are rounded as the rate files round them, so both routes to a match agree.
-    rates = rates.withColumn("negotiated_rate", six_decimals(F.col("negotiated_rate")).cast("double"))
-    return _commit_matches(match_rates(rates, conversion.providers, registry, "file_id"), "file_id", output, run)
+    rates = conversion.rates.withColumn("negotiated_rate", six_decimals(F.col("negotiated_rate")).cast("double"))
+    matches = match_rates(rates, conversion.providers, registry, "file_id")
+    return _commit_matches(matches, "file_id", output, run, conversion.reports)

@@ -6,12 +6,13 @@ Each writes to a new folder in the session's shared scratch space and returns wh
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ratelake.analytics.deliveries import locate_faults, profile_fields
 from ratelake.functions.text import length_of, or_empty, or_zero
 from ratelake.operators.counting import with_row_counts
 from ratelake.operators.providers import tin_values
 from ratelake.operators.rates import summed_lengths
 from ratelake.plans import conversion, incremental, loading
-from ratelake.plans.conversion import FAILED_FETCHES, PROVIDERS, RATES, REFERENCES, Conversion, RateOutput
+from ratelake.plans.conversion import PROVIDERS, RATES, REFERENCES, Conversion, RateOutput
 from ratelake.schemas import ITEM_TEXT_COLUMNS
 from ratelake.sources import documents
 from ratelake.sources.remote import Fetcher, is_remote, recorded_fetcher
@@ -35,32 +36,30 @@ def process_rate_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def extract_provider_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The provider CSV: every NPI of every resolved reference, with its group id and TIN."""
-    return Conversion(*deliveries(spark, data_dir)).commit_to(new_output(spark), PROVIDERS, FAILED_FETCHES).providers()
+    return Conversion(*deliveries(spark, data_dir), [PROVIDERS]).commit_to(new_output(spark)).providers()
 
 
 def export_resolved_references(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write resolved references as nested JSON, and count the JSON kinds of each one's NPIs."""
-    output = Conversion(*deliveries(spark, data_dir)).commit_to(new_output(spark), REFERENCES, FAILED_FETCHES)
-    npis = F.flatten(F.array_compact("provider_groups.npi"))
-    kinds = F.transform(npis, lambda npi: F.coalesce(F.schema_of_variant(npi), F.lit("VOID")))
+    output = Conversion(*deliveries(spark, data_dir), [REFERENCES]).commit_to(new_output(spark))
 
-    def n_of_kind(pattern: str) -> Column:
-        return length_of(F.filter("kinds", lambda kind: kind.rlike(pattern)))
+    def n_opening_with(characters: str) -> Column:
+        return length_of(F.filter("tokens", lambda token: F.coalesce(token, F.lit("null")).rlike(rf"\A[{characters}]")))
 
-    return output.references().withColumn("kinds", kinds).select(
+    return output.references().withColumn("tokens", F.flatten(F.array_compact("provider_groups.npi"))).select(
         "file_id",
         "provider_group_id",
         length_of("provider_groups").alias("n_groups"),
-        n_of_kind("^(BIGINT|DECIMAL|DOUBLE)").alias("n_number_npis"),
-        n_of_kind("^STRING").alias("n_string_npis"),
-        n_of_kind("^VOID").alias("n_null_npis"),
+        n_opening_with("-0-9").alias("n_number_npis"),
+        n_opening_with('"').alias("n_string_npis"),
+        n_opening_with("n").alias("n_null_npis"),
         tin_values(),
     )
 
 
 def extract_rates_by_code(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rate CSVs, split by billing code: one row per price and cited group id."""
-    return Conversion(load_table(spark, data_dir, "rate_files")).commit_to(new_output(spark), RATES).rates()
+    return Conversion(load_table(spark, data_dir, "rate_files"), tables=[RATES]).commit_to(new_output(spark)).rates()
 
 
 def publish_outputs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,8 +76,7 @@ def append_rates_across_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     files, fetcher = deliveries(spark, data_dir)
     output, quarter = new_output(spark), F.trunc(F.to_date("received_at"), "quarter")
     for (first_day,) in sorted(files.select(quarter).distinct().collect()):
-        batch = Conversion(files.where(quarter == first_day), fetcher)
-        batch.commit_to(output, PROVIDERS, RATES, FAILED_FETCHES, append=True)
+        Conversion(files.where(quarter == first_day), fetcher).commit_to(output, append=True)
     run = F.regexp_extract(F.input_file_name(), f"/([^/]+)/{RATES}/[^/]+/[^/]+$", 1)
     return output.rates().withColumn("run", run).groupBy("billing_code").agg(
         F.count("*").alias("n_rows"),
@@ -94,7 +92,7 @@ def resume_stopped_run(spark: SparkSession, data_dir: str, stop_at: str = "2025-
     files, fetcher = deliveries(spark, data_dir)
     output = new_output(spark)
     incremental.resume_conversion(files.where(F.to_date("received_at") < stop_at), output, 1, fetcher)
-    Conversion(incremental.pending_files(files, output), fetcher).write(output.begin(), PROVIDERS)
+    Conversion(incremental.pending_files(files, output), fetcher).write(output.begin(), [PROVIDERS])
 
     restarted = RateOutput(spark, output.root)
     incremental.resume_conversion(files, restarted, 2, fetcher)
@@ -114,7 +112,17 @@ def upsert_redelivered_files(spark: SparkSession, data_dir: str, n_batches: int
 def validate_rate_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each delivery can be converted, and if not, why."""
     shards = documents.cut_files(load_table(spark, data_dir, "rate_files"))
-    return stage(documents.judge_files(documents.type_elements(shards)), "validation")
+    return stage(documents.judge_files(documents.type_elements(shards)), "validation").select("file_id", "ok", "reason")
+
+
+def locate_file_faults(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the publisher of each rejected delivery must fix: every faulty place, with the type expected and found."""
+    return stage(locate_faults(load_table(spark, data_dir, "rate_files")), "faults")
+
+
+def profile_document_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The JSON fields that each publisher's deliveries hold, which shows schema drift and what conversion ignores."""
+    return profile_fields(load_table(spark, data_dir, "rate_files"))
 
 
 def shard_rate_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -148,7 +156,7 @@ def scan_in_network_items(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scan_provider_references(spark: SparkSession, data_dir: str) -> DataFrame:
     """The provider entries of accepted deliveries as published, each marked as local or remote."""
-    return documents.read_documents(load_table(spark, data_dir, "rate_files")).entries.select(
+    return documents.read_documents(load_table(spark, data_dir, "rate_files"), items=None).entries.select(
         "file_id",
         F.col("entry_id").alias("pos"),
         or_zero("provider_group_id").alias("provider_group_id"),

@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 from ratelake.operators.counting import with_row_counts
 from ratelake.operators.matching import provider_directory
 from ratelake.plans.conversion import FILES
+from ratelake.plans.matching import MATCHES
 from ratelake.queries.archives import DEFAULT_CODE
 from ratelake.queries.elements import flatten_provider_groups
 from ratelake.queries.files import deliveries, new_output
+from ratelake.sinks.commits import OutputFolder
 from ratelake.sources.tables import load_table, load_tables
 from ratelake.storage import scratch_dir, stage
 from ratelake.streaming import jobs
@@ -41,10 +43,10 @@ def stream_match_rates(spark: SparkSession, data_dir: str, billing_code: str = D
     items, registry = load_tables(spark, data_dir, "in_network_items", "provider_registry")
     members = flatten_provider_groups(spark, data_dir)
     directory = stage(provider_directory(members, registry, "document_id"), "directory")
-    path = scratch_dir(spark, "matched")
-    job = partial(jobs.match_items, directory=directory, billing_code=billing_code, path=path)
+    output = OutputFolder(spark, scratch_dir(spark, "matched"))
+    job = partial(jobs.match_items, directory=directory, billing_code=billing_code, output=output)
     replay([items], job, scratch_dir(spark, "stream"))
-    return spark.read.parquet(path)
+    return output.read(MATCHES)
 
 
 def stream_current_rates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,6 +59,7 @@ def stream_current_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_link_references(spark: SparkSession, data_dir: str) -> DataFrame:
     """Links between items and the entries they cite, made while both arrive side by side."""
-    tables, path = load_tables(spark, data_dir, "in_network_items", "provider_references"), scratch_dir(spark, "links")
-    replay(tables, partial(jobs.link_citations, path=path), scratch_dir(spark, "stream"))
-    return spark.read.parquet(path)
+    tables = load_tables(spark, data_dir, "in_network_items", "provider_references")
+    output = OutputFolder(spark, scratch_dir(spark, "links"))
+    replay(tables, partial(jobs.link_citations, output=output), scratch_dir(spark, "stream"))
+    return output.read(jobs.LINKS)

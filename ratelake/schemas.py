@@ -44,8 +44,20 @@ ITEM = record(
     description=TEXT,
     negotiated_rates=ArrayType(RATE),
 )
+SECTIONS = {ENTRY_SECTION: ENTRY, ITEM_SECTION: ITEM}
 ITEM_TEXT_COLUMNS = [field.name for field in ITEM if field.dataType == TEXT]
 
+# The part of an item that rate rows are made from.
+_RATED_PRICE = record(
+    negotiated_rate=NUMBER, negotiated_type=TEXT, billing_class=TEXT, billing_code_modifier=ArrayType(TEXT)
+)
+RATED_ITEM = record(
+    negotiation_arrangement=TEXT,
+    billing_code_type=TEXT,
+    billing_code=TEXT,
+    negotiated_rates=ArrayType(record(provider_references=ArrayType(WHOLE), negotiated_prices=ArrayType(_RATED_PRICE))),
+)
+
 # The flat tables. Stored rows are preceded by the id of the file, document or run they came from.
 PROVIDER_ROW = record(provider_group_id=WHOLE, npi=TEXT, tin_type=TEXT, tin_value=TEXT)
 RATE_ROW = record(

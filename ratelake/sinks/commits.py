@@ -1,4 +1,4 @@
-"""Output that changes all at once or not at all, without deleting anything.
+"""Output that changes all at once or not at all, without deleting what an earlier run wrote.
 
 Every write goes to a new folder. It becomes visible when a numbered manifest in ``_commits`` names it,
 and is replaced when a later manifest no longer does. A job that dies midway therefore leaves readers
@@ -7,88 +7,98 @@ with the previous state. One writer at a time may work on a folder.
 
 import json
 import uuid
+from collections.abc import Callable, Iterable, Sequence
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ratelake.storage import create_text, empty_table, last_match, read_text
+from ratelake.storage import create_text, empty_table, exists, last_match, read_text, rename, size_of, temporary_dir
 
-
-def _latest_manifest(spark: SparkSession, root: str) -> dict:
-    path = last_match(spark, f"{root}/_commits/*.commit")
-    return json.loads(read_text(spark, path)) if path else {"version": 0}
-
-
-def _commit(spark: SparkSession, root: str, previous: dict, **changes) -> None:
-    manifest = {**previous, **changes, "version": previous["version"] + 1}
-    create_text(spark, f"{root}/_commits/{manifest['version']:010d}.commit", json.dumps(manifest))
-
-
-def _new_run_name() -> str:
-    return f"run-{uuid.uuid4().hex[:12]}"
+_LAYER = "rows"
 
 
 class OutputFolder:
-    """A folder of runs, each holding the same set of tables."""
+    """A folder of runs, each holding some tables."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark, self.root = spark, root.rstrip("/")
 
     def begin(self) -> str:
         """The path of a new run. Nothing written there is visible before :meth:`commit`."""
-        return f"{self.root}/{_new_run_name()}"
-
-    def commit(self, run: str, append: bool = False) -> None:
-        """Show a run beside the earlier ones, or in their place."""
-        previous = _latest_manifest(self.spark, self.root)
-        kept = previous.get("runs", []) if append else []
-        _commit(self.spark, self.root, previous, runs=[*kept, run.rpartition("/")[2]])
+        return f"{self.root}/run-{uuid.uuid4().hex[:12]}"
+
+    def commit(self, run: str, tables: Iterable[str], append: bool = False, n_kept: int | None = None) -> None:
+        """Show a run's tables in place of the earlier runs, or beside them or the first ``n_kept`` of them."""
+        version, earlier = self._manifest()
+        runs = dict(list(earlier.items())[:n_kept] if append else []) | {run.rpartition("/")[2]: list(tables)}
+        if runs != earlier:
+            create_text(self.spark, f"{self.root}/_commits/{version + 1:010d}.commit", json.dumps({"runs": runs}))
+
+    def commit_once(self, name: str, tables: Sequence[str], write: Callable[[str], None], append: bool) -> None:
+        """Commit the run of that name, first calling ``write`` with a folder unless the run has been written before."""
+        run = f"{self.root}/run-{name}"
+        if not exists(self.spark, run):
+            with temporary_dir(self.spark, self.root) as draft:
+                write(draft)
+                rename(self.spark, draft, run)
+        self.commit(run, tables, append)
 
     def paths(self, table: str) -> list[str]:
-        """Where the visible runs keep a table."""
-        return [f"{self.root}/{run}/{table}" for run in _latest_manifest(self.spark, self.root).get("runs", [])]
+        """Where the visible runs that hold a table keep it, oldest first."""
+        return [f"{self.root}/{run}/{table}" for run, tables in self._manifest()[1].items() if table in tables]
 
     def read(self, table: str) -> DataFrame:
         """A Parquet table over all visible runs."""
         return self.spark.read.parquet(*self.paths(table))
 
+    def _manifest(self) -> tuple[int, dict[str, list[str]]]:
+        if path := last_match(self.spark, f"{self.root}/_commits/*.commit"):
+            return int(path.rpartition("/")[2].removesuffix(".commit")), json.loads(read_text(self.spark, path))["runs"]
+        return 0, {}
+
 
 class KeyedTable:
-    """A Parquet table in hash buckets of its key. A merge rewrites only the buckets that it touches."""
+    """A Parquet table in layers. A merge writes only its own rows, which hide those of their keys in older layers.
 
-    def __init__(self, spark: SparkSession, root: str, schema: StructType | str, keys: list[str], n_buckets: int = 16):
-        self.spark, self.root, self.keys = spark, root.rstrip("/"), keys
+    Beyond ``max_layers``, the newest layers are combined, along with any older one that is not much larger than
+    they are. So a large table is rewritten only after about as much data has been merged into it.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, schema: StructType | str, keys: list[str], max_layers: int = 8):
+        self.spark, self.folder, self.keys, self.max_layers = spark, OutputFolder(spark, root), keys, max_layers
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-        self.n_buckets = _latest_manifest(spark, self.root).get("n_buckets", n_buckets)
 
     def read(self) -> DataFrame:
-        return self._scan(_latest_manifest(self.spark, self.root).get("buckets", {}))
-
-    def replace(self, changed: DataFrame, rows: DataFrame) -> None:
-        """Put ``rows`` in the place of all stored rows whose key is in ``changed``. Keys are never null."""
-        changed = changed.select(self.keys)
-        touched = {str(row[0]) for row in changed.select(self._bucket()).distinct().collect()}
-        if not touched:
+        if layers := self.folder.paths(_LAYER):
+            return self._visible(layers).where(F.col("is_removed").isNull()).drop("is_removed")
+        return empty_table(self.spark, self.schema)
+
+    def upsert(self, rows: DataFrame, removed: DataFrame | None = None) -> None:
+        """Put ``rows`` in the place of all stored rows of their keys, and leave no older row of a ``removed`` key."""
+        markers = (rows.limit(0) if removed is None else removed).select(*self.keys, F.lit(True).alias("is_removed"))
+        layer = rows.select(self.schema.names).unionByName(markers, allowMissingColumns=True)
+        if layer.isEmpty():
             return
-        previous = _latest_manifest(self.spark, self.root)
-        buckets = previous.get("buckets", {})
-        stored = self._scan({bucket: run for bucket, run in buckets.items() if bucket in touched})
-        merged = stored.join(changed, self.keys, "left_anti").unionByName(rows.select(self.schema.names))
-        run = _new_run_name()
-        bucketed = merged.withColumn("bucket", self._bucket()).hint("rebalance", "bucket")
-        bucketed.write.partitionBy("bucket").parquet(f"{self.root}/{run}")
-        files = self.spark.read.schema(self.schema).parquet(f"{self.root}/{run}").inputFiles()
-        written = {file.split("/")[-2].removeprefix("bucket="): run for file in files}
-        untouched = {bucket: run for bucket, run in buckets.items() if bucket not in touched}
-        _commit(self.spark, self.root, previous, buckets=untouched | written, n_buckets=self.n_buckets)
-
-    def upsert(self, rows: DataFrame) -> None:
-        self.replace(rows, rows)
-
-    def _bucket(self) -> Column:
-        return F.pmod(F.xxhash64(*self.keys), F.lit(self.n_buckets))
-
-    def _scan(self, buckets: dict[str, str]) -> DataFrame:
-        paths = [f"{self.root}/{run}/bucket={bucket}" for bucket, run in buckets.items()]
-        return self.spark.read.schema(self.schema).parquet(*paths) if paths else empty_table(self.spark, self.schema)
+        self._add(layer)
+        if len(layers := self.folder.paths(_LAYER)) > self.max_layers:
+            sizes, n_kept = [size_of(self.spark, path) for path in layers], len(layers) - 2
+            while n_kept and sizes[n_kept - 1] <= 2 * sum(sizes[n_kept:]):
+                n_kept -= 1
+            self._add(self._visible(layers[n_kept:]).hint("rebalance"), n_kept)
+
+    def _add(self, layer: DataFrame, n_kept: int | None = None) -> None:
+        run = self.folder.begin()
+        layer.write.parquet(f"{run}/{_LAYER}")
+        self.folder.commit(run, [_LAYER], append=True, n_kept=n_kept)
+
+    def _visible(self, layers: list[str]) -> DataFrame:
+        reader = self.spark.read.schema(StructType(list(self.schema)).add("is_removed", "boolean"))
+        oldest, *newer = (reader.parquet(path).withColumn("layer", F.lit(n)) for n, path in enumerate(layers))
+        if not newer:
+            return oldest.drop("layer")
+        newer, key = reduce(DataFrame.union, newer), F.struct(*self.keys)
+        changes = newer.select(key.alias("changed_key"), F.col("layer").alias("changed_in"))
+        is_hidden = (key == F.col("changed_key")) & (F.col("layer") < F.col("changed_in"))
+        return oldest.union(newer).join(changes, is_hidden, "left_anti").drop("layer")

@@ -4,8 +4,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructField, StructType
 
+from ratelake.functions.evaluation import once
+from ratelake.functions.strict_json import parse_declared, typed_value
 from ratelake.schemas import GROUP, PROVIDER_ROW, RATE_ROW, TEXT, WHOLE, record, with_file_id
-from ratelake.storage import empty_table
+from ratelake.storage import empty_table, exists
 
 CODE_FOLDER = "code"
 REFERENCE_JSON = record(file_id=WHOLE, provider_group_id=WHOLE, provider_groups=ArrayType(GROUP))
@@ -33,6 +35,28 @@ def six_decimals(amount: Column) -> Column:
     return F.coalesce(amount.try_cast("decimal(38, 6)").cast("string"), F.format_string("%.6f", amount))
 
 
+def plain_decimal(amount: Column) -> Column:
+    """An amount with just the digits that identify it, and no exponent."""
+    shortest = amount.cast("string")
+    in_full = F.regexp_replace(F.format_string("%.330f", amount), r"(?<=\d)0+\z", "")
+    return F.when(shortest.contains("E"), in_full).otherwise(shortest)
+
+
+def csv_header(row: StructType) -> Column:
+    return F.lit(",".join(row.names) + "\n")
+
+
+def csv_line(row: StructType) -> Column:
+    """The columns of ``row``, which hold no nulls, as one record of standard CSV."""
+
+    def quoted(text: Column) -> Column:
+        escaped = F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
+        return F.when(text.rlike('[",\r\n]'), escaped).otherwise(text)
+
+    fields = [quoted(F.col(f.name)) if f.dataType == TEXT else F.col(f.name).cast("string") for f in row]
+    return F.concat(F.concat_ws(",", *fields), F.lit("\n"))
+
+
 def _with_code_folder(rows: DataFrame) -> DataFrame:
     return rows.withColumn(CODE_FOLDER, code_folder(F.col("billing_code")))
 
@@ -55,59 +79,74 @@ def write_csv(rows: DataFrame, path: str) -> None:
     rows.write.options(**_CSV_DIALECT).csv(path)
 
 
-def read_csv(spark: SparkSession, paths: list[str], schema: StructType) -> DataFrame:
+def read_csv(spark: SparkSession, paths: list[str], schema: StructType, header: bool = True) -> DataFrame:
     """Read what :func:`write_csv` wrote. CSV has one empty value, which comes back as null."""
     if not paths:
         return empty_table(spark, schema)
-    return spark.read.schema(schema).options(**_CSV_DIALECT, multiLine=True, recursiveFileLookup=True).csv(paths)
+    reader = spark.read.options(**_CSV_DIALECT, multiLine=True, recursiveFileLookup=True, pathGlobFilter="*.csv")
+    return reader.csv(paths, schema, header=header)
 
 
 def read_providers(spark: SparkSession, paths: list[str]) -> DataFrame:
     return read_csv(spark, paths, with_file_id(PROVIDER_ROW)).fillna("")
 
 
-def write_rates(rates: DataFrame, path: str) -> None:
-    """CSV in one folder per code. Rebalancing gives a rare code one file and a hot code many tasks."""
-    balanced = _with_code_folder(rates).hint("rebalance", CODE_FOLDER)
-    printed = balanced.withColumn("negotiated_rate", six_decimals(F.col("negotiated_rate")))
+def gather_codes(rows: DataFrame) -> DataFrame:
+    """Add each row's code folder and bring equal ones together. A rare code gets one task and a hot code many."""
+    return _with_code_folder(rows).hint("rebalance", CODE_FOLDER)
+
+
+def write_rates(gathered: DataFrame, path: str) -> None:
+    """CSV in one folder per code, from rates that went through :func:`gather_codes`."""
+    printed = gathered.withColumn("negotiated_rate", six_decimals(F.col("negotiated_rate")))
     printed.write.partitionBy(CODE_FOLDER).options(**_CSV_DIALECT).csv(path)
 
 
 def read_rates(spark: SparkSession, paths: list[str], billing_code: str | None = None) -> DataFrame:
-    """Read rate CSVs back. With ``billing_code``, only that code's files are opened."""
-    schema = with_file_id(RATE_ROW)
-    if billing_code is None:
-        return read_csv(spark, paths, schema).fillna("")
-    rates = empty_table(spark, schema)
-    for path in paths:
-        scan = spark.read.schema(_and_code_folder(schema)).options(**_CSV_DIALECT, multiLine=True).csv(path)
-        rates = rates.unionByName(_only_code(scan, billing_code))
-    return rates.fillna("")
+    """Read rate CSVs back. With ``billing_code``, only that code's folders are listed and opened."""
+    if billing_code is not None:
+        (folder,) = spark.range(1).select(code_folder(F.lit(billing_code))).first()
+        paths = [found for path in paths if exists(spark, found := f"{path}/{CODE_FOLDER}={folder}")]
+    return read_csv(spark, paths, with_file_id(RATE_ROW)).fillna("")
 
 
 def write_references(references: DataFrame, path: str) -> None:
-    """JSON Lines, one nested reference each. NPIs keep their JSON kind; empty TIN fields are left out."""
+    """JSON Lines, one nested reference each. NPIs are written as their tokens; empty TIN fields are left out."""
+
+    def json_object(**members: Column) -> Column:
+        present = F.concat_ws(",", *[F.concat(F.lit(f'"{key}":'), text) for key, text in members.items()])
+        return F.concat(F.lit("{"), present, F.lit("}"))
+
+    def json_list(texts: Column) -> Column:
+        return F.concat(F.lit("["), F.array_join(texts, ",", "null"), F.lit("]"))
 
     def as_published(group: Column) -> Column:
         tin = F.struct(*[F.nullif(group["tin"][name], F.lit("")).alias(name) for name in ("type", "value")])
-        return F.struct(F.transform(group["npi"], lambda token: F.try_parse_json(token)).alias("npi"), tin.alias("tin"))
+        return json_object(npi=json_list(group["npi"]), tin=F.to_json(tin, {"ignoreNullFields": True}))
 
-    groups = F.transform("provider_groups", as_published).alias("provider_groups")
-    references.select("file_id", "provider_group_id", groups).write.json(path, ignoreNullFields=True)
+    ids = {name: F.col(name).cast("string") for name in ("file_id", "provider_group_id")}
+    groups = json_list(F.transform("provider_groups", as_published))
+    references.select(F.regexp_replace(json_object(**ids, provider_groups=groups), r"[\r\n]", " ")).write.text(path)
 
 
 def read_references(spark: SparkSession, paths: list[str]) -> DataFrame:
-    return spark.read.schema(REFERENCE_JSON).json(paths)
+    """Read what :func:`write_references` wrote, with NPIs as tokens."""
+    parsed = spark.read.text(paths).select(once(parse_declared(F.col("value"), REFERENCE_JSON)).alias("reference"))
+    return parsed.select(F.inline(F.array(typed_value("reference", REFERENCE_JSON))))
+
+
+def store_by_code(rows: DataFrame, path: str) -> DataFrame:
+    """Write Parquet in one folder per code and return a scan of it."""
+    gather_codes(rows).write.partitionBy(CODE_FOLDER).parquet(path)
+    return read_by_code(rows.sparkSession, path, rows.schema)
 
 
-def store_by_code(rows: DataFrame, path: str, order: tuple[str, ...] = ()) -> DataFrame:
-    """Write Parquet in one folder per code and return a scan of it.
+def store_ranges_by_code(rows: DataFrame, path: str, order: tuple[str, ...]) -> DataFrame:
+    """:func:`store_by_code` without a shuffle, for rows whose partitions are consecutive ranges of ``order`` per code.
 
-    With ``order``, a code's files hold consecutive ranges in name order, so many tasks sort a hot code.
+    A code's files are then sorted when read in name order.
     """
-    placed = _with_code_folder(rows)
-    placed = placed.orderBy(CODE_FOLDER, *order) if order else placed.hint("rebalance", CODE_FOLDER)
-    placed.write.partitionBy(CODE_FOLDER).parquet(path)
+    _with_code_folder(rows).sortWithinPartitions(CODE_FOLDER, *order).write.partitionBy(CODE_FOLDER).parquet(path)
     return read_by_code(rows.sparkSession, path, rows.schema)
 
 

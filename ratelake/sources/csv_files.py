@@ -10,10 +10,11 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ratelake.functions.evaluation import once
-from ratelake.schemas import PROVIDER_ROW, RATE_ROW, REGISTRY_COLUMNS, REGISTRY_HEADERS
-from ratelake.storage import read_text, require_files
+from ratelake.schemas import PROVIDER_ROW, RATE_ROW, REGISTRY_COLUMNS, REGISTRY_HEADERS, TEXT
+from ratelake.storage import first_line, read_text, require_files, stage
 
 PROVIDER_FILE = "provider_references/provider_groups.csv"
 RATE_FOLDER = "in_network/"
@@ -23,7 +24,6 @@ RATE_FILE = "in_network/in_network_{code}.csv"
 _FIELD = r'(?:"(?:[^"]++|"")*+")?+(?:[^,\r\n]++|\r(?!\n))*+'
 _RECORD = rf"(?!\z)({_FIELD}(?:,{_FIELD})*+)(?:\r?\n|\z)"
 _BYTE_ORDER_MARK = "\\A\ufeff"
-_TAIL_BYTES = 1 << 16
 
 
 def _fields(record: Column) -> Column:
@@ -140,27 +140,38 @@ def read_registry_csv(spark: SparkSession, paths: list[str], multi_line: bool =
     """
     layouts = defaultdict(list)
     for file in require_files(spark, paths):
-        header = _standard_csv(spark, multi_line).csv(file.path).columns
-        if missing := [name for name in REGISTRY_HEADERS.values() if name not in header]:
-            raise ValueError(f"{file.path} lacks the columns {missing}")
-        layouts[tuple(header)].append(file.path)
-    columns = [_or_null(F.col(header)).alias(name) for name, header in REGISTRY_HEADERS.items()]
-    scans = [_standard_csv(spark, multi_line).csv(files).select(columns) for files in layouts.values()]
+        layouts[first_line(spark, file.path)].append(file.path)
+    scans = []
+    for files in layouts.values():
+        scan = _standard_csv(spark, multi_line).csv(files)
+        if missing := [header for header in REGISTRY_HEADERS.values() if header not in scan.columns]:
+            raise ValueError(f"{files[0]} lacks the columns {missing}")
+        scans.append(scan.select([_or_null(F.col(header)).alias(name) for name, header in REGISTRY_HEADERS.items()]))
     return reduce(DataFrame.unionByName, scans)
 
 
+def _read_standard_file(spark: SparkSession, path: str, row: StructType) -> DataFrame:
+    (file,) = require_files(spark, [path])
+    rows = _standard_csv(spark, multi_line=True).schema(row).csv(file.path)
+    return rows.dropna(subset=[field.name for field in row if field.dataType != TEXT])
+
+
 def read_provider_csv(spark: SparkSession, path: str) -> DataFrame:
-    """One run's provider file."""
-    rows = _standard_csv(spark, multi_line=True).schema(PROVIDER_ROW).csv(path)
-    return rows.where(F.col("provider_group_id").isNotNull())
+    """One document's provider file."""
+    return _read_standard_file(spark, path, PROVIDER_ROW)
+
+
+def read_quoted_rate_csv(spark: SparkSession, path: str) -> DataFrame:
+    """One published rate file. A value may hold a line break, so one task reads the file, once."""
+    return stage(_read_standard_file(spark, path, RATE_ROW), "rates")
 
 
 def read_rate_csv(spark: SparkSession, path: str) -> DataFrame:
-    """The good lines of one rate file, read in parallel splits."""
+    """The good lines of one never-quoted rate file, read in parallel splits. A last line without its end is cut off."""
     (file,) = require_files(spark, [path])
-    lines = spark.read.text(file.path, lineSep="\n").toDF("line")
-    if cut_line := read_text(spark, file.path, max(0, file.size - _TAIL_BYTES)).rpartition("\n")[2]:
-        alike = lines.where(F.col("line") == cut_line)
-        lines = lines.where(F.col("line") != cut_line).union(alike.exceptAll(alike.distinct()))
-    typed = _type_rate_lines(lines.withColumn("is_cut", F.lit(False)))
+    place = F.struct("_metadata.file_block_start", F.monotonically_increasing_id().alias("number"))
+    lines = spark.read.text(file.path, lineSep="\n").select(F.col("value").alias("line"), place.alias("place"))
+    typed = stage(_type_rate_lines(lines.withColumn("is_cut", F.lit(False))).drop("line"), "rate-lines")
+    if file.size and read_text(spark, file.path, file.size - 1) != "\n":
+        typed = typed.where(F.col("place") != typed.select(F.max("place")).scalar())
     return typed.where(F.col("line_class") == "loaded").select(RATE_ROW.names)

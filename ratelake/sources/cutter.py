@@ -13,7 +13,7 @@ import hashlib
 import json
 import re
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from typing import BinaryIO
 
 import pyarrow as pa
@@ -27,6 +27,8 @@ HEADER_KEYS = ("reporting_entity_name", "plan_name", "last_updated_on")
 OUTLINE = pa.struct(
     [(name, pa.string()) for name in ("defect", *HEADER_KEYS)]
     + [(name, pa.int64()) for name in ("json_bytes", *SECTION_COUNTS.values())]
+    # The first character of each section, or under '' of the root, that has the wrong kind; '' if it is absent.
+    + [("misfits", pa.map_(pa.string(), pa.string()))]
 )
 SHARD = pa.schema(
     {"file_id": pa.int64(), "section": pa.string(), "pos": pa.int64(), "element": pa.string(), "outline": OUTLINE}
@@ -36,18 +38,25 @@ _GZIP_ERRORS = (gzip.BadGzipFile, EOFError, zlib.error)
 _SPACE = re.compile(r"[ \t\r\n]*")
 # A value or an error this close to the end of the window may be due to a token cut in two.
 _LOOKAHEAD = 16
+# Below this many containers that the decoder could not take whole, it is not tried on further ones.
+_MAX_TRIES = 32
+_EMPTY = {"{": "{}", "[": "[]"}
+# A null list of provider references is accepted; a null list of items is not.
+_SECTION_OPENERS = {"provider_references": ("[", "n"), "in_network": ("[",)}
+
+Cuts = Iterator[tuple[str, int, str]]
 
 
 def _refuse(constant: str):
     raise ValueError(f"{constant} is not JSON")
 
 
-def is_json_object(text: str | None) -> bool:
-    """Whether the text is exactly one JSON object. Spark's parsers overlook trailing text."""
-    try:
-        return isinstance(json.loads(text or "", parse_constant=_refuse), dict)
-    except (ValueError, RecursionError):
-        return False
+def _content_of(string: str) -> str:
+    return json.loads(string).encode(errors="replace").decode()
+
+
+def path_of(keys: Iterable[str | None]) -> str:
+    return "$" + "".join("[]" if key is None else f".{key}" for key in keys)
 
 
 class _Window:
@@ -56,14 +65,16 @@ class _Window:
     def __init__(self, stream: BinaryIO, window_bytes: int):
         self.stream, self.window_bytes = stream, window_bytes
         self.utf8 = codecs.getincrementaldecoder("utf-8")()
-        self.decode = json.JSONDecoder(parse_constant=_refuse).raw_decode
-        self.text, self.at, self.n_bytes, self.ended = "", 0, 0, False
+        # Numbers are only checked. Converting them would be slower and would limit their length.
+        self.decode = json.JSONDecoder(parse_int=len, parse_float=len, parse_constant=_refuse).raw_decode
+        self.text, self.at, self.n_bytes, self.ended, self.holding = "", 0, 0, False, False
 
     def _refill(self) -> None:
         piece = self.stream.read(max(self.window_bytes, len(self.text) - self.at))
         self.n_bytes += len(piece)
         self.ended = not piece
-        self.text, self.at = self.text[self.at :] + self.utf8.decode(piece, self.ended), 0
+        done = 0 if self.holding else self.at
+        self.text, self.at = self.text[done:] + self.utf8.decode(piece, self.ended), self.at - done
 
     def peek(self) -> str:
         """The next character that is not white space, or '' at the end."""
@@ -93,6 +104,11 @@ class _Window:
             except json.JSONDecodeError as error:
                 if self.ended or (error.pos < settled and not error.msg.startswith("Unterminated string")):
                     raise
+            except RecursionError:
+                start, self.holding = self.at, True
+                self.skip()
+                self.holding = False
+                return self.text[start : self.at]
             self._refill()
 
     def children(self) -> Iterator[str | None]:
@@ -106,25 +122,45 @@ class _Window:
             if closer == "}":
                 if self.peek() != '"':
                     raise ValueError("expected a key")
-                key = json.loads(self.take())
+                key = _content_of(self.take())
                 self.expect(":")
             yield key
             if self.expect(",", closer) == closer:
                 return
 
-    def skip(self) -> None:
-        """Check and pass over the next value, however large it is."""
-        if self.peek() not in ("{", "["):
-            self.take()
-            return
+    def pieces(self) -> Iterator[tuple[list[str | None], str]]:
+        """The next value in parts, each with the keys that lead to it.
+
+        A container that is too large for the window, or too deep for the decoder, comes empty, and then its values.
+        """
+        keys, containers = [], []
+        while True:
+            opener = self.peek()
+            whole = self.take() if opener not in _EMPTY else len(keys) < _MAX_TRIES and self._take_if_at_hand()
+            yield keys, whole or _EMPTY[opener]
+            if not whole:
+                containers.append(self.children())
+            while containers and (key := next(containers[-1], False)) is False:
+                containers.pop()
+            if not containers:
+                return
+            keys[len(containers) - 1 :] = [key]
+
+    def _take_if_at_hand(self) -> str | None:
         try:
-            self.at = self.decode(self.text, self.at)[1]
-        except json.JSONDecodeError:
-            for _ in self.children():
-                self.skip()
+            start, self.at = self.at, self.decode(self.text, self.at)[1]
+        except (json.JSONDecodeError, RecursionError):
+            return None
+        return self.text[start : self.at]
+
+    def skip(self) -> None:
+        """Check and pass over the next value, however large and deep it is."""
+        for _ in self.pieces():
+            pass
 
 
-def _cut_root(window: _Window, outline: dict) -> Iterator[tuple[str, int, str]]:
+def cut_sections(window: _Window, outline: dict) -> Cuts:
+    """The elements of the two sections."""
     openers = {}
     for key in window.children():
         opener, is_first = window.peek(), key not in openers
@@ -136,17 +172,35 @@ def _cut_root(window: _Window, outline: dict) -> Iterator[tuple[str, int, str]]:
                 yield key, pos, window.take()
             outline[SECTION_COUNTS[key]] = pos + 1
         elif is_first and key in HEADER_KEYS and opener == '"':
-            outline[key] = json.loads(window.take()).encode(errors="replace").decode()
+            outline[key] = _content_of(window.take())
         else:
             window.skip()
-    # A null list of provider references is accepted; a null list of items is not.
-    if openers.get("provider_references") not in ("[", "n"):
-        outline["defect"] = "bad_provider_references"
-    elif openers.get("in_network") != "[":
-        outline["defect"] = "bad_in_network"
+    for key, allowed in _SECTION_OPENERS.items():
+        if openers.get(key) not in allowed:
+            outline.setdefault("defect", f"bad_{key}")
+            outline.setdefault("misfits", []).append((key, openers.get(key, "")))
+
+
+def cut_nothing(window: _Window, outline: dict) -> Cuts:
+    """Only fill the outline."""
+    for _ in cut_sections(window, outline):
+        pass
+    return iter(())
+
+
+def cut_values(window: _Window, outline: dict) -> Cuts:
+    """Pieces that together hold every value below the root, known or not. Their paths stand for the section."""
+    for key in window.children():
+        for pos, (keys, text) in enumerate(window.pieces()):
+            if key in HEADER_KEYS and not keys and text.startswith('"'):
+                outline.setdefault(key, _content_of(text))
+            yield path_of([key, *keys]), pos, text
+
+
+Cutter = Callable[[_Window, dict], Cuts]
 
 
-def cut_document(packed: BinaryIO, outline: dict, window_bytes: int = WINDOW_BYTES) -> Iterator[tuple[str, int, str]]:
+def cut_document(packed: BinaryIO, outline: dict, window_bytes: int = WINDOW_BYTES, cut: Cutter = cut_sections) -> Cuts:
     """Yield ``(section, pos, element)`` and fill ``outline`` with what is learned about the whole file.
 
     Damage is recorded as the outline's ``defect``. Storage errors propagate, so that Spark retries the task.
@@ -155,20 +209,20 @@ def cut_document(packed: BinaryIO, outline: dict, window_bytes: int = WINDOW_BYT
     window = _Window(unpacked, window_bytes)
     try:
         try:
-            if window.peek() == "{":
-                yield from _cut_root(window, outline)
+            if (opener := window.peek()) == "{":
+                yield from cut(window, outline)
             else:
                 window.skip()
-                outline["defect"] = "root_not_object"
+                outline.update(defect="root_not_object", misfits=[("", opener)])
             window.expect("")
             outline["json_bytes"] = window.n_bytes
-        except (ValueError, RecursionError):
-            outline["defect"] = "bad_gzip" if unpacked.mtime is None else "bad_json"
+        except ValueError:
+            outline.update(defect="bad_gzip" if unpacked.mtime is None else "bad_json", misfits=None)
             # Damaged packing also garbles the text, and shows only at the final checksum.
             while unpacked.read(window_bytes):
                 pass
     except _GZIP_ERRORS:
-        outline["defect"] = "bad_gzip"
+        outline.update(defect="bad_gzip", misfits=None)
 
 
 def _open(source: pa.Scalar) -> BinaryIO:
@@ -194,17 +248,16 @@ def _as_batch(rows: list[tuple]) -> pa.RecordBatch:
     return pa.record_batch([list(column) for column in zip(*rows)], schema=SHARD)
 
 
-def cut_batches(batches: Iterator[pa.RecordBatch], with_elements: bool = True) -> Iterator[pa.RecordBatch]:
+def cut_batches(batches: Iterator[pa.RecordBatch], cut: Cutter = cut_sections) -> Iterator[pa.RecordBatch]:
     """Turn ``(file_id, bytes or path)`` rows into element rows and one closing outline row per file."""
     rows, n_chars = [], 0
     for batch in batches:
         for file_id, source in zip(batch.column(0).to_pylist(), batch.column(1)):
             outline = {}
             with _open(source) as packed:
-                for section, pos, element in cut_document(packed, outline):
-                    if with_elements:
-                        rows.append((file_id, section, pos, element, None))
-                        n_chars += len(element) + len(section)
+                for section, pos, element in cut_document(packed, outline, cut=cut):
+                    rows.append((file_id, section, pos, element, None))
+                    n_chars += len(element) + len(section)
                     if n_chars >= BATCH_CHARS:
                         yield _as_batch(rows)
                         rows, n_chars = [], 0

@@ -12,6 +12,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.types import StructType
 
 from ratelake.functions.evaluation import once
 from ratelake.functions.strict_json import is_well_typed, parse_declared, typed_value
@@ -51,17 +52,18 @@ def stream_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def with_digest(files: DataFrame) -> DataFrame:
-    """Add the ``digest`` of each file's bytes."""
+    """Add the ``digest`` of each file's bytes, unless it is known already."""
+    if "digest" in files.columns:
+        return files
     if "content" in files.columns:
         return files.withColumn("digest", F.sha2("content", 256))
     return files.withColumn("digest", F.udf(cutter.digest_of_path, useArrow=True)("path"))
 
 
-def cut_files(files: DataFrame, with_elements: bool = True) -> DataFrame:
+def cut_files(files: DataFrame, cut: cutter.Cutter = cutter.cut_sections) -> DataFrame:
     """One row per element with its raw text, and per file one row with a null section and its ``outline``."""
     sources = files.select("file_id", "content" if "content" in files.columns else "path")
-    cut = partial(cutter.cut_batches, with_elements=with_elements)
-    return spread(sources).mapInArrow(cut, from_arrow_schema(cutter.SHARD))
+    return spread(sources).mapInArrow(partial(cutter.cut_batches, cut=cut), from_arrow_schema(cutter.SHARD))
 
 
 def outlines(shards: DataFrame) -> DataFrame:
@@ -78,8 +80,8 @@ def readable_elements(shards: DataFrame) -> DataFrame:
     return elements.join(unreadable_files(shards), "file_id", "left_anti")
 
 
-def type_elements(shards: DataFrame) -> DataFrame:
-    """Parse each element into an ``entry`` or an ``item``. Only ``mistyped`` ones keep their raw text."""
+def type_elements(shards: DataFrame, item_fields: StructType = ITEM) -> DataFrame:
+    """Check each element whole and parse it into an ``entry`` or ``item``. Only ``mistyped`` ones keep their text."""
     is_entry, is_item = F.col("section") == ENTRY_SECTION, F.col("section") == ITEM_SECTION
     text = F.nullif(F.col("element"), F.lit("null"))
     fits = F.when(is_entry, is_well_typed("element", "entry", ENTRY)).otherwise(is_well_typed("element", "item", ITEM))
@@ -91,7 +93,7 @@ def type_elements(shards: DataFrame) -> DataFrame:
         .withColumns(
             {
                 "entry": F.when(is_entry, typed_value("entry", ENTRY)),
-                "item": F.when(is_item, typed_value("item", ITEM)),
+                "item": F.when(is_item, typed_value("item", item_fields)),
                 "element": F.when(F.col("mistyped"), F.col("element")),
             }
         )
@@ -99,12 +101,22 @@ def type_elements(shards: DataFrame) -> DataFrame:
 
 
 def judge_files(elements: DataFrame) -> DataFrame:
-    """``(file_id, ok, reason)`` from typed elements. A defect of the whole file outranks a mistyped field."""
+    """Per file of typed elements: ``ok``, the ``reason`` if not, its first mistyped element and its accepted items.
+
+    A defect of the whole file outranks a mistyped field, and entries count as coming before items.
+    """
     reason = F.coalesce(F.max("outline.defect"), F.when(F.bool_or("mistyped"), "wrong_type"))
+    first_bad = F.min(F.when(F.col("mistyped"), F.struct(F.col("section") == ITEM_SECTION, "section", "pos")))
     return (
         elements.where(F.col("section").isNull() | F.col("mistyped"))
         .groupBy("file_id")
-        .agg(reason.isNull().alias("ok"), reason.alias("reason"))
+        .agg(
+            reason.isNull().alias("ok"),
+            reason.alias("reason"),
+            first_bad["section"].alias("bad_section"),
+            first_bad["pos"].alias("bad_pos"),
+            F.when(reason.isNull(), F.max("outline.n_items")).otherwise(0).alias("n_items"),
+        )
     )
 
 
@@ -134,8 +146,20 @@ class Documents:
         return self.elements.where(F.col("section") == section).join(self.rejected, "file_id", "left_anti")
 
 
-def read_documents(files: DataFrame) -> Documents:
-    return Documents(stage(type_elements(cut_files(files)), "elements"))
+def read_documents(
+    files: DataFrame, *, entries: bool = True, items: StructType | None = ITEM, billing_code: str | None = None
+) -> Documents:
+    """Check every element, but store only what the job will read.
+
+    That is the ``entries`` or none, and the fields of ``items`` or none, for one ``billing_code`` or for all.
+    """
+    is_wanted_item = F.lit(items is not None)
+    if billing_code is not None:
+        is_wanted_item &= F.coalesce("item.billing_code", F.lit("")) == billing_code
+    section = F.col("section")
+    is_wanted = F.when(section == ENTRY_SECTION, entries).when(section == ITEM_SECTION, is_wanted_item).otherwise(True)
+    elements = type_elements(cut_files(files), items or ITEM)
+    return Documents(stage(elements.where(is_wanted | F.col("mistyped")), "elements"))
 
 
 def catalog_files(files: DataFrame) -> DataFrame:
@@ -143,7 +167,7 @@ def catalog_files(files: DataFrame) -> DataFrame:
     digests = stage(with_digest(files).select("file_id", "digest"), "digests")
     originals = stage(digests.groupBy("digest").agg(F.min("file_id").alias("original")), "originals")
     copies = digests.join(originals, "digest").select("file_id", F.nullif("original", "file_id").alias("copy_of"))
-    readable = outlines(cut_files(files, with_elements=False)).where(
+    readable = outlines(cut_files(files, cutter.cut_nothing)).where(
         F.col("defect").isNull() | ~F.col("defect").isin(*UNREADABLE)
     )
-    return readable.drop("defect").join(copies, "file_id")
+    return readable.drop("defect", "misfits").join(copies, "file_id")

@@ -13,12 +13,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from ratelake.functions.strict_json import is_well_typed, parse_declared, typed_value
+from ratelake.functions.strict_json import is_one_object, is_well_typed, parse_declared, typed_value
 from ratelake.schemas import ENTRY
-from ratelake.sources import cutter, http
+from ratelake.sources import http
 from ratelake.storage import stage
 
-cloudpickle.register_pickle_by_value(cutter)
 cloudpickle.register_pickle_by_value(http)
 
 # The limits on fetching: requests in flight over the whole cluster, time per request, time overall.
@@ -37,7 +36,10 @@ def recorded_fetcher(payloads: DataFrame) -> Fetcher:
 def live_fetcher(
     get: http.Getter = http.http_get, max_in_flight: int = MAX_IN_FLIGHT, overall_timeout_s: float = OVERALL_TIMEOUT_S
 ) -> Fetcher:
-    """Answer over HTTP from the executors. Tasks times threads never exceeds ``max_in_flight``."""
+    """Answer over HTTP from the executors. Tasks times threads never exceeds ``max_in_flight``.
+
+    The overall clock starts when the fetcher is handed the locations, so they should be stored by then.
+    """
 
     def fetch(locations: DataFrame) -> DataFrame:
         n_tasks = min(locations.sparkSession.sparkContext.defaultParallelism, max_in_flight)
@@ -58,25 +60,24 @@ def is_remote() -> Column:
     return F.col("location").isNotNull() & (F.col("location") != "")
 
 
-def fetch_answers(entries: DataFrame, fetcher: Fetcher) -> DataFrame:
-    """Ask once for every cited location and store its ``outcome``, ``provider_groups`` and citing ``n_entries``.
-
-    The answers are staged, so later steps see the same ones and never ask again.
-    """
-    is_object = F.udf(cutter.is_json_object, "boolean", useArrow=True)
+def judge_answers(answers: DataFrame) -> DataFrame:
+    """The ``location``, ``outcome`` and ``provider_groups`` of each answer."""
     outcome = (
         F.when(F.col("http_status").isNull(), "unreachable")
         .when(F.col("elapsed_ms") > 1000 * REQUEST_TIMEOUT_S, "timeout")
         .when(F.col("http_status") != 200, "bad_status")
-        .when(is_object("body") & is_well_typed("body", "payload", ENTRY), "ok")
+        .when(is_one_object("body") & is_well_typed("body", "payload", ENTRY), "ok")
         .otherwise("bad_body")
     )
     groups = F.when(F.col("outcome") == "ok", typed_value("payload", ENTRY)["provider_groups"])
-    citations = entries.where(is_remote()).groupBy("location").agg(F.count("*").alias("n_entries"))
-    answers = (
-        fetcher(citations.select("location"))
-        .join(citations, "location")
-        .withColumn("payload", parse_declared(F.col("body"), ENTRY))
-        .withColumn("outcome", outcome)
-    )
-    return stage(answers.select("location", "outcome", "n_entries", groups.alias("provider_groups")), "answers")
+    judged = answers.withColumn("payload", parse_declared(F.col("body"), ENTRY)).withColumn("outcome", outcome)
+    return judged.select("location", "outcome", groups.alias("provider_groups"))
+
+
+def fetch_answers(entries: DataFrame, fetcher: Fetcher) -> DataFrame:
+    """Ask once for every cited location and store its ``outcome``, ``provider_groups`` and citing ``n_entries``.
+
+    The answers are staged, so later steps see the same ones and never ask again.
+    """
+    citations = stage(entries.where(is_remote()).groupBy("location").agg(F.count("*").alias("n_entries")), "citations")
+    return stage(judge_answers(fetcher(citations.select("location"))).join(citations, "location"), "answers")

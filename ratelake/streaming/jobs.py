@@ -1,9 +1,11 @@
 """Streaming jobs. Each returns a writer that still needs a checkpoint location and a trigger.
 
-Deliveries can be days or months late, so no job drops a row by a watermark unless asked to.
+Deliveries can be days or months late, so no job drops a row by a watermark.
 """
 
+from collections.abc import Callable
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,14 +14,28 @@ from pyspark.sql.streaming import DataStreamWriter
 from ratelake.analytics.prices import GROUP, PLAN, dollar_prices
 from ratelake.functions.evaluation import once
 from ratelake.functions.text import or_zero
+from ratelake.operators.joins import split_join
 from ratelake.operators.matching import attach_directory
 from ratelake.operators.ranking import first_rows
 from ratelake.operators.rates import item_yield, rate_rows
-from ratelake.plans.conversion import FAILED_FETCHES, FILES, PROVIDERS, RATES, Conversion, RateOutput
-from ratelake.sinks.commits import KeyedTable
+from ratelake.plans.conversion import FILES, Conversion, RateOutput
+from ratelake.plans.matching import MATCHES
+from ratelake.sinks.commits import KeyedTable, OutputFolder
 from ratelake.sources.documents import with_digest
 from ratelake.sources.remote import Fetcher
-from ratelake.storage import stage
+from ratelake.storage import stage, store
+
+ARRIVALS = "arrivals"
+LINKS = "links"
+
+
+def _run_per_batch(
+    stream: DataFrame, output: OutputFolder, tables: list[str], write: Callable[[DataFrame, str], None]
+) -> DataStreamWriter:
+    """Append a run for each batch. It is named by the batch's number, so a replayed batch adds nothing."""
+    return stream.writeStream.foreachBatch(
+        lambda batch, number: output.commit_once(f"batch-{number}", tables, partial(write, batch), append=True)
+    )
 
 
 def ingest_files(deliveries: DataFrame, output: RateOutput, fetcher: Fetcher | None = None) -> DataStreamWriter:
@@ -37,11 +53,7 @@ def ingest_files(deliveries: DataFrame, output: RateOutput, fetcher: Fetcher | N
         versions = stage(versions, "versions")
         if output.paths(FILES) and versions.isEmpty():
             return
-        conversion = Conversion(batch.join(versions, "file_id", "left_semi"), fetcher)
-        run = output.begin()
-        conversion.write(run, PROVIDERS, RATES, FAILED_FETCHES)
-        conversion.files.join(versions, "file_id").write.parquet(f"{run}/{FILES}")
-        output.commit(run, append=True)
+        Conversion(batch.join(versions.drop("file_name"), "file_id"), fetcher).commit_to(output, append=True)
 
     return deliveries.writeStream.foreachBatch(convert)
 
@@ -67,10 +79,14 @@ def count_intake(items: DataFrame, table: KeyedTable) -> DataStreamWriter:
     return updates.foreachBatch(lambda changed, _: table.upsert(stage(changed, "intake")))
 
 
-def match_items(items: DataFrame, directory: DataFrame, billing_code: str, path: str) -> DataStreamWriter:
-    """Append one code's matches with a fixed provider directory. The file sink's log makes it exactly once."""
-    rates = rate_rows(items, "document_id").where(F.col("billing_code") == billing_code)
-    return attach_directory(rates, directory, "document_id").writeStream.format("parquet").option("path", path)
+def match_items(items: DataFrame, directory: DataFrame, billing_code: str, output: OutputFolder) -> DataStreamWriter:
+    """Append one code's matches with a fixed, staged provider directory, each exactly once."""
+
+    def write(rates: DataFrame, run: str) -> None:
+        attach_directory(stage(rates, "rates"), directory, "document_id").write.parquet(f"{run}/{MATCHES}")
+
+    of_code = rate_rows(items, "document_id").where(F.col("billing_code") == billing_code)
+    return _run_per_batch(of_code, output, [MATCHES], write)
 
 
 def current_rates_table(spark: SparkSession, root: str) -> KeyedTable:
@@ -98,7 +114,7 @@ def track_current_rates(rates: DataFrame, documents: DataFrame, table: KeyedTabl
         offered = stage(changed, "totals").join(documents, "document_id").select(table.schema.names)
         rivals = offered.unionByName(table.read().join(offered, table.keys, "left_semi"))
         newest = first_rows(rivals, table.keys, [F.desc("edition_date"), F.desc("document_id"), F.desc("n_rows")])
-        table.replace(offered, newest)
+        table.upsert(stage(newest, "newest"))
 
     return totals.writeStream.outputMode("update").foreachBatch(merge)
 
@@ -123,39 +139,38 @@ def count_citations(items: DataFrame) -> DataFrame:
 
 
 def link_citations(
-    items: DataFrame,
-    entries: DataFrame,
-    path: str,
-    max_gap: timedelta = timedelta(hours=48),
-    max_delay: str | None = None,
-    n_salts: int = 4,
+    items: DataFrame, entries: DataFrame, output: OutputFolder, max_gap: timedelta = timedelta(hours=48)
 ) -> DataStreamWriter:
     """Append a link once an item and an entry it cites have both arrived, within ``max_gap`` of each other.
 
-    Streams have no adaptive skew handling, so the citations of an id are spread over ``n_salts`` state keys.
-    Without ``max_delay`` all rows stay in state and no link is ever lost. With a delay such as ``"14 days"``,
-    state is evicted and rows that come later than that are dropped.
+    The stream keeps no state. Each batch stores its ids with its links, and is joined to those stored before,
+    of which it reads only the ones received near its own time. So no link is lost, however late a row comes.
     """
-    citations = count_citations(items).withColumn("salt", F.pmod(F.hash("item_id"), F.lit(n_salts)))
-    targets = entries.select(
-        "entry_id",
-        "document_id",
-        or_zero("provider_group_id").alias("provider_group_id"),
-        "received_at",
-        F.explode(F.sequence(F.lit(0), F.lit(n_salts - 1))).alias("salt"),
+    gap, time = max_gap // timedelta(microseconds=1), F.col("time")
+    targets = entries.withColumn("provider_group_id", or_zero("provider_group_id"))
+    arrivals = (
+        count_citations(items)
+        .unionByName(targets.select("entry_id", *GROUP, "received_at"), allowMissingColumns=True)
+        .withColumn("time", F.unix_micros(F.concat(F.col("received_at").cast("string"), F.lit("Z")).cast("timestamp")))
+        .drop("received_at")
     )
 
-    def timed(stream: DataFrame, name: str) -> DataFrame:
-        in_utc = F.concat(F.col("received_at").cast("string"), F.lit("Z")).cast("timestamp")
-        stream = stream.withColumn(name, in_utc).drop("received_at")
-        return stream.withWatermark(name, max_delay) if max_delay else stream
-
-    left, right = timed(citations, "cited_at").alias("item"), timed(targets, "defined_at").alias("entry")
-    same_key = [F.col(f"item.{name}") == F.col(f"entry.{name}") for name in (*GROUP, "salt")]
-    # An interval of seconds, because one of days would stretch with the session's daylight saving time.
-    gap = F.make_interval(secs=F.lit(max_gap.total_seconds()))
-    in_time = F.col("cited_at").between(F.col("defined_at") - gap, F.col("defined_at") + gap)
-    links = left.join(right, [*same_key, in_time]).select(
-        "item_id", "entry_id", "item.document_id", "item.provider_group_id", "n_citations"
-    )
-    return links.writeStream.format("parquet").option("path", path)
+    def write(batch: DataFrame, run: str) -> None:
+        new = store(batch, f"{run}/{ARRIVALS}")
+        earliest, latest = new.select(F.min(time) - gap, F.max(time) + gap).first()
+        stored = output.read(ARRIVALS) if output.paths(ARRIVALS) else new.limit(0)
+        old = stage(stored.where(time.between(earliest, latest)).join(new, GROUP, "left_semi"), "earlier-arrivals")
+        # New items meet all entries, and earlier items only the new entries.
+        citing = new.withColumn("is_new_item", F.lit(True)).unionByName(old.withColumn("is_new_item", F.lit(False)))
+        cited = new.withColumn("is_new_item", F.explode(F.lit([True, False])))
+        cited = cited.unionByName(old.withColumn("is_new_item", F.lit(True)))
+        key = [*GROUP, "is_new_item"]
+        pairs = split_join(
+            citing.dropna(subset="item_id").drop("entry_id"),
+            cited.dropna(subset="entry_id").select(*key, "entry_id", time.alias("entry_time")),
+            key,
+        )
+        links = pairs.where(F.abs(time - F.col("entry_time")) <= gap)
+        links.select("item_id", "entry_id", *GROUP, "n_citations").write.parquet(f"{run}/{LINKS}")
+
+    return _run_per_batch(arrivals, output, [ARRIVALS, LINKS], write)

@@ -37,6 +37,35 @@ def fits(value, shape):
     return type(value) in ((int, float) if shape is float else (str,))
 
 
+def kind_of(value):
+    kinds = {dict: "object", list: "array", str: "string", bool: "boolean", type(None): "null"}
+    return kinds.get(type(value), "number")
+
+
+def values_below(value, path):
+    """The path and kind of every value within another."""
+    children = []
+    if isinstance(value, dict):
+        children = [(f"{path}.{key}", child) for key, child in value.items()]
+    elif isinstance(value, list):
+        children = [(f"{path}[]", child) for child in value]
+    for child_path, child in children:
+        yield child_path, kind_of(child)
+        yield from values_below(child, child_path)
+
+
+def misfits(value, shape, path):
+    if isinstance(shape, dict) and type(value) is dict:
+        for key, inner in shape.items():
+            yield from misfits(value.get(key), inner, f"{path}.{key}")
+    elif isinstance(shape, list) and type(value) is list:
+        for place, element in enumerate(value):
+            yield from misfits(element, shape[0], f"{path}[{place}]")
+    elif not fits(value, shape):
+        expected = "integer" if shape is int else kind_of(shape() if isinstance(shape, type) else shape)
+        yield path, "wrong_type", expected, kind_of(value)
+
+
 def field(value, key, default=()):
     return (value or {}).get(key) or default
 
@@ -115,6 +144,18 @@ class Delivery:
             return "bad_in_network"
         return None if all(fits(root[key], [shape]) for key, shape in SECTIONS.items()) else "wrong_type"
 
+    def faults(self):
+        if self.reason == "root_not_object":
+            yield "$", self.reason, "object", kind_of(json.loads(self.text))
+        elif self.root is None:
+            yield "$", self.reason, None, None
+        for key, shape in SECTIONS.items() if self.root is not None else ():
+            found = kind_of(self.root[key]) if key in self.root else "absent"
+            if found == "array":
+                yield from misfits(self.root[key], [shape], f"$.{key}")
+            elif (key, found) != ("provider_references", "null"):
+                yield f"$.{key}", f"bad_{key}", "array", found
+
     def arrays(self):
         return {key: self.root[key] for key in SECTIONS if isinstance((self.root or {}).get(key), list)}
 

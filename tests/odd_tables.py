@@ -135,7 +135,8 @@ class _Maker:
         return [(n, f"{self.pick('abcdefgA')}.gz", self.moment(0, 23, 90), body) for n, body in enumerate(contents)]
 
     def remote_payloads(self):
-        good = [json.dumps(self.entry(json.loads)) for _ in range(13)]
+        # Without spaces, since DuckDB cannot keep the layout of a list in an NPI's place.
+        good = [json.dumps(self.entry(json.loads), separators=(",", ":")) for _ in range(13)]
         answers = [(200, 5)] * (len(BODIES) + 9) + [(200, 30000), (200, 30001), (404, 5), (None, 40000)]
         return [(url, *answer, body) for url, answer, body in zip(self.urls, answers, BODIES + good)]
 

@@ -1,5 +1,6 @@
 """Helpers for building inputs and comparing results."""
 
+import csv
 import gzip
 import json
 import math
@@ -28,6 +29,23 @@ def files_table(spark, *documents):
     return spark.createDataFrame(rows, FILES_SCHEMA)
 
 
+def document_with(*codes):
+    """A document with one group that lists the codes as NPIs, and one price per code."""
+    rates = [{"provider_references": [1], "negotiated_prices": [{"negotiated_rate": 5}]}]
+    entries = [{"provider_group_id": 1, "provider_groups": [{"npi": list(codes)}]}]
+    items = [{"billing_code": code, "negotiated_rates": rates} for code in codes]
+    return {"provider_references": entries, "in_network": items}
+
+
+def csv_records(folder):
+    """Every CSV file below a folder, by its relative path, as any program would read it."""
+    records = {}
+    for path in Path(folder).rglob("*.csv"):
+        with path.open(newline="", encoding="utf-8") as file:
+            records[path.relative_to(folder).as_posix()] = list(csv.reader(file))
+    return records
+
+
 def rows_of(frame):
     return [tuple(row) for row in frame.collect()]
 

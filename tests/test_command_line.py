@@ -10,8 +10,8 @@ from ratelake.cli import main
 from ratelake.plans.conversion import FAILED_FETCHES, FILES, RATES, REFERENCES, RateOutput
 from ratelake.plans.matching import MATCHES
 from ratelake.schemas import RATE_ROW, REGISTRY_HEADERS
-from ratelake.sources.csv_files import read_registry_csv
-from tests.support import PAYLOADS_SCHEMA, assert_rows, pack
+from ratelake.sources.csv_files import read_rate_csv, read_registry_csv
+from tests.support import PAYLOADS_SCHEMA, assert_rows, csv_records, pack
 
 DOCUMENT = """{"in_network": [
   {"negotiation_arrangement": "ffs", "billing_code": "0002M", "negotiated_rates": [
@@ -53,9 +53,18 @@ def convert(work, *options):
     return main(["convert", *paths, "--recorded-answers", str(work / "answers"), *options])
 
 
+def ingest(spark, work, checkpoint):
+    options = ["--checkpoint", str(work / checkpoint), "--recorded-answers", str(work / "answers")]
+    assert main(["ingest", str(work / "in put"), str(work / "out"), *options]) == 0
+    return RateOutput(spark, str(work / "out")).rates().count()
+
+
 def match(spark, work, folder):
-    arguments = [str(work / folder), "0002M", str(work / "matched"), "--registry", str(work / "registry.csv")]
-    assert main(["match", *arguments]) == 0
+    return run_matching(spark, work, "match", str(work / folder), "0002M")
+
+
+def run_matching(spark, work, *arguments):
+    assert main([*arguments, str(work / "matched"), "--registry", str(work / "registry.csv")]) == 0
     (path,) = RateOutput(spark, str(work / "matched")).paths(MATCHES)
     parts = [csv.DictReader(part.read_text().splitlines()) for part in sorted(Path(path).glob("*.csv"))]
     return [(row["npi"], row["negotiated_rate"]) for part in parts for row in part]
@@ -72,7 +81,7 @@ def test_convert_then_match(spark, work, capsys):
     assert_rows(output.rates("0450").select("provider_reference", "billing_code"), [(3, "0450")])
     assert_rows(output.read(FAILED_FETCHES).select("provider_group_id", "reason"), [(4, "unreachable")])
 
-    parts = Path(output.paths(REFERENCES)[0]).glob("*.json")
+    parts = Path(output.paths(REFERENCES)[0]).glob("part-*")
     lines = [line for part in parts for line in part.read_text().splitlines()]
     assert {reference["provider_group_id"]: reference["provider_groups"] for reference in map(json.loads, lines)} == {
         1: [{"npi": [1000000002, "1000000001", None, "null", 1000000002], "tin": {"value": "01"}}],
@@ -89,35 +98,60 @@ def test_runs_replace_or_append_and_filters_are_separate(spark, work):
         assert output.rates().count() == n_rates
 
 
-def test_publishing_twice_without_a_local_copy(spark, work):
-    for _ in range(2):
-        assert convert(work, "--destination", str(work / "bucket"), "--no-keep-local") == 0
-    assert RateOutput(spark, str(work / "bucket" / "mrf-output")).rates().count() == 8
-    assert not list((work / "out").rglob("*.csv")) and not list((work / "bucket").rglob("*.json"))
+def test_publishing_twice_leaves_the_same_files(spark, work):
+    assert convert(work, "--destination", str(work / "bucket"), "--no-keep-local") == 0
+    published = csv_records(work / "bucket")
+    assert sum(len(records) - 1 for path, records in published.items() if RATES in path) == 8
+    assert not csv_records(work / "out") and not list((work / "bucket").rglob("references"))
+    for options in (["--no-keep-local"], ["--append"]):
+        assert convert(work, "--destination", str(work / "bucket"), *options) == 0
+        assert csv_records(work / "bucket") == published
+    assert [RateOutput(spark, str(work / root)).rates().count() for root in ("bucket/mrf-output", "out")] == [8, 8]
 
 
-def test_a_failed_publication_is_an_error(work):
-    (work / "bucket").write_text("a file where a folder is needed")
+def test_publishing_never_spoils_the_earlier_local_output(spark, work):
+    output = RateOutput(spark, str(work / "out"))
+    assert convert(work) == 0
+    (work / "blocked").write_text("a file where a folder is needed")
     with pytest.raises(Exception, match="(?i)director|mkdirs"):
-        convert(work, "--destination", str(work / "bucket"))
-
+        convert(work, "--destination", str(work / "blocked"), "--no-keep-local")
+    assert output.rates().count() == 8
+    assert convert(work, "--destination", str(work / "bucket"), "--no-keep-local", "--append") == 0
+    assert output.rates().count() == 8
 
-def test_a_rejected_file_stops_no_other(spark, work):
-    (work / "in put" / "empty.json.gz").write_bytes(b"")
-    assert convert(work) == 1
-    report = RateOutput(spark, str(work / "out")).read(FILES)
-    assert_rows(report.select("reason", "n_items"), [(None, 4), ("bad_gzip", 0)])
 
+def test_named_files_can_be_matched_as_they_are(spark, work):
+    arguments = [str(work / "in put"), str(work / "bucket"), "--recorded-answers", str(work / "answers")]
+    assert main(["publish", *arguments, "--prefix", "may"]) == 0
+    names = ["in_network_0002M.csv", "provider_groups.csv", "in_network_0450.csv", "in_network_450.csv"]
+    assert set(csv_records(work / "bucket")) == {f"may/plan%201%25/{name}" for name in names}
+    paths = [str(work / "bucket/may/plan%201%25" / name) for name in names]
+    assert run_matching(spark, work, "match-files", *paths[:2]) == MATCHED
+    assert run_matching(spark, work, "match-files", paths[2], paths[1]) == [("1000000005", "1" + "0" * 21 + ".0")]
 
-def test_ingesting_is_safe_even_with_a_lost_checkpoint(spark, work):
-    def ingest(checkpoint):
-        options = ["--checkpoint", str(work / checkpoint), "--recorded-answers", str(work / "answers")]
-        assert main(["ingest", str(work / "in put"), str(work / "out"), *options]) == 0
-        return RateOutput(spark, str(work / "out")).rates().count()
 
-    assert ingest("first") == 8
+def test_a_rejected_file_is_named_and_stops_no_other(spark, work, capsys):
+    # Both files are damaged on purpose.
+    (work / "in put" / "empty.json.gz").write_bytes(b"")
+    (work / "in put" / "typo.json.gz").write_bytes(pack(DOCUMENT.replace('"450"', "450")))
+    assert convert(work) == 1
+    report = RateOutput(spark, str(work / "out")).read(FILES).where("endswith(path, 'in put/' || file_name)")
+    expected = [
+        ("plan 1%.json.gz", None, None, None, 4),
+        ("empty.json.gz", "bad_gzip", None, None, 0),
+        ("typo.json.gz", "wrong_type", "in_network", 2, 0),
+    ]
+    assert_rows(report.select("file_name", "reason", "bad_section", "bad_pos", "n_items"), expected)
+    assert "typo.json.gz: wrong_type, first bad element in_network[2]" in capsys.readouterr().err
+    assert main(["check", str(work / "in put"), str(work / "faults")]) == 1
+    assert "$.in_network[2].billing_code: wrong_type, expected string, found number" in capsys.readouterr().out
+
+
+def test_ingesting_follows_a_conversion_and_is_safe_with_a_lost_checkpoint(spark, work):
+    assert convert(work) == 0
+    assert ingest(spark, work, "first") == 8
     (work / "in put" / "another.json.gz").write_bytes(pack(DOCUMENT))
-    assert [ingest("second"), ingest("third")] == [16, 16]
+    assert [ingest(spark, work, "second"), ingest(spark, work, "third")] == [16, 16]
 
 
 def test_impossible_requests_are_refused(work):
@@ -138,6 +172,16 @@ def test_match_from_the_files_of_a_single_document_run(spark, work):
     assert match(spark, work, "run") == [("1000000001", "9.0"), ("1000000001", "10.0")]
 
 
+@pytest.mark.parametrize("ending", [b"x" * 70_000, "é".encode()[:1], b""], ids=["long", "within a character", "plain"])
+def test_a_cut_last_line_is_skipped(spark, tmp_path, ending):
+    (tmp_path / "rates.csv").write_bytes(b"header\n" + b"1,2.0,A,,,,,\n" * 5000 + b"1,2.0,A,,,,," + ending)
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "20k")
+    try:
+        assert read_rate_csv(spark, str(tmp_path / "rates.csv")).count() == 5000
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
 def test_registry_files_are_read_by_their_own_headers(spark, tmp_path):
     names = list(REGISTRY_HEADERS)
     quoted = {"npi": "01", "zip": "01234", "city": 'A,\n"B"'}

@@ -4,12 +4,15 @@ import gzip
 import io
 import json
 import tracemalloc
+from collections import Counter
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from ratelake.sources.cutter import cut_document
+from ratelake.sources.cutter import cut_document, cut_values
+from ratelake.sources.json_values import count_values
+from tests.brute_force import values_below
 from tests.support import pack
 
 TEXT = st.text('[]{},:"\\ \né\U0001f600a1')
@@ -37,6 +40,15 @@ def test_elements_keep_their_exact_text(entries, items, unknown, order, window_b
     assert outline == {"n_references": len(entries), "n_items": len(items), "json_bytes": len(document.encode())}
 
 
+@settings(deadline=None, database=None)
+@given(st.dictionaries(TEXT, VALUES, max_size=4), st.integers(1, 80))
+def test_pieces_hold_every_value_once(root, window_bytes):
+    counts = Counter()
+    for path, _, text in cut_document(io.BytesIO(pack(root)), {}, window_bytes, cut_values):
+        counts.update({(found, kind): n for found, kind, n in count_values(path, text)})
+    assert counts == Counter(values_below(root, "$"))
+
+
 def test_every_truncation_is_noticed():
     document = '{"provider_references": [{"a": "]}"}], "in_network": [1.5e3, true]}'
     assert {cut(pack(document[:end]), 7)[1]["defect"] for end in range(len(document))} == {"bad_json"}

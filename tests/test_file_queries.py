@@ -1,7 +1,7 @@
 """The jobs over gzipped documents agree with a plain in-memory conversion."""
 
 import json
-from collections import defaultdict
+from collections import Counter, defaultdict
 from datetime import datetime
 
 import pytest
@@ -37,6 +37,24 @@ def test_validation(spark, data_dir, delivered):
     assert_rows(files.validate_rate_files(spark, data_dir), [(f.file_id, f.ok, f.reason) for f in delivered])
 
 
+def test_faults(spark, data_dir, delivered):
+    expected = [(f.file_id, f.file_name, *fault) for f in delivered for fault in f.faults()]
+    assert {(f.file_id, f.reason) for f in delivered if not f.ok} <= {(row[0], row[3]) for row in expected}
+    assert_rows(files.locate_file_faults(spark, data_dir), expected)
+
+
+def test_field_profile(spark, data_dir, delivered):
+    n_values, n_files = Counter(), Counter()
+    for f in (f for f in delivered if f.root is not None):
+        name = f.root.get("reporting_entity_name")
+        found = [(name if isinstance(name, str) else None, *value) for value in brute_force.values_below(f.root, "$")]
+        n_values.update(found)
+        n_files.update(set(found))
+    declared = {path for path, _ in brute_force.values_below({key: [shape] for key, shape in SECTIONS.items()}, "$")}
+    expected = [(*key, n, n_files[key], key[1] in declared) for key, n in n_values.items()]
+    assert_rows(files.profile_document_fields(spark, data_dir), expected)
+
+
 def test_conversion_report(spark, data_dir, delivered):
     expected = [
         (f.file_id, f.ok, len(f.items), f.n_failed, len(f.references), len(f.providers), len(f.rates), len(f.codes))

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from ratelake.analytics import benchmarks, entities, models, quality
 from ratelake.operators.effects import EffectsModel
 from ratelake.operators.graph import label_components
-from ratelake.operators.joins import salt_hot_keys
 from ratelake.operators.ranking import quantile, rank_values
 from ratelake.operators.rates import rate_rows
 from ratelake.schemas import PROVIDER_ROW, RATE_ROW, with_file_id
@@ -19,8 +18,6 @@ from ratelake.sources.documents import read_documents
 from ratelake.sources.tables import load_table, load_tables
 from tests.support import assert_rows, files_table, rows_of
 
-REGISTRY_SCHEMA = ["npi", "org_name", "last_name", "first_name", "street", "city", "zip", "phone"]
-
 
 def base_rates(spark, amounts_by_code):
     rows = [
@@ -44,17 +41,6 @@ def test_quantiles_across_signs_and_magnitudes(spark):
     assert_rows(result, [(key, *np.quantile(values, shares).tolist()) for key, values in groups.items()])
 
 
-def test_salting_splits_a_hot_key_and_keeps_the_result(spark):
-    def table(n, name):
-        return spark.range(n).select(F.when(F.col("id") < n / 3, -1).otherwise(F.col("id")), "id").toDF("key", name)
-
-    left, right = table(900, "a"), table(90, "b")
-    salted_left, salted_right = salt_hot_keys(left, right, ["key"], max_rows=600)
-    joined = salted_left.join(salted_right, ["key", "salt"])
-    assert_rows(joined.drop("salt"), rows_of(left.join(right, "key")))
-    assert joined.groupBy("key", "salt").count().agg(F.max("count")).first()[0] < 2 * 600
-
-
 def test_csv_round_trip_keeps_any_text(spark, tmp_path):
     draw = random.Random(3)
     texts = ["".join(draw.choices('a ,"\\\r\n\t\0#\'\ufeff\u2028é', k=draw.randint(0, 5))) for _ in range(3000)]
@@ -89,24 +75,6 @@ def test_similar_rosters_are_all_found(spark):
     assert_rows(entities.similar_rosters(members), expected)
 
 
-def test_duplicate_providers_need_a_close_name_and_a_shared_contact(spark):
-    # These people and practices are made up.
-    rows = [
-        ("1", None, "NÚÑEZ", "MARTA", "12 ELM ST, STE 2", "ALPHA", "012345678", "2125550100"),
-        ("2", None, " nunez", "Marta", None, None, None, "+1 (212) 555-0100"),
-        ("3", None, "NUNZE", "MARTA", "12 Elm Street\nrear door", None, "01234-0000", None),
-        ("4", None, "MARTA", "NUNEZ", "12 ELM ST", "Alpha", "1234", "2125550199"),
-        ("5", None, "NUNEZ", "PABLO", "12 ELM ST, STE 2", "ALPHA", "012345678", "2125550100"),
-        ("6", None, "NUNEZ", "MARTA", "9 OAK RD", "BETA", "98765", "3125550101"),
-        ("7", "Birch & Partners, L.L.C.", None, None, None, None, None, "4125550102"),
-        ("8", "BIRCH AND PARTNER", None, None, None, None, None, "4125550102"),
-        *[(npi, None, None, None, None, None, None, "4125550102") for npi in ("9", "10")],
-        *[(npi, None, "ROE", "KIM", "", "", "", "") for npi in ("11", "12")],
-    ]
-    expected = [*((npi, "1", 4) for npi in "1234"), ("7", "7", 2), ("8", "7", 2)]
-    assert_rows(entities.duplicate_providers(spark.createDataFrame(rows * 2, REGISTRY_SCHEMA)), expected)
-
-
 def test_a_rate_exactly_three_deviations_out_is_kept(spark):
     rates = base_rates(spark, {"edge": [7.3] * 9 + [911.1], "beyond": [7.3] * 10 + [911.1], "flat": [0.1] * 3})
     result = benchmarks.trimmed_benchmarks(rates).select("billing_code", "n_kept", "n_rounds")
@@ -147,15 +115,11 @@ def test_held_out_values_never_reach_a_prediction(spark, sample_dir, tmp_path):
     assert_rows(guesses[0], rows_of(guesses[1]))
 
 
-def test_a_table_stored_by_code_is_sorted_and_keeps_every_code_apart(spark, odd_dir, tmp_path):
-    rates, path = load_table(spark, odd_dir, "rate_rows"), tmp_path / "rates"
-    assert_rows(store_by_code(rates, str(path), order=("negotiated_rate",)), rows_of(rates))
+def test_a_table_stored_by_code_keeps_every_code_apart(spark, odd_dir, tmp_path):
+    rates, path = load_table(spark, odd_dir, "rate_rows"), str(tmp_path / "rates")
+    assert_rows(store_by_code(rates, path), rows_of(rates))
     for code in ("731", "0731", "K7/B2", "", "absent"):
-        expected = rows_of(rates.where(F.col("billing_code") == code))
-        assert_rows(read_by_code(spark, str(path), rates.schema, code), expected)
-    parts = [spark.read.parquet(str(part)).collect() for part in sorted((path / "code=0002M").glob("*.parquet"))]
-    amounts = [row.negotiated_rate for part in parts for row in part]
-    assert amounts and amounts == sorted(amounts)
+        assert_rows(read_by_code(spark, path, rates.schema, code), rows_of(rates.where(F.col("billing_code") == code)))
 
 
 def test_defaults_can_be_switched_off(spark):

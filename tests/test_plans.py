@@ -4,9 +4,14 @@ import contextlib
 import io
 import re
 
+import pytest
+
+from ratelake.plans.conversion import PROVIDERS, RATES, Conversion
 from ratelake.queries import archives, elements, matches, reports
 from ratelake.sinks import formats
+from ratelake.sources.remote import judge_answers
 from ratelake.sources.tables import load_table
+from tests.support import assert_rows, document_with, files_table
 
 
 def plan_of(frame):
@@ -29,8 +34,29 @@ def test_filters_reach_the_scan(spark, sample_dir):
 
 def test_one_code_is_read_from_its_own_folder(spark, odd_dir, tmp_path):
     path = str(tmp_path / "rates")
-    formats.write_rates(load_table(spark, odd_dir, "rate_rows").withColumnRenamed("document_id", "file_id"), path)
-    assert re.search(r"PartitionFilters: .*= 0731\)", plan_of(formats.read_rates(spark, [path], "0731")))
+    rates = load_table(spark, odd_dir, "rate_rows").withColumnRenamed("document_id", "file_id")
+    formats.write_rates(formats.gather_codes(rates), path)
+    assert {file.split("/")[-2] for file in formats.read_rates(spark, [path], "0731").inputFiles()} == {"code=0731"}
+
+
+def test_recorded_answers_are_judged_in_the_jvm(spark, sample_dir):
+    assert not re.search("Python|Arrow", plan_of(judge_answers(load_table(spark, sample_dir, "remote_payloads"))))
+
+
+@pytest.mark.parametrize(
+    "needs, stored",
+    [
+        ({"tables": [PROVIDERS]}, [("provider_references", None)]),
+        ({"tables": [RATES]}, [("in_network", "A"), ("in_network", "B")]),
+        ({"billing_code": "B"}, [("provider_references", None), ("in_network", "B")]),
+    ],
+)
+def test_a_job_checks_every_element_but_stores_only_what_it_reads(spark, needs, stored):
+    bad_entry, bad_item = {"provider_references": [5], "in_network": []}, document_with(7)
+    documents = Conversion(files_table(spark, document_with("A", "B"), bad_entry, bad_item), **needs).documents
+    elements = documents.elements.where("file_id = 1 AND section IS NOT NULL")
+    assert_rows(elements.select("section", "item.billing_code"), stored)
+    assert_rows(documents.rejected, [(2, "wrong_type"), (3, "wrong_type")])
 
 
 def test_top_rows_are_limited_before_the_shuffle(spark, sample_dir):

@@ -1,10 +1,11 @@
 """Stored state survives failures, replays and any order of batches."""
 
-from datetime import datetime
-from functools import partial
+import random
+from datetime import date, datetime
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -14,26 +15,33 @@ from ratelake.plans.incremental import CurrentDeliveries, StoredRegistry, resume
 from ratelake.queries import archives
 from ratelake.queries.reports_sql import MERGE_RATE_HISTORY
 from ratelake.queries.streams_sql import STREAM_CURRENT_RATES, STREAM_LINK_REFERENCES
-from ratelake.sinks.commits import KeyedTable
+from ratelake.schemas import REGISTRY_COLUMNS, REGISTRY_HEADERS
+from ratelake.sinks.commits import KeyedTable, OutputFolder
 from ratelake.sources.documents import stream_documents
 from ratelake.sources.tables import in_batches, load_tables
 from ratelake.storage import create_text, read_text, shared_root
 from ratelake.streaming import jobs
-from ratelake.streaming.replay import replay, run_available
-from tests.support import FILES_SCHEMA, assert_matches_sql, assert_rows, connect, files_table, pack, rows_of
-
-
-def document(*codes):
-    rates = [{"provider_references": [1], "negotiated_prices": [{"negotiated_rate": 5}]}]
-    entries = [{"provider_group_id": 1, "provider_groups": [{"npi": list(codes)}]}]
-    items = [{"billing_code": code, "negotiated_rates": rates} for code in codes]
-    return {"provider_references": entries, "in_network": items}
+from ratelake.streaming.replay import run_available
+from tests.support import (
+    FILES_SCHEMA,
+    assert_matches_sql,
+    assert_rows,
+    connect,
+    document_with,
+    files_table,
+    pack,
+    rows_of,
+)
 
 
 def snapshot(folder):
     return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("*") if path.is_file()}
 
 
+def n_stored_rows(folder):
+    return sum(pq.read_metadata(path).num_rows for path in Path(folder).rglob("*.parquet"))
+
+
 def fail_once_after(target, method):
     """Make a method do its work and then raise, as if the job had died right afterwards."""
     original = getattr(target, method)
@@ -64,18 +72,70 @@ def test_a_commit_never_replaces_another(spark, tmp_path):
     assert read_text(spark, str(tmp_path / "1.json")) == "first"
 
 
-def test_a_merge_rewrites_only_touched_buckets(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), "id long, value int", ["id"], n_buckets=4)
-    table.upsert(spark.range(40).withColumn("value", F.lit(1)))
-    before = set(table.read().inputFiles())
-    table.upsert(spark.range(1).withColumn("value", F.lit(2)))
-    assert len(before - set(table.read().inputFiles())) == 1
-    table.replace(spark.range(1, 40), table.read().limit(0))
-    assert_rows(KeyedTable(spark, str(tmp_path), "id long, value int", ["id"], n_buckets=9).read(), [(0, 2)])
+def test_small_merges_are_combined_without_rewriting_a_large_table(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), "id long, value int", ["id"], max_layers=3)
+    table.upsert(spark.range(0, 100_000, 1, 1).withColumn("value", F.lit(0)))
+    for step in range(1, 6):
+        rows = spark.range(0, 2, 1, 1).select(F.when(F.col("id") == 1, F.col("id") * step), F.lit(step))
+        table.upsert(rows.toDF("id", "value"), removed=spark.range(step - 1, step, 1, 1))
+    assert_rows(table.read().where("value > 0 OR id < 7"), [(None, 5), (5, 5), (6, 0)])
+    assert len(table.folder.paths("rows")) <= 3 and n_stored_rows(tmp_path) < 100_050
+
+
+def test_a_redelivery_costs_only_its_own_rows(spark, tmp_path):
+    tables = CurrentDeliveries(spark, str(tmp_path))
+    files = files_table(spark, document_with("A"), document_with(*map(str, range(2000))))
+    tables.merge(files)
+    before = n_stored_rows(tmp_path)
+    tables.merge(files.where("file_id = 1").withColumn("file_id", F.col("file_id") + 2))
+    assert n_stored_rows(tmp_path) - before == 4
+    assert_rows(tables.summary().select("file_id", "n_rate_rows"), [(3, 1), (2, 2000)])
+
+
+def test_a_registry_merge_costs_only_its_own_records(spark, tmp_path):
+    registry = StoredRegistry(spark, str(tmp_path))
+    registry.load(spark.range(20_000).select([F.col("id").cast("string").alias(name) for name in REGISTRY_COLUMNS]))
+    content = "\n".join([",".join(REGISTRY_HEADERS.values()), *(f"{npi},,,,,,,," for npi in range(0, 600, 10))])
+    extract = (1, datetime(2025, 1, 1), content)
+    registry.merge(spark.createDataFrame([extract], "file_id long, received_at timestamp_ntz, content string"))
+    assert n_stored_rows(tmp_path) == 20_060
+    assert_rows(registry.read().groupBy("action").count(), [("kept", 19_940), ("replaced", 60)])
+
+
+def test_a_late_edition_rewrites_only_the_periods_it_changes(spark, tmp_path):
+    draw, months = random.Random(1), range(1, 8)
+    prices = {f"steady-{n}": [5.0] * len(months) for n in range(500)}
+    prices |= {f"moving-{n}": draw.choices([None, 5.0, 5.0, 6.0], k=len(months)) for n in range(40)}
+    rates = spark.createDataFrame(
+        [(month, code, price) for code, series in prices.items() for month, price in zip(months, series) if price],
+        "document_id long, billing_code string, negotiated_rate double",
+    ).selectExpr(
+        "*",
+        "1 AS provider_reference",
+        "'negotiated' AS negotiated_type",
+        "'professional' AS billing_class",
+        "string(null) AS billing_code_modifier",
+    )
+    ids = spark.range(1, 8, 1, 1).toDF("document_id")
+    members = ids.selectExpr("*", "1 AS provider_group_id", "'t' AS tin_value")
+    plan = ["'p' AS payer_name", "'q' AS plan_name", "make_date(2025, int(document_id), 1) AS edition_date"]
+    history = RateHistory(spark, str(tmp_path))
+    history.merge(ids.selectExpr("*", *plan).where("document_id <> 4"), rates, members)
+    before = n_stored_rows(tmp_path)
+    history.merge(ids.selectExpr("*", *plan), rates, members)
+    assert n_stored_rows(tmp_path) - before <= 1 + 3 * 40
+
+    expected = []
+    for code, series in prices.items():
+        starts = [month for month in months if month == 1 or series[month - 1] != series[month - 2]]
+        for start, stop in zip(starts, [*starts[1:], None]):
+            period = (date(2025, start, 1), stop and date(2025, stop, 1), series[start - 1])
+            expected += [("p", "q", "t", code, *period)] if series[start - 1] else []
+    assert_rows(history.periods(), expected)
 
 
 def test_resuming_a_finished_conversion_changes_nothing(spark, tmp_path):
-    files, output = files_table(spark, document("A"), "{"), RateOutput(spark, str(tmp_path))
+    files, output = files_table(spark, document_with("A"), "{"), RateOutput(spark, str(tmp_path))
     resume_conversion(files, output, 1)
     before = snapshot(tmp_path)
     resume_conversion(files, output, 2)
@@ -87,11 +147,12 @@ def test_a_redelivery_replaces_rows_under_every_code_even_after_a_crash(spark, t
         return spark.createDataFrame([(file_id, "plan", datetime(2025, 1, day), pack(content))], FILES_SCHEMA)
 
     tables = CurrentDeliveries(spark, str(tmp_path))
-    tables.merge(delivery(5, 2, document("A", "B")))
-    fail_once_after(tables.providers, "replace")
+    tables.merge(delivery(5, 2, document_with("A", "B")))
+    fail_once_after(tables.batches, "commit")
     with pytest.raises(RuntimeError):
-        tables.merge(delivery(1, 3, document()))
-    for batch in (delivery(1, 3, document()), delivery(9, 1, document("C")).union(delivery(8, 4, "{"))):
+        tables.merge(delivery(1, 3, document_with()))
+    assert_rows(tables.summary(), [("plan", 5, 2, 2, 5.0)])
+    for batch in (delivery(1, 3, document_with()), delivery(9, 1, document_with("C")).union(delivery(8, 4, "{"))):
         tables.merge(batch)
         assert_rows(tables.summary(), [("plan", 1, 0, 0, None)])
 
@@ -117,7 +178,7 @@ def test_history_merges_commute_and_repeat(spark, odd_dir, tmp_path):
 
 
 def test_a_replayed_batch_of_files_is_not_appended_twice(spark, tmp_path):
-    deliveries = landed(files_table(spark, document("A", "B")), tmp_path / "landing")
+    deliveries = landed(files_table(spark, document_with("A", "B")), tmp_path / "landing")
     output = RateOutput(spark, str(tmp_path / "out"))
     fail_once_after(output, "commit")
     with pytest.raises(Exception, match="stopped"):
@@ -130,7 +191,7 @@ def test_a_landing_folder_yields_each_version_once(spark, tmp_path):
     output = RateOutput(spark, str(tmp_path / "out"))
     for day, codes, n_rates in [("mon", "AB", 2), ("tue", "AB", 2), ("wed", "C", 3)]:
         (tmp_path / "in" / day).mkdir(parents=True)
-        (tmp_path / "in" / day / "plan 1%.json.gz").write_bytes(pack(document(*codes)))
+        (tmp_path / "in" / day / "plan 1%.json.gz").write_bytes(pack(document_with(*codes)))
         run_available(jobs.ingest_files(stream_documents(spark, f"{tmp_path}/in/*"), output), f"{tmp_path}/checkpoint")
         assert output.rates().count() == n_rates
 
@@ -138,14 +199,20 @@ def test_a_landing_folder_yields_each_version_once(spark, tmp_path):
 def test_a_replayed_batch_of_rates_is_not_counted_twice(spark, odd_dir, tmp_path):
     rates, documents = load_tables(spark, odd_dir, "rate_rows", "rate_documents")
     stream, table = landed(rates, tmp_path / "landing"), jobs.current_rates_table(spark, str(tmp_path / "out"))
-    fail_once_after(table, "replace")
+    fail_once_after(table, "upsert")
     with pytest.raises(Exception, match="stopped"):
         run_available(jobs.track_current_rates(stream, documents, table), str(tmp_path / "checkpoint"))
     run_available(jobs.track_current_rates(stream, documents, table), str(tmp_path / "checkpoint"))
     assert_matches_sql(table.read(), connect(odd_dir), STREAM_CURRENT_RATES)
 
 
-def test_links_within_the_allowed_delay_survive_state_eviction(spark, odd_dir, tmp_path):
-    job = partial(jobs.link_citations, path=str(tmp_path / "links"), max_delay="10 days")
-    replay(load_tables(spark, odd_dir, "in_network_items", "provider_references"), job, str(tmp_path), n_waves=2)
-    assert_matches_sql(spark.read.parquet(str(tmp_path / "links")), connect(odd_dir), STREAM_LINK_REFERENCES)
+def test_links_survive_a_crash_and_need_no_stream_state(spark, odd_dir, tmp_path):
+    items, entries = load_tables(spark, odd_dir, "in_network_items", "provider_references")
+    streams = landed(items, tmp_path / "items"), landed(entries, tmp_path / "entries")
+    output = OutputFolder(spark, str(tmp_path / "out"))
+    fail_once_after(output, "commit")
+    with pytest.raises(Exception, match="stopped"):
+        run_available(jobs.link_citations(*streams, output), str(tmp_path / "checkpoint"))
+    run_available(jobs.link_citations(*streams, output), str(tmp_path / "checkpoint"))
+    assert_matches_sql(output.read(jobs.LINKS), connect(odd_dir), STREAM_LINK_REFERENCES)
+    assert not (tmp_path / "checkpoint" / "state").exists()
