@@ -1,4 +1,4 @@
-"""Which tax ids and NPIs belong to the same real organization or person."""
+"""Which tax ids belong to the same real organization."""
 
 from fractions import Fraction
 
@@ -12,11 +12,6 @@ from ratelake.operators.graph import label_components, link_through
 from ratelake.operators.ranking import rank_values
 from ratelake.storage import stage
 
-_ACCENTED, _UNACCENTED = "ÀÁÂÃÄÅÇÈÉÊËÌÍÎÏÑÒÓÔÕÖØÙÚÛÜÝ", "AAAAAACEEEEIIIINOOOOOOUUUUY"
-_LEGAL_FORMS = r"\b(AND|THE|LLC|LLP|PLLC|INC|INCORPORATED|CORP|CORPORATION|LTD|PC)\b"
-# In shorter names, one differing letter more often means another name than a typo.
-_MIN_LENGTH_FOR_TYPOS = 5
-
 
 def _affiliations(members: DataFrame) -> DataFrame:
     is_real = is_ten_digits(F.col("npi")) & (F.col("npi") != PLACEHOLDER_NPI)
@@ -80,7 +75,8 @@ def _candidate_rosters(rosters: DataFrame, threshold: Fraction) -> DataFrame:
     With providers ordered from rare to common, similar rosters must share one of their first few. A provider
     who works under many tax ids comes last, and so is hardly ever a join key.
     """
-    rarity = rosters.groupBy("npi").agg((F.count("*") + F.col("npi").cast("long") / 1e10).alias("value"))
+    # The reversed NPI breaks ties evenly, and the power spreads even the rarest providers over many value bands.
+    rarity = rosters.groupBy("npi").agg(F.pow(F.count("*") + F.reverse("npi").cast("long") / 1e10, 16).alias("value"))
     ordered = rosters.join(stage(rarity, "rarity"), "npi")
     ranked = rank_values(ordered, ["roster"], "value").withColumn("remaining", F.col("total") - F.col("below"))
     prefixes = stage(ranked.where(_at_least(F.col("remaining"), threshold, F.col("total"))), "prefixes")
@@ -93,58 +89,3 @@ def _candidate_rosters(rosters: DataFrame, threshold: Fraction) -> DataFrame:
         .select("a", "b", "n_a", "n_b")
         .distinct()
     )
-
-
-def _plain(text: Column | str) -> Column:
-    return F.translate(F.upper(text), _ACCENTED + ".", _UNACCENTED)
-
-
-def _compact(text: Column) -> Column:
-    return F.nullif(F.regexp_replace(text, r"[^\p{L}\p{N}]", ""), F.lit(""))
-
-
-def _spellings(name: Column) -> Column:
-    """A name, and the name without each of its letters. Two names one typo apart have one in common."""
-    length = F.length(name)
-    shortened = F.transform(F.sequence(F.lit(1), length + 1), lambda place: F.overlay(name, F.lit(""), place, 1))
-    return F.when(length >= _MIN_LENGTH_FOR_TYPOS, shortened).otherwise(F.array(name))
-
-
-def duplicate_providers(registry: DataFrame) -> DataFrame:
-    """NPIs that appear to be one provider, each with the lowest NPI of its set and the set's size.
-
-    Two records agree if their names differ by about one typo, after case, accents, punctuation and legal
-    forms are set aside, and they share a phone number or a street address. Both tests are equalities of
-    derived keys, so no pair of records is ever compared and no block has to be capped.
-    """
-    # The house number and first word survive abbreviations, suite numbers and extra lines.
-    street = _compact(F.regexp_extract(_plain("street"), r"\A\s*(\d+\s+\S+|.+)", 1))
-    phone = F.nullif(F.regexp_extract(F.regexp_replace("phone", r"\D", ""), r"\A1?(\d{10})", 1), F.lit(""))
-    contacts = F.array(
-        F.concat(F.lit("phone "), phone),
-        F.concat(street, F.lit(" zip "), F.substring(_compact(F.col("zip")), 1, 5)),
-        F.concat(street, F.lit(" city "), _compact(_plain("city"))),
-    )
-    records = registry.select(
-        "npi",
-        _compact(F.regexp_replace(_plain("org_name"), _LEGAL_FORMS, "")).alias("org"),
-        _compact(_plain("last_name")).alias("last"),
-        _compact(_plain("first_name")).alias("first"),
-        F.array_compact(contacts).alias("contacts"),
-    ).distinct()
-
-    def person(one: Column, other: Column) -> Column:
-        either_order = F.concat_ws(",", F.least(one, other), F.greatest(one, other))
-        return F.when(one.isNotNull() & other.isNotNull(), either_order)
-
-    names = F.concat(
-        _spellings(F.col("org")),
-        F.transform(_spellings(F.col("last")), lambda last: person(last, F.col("first"))),
-        F.transform(_spellings(F.col("first")), lambda first: person(F.col("last"), first)),
-    )
-    keys = records.select("npi", "contacts", F.explode(F.array_distinct(F.array_compact(names))).alias("name"))
-    keys = stage(keys.select("npi", "name", F.explode("contacts").alias("contact")), "provider-keys")
-    edges = link_through(keys, "npi", ["name", "contact"])
-    linked = label_components(registry.select("npi").distinct(), "npi", edges, "canonical_npi")
-    sizes = linked.groupBy("canonical_npi").agg(F.count("*").alias("n_npis")).where(F.col("n_npis") > 1)
-    return linked.join(stage(sizes, "provider-sets"), "canonical_npi").select("npi", "canonical_npi", "n_npis")

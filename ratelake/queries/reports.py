@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratelake.analytics import benchmarks, editions, entities, models, networks, quality
+from ratelake.analytics import benchmarks, duplicates, editions, entities, models, networks, quality
 from ratelake.plans.history import RateHistory
 from ratelake.plans.loading import compact_rates
 from ratelake.sources.tables import load_table, load_tables
@@ -144,7 +144,7 @@ def similar_tin_rosters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def link_duplicate_providers(spark: SparkSession, data_dir: str) -> DataFrame:
     """NPIs that describe the same person or organization."""
-    return entities.duplicate_providers(load_table(spark, data_dir, REGISTRY))
+    return duplicates.duplicate_providers(load_table(spark, data_dir, REGISTRY))
 
 
 def tin_price_levels(spark: SparkSession, data_dir: str) -> DataFrame:
