@@ -1,11 +1,18 @@
 """The columns of a document table, and intermediate tables made from it."""
 
+from collections.abc import Callable
+from contextvars import ContextVar
+from functools import reduce, wraps
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ratelake.storage import stage
+from ratelake.storage import scratch_dir, store, temporary_dir
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# A Bloom filter has at most this many rows of 64 bits, however many keys it stands for.
+_FILTER_WORDS = 1 << 20
+_step_folder: ContextVar[str | None] = ContextVar("step_folder", default=None)
 
 
 def with_safe_names(docs: DataFrame, used: tuple[str, ...] = ("doc_id", "text")) -> DataFrame:
@@ -36,10 +43,48 @@ def settle(rows: DataFrame, label: str, options: dict | None = None) -> DataFram
 
     Spark would otherwise keep the shuffle files of finished steps until a garbage collection happens to run.
     """
+    path = scratch_dir(rows.sparkSession, label)
+    if folder := _step_folder.get():
+        path = f"{folder}/{path.rpartition('/')[2]}"
     settings = rows.sparkSession.conf
     earlier = settings.get(_SHUFFLE_CLEANUP)
     settings.set(_SHUFFLE_CLEANUP, "true")
     try:
-        return stage(rows, label, {"compression": "zstd", "parquet.block.size": 16 << 20, **(options or {})})
+        return store(rows, path, {"compression": "zstd", "parquet.block.size": 16 << 20, **(options or {})})
     finally:
         settings.set(_SHUFFLE_CLEANUP, earlier)
+
+
+def settled(step: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Make a function of a table settle its result, and then remove the tables that it settled on the way."""
+
+    @wraps(step)
+    def run(rows: DataFrame, *args, **options) -> DataFrame:
+        with temporary_dir(rows.sparkSession) as folder:
+            outer = _step_folder.set(folder)
+            try:
+                result = step(rows, *args, **options)
+            finally:
+                _step_folder.reset(outer)
+            return settle(result, "result")
+
+    return run
+
+
+def screen(rows: DataFrame, wanted: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """Without a shuffle, split ``rows`` into those whose ``key`` may be in ``wanted`` and those whose key is not.
+
+    The test is a Bloom filter of bounded size. Too many keys only make it let more rows through to the exact join.
+    """
+    lot = F.xxhash64(key)
+    word = F.pmod(lot, F.lit(_FILTER_WORDS))
+    places = [F.shiftright(lot, shift).bitwiseAND(63).cast("int") for shift in (32, 40, 48)]
+    bits = reduce(Column.bitwiseOR, [F.call_function("shiftleft", F.lit(1).cast("long"), place) for place in places])
+    words = F.broadcast(wanted.groupBy(word.alias("filter_word")).agg(F.bit_or(bits).alias("filter_bits")))
+    passes = (word == F.col("filter_word")) & (bits.bitwiseAND(F.col("filter_bits")) == bits)
+    return rows.join(words, passes, "left_semi"), rows.join(words, passes, "left_anti")
+
+
+def pick(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """Join bulky ``rows`` to a table that wants few of them but grows with the corpus, and so is not broadcast."""
+    return screen(rows, wanted, key)[0].join(wanted.hint("merge"), key)

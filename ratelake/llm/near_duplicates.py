@@ -21,7 +21,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratelake.llm.arrays import as_lists, bounds_of, changes, from_lists, owners_of
-from ratelake.llm.corpus import document_key, ids_and_texts, settle, with_names_of, with_safe_names
+from ratelake.llm.corpus import (
+    document_key,
+    ids_and_texts,
+    pick,
+    screen,
+    settle,
+    settled,
+    with_names_of,
+    with_safe_names,
+)
 from ratelake.llm.superminhash import band_keys, band_width, signatures
 from ratelake.llm.tasks import map_slices
 from ratelake.llm.union_find import LINKS, find_roots, spanning_forest
@@ -50,6 +59,7 @@ class Similarity:
         return 100 * n_shared >= self.percent * (n_left + n_right - n_shared)
 
 
+@settled
 def group_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """For every row: ``doc_id``, ``n_shingles`` and ``component_id``, the smallest id reachable through links.
 
@@ -62,21 +72,29 @@ def group_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """One unchanged row of each group, that with the smallest id. Of rows equal in id and text, one stays."""
-    keepers = _with_keepers(docs, similarity).where(F.col("key") == F.col("keeper")).select("key").distinct()
-    rows = with_safe_names(docs).withColumn("key", document_key())
-    return with_names_of(docs, rows.join(settle(keepers, "keepers"), "key", "left_semi").dropDuplicates(["key"]))
+    contested = _contested_keys(docs, similarity)
+    suspects, singles = screen(with_safe_names(docs).withColumn("key", document_key()), contested, "key")
+    keepers = suspects.join(contested.where("NOT stays").hint("merge"), "key", "left_anti").dropDuplicates(["key"])
+    return with_names_of(docs, singles.unionByName(keepers))
+
+
+@settled
+def _contested_keys(docs: DataFrame, similarity: Similarity) -> DataFrame:
+    """The keys of which at least one row must go, and whether one ``stays``."""
+    verdicts = _with_keepers(docs, similarity).groupBy("key", (F.col("key") == F.col("keeper")).alias("stays")).count()
+    return verdicts.where("NOT stays OR count > 1")
 
 
 def _with_keepers(docs: DataFrame, similarity: Similarity) -> DataFrame:
     """Each row's ``key`` and ``n_shingles``, and ``keeper``, the smallest key of its component."""
     texts = ids_and_texts(docs).select(document_key().alias("key"), "text")
     width = band_width(similarity.percent / 100, similarity.n_slots, similarity.max_miss)
-    schema = f"key {texts.schema['key'].dataType.simpleString()}, n_shingles long, digest binary, bands array<long>"
+    schema = f"key {texts.schema['key'].dataType.simpleString()}, n_shingles long, digest binary, buckets array<long>"
     sketches = settle(map_slices(texts, partial(_sketch, similarity, width), schema), "sketches")
     equal_sets = sketches.where("n_shingles > 0").groupBy("digest")
-    nodes = equal_sets.agg(F.min("key").alias("key"), F.first("bands").alias("bands"))
+    nodes = equal_sets.agg(F.min("key").alias("key"), F.first("buckets").alias("buckets"))
     nodes = settle(nodes.withColumn("node", F.monotonically_increasing_id()), "nodes")
-    rooted = settle(_with_roots(nodes.drop("bands"), _link_nodes(nodes, texts, similarity)), "rooted-nodes")
+    rooted = settle(_with_roots(nodes.drop("buckets"), _link_nodes(nodes, texts, similarity)), "rooted-nodes")
     keepers = settle(rooted.groupBy("root").agg(F.min("key").alias("keeper")), "component-keepers")
     by_digest = rooted.join(keepers, "root").select("digest", "keeper")
     keeper = F.coalesce("keeper", "key").alias("keeper")
@@ -107,84 +125,94 @@ def _sketch(similarity: Similarity, width: int, docs: pa.RecordBatch) -> dict:
         "key": docs["key"],
         "n_shingles": sizes,
         "digest": pa.array([xxhash.xxh3_128_digest(shingles.tobytes()) for shingles in sets], pa.binary()),
-        "bands": as_lists(bands.ravel(), np.arange(len(sets) + 1) * bands.shape[1]),
+        "buckets": as_lists(bands.ravel(), np.arange(len(sets) + 1) * bands.shape[1]),
     }
 
 
 def _list_shingles(shingle_words: int, docs: pa.RecordBatch) -> dict:
     sets = shingle_sets(docs["text"], shingle_words)
     shingles = as_lists(np.concatenate(sets).view(np.int64), bounds_of([len(part) for part in sets]))
-    return {"node": docs["node"], "shingles": shingles}
+    return {"node": docs["node"], "hub": docs["hub"], "is_hub": docs["is_hub"], "shingles": shingles}
 
 
 def _link_nodes(nodes: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """The forest of all confirmed links."""
-    banded = nodes.select("node", F.explode("bands").alias("bucket"))
-    shared = settle(banded.groupBy("bucket").count().where("count > 1"), "shared-buckets")
-    members = settle(banded.join(shared, "bucket"), "bucket-members")
-    hubs = _choose_hubs(members)
-    # Full sets are larger than the text, so they are made only for nodes that share a bucket.
-    wanted = settle(nodes.join(hubs, "node", "left_semi").select("key", "node"), "candidates")
-    wanted_texts = texts.join(wanted, "key").dropDuplicates(["key"]).select("node", "text")
-    list_shingles = partial(_list_shingles, similarity.shingle_words)
-    sets = settle(map_slices(wanted_texts, list_shingles, "node long, shingles array<long>"), "shingle-sets")
-
-    forest = find_roots(_confirm_hubs(hubs, sets, similarity))
-    undecided = _in_open_buckets(members.select("bucket", "node").join(_with_roots(hubs, forest), "node"))
+    candidates = _find_candidates(nodes)
+    sets = _candidate_sets(candidates, texts, similarity)
+    forest = find_roots(_confirm_hubs(sets, similarity))
+    undecided = _in_open_buckets(_with_roots(candidates.select("node", "hub", "buckets"), forest))
     if undecided.isEmpty():
         return forest
-    linkable = _linkable_nodes(undecided.select("node", "root").distinct().join(sets, "node"), similarity)
-    undecided = _in_open_buckets(undecided.drop("area").join(linkable, "node"))
-    if undecided.isEmpty():
+    open_sets = settle(pick(sets.select("node", "shingles"), undecided, "node"), "open-sets")
+    linkable = settle(open_sets.join(_linkable_nodes(open_sets, similarity).hint("merge"), "node"), "linkable-sets")
+    if linkable.isEmpty():
         return forest
-    return find_roots(forest.union(settle(_compare_in_tiles(undecided, sets, similarity), "tile-links")))
+    links = settle(_compare_in_tiles(linkable, similarity), "tile-links")
+    return forest if links.isEmpty() else find_roots(forest.union(links))
+
+
+def _by_bucket(nodes: DataFrame) -> DataFrame:
+    return nodes.withColumn("bucket", F.explode("buckets")).drop("buckets")
+
+
+def _find_candidates(nodes: DataFrame) -> DataFrame:
+    """The nodes that share ``buckets``, each with its ``hub``, and whether it may be the hub of others.
+
+    The original of a group of copies is in all of the group's large buckets, so it weighs most.
+    """
+    members, buckets = _by_bucket(nodes), F.collect_list("bucket").alias("buckets")
+    shared = settle(members.groupBy("bucket").count().where("count > 1"), "shared-buckets")
+    weighed = pick(members, shared, "bucket").groupBy("node", "key").agg(F.sum("count").alias("weight"), buckets)
+    members = _by_bucket(settle(weighed, "bucket-members"))
+    hubs = settle(members.groupBy("bucket").agg(F.max(F.struct("weight", "node")).alias("hub")), "bucket-hubs")
+    is_hub = F.bool_or(F.col("hub.node") == F.col("node")).alias("is_hub")
+    candidates = members.join(hubs, "bucket").groupBy("node", "key").agg(F.max("hub").alias("hub"), is_hub, buckets)
+    return settle(candidates, "candidates")
 
 
-def _choose_hubs(members: DataFrame) -> DataFrame:
-    """Each node's ``hub``. The original of a group of copies is in all of its large buckets, so it weighs most."""
-    weights = members.groupBy("node").agg(F.struct(F.sum("count").alias("weight"), "node").alias("hub"))
-    heaviest = F.max("hub").alias("hub")
-    by_bucket = settle(members.join(weights, "node").groupBy("bucket").agg(heaviest), "bucket-hubs")
-    return settle(members.join(by_bucket, "bucket").groupBy("node").agg(heaviest), "hubs")
+def _candidate_sets(candidates: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """The full sets, which are larger than the text, of only those nodes that share a bucket."""
+    wanted = candidates.select("key", "node", F.col("hub.node").alias("hub"), "is_hub")
+    wanted_texts = pick(texts, wanted, "key").dropDuplicates(["key"]).drop("key")
+    schema = "node long, hub long, is_hub boolean, shingles array<long>"
+    return settle(map_slices(wanted_texts, partial(_list_shingles, similarity.shingle_words), schema), "shingle-sets")
 
 
 def _size(shingles: str | Column) -> Column:
     return F.size(shingles).cast("long")
 
 
-def _confirm_hubs(hubs: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
-    spokes = hubs.select("node", F.col("hub.node").alias("root")).where("node <> root")
-    pairs = spokes.join(sets, "node").join(sets.toDF("root", "others"), "root")
+def _confirm_hubs(sets: DataFrame, similarity: Similarity) -> DataFrame:
+    hubs = sets.where("is_hub").select(F.col("node").alias("hub"), F.col("shingles").alias("others"))
     is_link = similarity.holds(_size(F.array_intersect("shingles", "others")), _size("shingles"), _size("others"))
-    return pairs.where(is_link).select("node", "root")
+    return sets.where("node <> hub").join(hubs, "hub").where(is_link).select("node", F.col("hub").alias("root"))
 
 
-def _in_open_buckets(members: DataFrame) -> DataFrame:
-    """The members of buckets that span several components. Buckets around the same hub form one ``area``."""
-    members = settle(members, "placed-members")
+def _in_open_buckets(nodes: DataFrame) -> DataFrame:
+    """The nodes in buckets that span several components, with their ``areas``: one per hub of such buckets."""
+    members = _by_bucket(settle(nodes, "placed-nodes"))
     is_open = F.min("root") != F.max("root")
     buckets = members.groupBy("bucket").agg(is_open.alias("is_open"), F.max("hub")["node"].alias("area"))
-    buckets = settle(buckets.where("is_open").drop("is_open"), "open-buckets")
-    return settle(members.join(buckets, "bucket"), "open-members")
+    in_open = members.join(settle(buckets.where("is_open"), "open-buckets"), "bucket")
+    return settle(in_open.groupBy("node", "root").agg(F.collect_set("area").alias("areas")), "open-nodes")
 
 
 def _linkable_nodes(nodes: DataFrame, similarity: Similarity) -> DataFrame:
     """``node`` and ``n_shingles`` of those whose shingles found in other components could make up a link."""
-    nodes = settle(nodes, "open-sets")
     uses = nodes.select("node", "root", _size("shingles").alias("n_shingles"), F.explode("shingles").alias("shingle"))
     spread = uses.groupBy("shingle").agg((F.min("root") != F.max("root")).alias("crosses"))
     crossing = settle(spread.where("crosses").select("shingle"), "crossing-shingles")
-    counted = uses.join(crossing, "shingle", "left_semi").groupBy("node", "n_shingles").count()
+    counted = uses.join(crossing.hint("merge"), "shingle", "left_semi").groupBy("node", "n_shingles").count()
     return counted.where(similarity.holds(F.col("count"), F.col("n_shingles"), F.col("count"))).drop("count")
 
 
-def _compare_in_tiles(members: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
+def _compare_in_tiles(sets: DataFrame, similarity: Similarity) -> DataFrame:
     """Links between the components of each area.
 
     An area's nodes are dealt into tiles, those of its largest component into tiles of their own. These never meet
     each other, so a huge group with a few outsiders costs time in proportion to its size.
     """
-    nodes = settle(members.select("area", "node", "root", "n_shingles").distinct(), "area-nodes")
+    nodes = sets.withColumn("area", F.explode("areas")).drop("areas")
     load = F.greatest(F.col("n_shingles") / similarity.tile_shingles, F.lit(1 / _NODES_PER_TILE))
     components = nodes.groupBy("area", "root").agg(F.sum(F.least(load, F.lit(1.0))).alias("load"))
     areas = components.groupBy("area").agg(
@@ -196,8 +224,7 @@ def _compare_in_tiles(members: DataFrame, sets: DataFrame, similarity: Similarit
     tile = F.when(in_core, n_outer + F.pmod(lot, "n_core")).otherwise(F.pmod(lot, n_outer))
     n_partners = F.when(in_core, n_outer).otherwise(n_outer + F.col("n_core"))
     return (
-        nodes.join(settle(areas, "areas"), "area")
-        .join(sets, "node")
+        nodes.join(settle(areas.where("n_outer > 0"), "areas"), "area")
         .withColumns({"tile": tile, "partner": F.explode(F.sequence(F.lit(0), n_partners - 1))})
         .withColumns({"low": F.least("tile", "partner"), "high": F.greatest("tile", "partner")})
         .select("area", "low", "high", "tile", "root", "shingles")
