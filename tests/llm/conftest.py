@@ -5,6 +5,7 @@ import pytest
 
 from ratelake.llm import queries
 from tests.llm.corpora import DOCUMENTS, ODD_DOCUMENTS, with_clashing_columns
+from tests.support import connect
 
 
 @pytest.fixture(scope="session")
@@ -38,6 +39,11 @@ def sample_rows(sample_dir):
     return read
 
 
+@pytest.fixture(scope="session")
+def sample_db(sample_dir):
+    return connect(sample_dir)
+
+
 @pytest.fixture(scope="session")
 def sample_documents(sample_rows):
     return sample_rows("documents", "doc_id", "text")

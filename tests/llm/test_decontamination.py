@@ -3,7 +3,7 @@ import re
 
 import pytest
 
-from ratelake.llm import decontamination, queries
+from ratelake.llm import decontamination, queries, queries_sql
 from ratelake.llm.decontamination import cut_contaminated_spans, drop_contaminated, find_contamination
 from tests.llm import brute_force
 from tests.llm.corpora import ODD_DOCUMENTS, bag, prose
@@ -28,7 +28,7 @@ def items(table_of):
     return table_of(ITEMS, "item_id long, text string")
 
 
-def test_report_matches_brute_force(spark, sample_dir, sample_documents, sample_rows):
+def test_report_matches_brute_force_and_sql(spark, sample_dir, sample_documents, sample_rows, sample_db):
     expected = [
         (
             doc_id,
@@ -43,7 +43,8 @@ def test_report_matches_brute_force(spark, sample_dir, sample_documents, sample_
         )
     ]
     assert any(row[-1] for row in expected)
-    assert bag(queries.contamination_report(spark, sample_dir)) == bag(expected)
+    by_sql = sample_db.execute(queries_sql.CONTAMINATION_REPORT).fetchall()
+    assert bag(queries.contamination_report(spark, sample_dir)) == bag(expected) == bag(by_sql)
 
 
 @pytest.mark.parametrize("max_broadcast_bytes", [1 << 20, 8000])

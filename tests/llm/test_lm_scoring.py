@@ -1,9 +1,10 @@
 import pytest
 
-from ratelake.llm import queries
+from ratelake.llm import queries, queries_sql
 from ratelake.llm.lm_scoring import score_documents
 from tests.llm import brute_force
 from tests.llm.corpora import ODD_DOCUMENTS, edited, prose
+from tests.support import assert_matches_sql
 
 
 def assert_same_scores(scores, expected):
@@ -14,8 +15,10 @@ def assert_same_scores(scores, expected):
         assert row.perplexity == (pytest.approx(10 ** (-row.log10_score / row.n_words)) if row.n_words else None)
 
 
-def test_scores_match_brute_force(spark, sample_dir, sample_documents):
-    assert_same_scores(queries.backoff_scores(spark, sample_dir), brute_force.backoff_scores(sample_documents))
+def test_scores_match_brute_force_and_sql(spark, sample_dir, sample_documents, sample_db):
+    scores = queries.backoff_scores(spark, sample_dir)
+    assert_same_scores(scores, brute_force.backoff_scores(sample_documents))
+    assert_matches_sql(scores, sample_db, queries_sql.BACKOFF_SCORES)
 
 
 def test_odd_rows_in_many_blocks_and_shards(odd_docs, monkeypatch):

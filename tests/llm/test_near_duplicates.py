@@ -3,7 +3,7 @@ import random
 import numpy as np
 import pytest
 
-from ratelake.llm import near_duplicates, queries, superminhash
+from ratelake.llm import near_duplicates, queries, queries_sql, superminhash
 from ratelake.llm.arrays import bounds_of
 from ratelake.llm.near_duplicates import Similarity, drop_near_duplicates, group_near_duplicates
 from ratelake.llm.union_find import LINKS, find_roots
@@ -48,9 +48,10 @@ def test_union_find_across_tasks(table_of):
     assert bag(find_roots(table_of(links, LINKS))) == bag(expected)
 
 
-def test_groups_match_brute_force(spark, sample_dir, sample_documents):
+def test_groups_match_brute_force_and_sql(spark, sample_dir, sample_documents, sample_db):
     expected = [(*row, row[0] == row[2]) for row in brute_force.near_duplicates(sample_documents, 85)]
-    assert bag(queries.near_duplicate_groups(spark, sample_dir)) == bag(expected)
+    by_sql = sample_db.execute(queries_sql.NEAR_DUPLICATE_GROUPS).fetchall()
+    assert bag(queries.near_duplicate_groups(spark, sample_dir)) == bag(expected) == bag(by_sql)
 
 
 def test_odd_rows(odd_docs):
