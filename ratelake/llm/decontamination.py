@@ -14,7 +14,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ratelake.llm.corpus import document_key, ids_and_texts, settle, with_names_of, with_safe_names
+from ratelake.llm.corpus import document_key, ids_and_texts, screen, settle, with_names_of, with_safe_names
 
 WINDOW_WORDS = 10
 MAX_BROADCAST_BYTES = 64 << 20
@@ -50,14 +50,16 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window_words: int =
     """The rows of ``docs`` in which no benchmark window occurs, unchanged."""
     findings = _findings(ids_and_texts(docs), benchmark, window_words, MAX_BROADCAST_BYTES)
     keys = settle(findings.select("key"), "contaminated")
-    return with_names_of(docs, with_safe_names(docs).withColumn("key", document_key()).join(keys, "key", "left_anti"))
+    suspects, clean = screen(with_safe_names(docs).withColumn("key", document_key()), keys, "key")
+    return with_names_of(docs, clean.unionByName(suspects.join(keys, "key", "left_anti")))
 
 
 def cut_contaminated_spans(docs: DataFrame, benchmark: DataFrame, window_words: int = WINDOW_WORDS) -> DataFrame:
     """All rows of ``docs``, with each word that is hit, and the separators after it, cut out of ``text``."""
     findings = _findings(ids_and_texts(docs), benchmark, window_words, MAX_BROADCAST_BYTES)
     spans = settle(findings.select("key", "spans"), "contaminated")
-    rows = with_safe_names(docs).withColumn("key", document_key()).join(spans, "key", "left")
+    suspects, untouched = screen(with_safe_names(docs).withColumn("key", document_key()), spans, "key")
+    rows = suspects.join(spans, "key", "left")
     is_hit = F.isnotnull("spans")
     words = F.when(is_hit, F.regexp_extract_all("text", F.lit(f"{_WORD}[{_SEPARATORS}]*"), 0))
     clean_starts = F.array_prepend("spans.stop", 0)
@@ -65,7 +67,7 @@ def cut_contaminated_spans(docs: DataFrame, benchmark: DataFrame, window_words:
     clean = F.zip_with(clean_starts, clean_stops, lambda start, stop: F.slice("words", start + 1, stop - start))
     rest = F.concat(F.regexp_extract("text", f"^[{_SEPARATORS}]*", 0), F.array_join(F.flatten(clean), ""))
     cut = rows.withColumn("words", words).withColumn("text", F.when(is_hit, rest).otherwise(F.col("text")))
-    return with_names_of(docs, cut)
+    return with_names_of(docs, untouched.union(cut.select(untouched.columns)))
 
 
 def _words(text: str) -> Column:
