@@ -5,10 +5,12 @@ but the last return rows with the columns that they were given. Null and empty t
 repeated rows at the second; an empty table passes through every stage.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratelake.llm.corpus import settle
+from ratelake.llm.corpus import settled
 from ratelake.llm.decontamination import drop_contaminated
 from ratelake.llm.near_duplicates import drop_near_duplicates
 from ratelake.llm.quality import keep_quality
@@ -57,6 +59,6 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to ``documents``. Each result is written to the shared folder and read again."""
     docs = load_table(spark, sf_dir, "documents")
-    for name, apply_stage in STAGES:
-        docs = settle(apply_stage(spark, docs, sf_dir), name)
+    for _, apply_stage in STAGES:
+        docs = settled(partial(apply_stage, spark))(docs, sf_dir)
     return docs
