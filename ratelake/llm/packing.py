@@ -25,6 +25,8 @@ from ratelake.llm.tokens import TokenIds, encoder_for, read_tokenizer
 # A layer of width d takes 24 d^2 n operations in its dense parts and 4 d n^2 in attention. This is for d = 2048.
 ATTENTION_WEIGHT = 1 / (6 * 2048)
 _POOLS_PER_TASK = 4
+# A corpus too large for this many tasks gives each of them more pools.
+_MAX_TASKS = 1 << 17
 _PIECES = (
     "doc_id long, doc_tokens long, start long, length long, sequence_id long, offset long, cost double, "
     "token_ids array<int>, ids_crc32 long"
@@ -96,7 +98,7 @@ def pack_documents(
     texts = ids_and_texts(docs)
     n_bytes = texts.select(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + 1)).first()[0] or 1
     lot = F.xxhash64("doc_id", "text")
-    n_tasks = math.ceil(n_bytes / (_POOLS_PER_TASK * pool_bytes))
+    n_tasks = min(math.ceil(n_bytes / (_POOLS_PER_TASK * pool_bytes)), _MAX_TASKS)
     shuffled = texts.withColumn("lot", lot).repartition(n_tasks, "lot").sortWithinPartitions("lot", "doc_id")
 
     def pack_pools(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
