@@ -228,6 +228,8 @@ def _compare_in_tiles(sets: DataFrame, similarity: Similarity) -> DataFrame:
         .withColumns({"tile": tile, "partner": F.explode(F.sequence(F.lit(0), n_partners - 1))})
         .withColumns({"low": F.least("tile", "partner"), "high": F.greatest("tile", "partner")})
         .select("area", "low", "high", "tile", "root", "shingles")
+        # The join's partitions would satisfy the grouping, and keep all tiles of an area in one task.
+        .repartition("area", "low", "high")
         .groupBy("area", "low", "high")
         .applyInArrow(lambda tiles: _link_tiles(tiles, similarity), LINKS)
     )

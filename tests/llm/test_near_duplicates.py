@@ -1,4 +1,5 @@
 import random
+import re
 
 import numpy as np
 import pytest
@@ -9,6 +10,7 @@ from ratelake.llm.near_duplicates import Similarity, drop_near_duplicates, group
 from ratelake.llm.union_find import LINKS, find_roots
 from tests.llm import brute_force
 from tests.llm.corpora import ODD_DOCUMENTS, bag, edited, prose
+from tests.test_plans import plan_of
 
 
 def signature_without_early_stopping(elements, n_slots):
@@ -82,5 +84,12 @@ def test_large_groups_and_shared_boilerplate_need_no_tiles(table_of, monkeypatch
     assert dict(groups.select("doc_id", "component_id").collect()) == {n: 0 if n < 1500 else n for n in range(2500)}
 
 
+def test_the_tiles_of_one_area_go_to_different_tasks(table_of):
+    schema = "node long, root long, n_shingles long, shingles array<long>, areas array<long>"
+    tiles = near_duplicates._compare_in_tiles(table_of([(n, n, 1, [5], [0]) for n in (1, 2)], schema), Similarity())
+    assert re.search(r"hashpartitioning\(area#\w+, low#\w+, high#\w+, \d+\), REPARTITION_BY_COL", plan_of(tiles))
+    assert tiles.collect() == [(2, 1)]
+
+
 def test_empty_table(no_docs):
     assert group_near_duplicates(no_docs).isEmpty()
