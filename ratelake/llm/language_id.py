@@ -9,7 +9,7 @@ Words are lower-cased runs of ASCII letters and characters beyond ASCII, each wi
 """
 
 from dataclasses import dataclass, field
-from functools import lru_cache, partial
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from ratelake.llm.arrays import as_lists, from_binary, from_lists, owners_of
 from ratelake.llm.corpus import ids_and_texts, settle
 from ratelake.llm.lattice import Lattice, PieceTrie, read_pieces
-from ratelake.llm.tasks import SLICE_BYTES, map_slices, text_slices
+from ratelake.llm.tasks import SLICE_BYTES, kept_for_stage, map_slices, text_slices
 from ratelake.llm.words import LETTERS, WordMemo, split_words
 
 UNDETERMINED = "und"
@@ -95,7 +95,7 @@ def _scaled_down(n_bytes: int, model: LanguageModel) -> int:
     return n_bytes * 4 // max(4, len(model.languages))
 
 
-@lru_cache(maxsize=1)
+@kept_for_stage
 def _trie_of(pieces: tuple[bytes, ...]) -> PieceTrie:
     return PieceTrie(pieces)
 
@@ -151,7 +151,7 @@ def _score_words(model: LanguageModel, words: pa.Array) -> pa.ListArray:
     return as_lists(np.concatenate(parts).ravel(), np.arange(len(words) + 1) * len(model.languages))
 
 
-@lru_cache(maxsize=1)
+@kept_for_stage
 def _word_scores_of(model: LanguageModel) -> WordMemo:
     return WordMemo(partial(_score_words, model))
 

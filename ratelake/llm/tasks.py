@@ -1,23 +1,49 @@
 """Running NumPy and Arrow code inside Spark tasks, on slices of bounded size."""
 
+import ctypes
+import gc
 import io
 import zipfile
 from collections.abc import Callable, Iterable, Iterator
-from functools import cache
+from contextlib import suppress
+from functools import cache, lru_cache
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from ratelake.storage import create_file, scratch_dir
 
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 2 << 20
 # Every row counts as this much text at least, so that a slice of empty texts is bounded too.
 _ROW_BYTES = 64
 _BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_stage_caches = []
+
+
+def kept_for_stage(make: Callable) -> Callable:
+    """Let a worker keep the last result of ``make`` from task to task, until it turns to another Spark stage."""
+    _stage_caches.append(lru_cache(maxsize=1)(make))
+    return _stage_caches[-1]
+
+
+@lru_cache(maxsize=1)
+def _enter_stage(_stage_id: int) -> None:
+    for cached in _stage_caches:
+        cached.cache_clear()
+    gc.collect()
+    _release_freed_memory()
+
+
+def _release_freed_memory() -> None:
+    pa.default_memory_pool().release_unused()
+    # Only the GNU C library has this function.
+    with suppress(AttributeError, OSError):
+        ctypes.CDLL("libc.so.6").malloc_trim(0)
 
 
 @cache
@@ -64,8 +90,9 @@ def map_tasks(
     """
 
     def work_and_release(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        _enter_stage(TaskContext.get().stageId())
         yield from work(batches)
-        pa.default_memory_pool().release_unused()
+        _release_freed_memory()
 
     spark = rows.sparkSession
     ship_package(spark)

@@ -4,7 +4,7 @@ import json
 import os
 import string
 import zlib
-from functools import cached_property, lru_cache
+from functools import cached_property
 from itertools import batched, chain, pairwise
 from pathlib import Path
 from typing import NamedTuple
@@ -15,6 +15,7 @@ import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from ratelake.llm.arrays import as_binary, as_lists, bounds_of, from_binary, from_lists
+from ratelake.llm.tasks import kept_for_stage
 from ratelake.llm.words import WHITE_SPACE, WordMemo, Words, byte_kinds
 
 _UNICODE_SPACES = [chr(code).encode() for code in range(0x3001) if chr(code).isspace()]
@@ -111,7 +112,7 @@ class Encoder:
         return pa.concat_arrays(parts)
 
 
-@lru_cache(maxsize=1)
+@kept_for_stage
 def encoder_for(definition: str) -> Encoder:
     """One encoder per worker process, so that its memory of words serves later tasks too."""
     return Encoder(definition)
