@@ -30,17 +30,19 @@ _BLOCK_FILES = {
 }
 
 KeysOf = Callable[[pa.RecordBatch], np.ndarray]
+Preparation = Callable[[pa.RecordBatch], tuple[pa.RecordBatch, int]]
 
 
-def store_blocks(docs: DataFrame, size_of: Callable[[pa.RecordBatch], int], block_bytes: int) -> DataFrame:
-    """A stored table of ``block``, a number, ``rows``, its documents in Arrow's format, and their ``size``."""
+def store_blocks(docs: DataFrame, prepare: Preparation, block_bytes: int) -> DataFrame:
+    """A stored table of numbered ``block``s, with the ``rows`` and ``size`` that ``prepare`` makes of their texts."""
 
-    def pack(rows: pa.RecordBatch) -> dict:
+    def pack(texts: pa.RecordBatch) -> dict:
+        rows, size = prepare(texts)
         sink = pa.BufferOutputStream()
         options = pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", 3), use_threads=False)
         with pa.ipc.new_stream(sink, rows.schema, options=options) as stream:
             stream.write_batch(rows)
-        return {"rows": [sink.getvalue().to_pybytes()], "size": pa.array([size_of(rows)], pa.int64())}
+        return {"rows": [sink.getvalue().to_pybytes()], "size": pa.array([size], pa.int64())}
 
     blocks = map_slices(docs, pack, "rows binary, size long", block_bytes)
     return settle(blocks.withColumn("block", F.monotonically_increasing_id()), "blocks", _BLOCK_FILES)

@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ratelake.llm.arrays import count_per_row, occurrences_in_row, owners_of
+from ratelake.llm.arrays import as_lists, count_per_row, from_lists, occurrences_in_row, owners_of
 from ratelake.llm.blocks import (
     BLOCK_BYTES,
     count_keys,
@@ -26,7 +26,7 @@ from ratelake.llm.blocks import (
     totals_for,
 )
 from ratelake.llm.corpus import ids_and_texts
-from ratelake.llm.words import DIGITS, LETTERS, Words, ngrams, split_words
+from ratelake.llm.words import DIGITS, LETTERS, ngrams, split_words
 
 _SCORES = "doc_id long, n_words long, n_backed_off long, n_unknown long, log10_score double"
 
@@ -67,29 +67,34 @@ def score_documents(
 
 
 def _word_blocks(docs: DataFrame, block_bytes: int) -> DataFrame:
-    lowered = ids_and_texts(docs).withColumn("text", F.lower("text"))
-    return store_blocks(lowered, lambda rows: len(_words(rows).values), block_bytes)
+    """Blocks that hold each document as the hashes of its ``words``, so that a text is split only once."""
 
+    def hash_words(rows: pa.RecordBatch) -> tuple[pa.RecordBatch, int]:
+        words = split_words(rows["text"], LETTERS + DIGITS)
+        hashed = pa.record_batch({"doc_id": rows["doc_id"], "words": as_lists(words.coded_hashes(), words.bounds)})
+        return hashed, len(words.values)
 
-def _words(rows: pa.RecordBatch) -> Words:
-    return split_words(rows["text"], LETTERS + DIGITS)
+    return store_blocks(ids_and_texts(docs).withColumn("text", F.lower("text")), hash_words, block_bytes)
+
+
+def _words(rows: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    return from_lists(rows["words"].cast(pa.list_(pa.uint64())))
 
 
 def _ngram_keys(n: int, rows: pa.RecordBatch) -> np.ndarray:
-    words = _words(rows)
-    return ngrams(words.hashes(), words.bounds, n).hashes
+    return ngrams(*_words(rows), n).hashes
 
 
 def _score_block(
     order: int, backoff: float, n_counted: int, leave_own_out: bool, _block: int, rows: pa.RecordBatch, counts: pa.Table
 ) -> dict:
-    words = _words(rows)
-    hashes, owners, n_words = words.hashes(), owners_of(words.bounds), np.diff(words.bounds)
+    hashes, bounds = _words(rows)
+    owners, n_words = owners_of(bounds), np.diff(bounds)
     # By the place of its first word, the count of each n-gram of the order below. The empty one counts all words.
     shorter = np.maximum(n_counted - leave_own_out * n_words, 1)[owners]
     frequency, matched = 1 / shorter, np.zeros(len(hashes), np.int64)
     for n in range(1, order + 1):
-        grams = ngrams(hashes, words.bounds, n)
+        grams = ngrams(hashes, bounds, n)
         seen = totals_for(grams.hashes, counts.filter(pc.equal(counts["n"], n)))
         if leave_own_out:
             seen -= occurrences_in_row(grams.hashes, owners[grams.starts])
@@ -97,12 +102,12 @@ def _score_block(
         frequency[known + n - 1] = seen[seen > 0] / np.maximum(shorter[known], 1)
         matched[known + n - 1] = n
         shorter[grams.starts] = seen
-    given_up = np.minimum(np.arange(len(hashes)) - words.bounds[owners] + 1, order) - matched
+    given_up = np.minimum(np.arange(len(hashes)) - bounds[owners] + 1, order) - matched
     word_scores = np.log10(frequency) + given_up * np.log10(backoff)
     return {
         "doc_id": rows["doc_id"],
         "n_words": n_words,
-        "n_backed_off": count_per_row(given_up > 0, words.bounds),
-        "n_unknown": count_per_row(matched == 0, words.bounds),
+        "n_backed_off": count_per_row(given_up > 0, bounds),
+        "n_unknown": count_per_row(matched == 0, bounds),
         "log10_score": np.bincount(owners, word_scores, len(rows)).astype(np.float64),
     }

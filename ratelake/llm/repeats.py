@@ -105,7 +105,7 @@ def _with_spans(
     """Give ``finish`` each block's rows, texts and repeated spans."""
     if width < Q:
         raise ValueError(f"min_bytes must be at least {Q}")
-    blocks = store_blocks(docs, lambda rows: len(from_binary(rows["text"])[0]), block_bytes)
+    blocks = store_blocks(docs, lambda rows: (rows, len(from_binary(rows["text"])[0])), block_bytes)
     n_anchors = 2 * total_size(blocks) // (width - _anchor_bytes(width) + 2)
     anchors = explode_keys(blocks, lambda rows: _anchor_runs(*from_binary(rows["text"]), width)[0], n_anchors)
     counts = join_counts(anchors, count_keys(anchors, min_total=2))

@@ -34,10 +34,14 @@ class Words(NamedTuple):
     values: pa.LargeBinaryArray
     bounds: np.ndarray
 
-    def hashes(self) -> np.ndarray:
+    def coded_hashes(self) -> pa.DictionaryArray:
         coded = pc.dictionary_encode(self.values)
         distinct = coded.dictionary.to_numpy(zero_copy_only=False)
-        return np.fromiter(map(xxhash.xxh3_64_intdigest, distinct), np.uint64, len(distinct))[coded.indices.to_numpy()]
+        hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, distinct), np.uint64, len(distinct))
+        return pa.DictionaryArray.from_arrays(coded.indices, hashes)
+
+    def hashes(self) -> np.ndarray:
+        return self.coded_hashes().dictionary_decode().to_numpy()
 
 
 def split_words(texts: pa.Array, *alphabets: bytes, lower_ascii: bool = False) -> Words:
