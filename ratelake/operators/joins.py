@@ -65,7 +65,7 @@ def reach_members(facts: DataFrame, members: DataFrame, group: list[str]) -> Dat
     rosters = stage(group_equal_sets(members, group).select(*group, "canonical"), "rosters")
     details = [name for name in facts.columns if name not in group]
     facts, members = stage_together(
-        facts=facts.distinct().join(rosters, group).select("canonical.*", *details).distinct(),
+        facts=facts.join(rosters, group).select("canonical.*", *details).distinct(),
         members=members.join(rosters.where(F.col("canonical") == F.struct(*group)), group, "left_semi"),
     )
     return split_join(facts, members, group).drop(*group)
