@@ -40,10 +40,14 @@ def rotate_perspectives(turns: DataFrame, template: ChatTemplate = ChatTemplate(
     they are, and the others become ``user name=<role>``. ``loss_spans`` are the character ranges ``(start, stop)``
     to train on: the speaker's own texts with their end markers.
 
-    No turn is dropped. A conversation beyond ``max_turns`` is cut into consecutive parts, numbered from 0, and each
-    is a dialogue of its own. A null text is empty, a null role is the speaker ``unknown``, null turn numbers come
-    last, and rows without a ``conv_id`` form one conversation. Equal turn numbers are ordered by role and then by a
-    hash of the text, and a repeated row is a repeated turn. A dialogue with only system turns gives no sample.
+    A sample beyond ``max_turns`` is stored in consecutive parts, numbered from 0, which bound the size of a row. Every
+    participant gets every part, also one in which they are silent, and a speaker's parts in order are exactly the
+    uncut rendering. A part is thus no dialogue of its own: train on it after the earlier ones. Its ``loss_spans``
+    count from the start of its own text.
+
+    A null text is empty, a null role is the speaker ``unknown``, null turn numbers come last, and rows without a
+    ``conv_id`` form one conversation. Equal turn numbers are ordered by role and then by a hash of the text, and a
+    repeated row is a repeated turn. A conversation with only system turns has no participant and gives no sample.
     """
     rows = with_safe_names(turns, ("conv_id", "turn", "role", "text")).select(
         F.struct("conv_id").alias("conversation"),
@@ -54,10 +58,12 @@ def rotate_perspectives(turns: DataFrame, template: ChatTemplate = ChatTemplate(
         template.defuse(F.coalesce(F.col("text").cast("string"), F.lit(""))).alias("text"),
     )
     in_order = F.sort_array(F.collect_list(F.struct(*_TURN_ORDER, "text")))
-    dialogues = _with_parts(rows, max_turns).groupBy("conversation", "part").agg(in_order.alias("turns"))
-    speakers = F.explode(F.array_remove(F.array_distinct("turns.role"), SYSTEM))
+    too_long = settle(rows.groupBy("conversation").count().where(F.col("count") > max_turns), "long-conversations")
+    parts = _with_parts(rows, too_long, max_turns).groupBy("conversation", "part").agg(in_order.alias("turns"))
+    speakers = _speakers_by_part(rows, too_long, max_turns)
     rendered = F.transform("turns", lambda turn: _render_turn(turn, F.col("speaker"), template))
-    samples = dialogues.withColumn("speaker", speakers).withColumn("rendered", rendered)
+    # Both sides grow with the corpus, and a shuffle by part spreads a long conversation over the tasks.
+    samples = parts.join(speakers.hint("merge"), ["conversation", "part"]).withColumn("rendered", rendered)
     return samples.select(
         "conversation.conv_id",
         "part",
@@ -68,9 +74,16 @@ def rotate_perspectives(turns: DataFrame, template: ChatTemplate = ChatTemplate(
     )
 
 
-def _with_parts(rows: DataFrame, max_turns: int) -> DataFrame:
+def _speakers_by_part(rows: DataFrame, too_long: DataFrame, max_turns: int) -> DataFrame:
+    """Every participant of a whole conversation, once for each of its parts."""
+    speakers = rows.where(F.col("role") != SYSTEM).select("conversation", F.col("role").alias("speaker")).distinct()
+    last_part = F.floor((F.coalesce("count", F.lit(1)) - 1) / max_turns)
+    part = F.explode(F.sequence(F.lit(0).cast("long"), last_part))
+    return speakers.join(too_long, "conversation", "left").select("conversation", "speaker", part.alias("part"))
+
+
+def _with_parts(rows: DataFrame, too_long: DataFrame, max_turns: int) -> DataFrame:
     """Number the turns of long conversations across tasks, so that none has to be gathered in one."""
-    too_long = settle(rows.groupBy("conversation").count().where(F.col("count") > max_turns), "long-conversations")
     order = ["conversation", *_TURN_ORDER]
     ranged = rows.join(too_long, "conversation", "left_semi").repartitionByRange(*order).sortWithinPartitions(*order)
     numbers = {"range": F.spark_partition_id(), "number": F.monotonically_increasing_id()}

@@ -1,4 +1,5 @@
 from collections import defaultdict
+from itertools import chain, pairwise
 
 import pytest
 from tokenizers import Tokenizer
@@ -29,7 +30,7 @@ def expected_samples(ordered_rows, max_turns=512):
     for conv_id, turns in conversations.items():
         for part, first in enumerate(range(0, len(turns), max_turns)):
             some = turns[first : first + max_turns]
-            for speaker in {role for role, _ in some} - {"system"}:
+            for speaker in {role for role, _ in turns} - {"system"}:
                 yield conv_id, part, speaker, len(some), *render(some, speaker)
 
 
@@ -76,5 +77,34 @@ def test_a_long_conversation_is_cut_into_parts_without_loss(table_of):
     assert bag(rotate_perspectives(table_of(turns, TURNS), max_turns=64)) == bag(expected_samples(turns, 64))
 
 
+@pytest.mark.usefixtures("many_partitions")
+def test_each_speakers_parts_join_to_the_uncut_dialogue(table_of, byte_tokenizer):
+    # Made-up chats: an answer alone in the last part, speakers heard in one part only, and a part of system turns.
+    roles = {
+        1: ["system", *["user", "assistant"] * 256],
+        2: ["early", *["ann", "bob"] * 600, "late"],
+        None: ["ann", *["system"] * 1100, "bob"],
+    }
+    chats = {conv_id: [(role, f"turn {n} é") for n, role in enumerate(some)] for conv_id, some in roles.items()}
+    turns = table_of([(conv_id, n, *turn) for conv_id, chat in chats.items() for n, turn in enumerate(chat)], TURNS)
+    samples = defaultdict(list)
+    for row in sorted(with_token_masks(rotate_perspectives(turns), byte_tokenizer).collect(), key=lambda row: row.part):
+        samples[row.conv_id, row.speaker].append(row)
+    assert set(samples) == {(conv_id, role) for conv_id, some in roles.items() for role in some if role != "system"}
+    tokenizer = Tokenizer.from_file(byte_tokenizer)
+    for (conv_id, speaker), parts in samples.items():
+        text, spans = "", []
+        for part in parts:
+            spans += [(len(text) + start, len(text) + stop) for start, stop in part.loss_spans]
+            text += part.text
+        assert sum(part.n_turns for part in parts) == len(chats[conv_id])
+        assert max(part.n_turns for part in parts) <= 512
+        assert (text, spans) == render(chats[conv_id], speaker)
+        stretches = [text[start:stop] for start, stop in pairwise([0, *chain(*spans), len(text)])]
+        encoded = tokenizer.encode_batch(stretches, add_special_tokens=False)
+        uncut = [(token, n % 2 == 1) for n, stretch in enumerate(encoded) for token in stretch.ids]
+        assert [pair for part in parts for pair in zip(part.token_ids, part.loss_mask, strict=True)] == uncut
+
+
 def test_empty_table(table_of, byte_tokenizer):
     assert with_token_masks(rotate_perspectives(table_of([], TURNS)), byte_tokenizer).isEmpty()
