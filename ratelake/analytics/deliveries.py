@@ -2,42 +2,41 @@
 
 from collections.abc import Iterator
 
-import pyarrow as pa
-from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import ArrayType, DataType, StructType
 
 from ratelake.schemas import NUMBER, SECTIONS, TEXT, WHOLE, record
-from ratelake.sources import cutter, json_values
+from ratelake.sources import cutter
 from ratelake.sources.documents import UNREADABLE, cut_files, outlines, readable_elements, type_elements
-from ratelake.sources.json_values import KINDS, count_values, mistyped_values
+from ratelake.sources.json_values import explode_values, kind_of
 from ratelake.storage import stage
 
-cloudpickle.register_pickle_by_value(json_values)
-
 _SCALAR_NAMES = {TEXT: "string", NUMBER: "number", WHOLE: "integer"}
-_FAULTS = ArrayType(record(path=TEXT, expected=TEXT, found=TEXT))
-_COUNTS = ArrayType(record(path=TEXT, kind=TEXT, n_values=WHOLE))
 
 
-def _declared_types(kind: DataType, keys: tuple = ()) -> Iterator[tuple[tuple, str | None]]:
-    """The keys of every declared value, None for a list place, with its JSON type if it has a fixed one."""
+def _declared_types(kind: DataType, steps: tuple[str, ...] = ()) -> Iterator[tuple[tuple[str, ...], str | None]]:
+    """The steps to every declared value, with its JSON type if it has a fixed one."""
     if isinstance(kind, StructType):
-        yield keys, "object"
+        yield steps, "object"
         for field in kind:
-            yield from _declared_types(field.dataType, (*keys, field.name))
+            yield from _declared_types(field.dataType, (*steps, f".{field.name}"))
     elif isinstance(kind, ArrayType):
-        yield keys, "array"
-        yield from _declared_types(kind.elementType, (*keys, None))
+        yield steps, "array"
+        yield from _declared_types(kind.elementType, (*steps, "[]"))
     else:
-        yield keys, _SCALAR_NAMES.get(kind)
+        yield steps, _SCALAR_NAMES.get(kind)
 
 
-def _kind_of(opener: Column) -> Column:
-    kinds = F.map_from_arrays(F.lit([*KINDS, ""]), F.lit([*KINDS.values(), "absent"]))
-    return F.when(opener.isNotNull(), F.coalesce(F.try_element_at(kinds, opener), F.lit("number")))
+def _mistyped_values(elements: DataFrame) -> DataFrame:
+    """The values whose ``kind`` is not the ``expected`` one. Steps are compared singly, as a key may hold a dot."""
+    types = [(section, *found) for section, kind in SECTIONS.items() for found in _declared_types(kind) if found[1]]
+    declared = elements.sparkSession.createDataFrame(types, "section string, pattern array<string>, expected string")
+    values = explode_values(elements, numbered=True, max_depth=max(len(steps) for _, steps, _ in types))
+    pattern = F.transform("steps", lambda step: F.when(step.startswith("["), "[]").otherwise(step))
+    kind, expected = F.col("kind"), F.col("expected")
+    fits = (kind == expected) | (kind == "null") | ((expected == "integer") & F.col("is_whole"))
+    return values.withColumn("pattern", pattern).join(F.broadcast(declared), ["section", "pattern"]).where(~fits)
 
 
 def locate_faults(files: DataFrame) -> DataFrame:
@@ -46,21 +45,14 @@ def locate_faults(files: DataFrame) -> DataFrame:
     A file that is no complete JSON object has that one fault. All elements of the others are checked with built-in
     functions, and only those that fail are searched for the faulty places.
     """
-    declared = {section: dict(_declared_types(element)) for section, element in SECTIONS.items()}
-
-    @F.arrow_udf(_FAULTS)
-    def faults_in(sections: pa.Array, elements: pa.Array) -> pa.Array:
-        pairs = zip(sections.to_pylist(), elements.to_pylist())
-        return pa.array([mistyped_values(declared[section], text) for section, text in pairs], to_arrow_type(_FAULTS))
-
     checked = type_elements(cut_files(files)).where(F.col("outline.defect").isNotNull() | F.col("mistyped"))
     flawed = stage(checked.select("file_id", "section", "pos", "element", "outline"), "flaws")
-    in_elements = readable_elements(flawed).select("*", F.inline(faults_in("section", "element"))).select(
+    in_elements = _mistyped_values(readable_elements(flawed)).select(
         "file_id",
-        F.format_string("$.%s[%d]%s", "section", "pos", "path").alias("path"),
+        F.format_string("$.%s[%d]%s", "section", "pos", F.array_join("steps", "")).alias("path"),
         F.lit("wrong_type").alias("fault"),
         "expected",
-        "found",
+        F.col("kind").alias("found"),
     )
     is_section, opener = F.col("key") != "", F.col("value")
     in_structure = outlines(flawed).select("file_id", "defect", F.explode_outer("misfits")).select(
@@ -68,7 +60,7 @@ def locate_faults(files: DataFrame) -> DataFrame:
         F.when(is_section, F.concat(F.lit("$."), "key")).otherwise("$"),
         F.when(is_section, F.concat(F.lit("bad_"), "key")).otherwise(F.col("defect")),
         F.when(is_section, "array").when(opener.isNotNull(), "object"),
-        _kind_of(opener),
+        kind_of(opener),
     )
     return files.select("file_id", "file_name").join(in_elements.union(in_structure), "file_id")
 
@@ -78,17 +70,13 @@ def profile_fields(files: DataFrame) -> DataFrame:
 
     Every file that holds one complete JSON object counts, whatever its sections and types.
     """
-
-    @F.arrow_udf(_COUNTS)
-    def counts_in(paths: pa.Array, pieces: pa.Array) -> pa.Array:
-        pairs = zip(paths.to_pylist(), pieces.to_pylist())
-        return pa.array([count_values(path, text or "") for path, text in pairs], to_arrow_type(_COUNTS))
-
     pieces = cut_files(files, cutter.cut_values).repartition("file_id", "section", "pos")
+    publisher = F.col("outline.reporting_entity_name").alias("publisher")
+    path = F.concat("section", F.array_join("steps", "")).alias("path")
     by_file = stage(
-        pieces.select("file_id", "outline", F.inline_outer(counts_in("section", "element")))
-        .groupBy("file_id", "outline.defect", F.col("outline.reporting_entity_name").alias("publisher"), "path", "kind")
-        .agg(F.sum("n_values").alias("n_values")),
+        explode_values(pieces.select("file_id", "outline.defect", publisher, "section", "element"))
+        .groupBy("file_id", "defect", "publisher", path, "kind")
+        .agg(F.count("*").alias("n_values")),
         "fields",
     )
     is_readable = F.col("path").isNull() & (F.col("defect").isNull() | ~F.col("defect").isin(*UNREADABLE))
@@ -99,5 +87,5 @@ def profile_fields(files: DataFrame) -> DataFrame:
         .join(by_file.where(is_readable).select("file_id", "publisher"), "file_id")
         .groupBy("publisher", "path", "kind")
         .agg(F.sum("n_values").alias("n_values"), F.count("*").alias("n_files"))
-        .withColumn("declared", F.col("path").isin([cutter.path_of(keys) for keys, _ in _declared_types(document)]))
+        .withColumn("declared", F.col("path").isin(["$" + "".join(steps) for steps, _ in _declared_types(document)]))
     )

@@ -14,6 +14,7 @@ import json
 import re
 import zlib
 from collections.abc import Callable, Iterable, Iterator
+from itertools import batched, count
 from typing import BinaryIO
 
 import pyarrow as pa
@@ -55,8 +56,8 @@ def _content_of(string: str) -> str:
     return json.loads(string).encode(errors="replace").decode()
 
 
-def path_of(keys: Iterable[str | None]) -> str:
-    return "$" + "".join("[]" if key is None else f".{key}" for key in keys)
+def _steps_of(keys: Iterable[str | int], numbered: bool = False) -> list[str]:
+    return [f".{key}" if isinstance(key, str) else f"[{key}]" if numbered else "[]" for key in keys]
 
 
 class _Window:
@@ -111,14 +112,13 @@ class _Window:
                 return self.text[start : self.at]
             self._refill()
 
-    def children(self) -> Iterator[str | None]:
-        """Stop before each value of an object or array, giving its key. The caller consumes the value."""
+    def children(self) -> Iterator[str | int]:
+        """Stop before each value of an object or array, giving its key or place. The caller consumes the value."""
         closer = "}" if self.expect("{", "[") == "{" else "]"
         if self.peek() == closer:
             self.at += 1
             return
-        while True:
-            key = None
+        for key in count():
             if closer == "}":
                 if self.peek() != '"':
                     raise ValueError("expected a key")
@@ -128,7 +128,7 @@ class _Window:
             if self.expect(",", closer) == closer:
                 return
 
-    def pieces(self) -> Iterator[tuple[list[str | None], str]]:
+    def pieces(self, max_tries: int = _MAX_TRIES) -> Iterator[tuple[list[str | int], str]]:
         """The next value in parts, each with the keys that lead to it.
 
         A container that is too large for the window, or too deep for the decoder, comes empty, and then its values.
@@ -136,7 +136,7 @@ class _Window:
         keys, containers = [], []
         while True:
             opener = self.peek()
-            whole = self.take() if opener not in _EMPTY else len(keys) < _MAX_TRIES and self._take_if_at_hand()
+            whole = self.take() if opener not in _EMPTY else len(keys) < max_tries and self._take_if_at_hand()
             yield keys, whole or _EMPTY[opener]
             if not whole:
                 containers.append(self.children())
@@ -194,7 +194,7 @@ def cut_values(window: _Window, outline: dict) -> Cuts:
         for pos, (keys, text) in enumerate(window.pieces()):
             if key in HEADER_KEYS and not keys and text.startswith('"'):
                 outline.setdefault(key, _content_of(text))
-            yield path_of([key, *keys]), pos, text
+            yield "$" + "".join(_steps_of([key, *keys])), pos, text
 
 
 Cutter = Callable[[_Window, dict], Cuts]
@@ -264,3 +264,15 @@ def cut_batches(batches: Iterator[pa.RecordBatch], cut: Cutter = cut_sections) -
             rows.append((file_id, None, None, None, outline))
     if rows:
         yield _as_batch(rows)
+
+
+def split_batches(batches: Iterator[pa.RecordBatch], numbered: bool, max_depth: int | None) -> Iterator[pa.RecordBatch]:
+    """Cut each ``element`` into its scalars and its emptied containers, each with the ``steps`` that lead to it."""
+    for batch in batches:
+        for row, text in enumerate(batch["element"]):
+            pieces = _Window(pa.BufferReader(text.as_buffer()), WINDOW_BYTES).pieces(max_tries=0)
+            wanted = ((keys, piece) for keys, piece in pieces if max_depth is None or len(keys) <= max_depth)
+            for some in batched(((piece, _steps_of(keys, numbered)) for keys, piece in wanted), 1024):
+                texts, steps = zip(*some)
+                rows = batch.drop_columns("element").take([row] * len(some)).append_column("element", pa.array(texts))
+                yield rows.append_column("steps", pa.array(steps, pa.list_(pa.string())))

@@ -66,6 +66,12 @@ def cut_files(files: DataFrame, cut: cutter.Cutter = cutter.cut_sections) -> Dat
     return spread(sources).mapInArrow(partial(cutter.cut_batches, cut=cut), from_arrow_schema(cutter.SHARD))
 
 
+def split_elements(elements: DataFrame, numbered: bool, max_depth: int | None) -> DataFrame:
+    """One row per value of each ``element``, with its own text, emptied if it is a container, and its ``steps``."""
+    schema = StructType([*elements.drop("element").schema, *StructType.fromDDL("element string, steps array<string>")])
+    return elements.mapInArrow(partial(cutter.split_batches, numbered=numbered, max_depth=max_depth), schema)
+
+
 def outlines(shards: DataFrame) -> DataFrame:
     return shards.where(F.col("section").isNull()).select("file_id", "outline.*")
 

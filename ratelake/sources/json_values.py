@@ -1,57 +1,86 @@
-"""Task-side helpers that look at every value of a JSON text, whatever its keys and depth.
+"""Every value of a JSON text as a row, whatever its keys, size and depth."""
 
-This module is sent to executors by value and must therefore import nothing else from this package.
-"""
+from functools import partial
 
-import json
-import re
-from collections import Counter
-from collections.abc import Iterator
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from ratelake.functions.evaluation import once
+from ratelake.sources.documents import split_elements
 
 # A value's kind by its first character. Any other opens a number.
-KINDS = {"{": "object", "[": "array", '"': "string", "t": "boolean", "f": "boolean", "n": "null"}
-
-_TOKEN = re.compile(r'("(?:[^"\\]++|\\.)*+")(\s*+:)?+|[\[\]{}]|[\w.+-]++')
-_WHOLE_NUMBER = re.compile(r"-?\d{1,19}")
-
-
-def _values(text: str) -> Iterator[tuple[list[str | int], str]]:
-    """The keys and list places that lead to each value of valid JSON, and the value's first token."""
-    steps: list[str | int] = []
-    for match in _TOKEN.finditer(text):
-        token = match[0]
-        if match[2]:
-            steps[-1] = json.loads(match[1]).encode(errors="replace").decode() if "\\" in token else match[1][1:-1]
-        elif token in ("]", "}"):
-            steps.pop()
-        else:
-            if steps and isinstance(steps[-1], int):
-                steps[-1] += 1
-            yield steps, token
-            if token in ("[", "{"):
-                steps.append(-1 if token == "[" else "")
-
-
-def count_values(path: str, text: str) -> list[tuple[str, str, int]]:
-    """How often each path and kind occurs in the text that lies at ``path``. All places of a list count as one."""
-    counts, paths = Counter(), [path]
-    for steps, token in _values(text):
-        if depth := len(steps):
-            paths[depth:] = [paths[depth - 1] + ("[]" if isinstance(steps[-1], int) else f".{steps[-1]}")]
-        counts[paths[-1], KINDS.get(token[0], "number")] += 1
-    return [(*found, count) for found, count in counts.items()]
-
-
-def mistyped_values(declared: dict[tuple, str], text: str) -> list[tuple[str, str, str]]:
-    """The path, declared type and kind of each misfit. ``declared`` has types by their keys, None for a list place."""
-    faults, max_depth = [], max(map(len, declared))
-    for steps, token in _values(text):
-        if len(steps) > max_depth:
-            continue
-        expected = declared.get(tuple(None if isinstance(step, int) else step for step in steps))
-        found = KINDS.get(token[0], "number")
-        fits_id = expected == "integer" and _WHOLE_NUMBER.fullmatch(token) and -(2**63) <= int(token) < 2**63
-        if expected and found not in (expected, "null") and not fits_id:
-            path = "".join(f"[{step}]" if isinstance(step, int) else f".{step}" for step in steps)
-            faults.append((path, expected, found))
-    return faults
+_KINDS = {"{": "object", "[": "array", '"': "string", "t": "boolean", "f": "boolean", "n": "null", "": "absent"}
+_VARIANT_KINDS = {"STRING": "string", "BOOLEAN": "boolean", "VOID": "null", "BIGINT": "integer"}
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+# The plan has a step per level, and every value of a VARIANT carries a copy of all its distinct keys.
+_MAX_NESTING, _MAX_KEY_BYTES, _MAX_BYTES = 7, 4 << 10, 8 << 20
+
+
+def _look_up(kinds: dict[str, str], key: Column) -> Column:
+    found = F.try_element_at(F.map_from_arrays(F.lit([*kinds]), F.lit([*kinds.values()])), key)
+    return F.coalesce(found, F.lit("number"))
+
+
+def kind_of(opener: Column) -> Column:
+    return F.when(opener.isNotNull(), _look_up(_KINDS, opener))
+
+
+def explode_values(elements: DataFrame, numbered: bool = False, max_depth: int | None = None) -> DataFrame:
+    """Replace ``element``, a valid JSON text, by a row for it and for each value in it, down to ``max_depth`` if given.
+
+    ``steps`` lead to the value: ``.key`` per field and ``[]``, or if ``numbered`` ``[i]``, per list. ``kind`` is its
+    JSON type, and ``is_whole`` marks 64-bit integers. A null element gives one row without a kind.
+
+    Texts are opened level by level as VARIANT. Those that do not suit it are cut into single values instead, which
+    gives the same rows.
+    """
+    text, kind = F.col("element"), F.col("kind")
+    parsed = elements.withColumn("value", once(_as_variant(text)))
+    is_unsuited = text.isNotNull() & F.isnull("value")
+    walked = parsed.where(~is_unsuited).drop("element")
+    walked = walked.withColumns({"steps": F.array().cast("array<string>"), "kind": F.lit(None).cast("string")})
+    for _ in range(_MAX_NESTING + 1):
+        walked = walked.select(*elements.drop("element").columns, F.inline(_open_level(numbered)))
+    if max_depth is not None:
+        walked = walked.where(F.size("steps") <= max_depth)
+    split = split_elements(parsed.where(is_unsuited).drop("value"), numbered, max_depth)
+    split_kind = F.when(text.try_cast("long").isNotNull(), "integer").otherwise(kind_of(F.substring(text, 1, 1)))
+    values = walked.drop("value").unionByName(split.withColumn("kind", split_kind).drop("element"))
+    is_whole = kind == "integer"
+    return values.withColumns({"is_whole": is_whole, "kind": F.when(is_whole, "number").otherwise(kind)})
+
+
+def _as_variant(text: Column) -> Column:
+    """Null for a text that is too long, deep or rich in keys, or that the parser refuses, as it does repeated keys."""
+    flat = rf'[^"\[\]{{}}]++|{_STRING}'
+    shallow = f"(?:{flat})*+"
+    for _ in range(_MAX_NESTING):
+        shallow = rf"(?:{flat}|[\[{{]{shallow}[\]}}])*+"
+    keys = F.array_distinct(F.regexp_extract_all(text, F.lit(rf"({_STRING})\s*+:|{_STRING}"), 1))
+    has_few_keys = (F.octet_length(text) <= _MAX_KEY_BYTES) | (F.octet_length(F.array_join(keys, "")) <= _MAX_KEY_BYTES)
+    is_suited = (F.octet_length(text) <= _MAX_BYTES) & text.rlike(rf"\A{shallow}\z") & has_few_keys
+    return F.when(is_suited, F.try_parse_json(text))
+
+
+def _open_level(numbered: bool) -> Column:
+    """The row itself, with its ``kind`` in the place of its ``value``, and a row for each value directly within."""
+    value, steps, no_kind = F.col("value"), F.col("steps"), F.lit(None).cast("string")
+
+    def itself(kind: Column) -> Column:
+        return F.array(F.struct(steps, kind.alias("kind"), F.lit(None).cast("variant").alias("value")))
+
+    def child(inner: Column, *step: Column) -> Column:
+        further = F.array_append(steps, F.concat(*step))
+        return F.struct(further.alias("steps"), no_kind.alias("kind"), inner.alias("value"))
+
+    def item(inner: Column, place: Column) -> Column:
+        return child(inner, F.lit("["), place.cast("string") if numbered else F.lit(""), F.lit("]"))
+
+    entries = F.map_entries(value.try_cast("map<string,variant>"))
+    fields = F.transform(entries, lambda entry: child(entry["value"], F.lit("."), entry["key"]))
+    return F.coalesce(
+        F.when(value.isNull(), itself(F.col("kind"))),
+        F.concat(F.transform(value.try_cast("array<variant>"), item), itself(F.lit("array"))),
+        F.concat(fields, itself(F.lit("object"))),
+        itself(_look_up(_VARIANT_KINDS, F.schema_of_variant(value))),
+    )

@@ -11,8 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from ratelake.sources.cutter import cut_document, cut_values
-from ratelake.sources.json_values import count_values
-from tests.brute_force import values_below
+from tests.brute_force import kind_of, values_below
 from tests.support import pack
 
 TEXT = st.text('[]{},:"\\ \né\U0001f600a1')
@@ -45,7 +44,8 @@ def test_elements_keep_their_exact_text(entries, items, unknown, order, window_b
 def test_pieces_hold_every_value_once(root, window_bytes):
     counts = Counter()
     for path, _, text in cut_document(io.BytesIO(pack(root)), {}, window_bytes, cut_values):
-        counts.update({(found, kind): n for found, kind, n in count_values(path, text)})
+        piece = json.loads(text)
+        counts.update([(path, kind_of(piece)), *values_below(piece, path)])
     assert counts == Counter(values_below(root, "$"))
 
 
