@@ -14,9 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ratelake.storage import create_text, empty_table, exists, last_match, read_text, rename, size_of, temporary_dir
+from ratelake.storage import create_text, empty_table, exists, last_match, read_text, rename, temporary_dir
 
-_LAYER = "rows"
+_ROWS = "rows"
 
 
 class OutputFolder:
@@ -60,10 +60,10 @@ class OutputFolder:
 
 
 class KeyedTable:
-    """A Parquet table in layers. A merge writes only its own rows, which hide those of their keys in older layers.
+    """Parquet batches, numbered in the order of their commits. A key has the rows of the latest batch that names it.
 
-    Beyond ``max_layers``, the newest layers are combined, along with any older one that is not much larger than
-    they are. So a large table is rewritten only after about as much data has been merged into it.
+    A merge writes only its own rows. Beyond ``max_layers`` batches, all but the first are rewritten as one. That
+    costs as much as has changed since the first, so :meth:`compact` a table of which much has changed.
     """
 
     def __init__(self, spark: SparkSession, root: str, schema: StructType | str, keys: list[str], max_layers: int = 8):
@@ -71,34 +71,37 @@ class KeyedTable:
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
 
     def read(self) -> DataFrame:
-        if layers := self.folder.paths(_LAYER):
-            return self._visible(layers).where(F.col("is_removed").isNull()).drop("is_removed")
+        if batches := self.folder.paths(_ROWS):
+            return self._latest(batches).where(F.col("is_removed").isNull()).drop("is_removed")
         return empty_table(self.spark, self.schema)
 
     def upsert(self, rows: DataFrame, removed: DataFrame | None = None) -> None:
         """Put ``rows`` in the place of all stored rows of their keys, and leave no older row of a ``removed`` key."""
-        markers = (rows.limit(0) if removed is None else removed).select(*self.keys, F.lit(True).alias("is_removed"))
-        layer = rows.select(self.schema.names).unionByName(markers, allowMissingColumns=True)
-        if layer.isEmpty():
+        batch = rows.select(self.schema.names)
+        if removed is not None:
+            markers = removed.select(*self.keys, F.lit(True).alias("is_removed"))
+            batch = batch.unionByName(markers, allowMissingColumns=True)
+        if batch.isEmpty():
             return
-        self._add(layer)
-        if len(layers := self.folder.paths(_LAYER)) > self.max_layers:
-            sizes, n_kept = [size_of(self.spark, path) for path in layers], len(layers) - 2
-            while n_kept and sizes[n_kept - 1] <= 2 * sum(sizes[n_kept:]):
-                n_kept -= 1
-            self._add(self._visible(layers[n_kept:]).hint("rebalance"), n_kept)
-
-    def _add(self, layer: DataFrame, n_kept: int | None = None) -> None:
+        self._write(batch)
+        if len(batches := self.folder.paths(_ROWS)) > self.max_layers:
+            self._write(self._latest(batches[1:]).hint("rebalance"), n_kept=1)
+
+    def compact(self) -> None:
+        """Rewrite the table as one batch that holds just its current rows."""
+        self._write(self.read().hint("rebalance"), n_kept=0)
+
+    def _write(self, batch: DataFrame, n_kept: int | None = None) -> None:
         run = self.folder.begin()
-        layer.write.parquet(f"{run}/{_LAYER}")
-        self.folder.commit(run, [_LAYER], append=True, n_kept=n_kept)
+        batch.write.parquet(f"{run}/{_ROWS}")
+        self.folder.commit(run, [_ROWS], append=True, n_kept=n_kept)
 
-    def _visible(self, layers: list[str]) -> DataFrame:
+    def _latest(self, batches: list[str]) -> DataFrame:
         reader = self.spark.read.schema(StructType(list(self.schema)).add("is_removed", "boolean"))
-        oldest, *newer = (reader.parquet(path).withColumn("layer", F.lit(n)) for n, path in enumerate(layers))
-        if not newer:
-            return oldest.drop("layer")
-        newer, key = reduce(DataFrame.union, newer), F.struct(*self.keys)
-        changes = newer.select(key.alias("changed_key"), F.col("layer").alias("changed_in"))
-        is_hidden = (key == F.col("changed_key")) & (F.col("layer") < F.col("changed_in"))
-        return oldest.union(newer).join(changes, is_hidden, "left_anti").drop("layer")
+        first, *later = (reader.parquet(path).withColumn("batch", F.lit(n)) for n, path in enumerate(batches))
+        if not later:
+            return first.drop("batch")
+        later, key = reduce(DataFrame.union, later), F.struct(*self.keys)
+        latest = later.groupBy(key.alias("changed_key")).agg(F.max("batch").alias("latest_batch"))
+        is_replaced = (key == F.col("changed_key")) & (F.col("batch") < F.col("latest_batch"))
+        return first.union(later).join(latest, is_replaced, "left_anti").drop("batch")

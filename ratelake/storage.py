@@ -104,11 +104,6 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
-def size_of(spark: SparkSession, path: str) -> int:
-    file_system, location = _locate(spark, path)
-    return file_system.getContentSummary(location).getLength()
-
-
 def rename(spark: SparkSession, draft: str, path: str) -> None:
     """Give a finished file or folder its name. One that has the name already is never replaced."""
     file_system, location = _locate(spark, path)

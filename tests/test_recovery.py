@@ -82,6 +82,26 @@ def test_small_merges_are_combined_without_rewriting_a_large_table(spark, tmp_pa
     assert len(table.folder.paths("rows")) <= 3 and n_stored_rows(tmp_path) < 100_050
 
 
+def test_batches_are_plain_parquet_and_compact_to_the_current_rows(spark, tmp_path):
+    def batch(first, stop, value):
+        return spark.range(2 * first, 2 * stop, 1, 1).selectExpr("nullif(id div 2, 3) AS id", f"{value} AS value")
+
+    table = KeyedTable(spark, str(tmp_path), "id long, value int", ["id"], max_layers=3)
+    table.upsert(batch(0, 4, 0))
+    [first] = table.folder.paths("rows")
+    assert spark.read.parquet(first).columns == ["id", "value"]
+    table.upsert(batch(2, 4, 1), removed=spark.range(1))
+    table.upsert(batch(3, 5, 2))
+    table.upsert(batch(4, 5, 3))
+    expected = [(1, 0), (2, 1), (None, 2), (4, 3)] * 2
+    assert table.folder.paths("rows")[:-1] == [first]
+    assert_rows(table.read(), expected)
+    table.compact()
+    [only] = table.folder.paths("rows")
+    assert_rows(spark.read.parquet(only), expected)
+    assert_rows(table.read(), expected)
+
+
 def test_a_redelivery_costs_only_its_own_rows(spark, tmp_path):
     tables = CurrentDeliveries(spark, str(tmp_path))
     files = files_table(spark, document_with("A"), document_with(*map(str, range(2000))))
