@@ -22,7 +22,7 @@ from ratelake.llm.tasks import map_slices, map_tasks
 BLOCK_BYTES = 4 << 20
 _KEYS_PER_SHARD = 1 << 20
 # A block is compressed already, and large enough to be a row group of its own.
-_BLOCK_FILES = {
+BLOCK_FILES = {
     "compression": "none",
     "parquet.enable.dictionary": False,
     "parquet.block.size": 1 << 20,
@@ -38,21 +38,25 @@ def store_blocks(docs: DataFrame, prepare: Preparation, block_bytes: int) -> Dat
 
     def pack(texts: pa.RecordBatch) -> dict:
         rows, size = prepare(texts)
-        sink = pa.BufferOutputStream()
-        options = pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", 3), use_threads=False)
-        with pa.ipc.new_stream(sink, rows.schema, options=options) as stream:
-            stream.write_batch(rows)
-        return {"rows": [sink.getvalue().to_pybytes()], "size": pa.array([size], pa.int64())}
+        return {"rows": [pack_rows(rows)], "size": pa.array([size], pa.int64())}
 
     blocks = map_slices(docs, pack, "rows binary, size long", block_bytes)
-    return settle(blocks.withColumn("block", F.monotonically_increasing_id()), "blocks", _BLOCK_FILES)
+    return settle(blocks.withColumn("block", F.monotonically_increasing_id()), "blocks", BLOCK_FILES)
 
 
 def total_size(blocks: DataFrame) -> int:
     return blocks.select(F.sum("size")).first()[0] or 0
 
 
-def _unpack(rows: pa.Scalar) -> pa.RecordBatch:
+def pack_rows(rows: pa.RecordBatch) -> bytes:
+    sink = pa.BufferOutputStream()
+    options = pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", 3), use_threads=False)
+    with pa.ipc.new_stream(sink, rows.schema, options=options) as stream:
+        stream.write_batch(rows)
+    return sink.getvalue().to_pybytes()
+
+
+def unpack_rows(rows: pa.Scalar) -> pa.RecordBatch:
     return pa.ipc.open_stream(rows.as_buffer(), options=pa.ipc.IpcReadOptions(use_threads=False)).read_next_batch()
 
 
@@ -67,7 +71,7 @@ def explode_keys(blocks: DataFrame, keys_of: KeysOf, n_keys: int) -> DataFrame:
     def list_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block, rows in zip(batch["block"], batch["rows"]):
-                keys, counts = np.unique(keys_of(_unpack(rows)), return_counts=True)
+                keys, counts = np.unique(keys_of(unpack_rows(rows)), return_counts=True)
                 shards = (((keys >> 32) * n_shards) >> 32).view(np.int64)
                 bounds = np.append(np.flatnonzero(changes(shards)), len(keys))
                 yield pa.record_batch(
@@ -124,6 +128,6 @@ def map_blocks(
     """Call ``work`` with each block's number, its documents and the rows of ``notes`` that name it."""
 
     def visit(block: pa.Table, its_notes: pa.Table) -> pa.Table:
-        return pa.table(work(block["block"][0].as_py(), _unpack(block["rows"][0]), its_notes))
+        return pa.table(work(block["block"][0].as_py(), unpack_rows(block["rows"][0]), its_notes))
 
     return blocks.groupBy("block").cogroup(notes.groupBy("block")).applyInArrow(visit, schema)

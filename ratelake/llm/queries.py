@@ -1,11 +1,13 @@
 """The corpus operators with production settings, over a folder of stored tables.
 
-Each job takes a session and a folder that holds ``documents`` and, where needed, ``benchmark``, ``labels`` or
-``conversations``. Bulky outputs such as ids and texts are reduced to counts and checksums. Tokenizer files are taken
-from ``tokenizer_dir``, by default the folder that the environment variable ``TOKENIZER_DIR`` names.
+Each job takes a session and a folder that holds ``documents`` and, where needed, ``benchmark``, ``labels``,
+``conversations`` or ``embeddings``. Bulky outputs such as ids and texts are reduced to counts and checksums. Tokenizer
+files are taken from ``tokenizer_dir``, by default the folder that the environment variable ``TOKENIZER_DIR`` names.
 """
 
+import hashlib
 import os
+import string
 
 import numpy as np
 import pyarrow as pa
@@ -16,15 +18,19 @@ from ratelake.llm import (
     chat,
     decontamination,
     language_id,
+    licenses,
     lm_scoring,
+    merkle,
     near_duplicates,
     packing,
     quality,
     repeats,
     token_counts,
     token_files,
+    vector_codes,
 )
 from ratelake.llm.arrays import from_lists
+from ratelake.llm.corpus import settle
 from ratelake.llm.tokens import TokenIds
 from ratelake.sources.tables import load_table, load_tables
 from ratelake.storage import scratch_dir
@@ -33,6 +39,8 @@ BYTE_TOKENIZER = "byte_bpe_50k.json"
 WORD_TOKENIZER = "word_bpe_49k.json"
 MULTILINGUAL_VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 TOKEN_LIMIT = 1024
+# The plainest notices of the three commonest licences, which the licence report also counts on their own.
+BASE_NOTICES = ("mit license", "apache license", "general public license")
 
 
 def _tokenizer_file(name: str, tokenizer_dir: str | None) -> str:
@@ -141,3 +149,49 @@ def describe_pieces(pieces: DataFrame) -> DataFrame:
 def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Pack all documents into training sequences and describe each piece."""
     return describe_pieces(pack_for_training(load_table(spark, data_dir, "documents"), tokenizer_dir))
+
+
+def compressed_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per embedding, its 16-byte code and its error, the error of all with its label, and a digest of the codebooks."""
+    codes, codebooks = vector_codes.compress_vectors(load_table(spark, data_dir, "embeddings"), carried=["label"])
+    codes = codes.withColumn("label", F.struct("label"))
+    by_label = settle(codes.groupBy("label").agg(F.try_sum("error").alias("label_error")), "label-errors")
+    digest = hashlib.sha256(",".join(map(str, codebooks.ravel().tolist())).encode()).hexdigest()
+    return codes.join(by_label, "label").select(
+        "vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256")
+    )
+
+
+def license_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, where the ``BASE_NOTICES`` stand, all licences that it names, and how far they restrict reuse."""
+    found = licenses.scan_licenses(load_table(spark, data_dir, "documents"))
+    return found.withColumn("base", F.filter("notices", lambda notice: notice["phrase"].isin(*BASE_NOTICES))).select(
+        "doc_id",
+        "n_words",
+        F.size("base").cast("long").alias("n_base"),
+        F.array_min("base.word").alias("first_word"),
+        F.array_max("base.word").alias("last_word"),
+        F.array_join(F.sort_array(F.array_distinct("base.label")), ",").alias("base_labels"),
+        F.array_join("labels", ",").alias("labels"),
+        "score",
+    )
+
+
+def manifest_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, its leaf and proof in the manifest, and the outcome of a tampering drill.
+
+    The drill lower-cases A to Z in a third of the documents, each in a version of its own. A document is ``verified``
+    if its leaf still leads to the root, which must be so exactly where its text has not changed.
+    """
+    documents = load_table(spark, data_dir, "documents")
+    manifest = merkle.build_manifest(documents)
+    is_tampered = F.crc32(F.col("doc_id").cast("string")) % 3 == 0
+    lowered = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
+    versions = manifest.versions(merkle.text_changes(documents, is_tampered, lowered)).select("place", "new_root")
+    digests = {
+        "proof_sha256": merkle.proof_digest(F.col("path")),
+        "folded_root": merkle.fold_path(F.col("leaf"), F.col("path")),
+    }
+    audited = manifest.proofs().withColumns(digests).drop("path").join(versions.hint("merge"), "place", "left")
+    audited = audited.withColumn("folded_root", F.coalesce("new_root", "folded_root")).drop("place", "new_root")
+    return audited.withColumn("verified", F.col("folded_root") == F.col("root"))

@@ -1,4 +1,4 @@
-"""What some of the corpus jobs compute, as plain DuckDB SQL over documents with distinct ids."""
+"""What some of the corpus jobs compute, as plain DuckDB SQL over rows with distinct ids."""
 
 import string
 
@@ -73,3 +73,35 @@ SELECT doc_id, (SELECT count(*) FROM shingles WHERE shingles.doc_id = reachable.
     min(other) AS component_id, doc_id = min(other) AS kept
 FROM reachable GROUP BY doc_id
 """
+
+
+def _nearest_entries(step: int) -> str:
+    return f"""
+nearest_{step} AS (
+    SELECT vec_id, part, entry, sum((x - center) * (x - center)) AS distance
+    FROM components JOIN codebooks_{step} USING (part, place) GROUP BY vec_id, part, entry
+    QUALIFY row_number() OVER (PARTITION BY vec_id, part ORDER BY distance, entry) = 1)"""
+
+
+def _moved_entries(step: int) -> str:
+    return f"""
+codebooks_{step + 1} AS (
+    SELECT part, entry, place, coalesce(floor(avg(x))::BIGINT, center) AS center
+    FROM codebooks_{step} LEFT JOIN (nearest_{step} JOIN components USING (vec_id, part)) USING (part, entry, place)
+    GROUP BY part, entry, place, center)"""
+
+
+COMPRESSED_EMBEDDINGS = f"""
+WITH kept AS (SELECT * FROM embeddings WHERE len([x FOR x IN embedding IF isfinite(x)]) = len(embedding)),
+components AS (
+    SELECT vec_id, place // (length // 16) AS part, place, floor(256 * x::DOUBLE)::BIGINT AS x
+    FROM (SELECT vec_id, len(embedding) AS length, unnest(range(length)) AS place, unnest(embedding) AS x FROM kept)),
+codebooks_0 AS (
+    SELECT part, dense_rank() OVER (ORDER BY vec_id) - 1 AS entry, place, x AS center
+    FROM components QUALIFY entry < 64),
+{_nearest_entries(0)}, {_moved_entries(0)}, {_nearest_entries(1)}, {_moved_entries(1)}, {_nearest_entries(2)}
+SELECT vec_id, string_agg(printf('%02x', entry), '' ORDER BY part) AS code, sum(distance)::BIGINT AS error,
+    (sum(sum(distance)) OVER (PARTITION BY label))::BIGINT AS label_error,
+    (SELECT sha256(string_agg(center, ',' ORDER BY part, entry, place)) FROM codebooks_2) AS codebooks_sha256
+FROM nearest_2 JOIN kept USING (vec_id) GROUP BY vec_id, label
+"""
