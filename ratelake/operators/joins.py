@@ -13,20 +13,33 @@ MAX_ROWS_PER_KEY = 500_000
 
 def split_join(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
     """An inner join that spreads each hot key over many tasks. Both sides are read twice, so costly ones are staged."""
-    left, right = salt_hot_keys(left, right, keys, MAX_ROWS_PER_KEY)
+    return salted_join(left, right, keys).drop("salt")
+
+
+def salted_join(left: DataFrame, right: DataFrame, keys: list[str], sizes: DataFrame | None = None) -> DataFrame:
+    """:func:`split_join` with the ``salt`` of each row's tile, from the :func:`key_sizes` if they are known."""
+    left, right = salt_hot_keys(left, right, keys, MAX_ROWS_PER_KEY, sizes)
     # Even a small side is shuffled: broadcasting it would leave a key's fan-out in the task that reads the other.
-    return left.join(right.hint("merge"), [*keys, "salt"]).drop("salt")
+    return left.join(right.hint("merge"), [*keys, "salt"])
+
+
+def key_sizes(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
+    """``n_left`` and ``n_right``, the rows of each key that both sides have."""
+    n_left, n_right = F.count("*").alias("n_left"), F.count("*").alias("n_right")
+    return left.groupBy(keys).agg(n_left).join(right.groupBy(keys).agg(n_right), keys)
 
 
-def salt_hot_keys(left: DataFrame, right: DataFrame, keys: list[str], max_rows: int) -> tuple[DataFrame, DataFrame]:
+def salt_hot_keys(
+    left: DataFrame, right: DataFrame, keys: list[str], max_rows: int, sizes: DataFrame | None = None
+) -> tuple[DataFrame, DataFrame]:
     """Give both sides a ``salt``, so that joining on ``keys`` and it yields about ``max_rows`` per value at most.
 
     Adaptive execution splits a key by the size of its input, and so misses one whose modest sides multiply
     into billions of rows. Here the output is counted first, and a hot key's is cut into a grid of tiles that are
     as square as its sides allow, which copies the fewest rows.
     """
-    sizes = left.groupBy(keys).agg(F.count("*").alias("n_left")).join(right.groupBy(keys).count(), keys)
-    n_left, n_right = F.col("n_left"), F.col("count")
+    sizes = key_sizes(left, right, keys) if sizes is None else sizes
+    n_left, n_right = F.col("n_left"), F.col("n_right")
     width = F.least(n_right, F.greatest(F.lit(math.sqrt(max_rows)), max_rows / n_left))
     grid = [F.ceil(n_left * width / max_rows).alias("n_down"), F.ceil(n_right / width).alias("n_across")]
     hot = stage(sizes.where(n_left / max_rows * n_right > 1).select(*keys, *grid), "hot-keys")

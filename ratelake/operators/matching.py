@@ -1,16 +1,16 @@
 """Matching: what each registry provider is paid for each service.
 
 Memberships meet the registry first, so the far larger rate table is joined only once. The reports work on
-counts per provider group or on distinct rosters, and never build all matches.
+counts per provider group or on bitmaps of rosters, and never build all matches.
 """
 
-import math
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratelake.functions.text import or_zero
-from ratelake.operators.joins import reach_members, split_join
+from ratelake.operators.bitmaps import as_bitmaps, count_reach, number_densely
+from ratelake.operators.joins import split_join
+from ratelake.operators.ranges import join_into_ranges
 from ratelake.operators.ranking import first_rows
 from ratelake.schemas import PROVIDER_ROW, REGISTRY_COLUMNS
 from ratelake.storage import stage, stage_together
@@ -55,17 +55,17 @@ def registered_members(members: DataFrame, registry: DataFrame, scope: str) -> D
 
 def provider_directory(members: DataFrame, registry: DataFrame, scope: str) -> DataFrame:
     """Each distinct membership with each distinct registry record of its provider."""
-    return members.select(scope, *PROVIDER_ROW.names).distinct().join(registry_records(registry), "npi")
+    return _memberships(members, scope).join(registry_records(registry), "npi")
 
 
-def attach_directory(rates: DataFrame, directory: DataFrame, scope: str) -> DataFrame:
+def attach_directory(rates: DataFrame, directory: DataFrame, scope: str, *carried: str) -> DataFrame:
     """Every rate row with every row of a staged directory for its group. Large groups are split over many tasks."""
-    return split_join(by_group(rates), directory, [scope, "provider_group_id"]).select(scope, *MATCH_COLUMNS)
+    return split_join(by_group(rates), directory, [scope, "provider_group_id"]).select(*carried, scope, *MATCH_COLUMNS)
 
 
-def match_rates(rates: DataFrame, members: DataFrame, registry: DataFrame, scope: str) -> DataFrame:
-    """Every rate row with every registered provider of its group."""
-    return attach_directory(rates, stage(provider_directory(members, registry, scope), "directory"), scope)
+def match_rates(rates: DataFrame, members: DataFrame, registry: DataFrame, scope: str, *carried: str) -> DataFrame:
+    """Every rate row, with any ``carried`` columns of its own, and every registered provider of its group."""
+    return attach_directory(rates, stage(provider_directory(members, registry, scope), "directory"), scope, *carried)
 
 
 def match_in_ranges(
@@ -78,8 +78,8 @@ def match_in_ranges(
 ) -> DataFrame:
     """:func:`match_rates` in partitions that are consecutive ranges of billing code, NPI and rate.
 
-    Finding the ranges takes a pass of its own, so the join's output is staged rather than made twice. The registry's
-    text is attached only after the shuffle if it is measured to fit in ``max_broadcast_bytes``, and first otherwise.
+    The matches are made once and shuffled once. The registry's text is attached only after that shuffle if it is
+    measured to fit in ``max_broadcast_bytes``, and first otherwise.
     """
     records, rosters = stage_together(
         records=registry_records(registry), rosters=registered_members(members, registry, scope)
@@ -87,34 +87,29 @@ def match_in_ranges(
     record_bytes = F.octet_length(F.concat_ws("", *REGISTRY_COLUMNS)) + _RECORD_OVERHEAD
     is_small = records.select(or_zero(F.sum(record_bytes))).first()[0] <= max_broadcast_bytes
     directory = rosters if is_small else stage(rosters.join(records, "npi"), "directory")
-    matches = split_join(by_group(rates).drop("billing_code_modifier"), directory, [scope, "provider_group_id"])
-    matches = stage(matches, "matches")
-    n_tasks = max(math.ceil(matches.count() / rows_per_task), rates.sparkSession.sparkContext.defaultParallelism)
-    # A row's place in the stored table breaks ties, so even equal matches spread over several ranges.
-    placed = matches.withColumn("place", F.monotonically_increasing_id())
-    ranges = placed.repartitionByRange(n_tasks, "billing_code", *MATCH_ORDER, "place")
+    offers, group = by_group(rates).drop("billing_code_modifier"), [scope, "provider_group_id"]
+    ranges = join_into_ranges(offers, directory, group, ["billing_code", *MATCH_ORDER], rows_per_task)
     return (ranges.join(F.broadcast(records), "npi") if is_small else ranges).select(scope, *MATCH_COLUMNS)
 
 
-def _member_weights(members: DataFrame, registry: DataFrame, scope: str, how: str) -> DataFrame:
-    distinct = members.select(scope, *PROVIDER_ROW.names).distinct()
-    return distinct.join(records_per_npi(registry), "npi", how).select(scope, "provider_group_id", "npi", "n_records")
+def _memberships(members: DataFrame, scope: str) -> DataFrame:
+    return members.select(scope, *PROVIDER_ROW.names).distinct()
 
 
 def summarize_by_code(rates: DataFrame, members: DataFrame, registry: DataFrame, scope: str) -> DataFrame:
-    """Per billing code, the exact number of matches, providers and groups."""
+    """Per billing code, the exact number of matches, providers and groups.
+
+    Providers are numbered by the first group they appear in. Rosters recur, so most then fit in a word or two.
+    """
     group = [scope, "provider_group_id"]
-    weights, offers = stage_together(
-        weights=_member_weights(members, registry, scope, "inner"),
-        offers=by_group(rates).groupBy(*group, "billing_code").agg(F.count("*").alias("n_rates")),
-    )
-    by_offer = offers.join(weights.groupBy(group).agg(F.sum("n_records").alias("n_records")), group)
-    by_provider = reach_members(offers.drop("n_rates"), weights.drop("n_records"), group).distinct()
-    return by_offer.unionByName(by_provider, allowMissingColumns=True).groupBy("billing_code").agg(
-        F.sum(F.col("n_rates") * F.col("n_records")).alias("n_records"),
-        F.count("npi").alias("n_npis"),
-        F.count("n_records").alias("n_groups"),
-    )
+    sightings = members.select("npi", F.struct(*group).alias("group"))
+    sightings = sightings.unionByName(registry_records(registry).select("npi"), allowMissingColumns=True)
+    n_records = F.count_if(F.isnull("group"))
+    providers = sightings.groupBy("npi").agg(F.min("group").alias("home"), n_records.alias("weight"))
+    numbered = number_densely(providers.where("home IS NOT NULL AND weight > 0"), ["home", "npi"])
+    rosters = as_bitmaps(_memberships(members, scope).join(numbered, "npi"), group)
+    reach = count_reach(by_group(rates).groupBy(*group, "billing_code").count(), rosters, group, "billing_code")
+    return reach.selectExpr("billing_code", "n_pairs AS n_records", "n_members AS n_npis", "n_groups")
 
 
 def first_matches(rates: DataFrame, members: DataFrame, registry: DataFrame, scope: str, n: int = 10) -> DataFrame:
@@ -140,7 +135,7 @@ def first_matches(rates: DataFrame, members: DataFrame, registry: DataFrame, sco
 def explain_losses(rates: DataFrame, members: DataFrame, registry: DataFrame, scope: str) -> DataFrame:
     """Per document, where matching loses rate rows and how far the rest fan out."""
     group = [scope, "provider_group_id"]
-    weights = _member_weights(members, registry, scope, "left")
+    weights = _memberships(members, scope).join(records_per_npi(registry), "npi", "left")
     fan_outs = weights.groupBy(group).agg(or_zero(F.sum("n_records")).alias("fan_out"))
     n_rows, fan_out = F.col("count"), F.col("fan_out")
     return (

@@ -6,8 +6,9 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from ratelake.operators import joins
+from ratelake.operators import bitmaps, joins
 from ratelake.operators.matching import MATCH_ORDER, match_in_ranges, records_per_npi
+from ratelake.operators.ranges import join_into_ranges, sample_join
 from ratelake.queries import matches, matches_sql, reports, reports_sql
 from ratelake.sinks.formats import store_ranges_by_code
 from ratelake.sources.tables import load_tables
@@ -44,10 +45,11 @@ def test_results_stay_the_same_when_most_groups_are_split(spark, odd_dir, monkey
 
 
 @pytest.mark.parametrize("max_broadcast_bytes", [0, 1 << 20])
-def test_a_codes_files_are_in_order_without_sampling_the_join(spark, odd_dir, tmp_path, max_broadcast_bytes):
+def test_a_codes_files_are_in_order_after_one_join_and_one_shuffle(spark, odd_dir, tmp_path, max_broadcast_bytes):
     tables = load_tables(spark, odd_dir, "rate_rows", "group_members", "provider_registry")
     ranges = match_in_ranges(*tables, "document_id", rows_per_task=200, max_broadcast_bytes=max_broadcast_bytes)
-    assert not re.search("SortMergeJoin|rate_rows", plan_of(ranges))
+    plan = plan_of(ranges)
+    assert re.search("SortMergeJoin", plan) and not re.search("rangepartitioning|matches-", plan)
     stored = store_ranges_by_code(ranges, str(tmp_path / "out"), MATCH_ORDER)
     assert_matches_sql(stored, connect(odd_dir), matches_sql.MATCH_RATES_ALL_CODES)
     # Records that are attached after the shuffle multiply the rows of a range.
@@ -57,3 +59,19 @@ def test_a_codes_files_are_in_order_without_sampling_the_join(spark, odd_dir, tm
         keys = [tuple(row.values()) for part in parts for row in part.to_pylist()]
         assert keys == sorted(keys) and max(map(len, parts)) < 3 * 200 * factor
     assert len(list((tmp_path / "out/code=0002M").glob("*.parquet"))) > 5
+
+
+def test_a_small_sample_of_a_hot_join_gives_even_ranges(spark):
+    key = F.when(F.col("id") < 1000, -1).otherwise(F.col("id") % 500).alias("key")
+    left, right = spark.range(3000).select(key, F.lit("hot").alias("a")), spark.range(3000).select(key, "id")
+    n_rows = 1000 * 1000 + 500 * 4 * 4
+    assert 700 < sample_join(left, right, ["key"], joins.key_sizes(left, right, ["key"]), 0.001, 1000).count() < 1400
+    ranges = join_into_ranges(left, right, ["key"], ["a", "id"], n_rows // 40)
+    ranges = sorted(ranges.groupBy(F.spark_partition_id()).agg(F.min("id"), F.max("id"), F.count("*")).collect())
+    edges, sizes = [edge for found in ranges for edge in found[1:3]], [found[3] for found in ranges]
+    assert edges == sorted(edges) and sum(sizes) == n_rows and max(sizes) < 2 * n_rows / 40
+
+
+def test_bitmaps_of_several_pages_count_each_provider_once(spark, sample_dir, monkeypatch):
+    monkeypatch.setattr(bitmaps, "WORDS_PER_PAGE", 1)
+    assert_matches_sql(matches.match_summary(spark, sample_dir), connect(sample_dir), matches_sql.MATCH_SUMMARY)
