@@ -8,29 +8,47 @@ from pyspark.sql import functions as F
 
 from ratelake.analytics.deliveries import locate_faults
 from ratelake.plans import conversion, matching
+from ratelake.plans.appending import GrowingFiles
 from ratelake.session import build_session
-from ratelake.sources.csv_files import read_registry_csv
+from ratelake.sinks.commits import OutputFolder
+from ratelake.sinks.named_files import MAX_NAME_BYTES
+from ratelake.sources.csv_files import list_csv_files, read_registry_files
+from ratelake.sources.deadlines import DocumentFetcher, LiveDocumentFetcher, RecordedDocumentFetcher
 from ratelake.sources.documents import list_documents, stream_documents
 from ratelake.sources.remote import OVERALL_TIMEOUT_S, Fetcher, live_fetcher, recorded_fetcher
-from ratelake.storage import stage, store
+from ratelake.storage import staging_scope, store
 from ratelake.streaming.jobs import ingest_files
 from ratelake.streaming.replay import run_available
 
 _PRINTED_ROWS = 20
 
 
-def _fetcher(spark: SparkSession, args: argparse.Namespace) -> Fetcher:
-    if args.recorded_answers:
-        return recorded_fetcher(spark.read.parquet(args.recorded_answers))
-    return live_fetcher(overall_timeout_s=args.fetch_timeout)
+def _fetcher(spark: SparkSession, args: argparse.Namespace) -> Fetcher | DocumentFetcher:
+    payloads = spark.read.parquet(args.recorded_answers) if args.recorded_answers else None
+    if args.document_timeout is None:
+        return live_fetcher(overall_timeout_s=args.fetch_timeout) if payloads is None else recorded_fetcher(payloads)
+    if payloads is None:
+        return LiveDocumentFetcher(deadline_s=args.document_timeout)
+    return RecordedDocumentFetcher(payloads, deadline_s=args.document_timeout)
 
 
-def _report(files: DataFrame, failures: DataFrame) -> int:
+def _rate_filters(args: argparse.Namespace) -> dict[str, bool]:
+    return {"only_ffs": args.only_ffs, "only_dollars": args.only_dollars}
+
+
+def _report(runs: OutputFolder) -> int:
+    """Tell what the last run converted, rejected and renamed."""
+    reports = [runs.paths(table)[-1] for table in (conversion.FILES, conversion.FAILED_FETCHES)]
+    files, failures = map(runs.spark.read.parquet, reports)
     n_accepted, n_rejected, n_items = files.agg(F.count_if("ok"), F.count("reason"), F.sum("n_items")).first()
+    print("Reports:", *reports)
     print(f"{n_accepted} files converted ({n_items} items), {n_rejected} rejected, {failures.count()} fetches failed")
     for file in files.where(~F.col("ok")).orderBy("path").take(_PRINTED_ROWS):
         place = f", first bad element {file.bad_section}[{file.bad_pos}]" if file.bad_section else ""
         print(f"Rejected {file.path}: {file.reason}{place}", file=sys.stderr)
+    for path in runs.paths(conversion.RENAMED_CODES)[-1:]:
+        if n_renamed := runs.spark.read.parquet(path).count():
+            print(f"{n_renamed} codes are too long for a file name and were renamed: {path}", file=sys.stderr)
     return 1 if n_rejected else 0
 
 
@@ -44,20 +62,21 @@ def _convert(spark: SparkSession, args: argparse.Namespace) -> int:
         destination=args.destination,
         prefix=args.prefix,
         keep_local=args.keep_local,
-        only_ffs=args.only_ffs,
-        only_dollars=args.only_dollars,
+        **_rate_filters(args),
     )
-    output = conversion.RateOutput(spark, args.output_dir)
-    reports = [output.paths(table)[-1] for table in (conversion.FILES, conversion.FAILED_FETCHES)]
-    print("Reports:", *reports)
-    return _report(*map(spark.read.parquet, reports))
+    return _report(OutputFolder(spark, args.output_dir))
 
 
 def _publish(spark: SparkSession, args: argparse.Namespace) -> int:
-    filters = {"only_ffs": args.only_ffs, "only_dollars": args.only_dollars}
-    converted = conversion.Conversion(list_documents(spark, args.inputs), _fetcher(spark, args), **filters)
-    converted.publish_by_name(conversion.under_prefix(args.destination, args.prefix))
-    return _report(stage(converted.files, "files"), converted.failures)
+    converted = conversion.Conversion(list_documents(spark, args.inputs), _fetcher(spark, args), **_rate_filters(args))
+    folder = conversion.under_prefix(args.destination, args.prefix)
+    return _report(converted.publish_by_name(folder, args.max_name_bytes))
+
+
+def _append(spark: SparkSession, args: argparse.Namespace) -> int:
+    folder = GrowingFiles(spark, args.output_dir, args.max_name_bytes)
+    folder.append(list_documents(spark, args.inputs), _fetcher(spark, args), **_rate_filters(args))
+    return _report(folder.runs)
 
 
 def _check(spark: SparkSession, args: argparse.Namespace) -> int:
@@ -77,19 +96,40 @@ def _ingest(spark: SparkSession, args: argparse.Namespace) -> int:
     return 0
 
 
+def _registry(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    records = read_registry_files(list_csv_files(spark, args.registry))
+    _warn_of_skipped(records.skipped)
+    return records.rows
+
+
+def _warn_of_skipped(skipped: DataFrame) -> None:
+    if n_skipped := skipped.count():
+        print(f"{n_skipped} records were skipped", file=sys.stderr)
+        causes = skipped.groupBy("file_id", "cause").agg(F.count("*").alias("n"), F.min(F.left("record", F.lit(80))))
+        for path, cause, n_records, example in causes.orderBy(F.desc("n"), "file_id", "cause").take(_PRINTED_ROWS):
+            print(f"{path}: {n_records} {cause}, such as {example!r}", file=sys.stderr)
+
+
 def _match(spark: SparkSession, args: argparse.Namespace) -> int:
-    registry = read_registry_csv(spark, args.registry, multi_line=args.multi_line)
-    converted = conversion.RateOutput(spark, args.converted_dir)
+    registry, converted = _registry(spark, args), conversion.RateOutput(spark, args.converted_dir)
     if converted.paths(conversion.RATES):
-        result = matching.match_converted(converted, registry, args.billing_code, args.output_dir)
-    else:
-        result = matching.match_run_folder(args.converted_dir, registry, args.billing_code, args.output_dir)
-    return _show(result)
+        return _show(matching.match_converted(converted, registry, args.billing_code, args.output_dir))
+    result = matching.match_run_folder(args.converted_dir, registry, args.billing_code, args.output_dir)
+    return _show_with_losses(result)
 
 
 def _match_files(spark: SparkSession, args: argparse.Namespace) -> int:
-    registry = read_registry_csv(spark, args.registry, multi_line=args.multi_line)
-    return _show(matching.match_csv_files(args.rate_file, args.provider_file, registry, args.output_dir, args.quoted))
+    inputs = args.rate_files, args.provider_file, _registry(spark, args)
+    return _show_with_losses(matching.match_csv_files(*inputs, args.output_dir, args.quoted))
+
+
+def _show_with_losses(result: matching.MatchResult) -> int:
+    _show(result)
+    _warn_of_skipped(result.report(matching.QUARANTINE))
+    unread = result.report(matching.RATE_FILES).where(F.size("missing_columns") > 0).take(_PRINTED_ROWS)
+    for file in unread:
+        print(f"Rejected {file.file_id}: it lacks the columns {file.missing_columns}", file=sys.stderr)
+    return 1 if unread else 0
 
 
 def _show(result: matching.MatchResult) -> int:
@@ -109,18 +149,24 @@ def _parser() -> argparse.ArgumentParser:
     convert.set_defaults(run=_convert)
     publish = commands.add_parser("publish", help="write each document's CSV files under predictable names")
     publish.set_defaults(run=_publish)
+    append = commands.add_parser("append", help="add documents to one growing CSV file per billing code")
+    append.set_defaults(run=_append)
     check = commands.add_parser("check", help="list every fault for which documents would be rejected")
     check.set_defaults(run=_check)
-    for command in (convert, publish, check):
+    for command in (convert, publish, append, check):
         command.add_argument("inputs", nargs="+", help="files, folders or globs")
     publish.add_argument("destination", help="a folder or store, such as s3a://bucket")
     check.add_argument("report_dir", help="new folder for the Parquet report")
     convert.add_argument("output_dir")
+    append.add_argument("output_dir")
     convert.add_argument("--append", action="store_true", help="add to earlier runs instead of replacing them")
     convert.add_argument("--destination", help="also publish the CSV tables to this store, such as s3a://bucket")
     convert.add_argument("--keep-local", action=switch, default=True, help="write the CSV tables to output_dir")
     for command in (convert, publish):
         command.add_argument("--prefix", default=conversion.DEFAULT_PREFIX, help="folder within the destination")
+    for command in (publish, append):
+        command.add_argument("--max-name-bytes", type=int, default=MAX_NAME_BYTES, help="the store's limit on a name")
+    for command in (convert, publish, append):
         command.add_argument("--only-ffs", action="store_true", help="leave out bundles and capitation")
         command.add_argument("--only-dollars", action="store_true", help="keep only negotiated and fee-schedule prices")
 
@@ -129,31 +175,33 @@ def _parser() -> argparse.ArgumentParser:
     ingest.add_argument("landing_dir")
     ingest.add_argument("output_dir")
     ingest.add_argument("--checkpoint", required=True, help="folder in which the stream keeps its progress")
-    for command in (convert, publish, ingest):
-        command.add_argument("--fetch-timeout", type=float, default=OVERALL_TIMEOUT_S, help="seconds for all fetches")
+    for command in (convert, publish, append, ingest):
+        clock = command.add_mutually_exclusive_group()
+        clock.add_argument("--fetch-timeout", type=float, default=OVERALL_TIMEOUT_S, help="seconds for all fetches")
+        clock.add_argument("--document-timeout", type=float, help="seconds for each document, which then fails alone")
         command.add_argument("--recorded-answers", help="Parquet table that answers URLs in place of the network")
 
     match = commands.add_parser("match", help="list what each registry provider is paid for one billing code")
     match.set_defaults(run=_match)
     match.add_argument("converted_dir", help="output of convert, or a folder of per-code CSV files")
     match.add_argument("billing_code")
-    match_files = commands.add_parser("match-files", help="match one rate CSV and its provider CSV, wherever they lie")
+    match_files = commands.add_parser("match-files", help="match rate CSVs of any dialect and their provider CSV")
     match_files.set_defaults(run=_match_files)
-    match_files.add_argument("rate_file")
+    match_files.add_argument("rate_files", nargs="+", help="files, folders or globs")
     match_files.add_argument("provider_file")
-    match_files.add_argument("--quoted", action=switch, default=True, help="the rate file has standard quoting")
+    match_files.add_argument("--quoted", action=switch, help="whether quotes quote; by default found per file")
     for command in (match, match_files):
         command.add_argument("output_dir")
         command.add_argument("--registry", nargs="+", required=True, help="provider registry CSV files")
-        command.add_argument("--multi-line", action=switch, default=True, help="registry values may hold line breaks")
     return parser
 
 
+@staging_scope()
 def main(argv: list[str] | None = None) -> int:
     """Exit status: 0 on success, 1 if some files were rejected, 2 if the job could not start."""
     args = _parser().parse_args(argv)
     try:
         return args.run(SparkSession.getActiveSession() or build_session(args.master), args)
-    except (FileNotFoundError, ValueError) as error:
+    except (FileExistsError, FileNotFoundError, ValueError) as error:
         print(f"ratelake: {error}", file=sys.stderr)
         return 2

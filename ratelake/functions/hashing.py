@@ -5,6 +5,8 @@ import hashlib
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ratelake.session import run_together
+
 
 def row_hash(columns: list[str], seed: int) -> Column:
     """A 64-bit hash of the columns. Spark's hash skips nulls, so their places are hashed as well."""
@@ -13,8 +15,9 @@ def row_hash(columns: list[str], seed: int) -> Column:
 
 def fingerprint(*tables: DataFrame) -> str:
     """A short name that depends on the tables' rows and their repeats, but not on their order or partitioning."""
-    sums = [
-        tuple(table.select([F.sum(row_hash(table.columns, seed).cast("decimal(19, 0)")) for seed in (0, 1)]).first())
+    totals = [
+        table.select([F.sum(row_hash(table.columns, seed).cast("decimal(19, 0)")) for seed in (0, 1)])
         for table in tables
     ]
+    sums = list(map(tuple, run_together(tables[0].sparkSession, *[total.first for total in totals])))
     return hashlib.sha256(repr(sums).encode()).hexdigest()[:24]

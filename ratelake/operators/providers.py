@@ -16,9 +16,15 @@ from ratelake.sources.remote import is_remote
 from ratelake.storage import stage
 
 
+def _answer_key(answers: DataFrame, scope: str) -> list[str]:
+    """Answers are shared by all documents, unless each document has asked for its own."""
+    return [scope, "location"] if scope in answers.columns else ["location"]
+
+
 def _remote_entries(entries: DataFrame, answers: DataFrame, scope: str) -> DataFrame:
     group_id = or_zero("provider_group_id").alias("provider_group_id")
-    return entries.where(is_remote()).select(scope, "entry_id", group_id, "location").join(answers, "location")
+    remote = entries.where(is_remote()).select(scope, "entry_id", group_id, "location")
+    return remote.join(answers, _answer_key(answers, scope))
 
 
 def _local_entries(entries: DataFrame, scope: str) -> DataFrame:
@@ -30,7 +36,7 @@ def _payloads(answers: DataFrame) -> DataFrame:
     """The successful answers, with the number of tasks that should share the provider rows they expand to."""
     n_npis = length_of(F.flatten(F.array_compact("provider_groups.npi")))
     n_salts = F.least("n_entries", 1 + F.floor(F.col("n_entries") / MAX_ROWS_PER_KEY * n_npis))
-    return answers.where(F.col("outcome") == "ok").select("location", "provider_groups", n_salts.alias("n_salts"))
+    return answers.where(F.col("outcome") == "ok").withColumn("n_salts", n_salts).drop("outcome", "n_entries")
 
 
 def _fetched_entries(entries: DataFrame, answers: DataFrame, scope: str) -> DataFrame:
@@ -52,7 +58,7 @@ def resolve_references(entries: DataFrame, answers: DataFrame, scope: str) -> Da
     copies = _payloads(answers).withColumn("salt", F.explode(F.sequence(F.lit(0), F.col("n_salts") - 1)))
     remote = (
         winners.withColumn("salt", F.pmod(F.xxhash64(scope, "entry_id"), "n_salts"))
-        .join(copies, ["location", "salt"])
+        .join(copies, [*_answer_key(answers, scope), "salt"])
         .select(scope, "entry_id", "provider_group_id", "provider_groups")
     )
     local = _local_entries(entries, scope)
@@ -74,7 +80,7 @@ def build_lookup(entries: DataFrame, answers: DataFrame, scope: str) -> DataFram
 
 def failed_fetches(entries: DataFrame, answers: DataFrame, scope: str) -> DataFrame:
     """The remote entries that were lost, with the reason."""
-    failures = answers.where(F.col("outcome") != "ok").select("location", F.col("outcome").alias("reason"))
+    failures = answers.where(F.col("outcome") != "ok").withColumnRenamed("outcome", "reason")
     lost = _remote_entries(entries, failures, scope)
     return lost.select("entry_id", scope, "provider_group_id", "location", "reason")
 

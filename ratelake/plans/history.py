@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from ratelake.analytics.editions import PRICE_KEY, documents_with, edition_prices, plan_editions, price_periods
 from ratelake.analytics.prices import PLAN
 from ratelake.sinks.commits import KeyedTable
-from ratelake.storage import stage
+from ratelake.storage import stage, staging_scope
 
 _SCHEMA = (
     "payer_name string, plan_name string, tin_value string, billing_code string, "
@@ -31,6 +31,7 @@ class RateHistory:
         merged = self.table.read().where(F.col("document_id").isNotNull())
         return merged.select(*PLAN, F.col("valid_from").alias("edition_date"), "document_id")
 
+    @staging_scope()
     def merge(self, documents: DataFrame, rates: DataFrame, members: DataFrame) -> None:
         """Merge a batch of documents. The rows of earlier batches are not needed again.
 

@@ -1,4 +1,4 @@
-"""The matching job for one billing code, from each kind of input to a sorted CSV."""
+"""The matching job, from each kind of input to a sorted CSV."""
 
 import json
 from collections.abc import Sequence
@@ -8,18 +8,22 @@ from functools import partial
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from ratelake.operators.counting import with_row_counts
 from ratelake.operators.matching import MATCH_ORDER, match_rates
 from ratelake.plans.conversion import Conversion, RateOutput
 from ratelake.plans.loading import load_registry_extracts
 from ratelake.session import run_together
 from ratelake.sinks.commits import OutputFolder
-from ratelake.sinks.formats import plain_decimal, six_decimals, write_csv
+from ratelake.sinks.formats import plain_decimal, six_decimals, write_csv, write_parquet
 from ratelake.sources import csv_files
+from ratelake.sources.csv_records import Records
 from ratelake.sources.remote import Fetcher
-from ratelake.storage import create_text, stage
+from ratelake.storage import create_text, spread, stage
 
 MATCHES = "matched_rates"
 SUMMARY = "reports/summary.json"
+RATE_FILES = "reports/rate_files"
+QUARANTINE = "reports/quarantine"
 PREVIEW_ROWS = 10
 
 
@@ -32,13 +36,20 @@ class MatchResult:
     summary: Row
     preview: list[Row]
 
+    def report(self, table: str) -> DataFrame:
+        """One of the run's reports, such as ``QUARANTINE``."""
+        return self.matches.sparkSession.read.parquet(f"{self.path.removesuffix(MATCHES)}{table}")
+
 
 def _commit_matches(
     matches: DataFrame, scope: str, output: OutputFolder, run: str, reports: Sequence[str] = ()
 ) -> MatchResult:
-    """Write range-sorted part files, which are in order when read by name, and a summary beside them."""
+    """Write range-sorted part files, which are in order when read by name, and a summary beside them.
+
+    Matches that name their ``rate_file`` are sorted within each.
+    """
     matches = stage(matches, "matches")
-    ordered = matches.orderBy(*MATCH_ORDER)
+    ordered = matches.orderBy(*{"rate_file"}.intersection(matches.columns), *MATCH_ORDER)
     printed = ordered.withColumn("negotiated_rate", plain_decimal(F.col("negotiated_rate")))
     totals = matches.agg(
         F.count("*").alias("n_records"),
@@ -70,24 +81,74 @@ def match_archived_csv(run_files: DataFrame, extracts: DataFrame, billing_code:
     return match_tables(rates, csv_files.parse_provider_files(run_files), registry, "run_id", output_dir)
 
 
+def _match_records(
+    rates: Records, members: DataFrame, skipped: DataFrame, registry: DataFrame, scope: str, output_dir: str
+) -> MatchResult:
+    """Match rate files, and report how each was read and which records were ``skipped``."""
+    output = OutputFolder(registry.sparkSession, output_dir)
+    run = output.begin()
+    accounts = with_row_counts(rates.files, "file_id", n_loaded=rates.rows, n_skipped=rates.skipped)
+    offers = rates.rows.withColumnRenamed("file_id", "rate_file")
+    matches, *_ = run_together(
+        output.spark,
+        partial(match_rates, offers, members, registry, scope, "rate_file"),
+        partial(write_parquet, accounts, f"{run}/{RATE_FILES}"),
+        partial(write_parquet, skipped, f"{run}/{QUARANTINE}"),
+    )
+    return _commit_matches(matches, scope, output, run, [RATE_FILES, QUARANTINE])
+
+
+def match_archived_files(run_files: DataFrame, extracts: DataFrame, output_dir: str) -> MatchResult:
+    """Match every archived rate file with the provider file of its run, whatever its code, separator and quoting."""
+    rate_files = run_files.where(F.col("file_path").startswith(csv_files.RATE_FOLDER))
+    rates = csv_files.read_rate_files(spread(rate_files.select("file_id", "content")))
+    runs = stage(rate_files.select("file_id", "run_id"), "runs")
+    rates = rates._replace(rows=rates.rows.join(runs, "file_id"))
+    members, registry = csv_files.parse_provider_files(run_files), load_registry_extracts(extracts, output_dir)
+    return _match_records(rates, members, rates.skipped, registry, "run_id", output_dir)
+
+
 def match_csv_files(
-    rate_path: str, provider_path: str, registry: DataFrame, output_dir: str, quoted: bool = True
+    rate_paths: list[str], provider_path: str, registry: DataFrame, output_dir: str, quoted: bool | None = None
 ) -> MatchResult:
-    """Match one rate file with the provider file of its document, wherever the two lie.
+    """Match rate files with their provider file, wherever they lie. Quoting is detected unless ``quoted`` tells it.
 
-    Switch ``quoted`` off for a rate file in which quotes are ordinary characters.
+    Files that hold several documents have a ``file_id`` column, and only rows with the same one are linked. It is the
+    matches' ``document_id``, which is 0 for the files of a single document.
     """
-    spark, run_id = registry.sparkSession, F.lit(1).cast("long")
-    rates = (csv_files.read_quoted_rate_csv if quoted else csv_files.read_rate_csv)(spark, rate_path)
-    members = csv_files.read_provider_csv(spark, provider_path)
-    rates, members = rates.withColumn("run_id", run_id), members.withColumn("run_id", run_id)
-    return match_tables(rates, members, registry, "run_id", output_dir)
+    spark = registry.sparkSession
+    rates, members = run_together(
+        spark,
+        lambda: csv_files.read_rate_files(csv_files.list_csv_files(spark, rate_paths), quoted),
+        lambda: csv_files.read_provider_files(csv_files.list_csv_files(spark, [provider_path])),
+    )
+    has_ids = F.array_contains("columns", "file_id")
+    provider_files = members.files.select(has_ids).take(2)
+    if len(provider_files) > 1:
+        raise ValueError(f"{provider_path} is more than one file")
+    if odd := rates.files.where((F.size("missing_columns") == 0) & (has_ids != provider_files[0][0])).first():
+        raise ValueError(f"only one of {odd.file_id} and {provider_path} has a file_id column")
+    rates, members = (found._replace(rows=found.rows.fillna({"document_id": 0})) for found in (rates, members))
+    skipped = rates.skipped.union(members.skipped)
+    return _match_records(rates, members.rows, skipped, registry, "document_id", output_dir)
+
+
+def account_for_files(result: MatchResult) -> DataFrame:
+    """Per rate file: its loaded and skipped records, and its matches with their providers, groups and highest rate."""
+    totals = result.matches.groupBy(F.col("rate_file").alias("file_id")).agg(
+        F.count("*").alias("n_matches"),
+        F.count_distinct("npi").alias("n_npis"),
+        F.count_distinct("provider_group_id").alias("n_groups"),
+        F.max("negotiated_rate").alias("max_rate"),
+    )
+    files = result.report(RATE_FILES).select("file_id", "n_loaded", "n_skipped")
+    return files.join(totals, "file_id", "left").fillna(0, ["n_matches", "n_npis", "n_groups"])
 
 
 def match_run_folder(run_dir: str, registry: DataFrame, billing_code: str, output_dir: str) -> MatchResult:
     """Match from the provider CSV and the code's rate CSV in the folder of a single-document run."""
     rate_path = f"{run_dir}/{csv_files.RATE_FILE.format(code=billing_code)}"
-    return match_csv_files(rate_path, f"{run_dir}/{csv_files.PROVIDER_FILE}", registry, output_dir, quoted=False)
+    return match_csv_files([rate_path], f"{run_dir}/{csv_files.PROVIDER_FILE}", registry, output_dir, quoted=False)
 
 
 def match_converted(converted: RateOutput, registry: DataFrame, billing_code: str, output_dir: str) -> MatchResult:

@@ -5,46 +5,92 @@
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ratelake.functions.text import ascii_upper, or_zero
 from ratelake.schemas import ENTRY_SECTION, ITEM_SECTION, ITEM_TEXT_COLUMNS, PROVIDER_ROW, RATE_ROW, TEXT, record
 from ratelake.sinks import formats
-from ratelake.sinks.named_files import name_part, write_named_files
-from ratelake.storage import exists, stage
+from ratelake.sinks.named_files import MAX_NAME_BYTES, file_name, name_part, write_named_files
+from ratelake.sources.listing import find_files
+from ratelake.storage import exists, qualified, stage, stage_together
 
 PROVIDER_FILE = "provider_groups.csv"
+RATE_PREFIX = "in_network_"
 # Elements are ordered in runs of this many ids, side by side. Only the finished runs are ordered per file.
 _IDS_PER_RUN = 4096
+_NAMED_IN_ERROR = 20
 
 
-def _file_name(scope: str, *parts: Column | str) -> Column:
+def _document_folder(scope: str, max_name_bytes: int = MAX_NAME_BYTES) -> Column:
     # With its first dot encoded, no folder name leads out of the destination.
-    folder = F.regexp_replace(name_part(F.col(scope).cast("string")), r"\A\.", "%2E")
-    return F.concat(folder, F.lit("/"), *map(F.lit, parts)).alias("name")
+    name = F.regexp_replace(name_part(F.col(scope).cast("string"), max_name_bytes - 2), r"\A\.", "%2E")
+    return F.concat(name, F.lit("/"))
 
 
-def publish_csv_files(documents: DataFrame, providers: DataFrame, rates: DataFrame, scope: str, folder: str) -> None:
+def rate_file_name(max_name_bytes: int) -> Column:
+    return file_name(RATE_PREFIX, "billing_code", ".csv", max_name_bytes)
+
+
+def renamed_codes(codes: DataFrame, max_name_bytes: int) -> DataFrame:
+    """The rows of ``codes`` whose ``billing_code`` is too long for a name, with the ``file_name`` it gets instead."""
+    return codes.withColumn("file_name", rate_file_name(max_name_bytes)).where(F.col("file_name").contains("~"))
+
+
+def csv_pieces(rows: DataFrame, name: Column, row: StructType) -> DataFrame:
+    """Rows as the lines that follow the header of their named file. Amounts get six decimals."""
+    if "negotiated_rate" in row.names:
+        rows = rows.withColumn("negotiated_rate", formats.six_decimals(F.col("negotiated_rate")))
+    return rows.select(name.alias("name"), F.lit(1).alias("section"), formats.csv_line(row).alias("text"))
+
+
+def publish_csv_files(
+    documents: DataFrame,
+    providers: DataFrame,
+    rates: DataFrame,
+    scope: str,
+    folder: str,
+    max_name_bytes: int = MAX_NAME_BYTES,
+) -> DataFrame:
     """Write ``provider_groups.csv`` for each of ``documents``, and ``in_network_<code>.csv`` for each code with rates.
 
     Codes are percent-encoded. Each file has one header and standard quoting, and replaces one of the same name.
-    """
-
-    def lines(rows: DataFrame, name: Column, section: int, text: Column) -> DataFrame:
-        return rows.select(name, F.lit(section).alias("section"), text.alias("text"))
+    ``max_name_bytes`` is the destination's limit on a name; the :func:`renamed_codes` that pass it are returned.
 
-    provider_file = _file_name(scope, PROVIDER_FILE)
-    rate_file = _file_name(scope, "in_network_", name_part("billing_code"), ".csv")
-    printed = rates.withColumn("negotiated_rate", formats.six_decimals(F.col("negotiated_rate")))
+    Nothing is written if a document's folder holds a code file that would not be replaced. Its group ids would be
+    read against the new provider file, and give prices to the wrong providers.
+    """
+    place = _document_folder(scope, max_name_bytes)
+    provider_file, rate_file = F.concat(place, F.lit(PROVIDER_FILE)), F.concat(place, rate_file_name(max_name_bytes))
+    documents, codes = stage_together(
+        documents=documents.select(scope).distinct(), codes=rates.select(scope, "billing_code").distinct()
+    )
+    _refuse_outdated(documents.select(place.alias("name")), codes.select(rate_file.alias("name")), folder)
     pieces = (
-        lines(documents.select(scope).distinct(), provider_file, 0, formats.csv_header(PROVIDER_ROW))
-        .union(lines(providers, provider_file, 1, formats.csv_line(PROVIDER_ROW)))
-        .union(lines(rates.select(scope, "billing_code").distinct(), rate_file, 0, formats.csv_header(RATE_ROW)))
-        .union(lines(printed, rate_file, 1, formats.csv_line(RATE_ROW)))
+        csv_pieces(providers, provider_file, PROVIDER_ROW)
+        .union(csv_pieces(rates, rate_file, RATE_ROW))
+        .union(documents.select(provider_file, F.lit(0), formats.csv_header(PROVIDER_ROW)))
+        .union(codes.select(rate_file, F.lit(0), formats.csv_header(RATE_ROW)))
     )
     write_named_files(pieces, folder)
+    return renamed_codes(codes, max_name_bytes)
+
+
+def _refuse_outdated(folders: DataFrame, new_files: DataFrame, destination: str) -> None:
+    spark = folders.sparkSession
+    if not exists(spark, destination):
+        return
+    path = F.concat(F.lit(f"{qualified(spark, destination)}/"), "name")
+    present = find_files(folders.select(path.alias("input")))
+    code_files = present.where(F.substr("path", F.length("input") + 1).rlike(rf"\A{RATE_PREFIX}[^/]*\.csv\z"))
+    outdated = code_files.join(new_files.select(path.alias("path")), "path", "left_anti")
+    if named := [file.path for file in outdated.orderBy("path").take(_NAMED_IN_ERROR)]:
+        raise FileExistsError(
+            f"nothing was published, because {outdated.count()} outdated code files would stay beside newer provider "
+            f"files. Remove them or choose another prefix: {', '.join(named)}"
+        )
 
 
-def list_csv_files(spark: SparkSession, folder: str) -> DataFrame:
+def describe_csv_files(spark: SparkSession, folder: str) -> DataFrame:
     """Per CSV file found in the folder: its ``object_key``, ``document``, records and highest rate."""
     as_text = record(**dict.fromkeys(RATE_ROW.names, TEXT))
     records = formats.read_csv(spark, [folder] if exists(spark, folder) else [], as_text, header=False)
@@ -67,7 +113,7 @@ def split_by_state(providers: DataFrame, items: DataFrame, registry: DataFrame,
     dangles. A document may be of any size, but each entry must fit in a row. Returns ``scope``, ``state`` and ``path``.
     """
     document, group = [scope, "state"], [scope, "provider_group_id"]
-    name = _file_name(scope, "state_", name_part("state"), ".json.gz")
+    name = F.concat(_document_folder(scope), file_name("state_", "state", ".json.gz")).alias("name")
     states = stage(registry.select("npi", ascii_upper("state").alias("state")).dropna().distinct(), "states")
     entries = stage(_local_entries(providers.join(states, "npi"), document), "state-entries")
     documents = entries.select(document).distinct().select("*", name)

@@ -5,10 +5,14 @@ from pyspark.sql import DataFrame, SparkSession
 from ratelake.analytics import benchmarks, quality
 from ratelake.functions.text import length_of
 from ratelake.operators import providers, rates
+from ratelake.operators.counting import with_row_counts
+from ratelake.plans.resolving import CLOCKS, PROVIDER_ROWS, resolve_in_time
 from ratelake.schemas import ITEM_TEXT_COLUMNS
-from ratelake.sources.remote import fetch_answers, live_fetcher, recorded_fetcher
+from ratelake.sinks.commits import OutputFolder
+from ratelake.sources.deadlines import RecordedDocumentFetcher
+from ratelake.sources.remote import OVERALL_TIMEOUT_S, fetch_answers, live_fetcher, recorded_fetcher
 from ratelake.sources.tables import load_table, load_tables
-from ratelake.storage import stage
+from ratelake.storage import scratch_dir, stage
 
 SCOPE = "document_id"
 
@@ -47,6 +51,14 @@ def flatten_provider_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return providers.provider_rows(providers.resolve_references(*_entries_and_answers(spark, data_dir), SCOPE), SCOPE)
 
 
+def resolve_within_deadline(spark: SparkSession, data_dir: str, deadline_s: float = OVERALL_TIMEOUT_S) -> DataFrame:
+    """Per document, how long its fetches take on recorded times, and the provider rows it writes if that is in time."""
+    fetcher = RecordedDocumentFetcher(load_table(spark, data_dir, "remote_payloads"), deadline_s=deadline_s)
+    output = OutputFolder(spark, scratch_dir(spark, "resolved"))
+    resolve_in_time(_entries(spark, data_dir), fetcher, SCOPE, output)
+    return with_row_counts(output.read(CLOCKS), SCOPE, n_provider_rows=output.read(PROVIDER_ROWS))
+
+
 def flatten_provider_groups_trimmed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The provider table from inline groups alone, with NPIs stripped and only blank ones dropped."""
     return providers.provider_rows(_entries(spark, data_dir), SCOPE, trim=True)

@@ -189,3 +189,16 @@ SELECT billing_code, service_code, count(*) AS n_prices, sum(n_ids)::BIGINT AS t
   sum(rate * n_ids) / sum(n_ids) AS mean_rate, min(rate) FILTER (2 * running >= total) AS median_rate
 FROM (SELECT *, sum(n_ids) OVER (PARTITION BY billing_code, service_code ORDER BY rate) AS running,
   sum(n_ids) OVER (PARTITION BY billing_code, service_code) AS total FROM placed) GROUP BY ALL"""
+
+RESOLVE_WITHIN_DEADLINE = f"""
+WITH queues AS (
+  SELECT document_id, count(*) FILTER (location <> '') AS n_remote,
+    list([least(greatest(coalesce(elapsed_ms, 0), 0), 30000)::BIGINT] ORDER BY entry_id) FILTER (location <> '') AS ms
+  FROM provider_references LEFT JOIN remote_payloads USING (location) GROUP BY document_id
+), clocks AS (
+  SELECT document_id, n_remote, list_max(list_reduce([[0::BIGINT FOR _ IN range(200)]] || coalesce(ms, []),
+    lambda free_at, next: list_sort(free_at[2:] || [free_at[1] + next[1]]))) AS finish_ms
+  FROM queues
+), written AS (SELECT document_id, count(*) AS n_rows FROM ({FLATTEN_PROVIDER_GROUPS}) GROUP BY document_id)
+SELECT clocks.*, finish_ms > 600000 AS timed_out, if(timed_out, 0, coalesce(n_rows, 0)) AS n_provider_rows
+FROM clocks LEFT JOIN written USING (document_id)"""

@@ -6,12 +6,12 @@ from pyspark.sql import functions as F
 from ratelake.functions.text import length_of, or_zero
 from ratelake.operators.rates import item_yield, rate_rows
 from ratelake.plans.conversion import DEFAULT_PREFIX, under_prefix
-from ratelake.plans.publishing import list_csv_files, publish_csv_files, split_by_state
+from ratelake.plans.publishing import describe_csv_files, publish_csv_files, split_by_state
 from ratelake.queries.elements import SCOPE, flatten_provider_groups
 from ratelake.schemas import RATED_ITEM
 from ratelake.sources.documents import read_documents
 from ratelake.sources.tables import load_tables
-from ratelake.storage import scratch_dir, stage
+from ratelake.storage import scratch_dir, stage, staging_scope
 
 
 def publish_named_files(
@@ -21,8 +21,9 @@ def publish_named_files(
     entries, items = load_tables(spark, data_dir, "provider_references", "in_network_items")
     folder = under_prefix(destination or scratch_dir(spark, "bucket"), prefix)
     documents = entries.select(SCOPE).union(items.select(SCOPE))
-    publish_csv_files(documents, flatten_provider_groups(spark, data_dir), rate_rows(items, SCOPE), SCOPE, folder)
-    listing = list_csv_files(spark, folder)
+    with staging_scope():
+        publish_csv_files(documents, flatten_provider_groups(spark, data_dir), rate_rows(items, SCOPE), SCOPE, folder)
+    listing = describe_csv_files(spark, folder)
     return listing.select("object_key", F.col("document").try_cast("long").alias(SCOPE), "n_rows", "max_rate")
 
 

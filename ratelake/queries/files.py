@@ -3,7 +3,10 @@
 Each writes to a new folder in the session's shared scratch space and returns what it reads back.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from collections.abc import Iterator
+from datetime import date
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ratelake.analytics.deliveries import locate_faults, profile_fields
@@ -12,12 +15,13 @@ from ratelake.operators.counting import with_row_counts
 from ratelake.operators.providers import tin_values
 from ratelake.operators.rates import summed_lengths
 from ratelake.plans import conversion, incremental, loading
-from ratelake.plans.conversion import PROVIDERS, RATES, REFERENCES, Conversion, RateOutput
+from ratelake.plans.appending import GrowingFiles
+from ratelake.plans.conversion import PROVIDERS, RATES, REFERENCES, Conversion, RateOutput, convert_tables
 from ratelake.schemas import ITEM_TEXT_COLUMNS
 from ratelake.sources import documents
 from ratelake.sources.remote import Fetcher, is_remote, recorded_fetcher
 from ratelake.sources.tables import in_batches, load_table
-from ratelake.storage import scratch_dir, stage
+from ratelake.storage import empty_table, scratch_dir, stage, staging_scope, store
 
 
 def deliveries(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Fetcher]:
@@ -36,12 +40,14 @@ def process_rate_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def extract_provider_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The provider CSV: every NPI of every resolved reference, with its group id and TIN."""
-    return Conversion(*deliveries(spark, data_dir), [PROVIDERS]).commit_to(new_output(spark)).providers()
+    files, fetcher = deliveries(spark, data_dir)
+    return convert_tables(files, new_output(spark), fetcher, [PROVIDERS]).providers()
 
 
 def export_resolved_references(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write resolved references as nested JSON, and count the JSON kinds of each one's NPIs."""
-    output = Conversion(*deliveries(spark, data_dir), [REFERENCES]).commit_to(new_output(spark))
+    files, fetcher = deliveries(spark, data_dir)
+    output = convert_tables(files, new_output(spark), fetcher, [REFERENCES])
 
     def n_opening_with(characters: str) -> Column:
         return length_of(F.filter("tokens", lambda token: F.coalesce(token, F.lit("null")).rlike(rf"\A[{characters}]")))
@@ -59,7 +65,7 @@ def export_resolved_references(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def extract_rates_by_code(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rate CSVs, split by billing code: one row per price and cited group id."""
-    return Conversion(load_table(spark, data_dir, "rate_files"), tables=[RATES]).commit_to(new_output(spark)).rates()
+    return convert_tables(load_table(spark, data_dir, "rate_files"), new_output(spark), tables=[RATES]).rates()
 
 
 def publish_outputs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,12 +77,31 @@ def publish_outputs(spark: SparkSession, data_dir: str) -> DataFrame:
     return conversion.list_contents(published)
 
 
+def _by_quarter(files: DataFrame) -> Iterator[tuple[date, DataFrame]]:
+    quarter = F.trunc(F.to_date("received_at"), "quarter")
+    for (first_day,) in sorted(files.select(quarter).distinct().collect()):
+        yield first_day, files.where(quarter == first_day)
+
+
+def append_named_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Grow one CSV file per code by a run per calendar quarter, and describe every file as read after each run."""
+    (files, fetcher), folder = deliveries(spark, data_dir), GrowingFiles(spark, output_dir or scratch_dir(spark, "csv"))
+    states = empty_table(spark, "quarter_start date, path string, n_rows long, n_source_files long, max_rate double")
+    for first_day, batch in _by_quarter(files):
+        folder.append(batch, fetcher)
+        with staging_scope():
+            contents = store(folder.contents(), scratch_dir(spark, "contents"))
+        states = states.union(contents.select(F.lit(first_day), "*"))
+    n_before = F.lag("n_rows", default=0).over(Window.partitionBy("path").orderBy("quarter_start"))
+    n_added = (F.col("n_rows") - n_before).alias("n_added")
+    return states.select("quarter_start", "path", "n_rows", n_added, "n_source_files", "max_rate")
+
+
 def append_rates_across_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append one run per calendar quarter to the same output, and describe each code's rows in it."""
-    files, fetcher = deliveries(spark, data_dir)
-    output, quarter = new_output(spark), F.trunc(F.to_date("received_at"), "quarter")
-    for (first_day,) in sorted(files.select(quarter).distinct().collect()):
-        Conversion(files.where(quarter == first_day), fetcher).commit_to(output, append=True)
+    (files, fetcher), output = deliveries(spark, data_dir), new_output(spark)
+    for _, batch in _by_quarter(files):
+        convert_tables(batch, output, fetcher, append=True)
     run = F.regexp_extract(F.input_file_name(), f"/([^/]+)/{RATES}/[^/]+/[^/]+$", 1)
     return output.rates().withColumn("run", run).groupBy("billing_code").agg(
         F.count("*").alias("n_rows"),

@@ -1,22 +1,25 @@
 """Output that changes all at once or not at all, without deleting what an earlier run wrote.
 
-Every write goes to a new folder. It becomes visible when a numbered manifest in ``_commits`` names it,
-and is replaced when a later manifest no longer does. A job that dies midway therefore leaves readers
-with the previous state. One writer at a time may work on a folder.
+Every write goes to a new folder. It becomes visible through a numbered marker in ``_commits``, which names it and
+says how many earlier runs stay beside it. A job that dies midway therefore leaves readers with the previous state.
+One writer at a time may work on a folder.
 """
 
 import json
 import uuid
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import reduce
+from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ratelake.storage import create_text, empty_table, exists, last_match, read_text, rename, temporary_dir
+from ratelake.storage import create_text, empty_table, exists, read_text, rename, temporary_dir
 
 _ROWS = "rows"
+# More unread markers than this are fetched by a Spark job rather than one by one.
+_FEW_MARKERS = 32
 
 
 class OutputFolder:
@@ -24,6 +27,7 @@ class OutputFolder:
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark, self.root = spark, root.rstrip("/")
+        self._n_markers, self._runs = 0, {}
 
     def begin(self) -> str:
         """The path of a new run. Nothing written there is visible before :meth:`commit`."""
@@ -31,10 +35,17 @@ class OutputFolder:
 
     def commit(self, run: str, tables: Iterable[str], append: bool = False, n_kept: int | None = None) -> None:
         """Show a run's tables in place of the earlier runs, or beside them or the first ``n_kept`` of them."""
-        version, earlier = self._manifest()
-        runs = dict(list(earlier.items())[:n_kept] if append else []) | {run.rpartition("/")[2]: list(tables)}
-        if runs != earlier:
-            create_text(self.spark, f"{self.root}/_commits/{version + 1:010d}.commit", json.dumps({"runs": runs}))
+        visible, added = self._visible_runs(), {run.rpartition("/")[2]: list(tables)}
+        if added == visible or (append and n_kept is None and added.items() <= visible.items()):
+            return
+        create_text(self.spark, self._marker(1), json.dumps({"runs": added, "n_kept": n_kept if append else 0}))
+
+    def claim(self, stream_id: str) -> None:
+        """Reserve the folder for one stream. Another would number its batches afresh, and lose or double rows."""
+        if not exists(self.spark, path := f"{self.root}/_commits/stream"):
+            create_text(self.spark, path, stream_id)
+        elif read_text(self.spark, path) != stream_id:
+            raise ValueError(f"{self.root} was written with another checkpoint: restore that, or use a new output")
 
     def commit_once(self, name: str, tables: Sequence[str], write: Callable[[str], None], append: bool) -> None:
         """Commit the run of that name, first calling ``write`` with a folder unless the run has been written before."""
@@ -47,16 +58,30 @@ class OutputFolder:
 
     def paths(self, table: str) -> list[str]:
         """Where the visible runs that hold a table keep it, oldest first."""
-        return [f"{self.root}/{run}/{table}" for run, tables in self._manifest()[1].items() if table in tables]
+        return [f"{self.root}/{run}/{table}" for run, tables in self._visible_runs().items() if table in tables]
 
     def read(self, table: str) -> DataFrame:
         """A Parquet table over all visible runs."""
         return self.spark.read.parquet(*self.paths(table))
 
-    def _manifest(self) -> tuple[int, dict[str, list[str]]]:
-        if path := last_match(self.spark, f"{self.root}/_commits/*.commit"):
-            return int(path.rpartition("/")[2].removesuffix(".commit")), json.loads(read_text(self.spark, path))["runs"]
-        return 0, {}
+    def _marker(self, n_ahead: int) -> str:
+        return f"{self.root}/_commits/{self._n_markers + n_ahead:010d}.commit"
+
+    def _visible_runs(self) -> dict[str, list[str]]:
+        """Markers never change, so each is read only once."""
+        for marker in map(json.loads, self._unread_markers()):
+            if (n_kept := marker.get("n_kept", 0)) is not None:
+                self._runs = dict(islice(self._runs.items(), n_kept))
+            self._runs |= marker["runs"]
+            self._n_markers += 1
+        return self._runs
+
+    def _unread_markers(self) -> Iterator[str]:
+        if exists(self.spark, self._marker(_FEW_MARKERS)):
+            markers = self.spark.read.text(f"{self.root}/_commits/*.commit").select("_metadata.file_name", "value")
+            yield from [text for _, text in sorted(markers.collect())[self._n_markers :]]
+        while exists(self.spark, self._marker(1)):
+            yield read_text(self.spark, self._marker(1))
 
 
 class KeyedTable:

@@ -1,36 +1,39 @@
-"""Single files under names of the caller's choice, which Spark's own writers cannot make.
+"""Single files under names of the caller's choice, which Spark's own writers can neither make nor extend.
 
 One task must write each file, so all else happens before: the text is made, joined into chunks and compressed
 wherever its rows lie. The writing task only strings chunks together, and never holds a whole file.
 """
 
 import gzip
-import re
 import sys
-import uuid
 from collections.abc import Iterator
 from functools import partial
-from itertools import count, groupby
+from itertools import groupby
 from operator import itemgetter
 
 import pyarrow as pa
-import pyarrow.fs
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ratelake.storage import qualified, stage
+from ratelake.storage import qualified, spread, stage
+from ratelake.task_files import appendable_size, extend_file
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# Common file systems allow 255 bytes in a name. This leaves room for a prefix and an extension.
-_MAX_NAME_PART = 240
+# What common file systems allow in one name. Object stores allow about 1,000 bytes in a whole key.
+MAX_NAME_BYTES = 255
 
 
-def name_part(text: Column | str) -> Column:
-    """Any text as part of a file name: percent-encoded, or ``~`` and its MD5 if that would be too long."""
+def name_part(text: Column | str, max_bytes: int = MAX_NAME_BYTES) -> Column:
+    """Any text as part of a file name: percent-encoded, or ``~`` and its MD5 if that would pass ``max_bytes``."""
     encoded = F.replace(F.replace(F.url_encode(text), F.lit("+"), F.lit("%20")), F.lit("*"), F.lit("%2A"))
-    return F.when(F.length(encoded) <= _MAX_NAME_PART, encoded).otherwise(F.concat(F.lit("~"), F.md5(text)))
+    return F.when(F.length(encoded) <= max_bytes, encoded).otherwise(F.concat(F.lit("~"), F.md5(text)))
+
+
+def file_name(prefix: str, text: Column | str, extension: str, max_bytes: int = MAX_NAME_BYTES) -> Column:
+    return F.concat(F.lit(prefix), name_part(text, max_bytes - len(prefix + extension)), F.lit(extension))
 
 
 def write_named_files(pieces: DataFrame, folder: str, compress: bool = False) -> DataFrame:
@@ -39,38 +42,51 @@ def write_named_files(pieces: DataFrame, folder: str, compress: bool = False) ->
     A file's pieces are in the order of their ``section``. Within one, the pieces of a partition keep their order.
     A file appears whole and takes the place of one with its name, so a retried task or job doubles nothing.
     """
-    root = qualified(pieces.sparkSession, folder)
-    schema = f"name string, section {pieces.schema['section'].dataType.simpleString()}, number long, chunk binary"
+    return apply_additions(_as_chunks(pieces, compress).withColumn("offset", F.lit(0)), folder)
+
+
+def plan_additions(headers: DataFrame, pieces: DataFrame, folder: str) -> DataFrame:
+    """The chunks that add ``pieces`` to their files, each with the ``offset`` at which its file now ends.
+
+    ``headers`` has the ``name`` and first ``text`` of each file. Only a new file gets it. An existing file must start
+    with it and end with a whole line, or nothing is planned.
+    """
+    path = F.concat(F.lit(f"{qualified(pieces.sparkSession, folder)}/"), "name")
+    offset = F.udf(appendable_size, "long", useArrow=True)(path, "text")
+    files = stage(spread(headers).withColumn("offset", offset), "file-ends")
+    if foreign := files.where(F.isnull("offset")).select(path).first():
+        raise ValueError(f"{foreign[0]} has other columns or a cut last line, so nothing was appended")
+    new_headers = files.where("offset = 0").select("name", F.lit(0).alias("section"), "text")
+    return _as_chunks(new_headers.union(pieces), compress=False).join(files.drop("text"), "name")
+
+
+def apply_additions(additions: DataFrame, folder: str) -> DataFrame:
+    """Write each file's chunks from its ``offset`` on. Stored additions give the same bytes however often applied."""
+    write = partial(_write_files, qualified(additions.sparkSession, folder))
+    in_order = additions.repartition("name").sortWithinPartitions("name", "section", "number")
+    return stage(in_order.mapInArrow(write, "name string, path string"), "written-files")
+
+
+def _as_chunks(pieces: DataFrame, compress: bool) -> DataFrame:
+    schema = f"name string, section {pieces.schema['section'].dataType.simpleString()}, chunk binary"
     chunks = pieces.select("name", "section", "text").mapInArrow(partial(_join_pieces, compress), schema)
-    in_order = chunks.repartition("name").sortWithinPartitions("name", "section", "number")
-    return stage(in_order.mapInArrow(partial(_write_files, root), "name string, path string"), "written-files")
+    return chunks.withColumn("number", F.monotonically_increasing_id())
 
 
 def _join_pieces(compress: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    numbers = count()
     for batch in batches:
         rows = pa.Table.from_batches([batch]).flatten().append_column("row", [range(len(batch))])
         keys = [name for name in rows.column_names if name not in ("text", "row")]
         groups = rows.group_by(keys, use_threads=False).aggregate([("text", "list"), ("row", "min")])
-        chunks = ["".join(texts.as_py()).encode() for texts in groups["text_list"]]
-        joined = batch.select(["name", "section"]).take(groups["row_min"].combine_chunks())
-        joined = joined.append_column("number", pa.array([next(numbers)] * len(chunks), pa.int64()))
-        packed = [gzip.compress(chunk, compresslevel=6, mtime=0) for chunk in chunks] if compress else chunks
-        yield joined.append_column("chunk", pa.array(packed, pa.binary()))
+        texts = groups["text_list"].combine_chunks().cast(pa.list_(pa.binary()))
+        chunks = pc.binary_join(texts, b"")
+        if compress:
+            chunks = pa.array([gzip.compress(chunk.as_buffer(), compresslevel=6, mtime=0) for chunk in chunks])
+        yield batch.select(["name", "section"]).take(groups["row_min"].combine_chunks()).append_column("chunk", chunks)
 
 
 def _write_files(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    if root.startswith("file:"):
-        file_system, folder = pyarrow.fs.LocalFileSystem(), root.removeprefix("file:")
-    else:
-        file_system, folder = pyarrow.fs.FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", root))
-    rows = (row for batch in batches for row in zip(batch["name"].to_pylist(), batch["chunk"]))
-    for name, chunks in groupby(rows, itemgetter(0)):
-        parent = f"{folder}/{name}".rpartition("/")[0]
-        draft = f"{parent}/_{uuid.uuid4().hex}.draft"
-        file_system.create_dir(parent)
-        with file_system.open_output_stream(draft, compression=None) as stream:
-            for _, chunk in chunks:
-                stream.write(chunk.as_buffer())
-        file_system.move(draft, f"{folder}/{name}")
+    rows = (row for b in batches for row in zip(b["name"].to_pylist(), b["offset"].to_pylist(), b["chunk"]))
+    for (name, offset), chunks in groupby(rows, itemgetter(0, 1)):
+        extend_file(f"{root}/{name}", offset, (chunk.as_buffer() for _, _, chunk in chunks))
         yield pa.record_batch({"name": [name], "path": [f"{root}/{name}"]})

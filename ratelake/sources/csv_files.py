@@ -2,19 +2,22 @@
 
 Such a run leaves ``provider_references/provider_groups.csv`` in standard CSV and one never-quoted
 ``in_network/in_network_<code>.csv`` per billing code. The ``parse_*`` functions take files archived in a
-table, with their text in ``content``. The ``read_*`` functions stream files of any size from storage.
+table, with their text in ``content``. The ``read_*`` functions go by header names, split files of any size among
+tasks, and account for every record.
 """
 
-from collections import defaultdict
-from functools import reduce
+from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ratelake.functions.evaluation import once
-from ratelake.schemas import PROVIDER_ROW, RATE_ROW, REGISTRY_COLUMNS, REGISTRY_HEADERS, TEXT
-from ratelake.storage import first_line, read_text, require_files, stage
+from ratelake.schemas import NUMBER, PROVIDER_ROW, RATE_ROW, REGISTRY_COLUMNS, REGISTRY_HEADERS, TEXT, WHOLE, record
+from ratelake.sources.csv_records import SEPARATORS, Dialect, Records, read_records, unquote
+from ratelake.sources.line_blocks import SPLIT_BYTES
+from ratelake.sources.listing import require_files
+from ratelake.storage import stage
 
 PROVIDER_FILE = "provider_references/provider_groups.csv"
 RATE_FOLDER = "in_network/"
@@ -34,11 +37,6 @@ def _or_null(text: Column) -> Column:
     return F.nullif(text, F.lit(""))
 
 
-def _unquote(field: Column) -> Column:
-    inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(field.startswith('"') & field.endswith('"'), inner).otherwise(field)
-
-
 def _whole_number(text: Column) -> Column:
     return F.when(text.rlike(r"\A[+-]?[0-9]+\z"), text.try_cast("long"))
 
@@ -55,7 +53,7 @@ def _data_records(files: DataFrame, *carried: str) -> DataFrame:
 
 
 def _with_header(files: DataFrame) -> DataFrame:
-    header = F.transform(_fields(F.regexp_extract("content", _RECORD, 1)), _unquote)
+    header = F.transform(_fields(F.regexp_extract("content", _RECORD, 1)), unquote)
     return (
         files.withColumn("content", F.regexp_replace("content", _BYTE_ORDER_MARK, ""))
         .withColumn("header", header)
@@ -74,7 +72,7 @@ def parse_registry_extracts(files: DataFrame) -> DataFrame:
     complete = _with_header(files).where(F.size("missing_headers") == 0)
     layouts = complete.withColumns({"places": places, "width": F.size("header")})
     values = [
-        _or_null(_unquote(F.get("fields", F.col("places")[index]))).alias(name)
+        _or_null(unquote(F.get("fields", F.col("places")[index]))).alias(name)
         for index, name in enumerate(REGISTRY_COLUMNS)
     ]
     records = _data_records(layouts, "file_id", "places", "width")
@@ -83,7 +81,7 @@ def parse_registry_extracts(files: DataFrame) -> DataFrame:
 
 def parse_provider_files(run_files: DataFrame) -> DataFrame:
     """The provider rows of each run. Records without four fields or a 64-bit id are skipped."""
-    group_id, *texts = (_or_null(_unquote(F.get("fields", index))) for index in range(len(PROVIDER_ROW)))
+    group_id, *texts = (_or_null(unquote(F.get("fields", index))) for index in range(len(PROVIDER_ROW)))
     return (
         _data_records(run_files.where(F.col("file_path") == PROVIDER_FILE), "run_id")
         .where(F.size("fields") == len(PROVIDER_ROW))
@@ -129,49 +127,51 @@ def parse_rates_for_code(run_files: DataFrame, billing_code: str) -> DataFrame:
     return lines.where(F.col("line_class") == "loaded").select("run_id", *RATE_ROW.names)
 
 
-def _standard_csv(spark: SparkSession, multi_line: bool) -> DataFrameReader:
-    return spark.read.options(header=True, escape='"', multiLine=multi_line, mode="DROPMALFORMED", columnPruning=False)
+def list_csv_files(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """Files, folders or globs as a table for the ``read_*`` functions. A file's ``file_id`` is its path."""
+    return stage(require_files(spark, paths).withColumn("file_id", F.col("path")), "csv-files")
+
+
+def read_registry_files(files: DataFrame, split_bytes: int = SPLIT_BYTES) -> Records:
+    """The registry columns of standard CSV files. A file that lacks one fails the job."""
+    row = record(**dict.fromkeys(REGISTRY_COLUMNS, TEXT))
+    return _complete(_read_typed(files, row, REGISTRY_HEADERS, Dialect(), split_bytes))
+
 
+def read_registry_csv(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """Just the good records of :func:`read_registry_files`."""
+    return read_registry_files(list_csv_files(spark, paths)).rows.drop("file_id")
 
-def read_registry_csv(spark: SparkSession, paths: list[str], multi_line: bool = True) -> DataFrame:
-    """The registry columns of CSV files, by header name. Files that share a header share a scan.
 
-    Switch ``multi_line`` off where no value holds a line break; Spark can then split a large file.
-    """
-    layouts = defaultdict(list)
-    for file in require_files(spark, paths):
-        layouts[first_line(spark, file.path)].append(file.path)
-    scans = []
-    for files in layouts.values():
-        scan = _standard_csv(spark, multi_line).csv(files)
-        if missing := [header for header in REGISTRY_HEADERS.values() if header not in scan.columns]:
-            raise ValueError(f"{files[0]} lacks the columns {missing}")
-        scans.append(scan.select([_or_null(F.col(header)).alias(name) for name, header in REGISTRY_HEADERS.items()]))
-    return reduce(DataFrame.unionByName, scans)
+def read_provider_files(files: DataFrame, split_bytes: int = SPLIT_BYTES) -> Records:
+    """Provider rows from standard CSV. ``document_id`` is a file's own ``file_id`` column, or null if it has none."""
+    return _complete(_read_document_rows(files, PROVIDER_ROW, Dialect(SEPARATORS), split_bytes))
 
 
-def _read_standard_file(spark: SparkSession, path: str, row: StructType) -> DataFrame:
-    (file,) = require_files(spark, [path])
-    rows = _standard_csv(spark, multi_line=True).schema(row).csv(file.path)
-    return rows.dropna(subset=[field.name for field in row if field.dataType != TEXT])
+def read_rate_files(files: DataFrame, quoted: bool | None = None, split_bytes: int = SPLIT_BYTES) -> Records:
+    """Rate rows, with ``document_id`` likewise. A file's separator is detected, and its quoting by default."""
+    return _read_document_rows(files, RATE_ROW, Dialect(SEPARATORS, quoted, ends_lines=True), split_bytes)
 
 
-def read_provider_csv(spark: SparkSession, path: str) -> DataFrame:
-    """One document's provider file."""
-    return _read_standard_file(spark, path, PROVIDER_ROW)
+def _read_document_rows(files: DataFrame, row: StructType, dialect: Dialect, split_bytes: int) -> Records:
+    headers = {name: name for name in row.names} | {"document_id": "file_id"}
+    return _read_typed(files, StructType(list(row)).add("document_id", WHOLE), headers, dialect, split_bytes)
 
 
-def read_quoted_rate_csv(spark: SparkSession, path: str) -> DataFrame:
-    """One published rate file. A value may hold a line break, so one task reads the file, once."""
-    return stage(_read_standard_file(spark, path, RATE_ROW), "rates")
+def _read_typed(
+    files: DataFrame, row: StructType, headers: Mapping[str, str], dialect: Dialect, split_bytes: int
+) -> Records:
+    """Empty text is null. A record in which a number is unreadable is skipped as ``bad_<column>``."""
+    parsers = {TEXT: _or_null, WHOLE: _whole_number, NUMBER: _plain_decimal}
+    values = {field.name: parsers[field.dataType](F.col(field.name)) for field in row}
+    numbers = [field.name for field in row if field.dataType != TEXT]
+    faults = [F.when(F.isnotnull(name) & values[name].isNull(), f"bad_{headers[name]}") for name in numbers]
+    optional = ("billing_code_modifier", "document_id")
+    records = read_records(files, headers, dialect, optional, F.coalesce(*faults) if faults else None, split_bytes)
+    return records._replace(rows=records.rows.withColumns(values))
 
 
-def read_rate_csv(spark: SparkSession, path: str) -> DataFrame:
-    """The good lines of one never-quoted rate file, read in parallel splits. A last line without its end is cut off."""
-    (file,) = require_files(spark, [path])
-    place = F.struct("_metadata.file_block_start", F.monotonically_increasing_id().alias("number"))
-    lines = spark.read.text(file.path, lineSep="\n").select(F.col("value").alias("line"), place.alias("place"))
-    typed = stage(_type_rate_lines(lines.withColumn("is_cut", F.lit(False))).drop("line"), "rate-lines")
-    if file.size and read_text(spark, file.path, file.size - 1) != "\n":
-        typed = typed.where(F.col("place") != typed.select(F.max("place")).scalar())
-    return typed.where(F.col("line_class") == "loaded").select(RATE_ROW.names)
+def _complete(records: Records) -> Records:
+    if file := records.files.where(F.size("missing_columns") > 0).first():
+        raise ValueError(f"{file.file_id} lacks the columns {file.missing_columns}")
+    return records

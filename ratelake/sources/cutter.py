@@ -4,12 +4,11 @@ Spark's JSON reader turns a whole document into one row, which cannot exceed 2 G
 standard library's decoder along the unpacked text instead, holding one window of it at a time. It only
 finds where elements begin and end; Spark types, checks and flattens them.
 
-It is sent to executors by value and must therefore import nothing else from this package.
+It is sent to executors by value and may therefore import only modules that are sent likewise.
 """
 
 import codecs
 import gzip
-import hashlib
 import json
 import re
 import zlib
@@ -18,7 +17,8 @@ from itertools import batched, count
 from typing import BinaryIO
 
 import pyarrow as pa
-import pyarrow.fs
+
+from ratelake.task_files import open_file
 
 WINDOW_BYTES = 4 << 20
 BATCH_CHARS = 8 << 20
@@ -228,20 +228,7 @@ def cut_document(packed: BinaryIO, outline: dict, window_bytes: int = WINDOW_BYT
 def _open(source: pa.Scalar) -> BinaryIO:
     if pa.types.is_binary(source.type) or pa.types.is_large_binary(source.type):
         return pa.BufferReader(source.as_buffer())
-    return _open_path(source.as_py())
-
-
-def _open_path(path: str) -> BinaryIO:
-    if path.startswith(("file:", "/")):
-        return open(path.removeprefix("file:"), "rb")
-    file_system, inner_path = pyarrow.fs.FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", path))
-    return file_system.open_input_stream(inner_path, compression=None, buffer_size=WINDOW_BYTES)
-
-
-def digest_of_path(path: str) -> str:
-    """The SHA-256 of a file of any size."""
-    with _open_path(path) as stream:
-        return hashlib.file_digest(stream, "sha256").hexdigest()
+    return open_file(source.as_py())
 
 
 def _as_batch(rows: list[tuple]) -> pa.RecordBatch:

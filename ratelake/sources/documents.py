@@ -9,7 +9,7 @@ from dataclasses import dataclass
 from functools import cached_property, partial
 
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
@@ -18,16 +18,19 @@ from ratelake.functions.evaluation import once
 from ratelake.functions.strict_json import is_well_typed, parse_declared, typed_value
 from ratelake.schemas import ENTRY, ENTRY_SECTION, ITEM, ITEM_SECTION
 from ratelake.sources import cutter
-from ratelake.storage import require_files, spread, stage
+from ratelake.sources.listing import count_tasks, require_files
+from ratelake.storage import spread, stage
+from ratelake.task_files import digest_of
 
 cloudpickle.register_pickle_by_value(cutter)
 
 # The defects of a file that does not hold one complete JSON object.
 UNREADABLE = ("bad_gzip", "bad_json", "root_not_object")
+_PACKED_BYTES_PER_TASK = 4 << 20
 
 
 def _as_files(listing: DataFrame) -> DataFrame:
-    """A file's id depends on its path, size and time, so a file rewritten in place is a new delivery."""
+    """Until its bytes have been read, a file is known by its path, size and time."""
     return listing.select(
         F.xxhash64("path", "size", "modified_ms").alias("file_id"),
         F.substring_index("path", "/", -1).alias("file_name"),
@@ -37,10 +40,16 @@ def _as_files(listing: DataFrame) -> DataFrame:
 
 
 def list_documents(spark: SparkSession, inputs: list[str]) -> DataFrame:
-    """A table of files from paths, folders or globs, with one task for each."""
-    files = require_files(spark, inputs)
-    listing = spark.createDataFrame(files, "path string, size long, modified_ms long")
-    return _as_files(listing.repartitionByRange(len(files), "path"))
+    """A table of files from paths, folders or globs, with a task for each that is not small.
+
+    A file's id comes from the ``digest`` of its bytes, so copying, moving or renaming it changes no output row.
+    Copies among the inputs are numbered, and stay deliveries of their own.
+    """
+    listing = require_files(spark, inputs)
+    n_tasks = count_tasks(listing, _PACKED_BYTES_PER_TASK)
+    copy_no = F.row_number().over(Window.partitionBy("digest").orderBy("path"))
+    files = with_digest(_as_files(listing.repartition(n_tasks))).withColumn("file_id", F.xxhash64("digest", copy_no))
+    return stage(files, "files").repartition(n_tasks)
 
 
 def stream_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -57,7 +66,7 @@ def with_digest(files: DataFrame) -> DataFrame:
         return files
     if "content" in files.columns:
         return files.withColumn("digest", F.sha2("content", 256))
-    return files.withColumn("digest", F.udf(cutter.digest_of_path, useArrow=True)("path"))
+    return files.withColumn("digest", F.udf(digest_of, useArrow=True)("path"))
 
 
 def cut_files(files: DataFrame, cut: cutter.Cutter = cutter.cut_sections) -> DataFrame:
@@ -131,10 +140,19 @@ class Documents:
     """Files that have been unpacked and parsed once. Entries and items come from accepted files only."""
 
     elements: DataFrame
+    refusals: DataFrame | None = None
+
+    def refusing(self, files: DataFrame, reason: str) -> "Documents":
+        """These documents with some well-formed ``files`` rejected after all."""
+        outline = F.struct(F.lit(reason).alias("defect")).alias("outline")
+        return Documents(self.elements, files.select("file_id", outline))
 
     @cached_property
     def verdicts(self) -> DataFrame:
-        return stage(judge_files(self.elements), "verdicts")
+        findings = self.elements
+        if self.refusals is not None:
+            findings = findings.unionByName(self.refusals, allowMissingColumns=True)
+        return stage(judge_files(findings), "verdicts")
 
     @property
     def rejected(self) -> DataFrame:

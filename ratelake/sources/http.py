@@ -13,11 +13,13 @@ import zlib
 from collections.abc import Callable, Iterator
 from concurrent.futures import FIRST_COMPLETED, ThreadPoolExecutor, wait
 from http.client import HTTPException
-from itertools import islice
+from itertools import groupby, islice
+from operator import itemgetter
 
 import pyarrow as pa
 
 ANSWER = pa.schema({"location": pa.string(), "http_status": pa.int32(), "elapsed_ms": pa.int32(), "body": pa.string()})
+TIMED_ANSWER = pa.schema([("document", pa.int64()), *ANSWER, ("finish_ms", pa.int64()), ("timed_out", pa.bool_())])
 
 Getter = Callable[[str, float], tuple[int | None, str | None]]
 
@@ -50,14 +52,39 @@ def fetch_batches(
     batches: Iterator[pa.RecordBatch], get: Getter, n_threads: int, timeout_s: float, deadline: float
 ) -> Iterator[pa.RecordBatch]:
     """Ask for each location once, ``n_threads`` at a time. Passing ``deadline``, a Unix time, fails the task."""
+    locations = (location for batch in batches for location in batch.column("location").to_pylist())
+    for answers in _ask_all(locations, get, n_threads, timeout_s, deadline):
+        yield pa.RecordBatch.from_pylist(answers, ANSWER)
+
+
+def fetch_documents(
+    batches: Iterator[pa.RecordBatch], get: Getter, n_threads: int, timeout_s: float, deadline_s: float
+) -> Iterator[pa.RecordBatch]:
+    """Ask for ``(document, location)`` rows, one document after the other, and give each ``deadline_s`` seconds.
 
+    A row without a location closes each document.
+    """
+    requests = (row for batch in batches for row in zip(batch[0].to_pylist(), batch[1].to_pylist()))
+    for document, queue in groupby(requests, itemgetter(0)):
+        started, timed_out = time.time(), False
+        try:
+            for answers in _ask_all(map(itemgetter(1), queue), get, n_threads, timeout_s, started + deadline_s):
+                yield pa.RecordBatch.from_pylist([answer | {"document": document} for answer in answers], TIMED_ANSWER)
+        except TimeoutError:
+            timed_out = True
+        clock = {"document": document, "finish_ms": round(1000 * (time.time() - started)), "timed_out": timed_out}
+        yield pa.RecordBatch.from_pylist([clock], TIMED_ANSWER)
+
+
+def _ask_all(
+    locations: Iterator[str], get: Getter, n_threads: int, timeout_s: float, deadline: float
+) -> Iterator[list[dict]]:
     def ask(location: str) -> dict:
         started = time.monotonic()
         status, body = get(location, timeout_s)
         elapsed_ms = round(1000 * (time.monotonic() - started))
         return {"location": location, "http_status": status, "elapsed_ms": elapsed_ms, "body": body}
 
-    locations = (location for batch in batches for location in batch.column("location").to_pylist())
     pool, running = ThreadPoolExecutor(n_threads), set()
     try:
         while time.time() < deadline:
@@ -65,7 +92,7 @@ def fetch_batches(
             if not running:
                 return
             done, running = wait(running, deadline - time.time(), FIRST_COMPLETED)
-            yield pa.RecordBatch.from_pylist([future.result() for future in done], ANSWER)
+            yield [future.result() for future in done]
         raise TimeoutError("fetching remote provider references ran past its deadline")
     finally:
         pool.shutdown(wait=False, cancel_futures=True)

@@ -60,8 +60,8 @@ def is_remote() -> Column:
     return F.col("location").isNotNull() & (F.col("location") != "")
 
 
-def judge_answers(answers: DataFrame) -> DataFrame:
-    """The ``location``, ``outcome`` and ``provider_groups`` of each answer."""
+def judge_answers(answers: DataFrame, *carried: str) -> DataFrame:
+    """The ``carried`` columns, ``location``, ``outcome`` and ``provider_groups`` of each answer."""
     outcome = (
         F.when(F.col("http_status").isNull(), "unreachable")
         .when(F.col("elapsed_ms") > 1000 * REQUEST_TIMEOUT_S, "timeout")
@@ -71,7 +71,7 @@ def judge_answers(answers: DataFrame) -> DataFrame:
     )
     groups = F.when(F.col("outcome") == "ok", typed_value("payload", ENTRY)["provider_groups"])
     judged = answers.withColumn("payload", parse_declared(F.col("body"), ENTRY)).withColumn("outcome", outcome)
-    return judged.select("location", "outcome", groups.alias("provider_groups"))
+    return judged.select(*carried, "location", "outcome", groups.alias("provider_groups"))
 
 
 def fetch_answers(entries: DataFrame, fetcher: Fetcher) -> DataFrame:

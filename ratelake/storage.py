@@ -3,9 +3,9 @@
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 from functools import cache, partial
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,12 +14,7 @@ from pyspark.sql.types import StructType
 from ratelake.session import run_together
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
-
-
-class StoredFile(NamedTuple):
-    path: str
-    size: int
-    modified_ms: int
+_staged_in_scope: ContextVar[ExitStack | None] = ContextVar("staged_in_scope", default=None)
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -30,12 +25,13 @@ def shared_root(spark: SparkSession) -> str:
         return root.rstrip("/")
     if context.master.split("[")[0] != "local":
         raise ValueError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-    return _local_root()
+    return f"file:{_local_folder().name}"
 
 
 @cache
-def _local_root() -> str:
-    return f"file:{tempfile.mkdtemp(prefix='ratelake-')}"
+def _local_folder() -> tempfile.TemporaryDirectory:
+    """Removed when the process ends."""
+    return tempfile.TemporaryDirectory(prefix="ratelake-", ignore_cleanup_errors=True)
 
 
 def scratch_dir(spark: SparkSession, label: str) -> str:
@@ -44,14 +40,25 @@ def scratch_dir(spark: SparkSession, label: str) -> str:
 
 
 @contextmanager
-def temporary_dir(spark: SparkSession, parent: str | None = None) -> Iterator[str]:
+def temporary_dir(spark: SparkSession, parent: str | None = None, keep_on_error: bool = False) -> Iterator[str]:
     """A new folder within ``parent`` or the shared folder. What is still in it afterwards is removed with it."""
     path = f"{parent}/_draft-{uuid.uuid4().hex}" if parent else scratch_dir(spark, "draft")
-    file_system, location = _locate(spark, path)
     try:
         yield path
-    finally:
-        file_system.delete(location, True)
+    except BaseException:
+        if not keep_on_error:
+            _remove(spark, path)
+        raise
+    _remove(spark, path)
+
+
+@contextmanager
+def staging_scope() -> Iterator[None]:
+    """Free, at the end of a block or a decorated job, the tables that it staged. No other table is touched."""
+    with ExitStack() as staged:
+        outer = _staged_in_scope.set(staged)
+        staged.callback(_staged_in_scope.reset, outer)
+        yield
 
 
 def store(rows: DataFrame, path: str, options: dict | None = None) -> DataFrame:
@@ -67,7 +74,10 @@ def stage(rows: DataFrame, label: str, options: dict | None = None) -> DataFrame
     is broadcast only under Spark's size threshold; above it, it is a plain shuffle join whose hot
     keys adaptive execution can split, which it cannot do for a join fed directly by an aggregation.
     """
-    return store(rows, scratch_dir(rows.sparkSession, label), options)
+    path = scratch_dir(rows.sparkSession, label)
+    if staged := _staged_in_scope.get():
+        staged.callback(_remove, rows.sparkSession, path)
+    return store(rows, path, options)
 
 
 def stage_together(**tables: DataFrame) -> list[DataFrame]:
@@ -89,10 +99,15 @@ def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:
 
 
 def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
 
 
+def _remove(spark: SparkSession, path: str) -> None:
+    file_system, location = _locate(spark, path)
+    file_system.delete(location, True)
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """The path with its scheme, so that it means the same on every machine."""
     file_system, location = _locate(spark, path)
@@ -111,63 +126,16 @@ def rename(spark: SparkSession, draft: str, path: str) -> None:
         raise FileExistsError(f"another writer created {path}")
 
 
-def list_files(spark: SparkSession, pattern: str) -> list[StoredFile]:
-    """The files at or below a path or glob, empty ones included and hidden ones left out."""
-    file_system, location = _locate(spark, pattern)
-
-    def walk(statuses) -> Iterator[StoredFile]:
-        for status in statuses:
-            path = status.getPath()
-            if path.getName().startswith(("_", ".")):
-                continue
-            if status.isDirectory():
-                yield from walk(file_system.listStatus(path))
-            else:
-                yield StoredFile(path.toString(), status.getLen(), status.getModificationTime())
-
-    return sorted(walk(file_system.globStatus(location) or []))
-
-
-def last_match(spark: SparkSession, pattern: str) -> str | None:
-    """The path that sorts last among those matching a glob."""
-    file_system, location = _locate(spark, pattern)
-    in_order = file_system.globStatus(location)
-    return in_order[-1].getPath().toString() if in_order else None
-
-
-def require_files(spark: SparkSession, patterns: list[str]) -> list[StoredFile]:
-    """List input files, each once. A pattern that matches nothing is an error."""
-    files = set()
-    for pattern in patterns:
-        found = list_files(spark, pattern)
-        if not found:
-            raise FileNotFoundError(f"no input at {pattern}")
-        files.update(found)
-    return sorted(files)
-
-
-@contextmanager
-def _opened(spark: SparkSession, path: str) -> Iterator:
+def read_text(spark: SparkSession, path: str) -> str:
+    """Read a small file."""
     file_system, location = _locate(spark, path)
     stream = file_system.open(location)
     try:
-        yield stream
+        return bytes(stream.readAllBytes()).decode()
     finally:
         stream.close()
 
 
-def read_text(spark: SparkSession, path: str, offset: int = 0) -> str:
-    """Read a small file, or the end of a large one."""
-    with _opened(spark, path) as stream:
-        stream.seek(offset)
-        return bytes(stream.readAllBytes()).decode(errors="replace")
-
-
-def first_line(spark: SparkSession, path: str) -> str | None:
-    with _opened(spark, path) as stream:
-        return spark._jvm.java.io.BufferedReader(spark._jvm.java.io.InputStreamReader(stream, "UTF-8")).readLine()
-
-
 def create_file(spark: SparkSession, path: str, content: bytes) -> None:
     """Create a small file that appears whole or not at all. An existing file is never replaced."""
     draft = f"{path}.{uuid.uuid4().hex}.draft"

@@ -18,27 +18,39 @@ from ratelake.operators.joins import split_join
 from ratelake.operators.matching import attach_directory
 from ratelake.operators.ranking import first_rows
 from ratelake.operators.rates import item_yield, rate_rows
-from ratelake.plans.conversion import FILES, Conversion, RateOutput
+from ratelake.plans.conversion import FILES, RateOutput, convert_tables
 from ratelake.plans.matching import MATCHES
+from ratelake.session import run_together
 from ratelake.sinks.commits import KeyedTable, OutputFolder
+from ratelake.sources.deadlines import DocumentFetcher
 from ratelake.sources.documents import with_digest
 from ratelake.sources.remote import Fetcher
-from ratelake.storage import stage, store
+from ratelake.storage import exists, stage, staging_scope
 
 ARRIVALS = "arrivals"
 LINKS = "links"
+_DAY = timedelta(days=1) // timedelta(microseconds=1)
 
 
 def _run_per_batch(
-    stream: DataFrame, output: OutputFolder, tables: list[str], write: Callable[[DataFrame, str], None]
+    stream: DataFrame, output: OutputFolder, table: str, write: Callable[[DataFrame, int, str], None]
 ) -> DataStreamWriter:
-    """Append a run for each batch. It is named by the batch's number, so a replayed batch adds nothing."""
-    return stream.writeStream.foreachBatch(
-        lambda batch, number: output.commit_once(f"batch-{number}", tables, partial(write, batch), append=True)
-    )
+    """Append a run for each batch. It is named by the batch's number, so a replayed batch adds nothing.
+
+    Numbers mean something only within one checkpoint, so an output refuses every stream but its first.
+    """
 
+    @staging_scope()
+    def commit(batch: DataFrame, number: int) -> None:
+        output.claim(batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId"))
+        output.commit_once(f"batch-{number}", [table], lambda run: write(batch, number, f"{run}/{table}"), append=True)
 
-def ingest_files(deliveries: DataFrame, output: RateOutput, fetcher: Fetcher | None = None) -> DataStreamWriter:
+    return stream.writeStream.foreachBatch(commit)
+
+
+def ingest_files(
+    deliveries: DataFrame, output: RateOutput, fetcher: Fetcher | DocumentFetcher | None = None
+) -> DataStreamWriter:
     """Convert each version of a file once. A version is a file name and the digest of its bytes.
 
     The committed file reports are the record of known versions, so the stream itself keeps no state. A batch
@@ -46,6 +58,7 @@ def ingest_files(deliveries: DataFrame, output: RateOutput, fetcher: Fetcher | N
     """
     version = ["file_name", "digest"]
 
+    @staging_scope()
     def convert(batch: DataFrame, _: int) -> None:
         versions = with_digest(batch).groupBy(version).agg(F.min("file_id").alias("file_id"))
         if output.paths(FILES):
@@ -53,7 +66,7 @@ def ingest_files(deliveries: DataFrame, output: RateOutput, fetcher: Fetcher | N
         versions = stage(versions, "versions")
         if output.paths(FILES) and versions.isEmpty():
             return
-        Conversion(batch.join(versions.drop("file_name"), "file_id"), fetcher).commit_to(output, append=True)
+        convert_tables(batch.join(versions.drop("file_name"), "file_id"), output, fetcher, append=True)
 
     return deliveries.writeStream.foreachBatch(convert)
 
@@ -75,18 +88,22 @@ def count_intake(items: DataFrame, table: KeyedTable) -> DataStreamWriter:
             F.sum("n_rows").alias("n_rate_rows"),
         )
     )
-    updates = counts.writeStream.outputMode("update")
-    return updates.foreachBatch(lambda changed, _: table.upsert(stage(changed, "intake")))
+
+    @staging_scope()
+    def merge(changed: DataFrame, _: int) -> None:
+        table.upsert(stage(changed, "intake"))
+
+    return counts.writeStream.outputMode("update").foreachBatch(merge)
 
 
 def match_items(items: DataFrame, directory: DataFrame, billing_code: str, output: OutputFolder) -> DataStreamWriter:
     """Append one code's matches with a fixed, staged provider directory, each exactly once."""
 
-    def write(rates: DataFrame, run: str) -> None:
-        attach_directory(stage(rates, "rates"), directory, "document_id").write.parquet(f"{run}/{MATCHES}")
+    def write(rates: DataFrame, _: int, path: str) -> None:
+        attach_directory(stage(rates, "rates"), directory, "document_id").write.parquet(path)
 
     of_code = rate_rows(items, "document_id").where(F.col("billing_code") == billing_code)
-    return _run_per_batch(of_code, output, [MATCHES], write)
+    return _run_per_batch(of_code, output, MATCHES, write)
 
 
 def current_rates_table(spark: SparkSession, root: str) -> KeyedTable:
@@ -110,6 +127,7 @@ def track_current_rates(rates: DataFrame, documents: DataFrame, table: KeyedTabl
         F.max("negotiated_rate").alias("max_rate"),
     )
 
+    @staging_scope()
     def merge(changed: DataFrame, _: int) -> None:
         offered = stage(changed, "totals").join(documents, "document_id").select(table.schema.names)
         rivals = offered.unionByName(table.read().join(offered, table.keys, "left_semi"))
@@ -138,15 +156,23 @@ def count_citations(items: DataFrame) -> DataFrame:
     )
 
 
+def arrivals_near(batch: DataFrame, folder: str, gap: int) -> DataFrame:
+    """The stored arrivals of the days within ``gap`` microseconds of a row of the batch. No other day is listed."""
+    spark, time = batch.sparkSession, F.col("time")
+    days = batch.select(F.explode(F.sequence(F.floor((time - gap) / _DAY), F.floor((time + gap) / _DAY)))).distinct()
+    paths = [path for (day,) in days.collect() if exists(spark, path := f"{folder}/day={day}")]
+    return spark.read.schema(batch.schema).parquet(*paths) if paths else batch.limit(0)
+
+
 def link_citations(
     items: DataFrame, entries: DataFrame, output: OutputFolder, max_gap: timedelta = timedelta(hours=48)
 ) -> DataStreamWriter:
     """Append a link once an item and an entry it cites have both arrived, within ``max_gap`` of each other.
 
-    The stream keeps no state. Each batch stores its ids with its links, and is joined to those stored before,
-    of which it reads only the ones received near its own time. So no link is lost, however late a row comes.
+    The stream keeps no state. Each batch stores its ids by the day of their receipt, and is joined to those stored
+    before, of which it opens only the days near its own. So no link is lost, however late a row comes.
     """
-    gap, time = max_gap // timedelta(microseconds=1), F.col("time")
+    gap, time, folder = max_gap // timedelta(microseconds=1), F.col("time"), f"{output.root}/{ARRIVALS}"
     targets = entries.withColumn("provider_group_id", or_zero("provider_group_id"))
     arrivals = (
         count_citations(items)
@@ -155,11 +181,10 @@ def link_citations(
         .drop("received_at")
     )
 
-    def write(batch: DataFrame, run: str) -> None:
-        new = store(batch, f"{run}/{ARRIVALS}")
-        earliest, latest = new.select(F.min(time) - gap, F.max(time) + gap).first()
-        stored = output.read(ARRIVALS) if output.paths(ARRIVALS) else new.limit(0)
-        old = stage(stored.where(time.between(earliest, latest)).join(new, GROUP, "left_semi"), "earlier-arrivals")
+    def link(new: DataFrame, number: int, path: str) -> None:
+        # A batch that was replayed after a stop has stored its ids twice.
+        stored = arrivals_near(new, folder, gap).where(F.col("batch") < number)
+        old = stage(stored.join(new, GROUP, "left_semi").distinct(), "earlier-arrivals")
         # New items meet all entries, and earlier items only the new entries.
         citing = new.withColumn("is_new_item", F.lit(True)).unionByName(old.withColumn("is_new_item", F.lit(False)))
         cited = new.withColumn("is_new_item", F.explode(F.lit([True, False])))
@@ -171,6 +196,11 @@ def link_citations(
             key,
         )
         links = pairs.where(F.abs(time - F.col("entry_time")) <= gap)
-        links.select("item_id", "entry_id", *GROUP, "n_citations").write.parquet(f"{run}/{LINKS}")
+        links.select("item_id", "entry_id", *GROUP, "n_citations").write.parquet(path)
+
+    def write(batch: DataFrame, number: int, path: str) -> None:
+        new = stage(batch.withColumn("batch", F.lit(number).cast("long")), "arrivals")
+        by_day = new.withColumn("day", F.floor(time / _DAY)).hint("rebalance", "day").write.partitionBy("day")
+        run_together(new.sparkSession, partial(by_day.mode("append").parquet, folder), partial(link, new, number, path))
 
-    return _run_per_batch(arrivals, output, [ARRIVALS, LINKS], write)
+    return _run_per_batch(arrivals, output, LINKS, write)

@@ -1,11 +1,16 @@
 """The conversion rules in plain Python, over whole documents in memory."""
 
+import csv
 import gzip
+import hashlib
+import io
 import json
+import re
 import zlib
 from dataclasses import dataclass
 from datetime import datetime
 from functools import cache
+from urllib.parse import quote
 
 import pyarrow.parquet as pq
 
@@ -185,3 +190,21 @@ def matches(scope, rates, providers, records):
         for rate in rates
         if rate[0] == group_id
     ]
+
+
+def name_part(text, max_bytes=240):
+    encoded = quote(text, safe="").replace("~", "%7E")
+    return encoded if len(encoded) <= max_bytes else f"~{hashlib.md5(text.encode()).hexdigest()}"
+
+
+def detected_records(text):
+    """The header and records of a CSV file of unknown dialect, and whether text follows its last line feed."""
+    whole, line_feed, rest = text.removeprefix("\ufeff").rpartition("\n")
+    whole += line_feed
+    separator = max(",;\t|", key=whole.partition("\n")[0].count)
+    unquoted = re.sub(rf'(?<![^{separator}\n])(?:"[^"]*")+(?=[{separator}]|\r?\n)', "", whole)
+    if '"' in whole and '"' not in unquoted:
+        records = list(csv.reader(io.StringIO(whole, newline=""), delimiter=separator))
+    else:
+        records = [line.removesuffix("\r").split(separator) for line in whole.split("\n")[:-1]]
+    return records[0] if records else [], records[1:], bool(whole and rest)

@@ -4,8 +4,10 @@ import csv
 import io
 import re
 
+from ratelake.plans.matching import account_for_files, match_archived_files
 from ratelake.queries import archives, matches
 from ratelake.schemas import REGISTRY_COLUMNS, REGISTRY_HEADERS
+from ratelake.sources.tables import load_tables
 from tests import brute_force
 from tests.brute_force import table
 from tests.support import assert_rows
@@ -36,7 +38,11 @@ def provider_records(data_dir):
 
 
 def good_lines(content):
-    for fields in (line.split(",") for line in content.split("\n")[1:-1]):
+    return good_records(line.split(",") for line in content.split("\n")[1:-1])
+
+
+def good_records(records):
+    for fields in records:
         if len(fields) == 8 and is_long(fields[0]) and re.fullmatch(r"-?[0-9]+(\.[0-9]+)?", fields[1]):
             yield int(fields[0]), float(fields[1]), *(value or None for value in fields[2:])
 
@@ -95,6 +101,22 @@ def test_matching_from_csv(spark, data_dir):
     assert_rows(matches.match_rates_from_csv(spark, data_dir), expected)
 
 
+def plain_accounts(data_dir, files):
+    providers, registry = list(provider_records(data_dir)), [record[1:] for record in extract_records(data_dir)]
+    for file in (file for file in files if file["file_path"].startswith("in_network/")):
+        _, records, is_cut = brute_force.detected_records(file["content"])
+        rates = list(good_records(records))
+        found = brute_force.matches(0, rates, [row[1:] for row in providers if row[0] == file["run_id"]], registry)
+        npis, groups, amounts = ({match[place] for match in found} for place in (1, 10, 13))
+        counts = len(rates), len(records) - len(rates) + is_cut, len(found), len(npis), len(groups)
+        yield file["file_id"], *counts, max(amounts, default=None)
+
+
+def test_matching_all_archived_files_accounts_for_every_record(spark, data_dir, tmp_path):
+    result = match_archived_files(*load_tables(spark, data_dir, "run_csv_files", "registry_files"), str(tmp_path))
+    assert_rows(account_for_files(result), plain_accounts(data_dir, table(data_dir, "run_csv_files")))
+
+
 def delivered_matches(data_dir, records):
     expected = []
     for file in brute_force.deliveries(data_dir):
@@ -112,3 +134,10 @@ def test_matching_from_documents(spark, data_dir):
 def test_matching_from_converted_output(spark, data_dir):
     records = [tuple(row[name] for name in REGISTRY_COLUMNS) for row in table(data_dir, "provider_registry")]
     assert_rows(matches.match_rates_from_output(spark, data_dir), delivered_matches(data_dir, records))
+
+
+def test_matching_from_grown_files_links_rows_only_within_their_document(spark, data_dir):
+    records = [tuple(row[name] for name in REGISTRY_COLUMNS) for row in table(data_dir, "provider_registry")]
+    found = delivered_matches(data_dir, records)
+    expected = [(*match[:10], *(None if field == "" else field for field in match[10:])) for match in found]
+    assert_rows(matches.match_grown_files(spark, data_dir).drop("rate_file"), expected)

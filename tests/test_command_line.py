@@ -8,10 +8,10 @@ import pytest
 
 from ratelake.cli import main
 from ratelake.plans.conversion import FAILED_FETCHES, FILES, RATES, REFERENCES, RateOutput
-from ratelake.plans.matching import MATCHES
+from ratelake.plans.matching import MATCHES, QUARANTINE
 from ratelake.schemas import RATE_ROW, REGISTRY_HEADERS
-from ratelake.sources.csv_files import read_rate_csv, read_registry_csv
-from tests.support import PAYLOADS_SCHEMA, assert_rows, csv_records, pack
+from ratelake.sources.csv_files import read_registry_csv
+from tests.support import PAYLOADS_SCHEMA, assert_rows, csv_records, document_with, pack
 
 DOCUMENT = """{"in_network": [
   {"negotiation_arrangement": "ffs", "billing_code": "0002M", "negotiated_rates": [
@@ -30,6 +30,10 @@ DOCUMENT = """{"in_network": [
 MATCHED = [(npi, rate) for npi in ("1000000001", "1000000002", "1000000005") for rate in ("80.0", "100.5")]
 
 
+def priced(code, npi):
+    return document_with(code) | {"provider_references": document_with(npi)["provider_references"]}
+
+
 def write_registry(path, names, rows, encoding="utf-8"):
     with path.open("w", newline="", encoding=encoding) as file:
         writer = csv.writer(file)
@@ -98,12 +102,13 @@ def test_runs_replace_or_append_and_filters_are_separate(spark, work):
         assert output.rates().count() == n_rates
 
 
-def test_publishing_twice_leaves_the_same_files(spark, work):
+def test_publishing_the_same_bytes_again_leaves_the_same_files(spark, work):
     assert convert(work, "--destination", str(work / "bucket"), "--no-keep-local") == 0
     published = csv_records(work / "bucket")
     assert sum(len(records) - 1 for path, records in published.items() if RATES in path) == 8
     assert not csv_records(work / "out") and not list((work / "bucket").rglob("references"))
-    for options in (["--no-keep-local"], ["--append"]):
+    for options, name in ((["--no-keep-local"], "plan 1%.json.gz"), (["--append"], "renamed.json.gz")):
+        next((work / "in put").iterdir()).rename(work / "in put" / name).write_bytes(pack(DOCUMENT))
         assert convert(work, "--destination", str(work / "bucket"), *options) == 0
         assert csv_records(work / "bucket") == published
     assert [RateOutput(spark, str(work / root)).rates().count() for root in ("bucket/mrf-output", "out")] == [8, 8]
@@ -130,6 +135,20 @@ def test_named_files_can_be_matched_as_they_are(spark, work):
     assert run_matching(spark, work, "match-files", paths[2], paths[1]) == [("1000000005", "1" + "0" * 21 + ".0")]
 
 
+def test_a_correction_that_drops_a_code_is_refused_before_any_file_changes(spark, work, capsys):
+    def publish(document):
+        (work / "may.json.gz").write_bytes(pack(document))
+        return main(["publish", str(work / "may.json.gz"), str(work / "bucket")])
+
+    assert publish(priced("A/1", 111)) == 0
+    first = csv_records(work / "bucket")
+    assert publish(priced("B", 222)) == 2
+    assert "may/in_network_A%2F1.csv" in capsys.readouterr().err and csv_records(work / "bucket") == first
+    assert publish(document_with("A/1", "B")) == 0
+    assert len(csv_records(work / "bucket")) == 3
+    assert_rows(RateOutput(spark, f"{work}/bucket/mrf-output/_runs").read(FILES).select("n_items"), [(1,), (2,)])
+
+
 def test_a_rejected_file_is_named_and_stops_no_other(spark, work, capsys):
     # Both files are damaged on purpose.
     (work / "in put" / "empty.json.gz").write_bytes(b"")
@@ -172,14 +191,29 @@ def test_match_from_the_files_of_a_single_document_run(spark, work):
     assert match(spark, work, "run") == [("1000000001", "9.0"), ("1000000001", "10.0")]
 
 
-@pytest.mark.parametrize("ending", [b"x" * 70_000, "é".encode()[:1], b""], ids=["long", "within a character", "plain"])
-def test_a_cut_last_line_is_skipped(spark, tmp_path, ending):
-    (tmp_path / "rates.csv").write_bytes(b"header\n" + b"1,2.0,A,,,,,\n" * 5000 + b"1,2.0,A,,,,," + ending)
-    spark.conf.set("spark.sql.files.maxPartitionBytes", "20k")
-    try:
-        assert read_rate_csv(spark, str(tmp_path / "rates.csv")).count() == 5000
-    finally:
-        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+def test_rate_files_of_any_dialect_are_matched_and_their_losses_reported(spark, work, capsys):
+    (work / "providers.csv").write_text("provider_group_id,npi,tin_type,tin_value\n1,1000000001,,\nx,2,,\n")
+    header = ",".join(RATE_ROW.names)
+    texts = {"a.csv": f'{header}\n1,10,A,,,,,"80\n1,9,A,,,,,\n1,8,A,,,,,2', "b.csv": f'{header}\r\n1,7,B,,,,,"a,b"\r\n'}
+    (work / "a.csv").write_text(texts["a.csv"])
+    (work / "b.csv").write_text(texts["b.csv"].replace(",", "\t"))
+    paths = [str(work / name) for name in (*texts, "providers.csv")]
+    assert run_matching(spark, work, "match-files", *paths) == [("1000000001", rate) for rate in ("9.0", "10.0", "7.0")]
+    assert "a.csv: 1 cut, such as '1,8,A,,,,,2'" in capsys.readouterr().err
+    expected = [(f"file:{paths[0]}", "1,8,A,,,,,2", "cut"), (f"file:{paths[2]}", "x,2,,", "bad_provider_group_id")]
+    assert_rows(RateOutput(spark, str(work / "matched")).read(QUARANTINE), expected)
+
+
+def test_appended_files_can_be_matched_as_they_are(spark, work, capsys):
+    (work / "other.json.gz").write_bytes(pack(priced("0002M", 1000000005)))
+    for name in ("in put", "other.json.gz"):
+        options = ["--recorded-answers", str(work / "answers"), "--document-timeout", "1"]
+        assert main(["append", str(work / name), str(work / "grown"), *options]) == 0
+    paths = [f"{work}/grown/in_network/in_network_0002M.csv", f"{work}/grown/provider_references/provider_groups.csv"]
+    assert run_matching(spark, work, "match-files", *paths) == [*MATCHED[:4], ("1000000005", "5.0"), *MATCHED[4:]]
+    (work / "single.csv").write_text("provider_group_id,npi,tin_type,tin_value\n")
+    others = [f"{work}/single.csv", f"{work}/matched", "--registry", f"{work}/registry.csv"]
+    assert main(["match-files", paths[0], *others]) == 2 and "has a file_id column" in capsys.readouterr().err
 
 
 def test_registry_files_are_read_by_their_own_headers(spark, tmp_path):

@@ -1,25 +1,18 @@
 """Files with predictable names hold what plain Python makes of the same tables."""
 
 import gzip
-import hashlib
 import json
 from collections import Counter, defaultdict
-from urllib.parse import quote
 
 import pytest
 
 from ratelake.queries import exports
 from ratelake.queries.elements_sql import FLATTEN_PROVIDER_GROUPS
 from ratelake.schemas import PROVIDER_ROW, RATE_ROW
-from tests.brute_force import ITEM_TEXTS, field, item_rows, table
+from tests.brute_force import ITEM_TEXTS, field, item_rows, name_part, table
 from tests.support import assert_rows, csv_records
 
 
-def name_part(text):
-    encoded = quote(text, safe="").replace("~", "%7E")
-    return encoded if len(encoded) <= 240 else f"~{hashlib.md5(text.encode()).hexdigest()}"
-
-
 def without_nulls(value):
     if isinstance(value, dict):
         return {key: without_nulls(inner) for key, inner in value.items() if inner is not None}

@@ -4,7 +4,7 @@ import json
 
 from ratelake.analytics.deliveries import locate_faults, profile_fields
 from ratelake.operators.providers import provider_rows, resolve_references
-from ratelake.plans.conversion import PROVIDERS, REFERENCES, Conversion, RateOutput
+from ratelake.plans.conversion import PROVIDERS, REFERENCES, RateOutput, convert_tables
 from ratelake.sources.documents import read_documents
 from ratelake.sources.remote import fetch_answers, recorded_fetcher
 from tests.support import PAYLOADS_SCHEMA, assert_rows, files_table
@@ -56,7 +56,7 @@ def test_a_payloads_odd_npis_stay_as_written(spark):
 
 def test_a_documents_odd_npis_lose_only_their_layout(spark, tmp_path):
     files = files_table(spark, document(entry=f'{{"provider_groups": {GROUPS}}}'))
-    output = Conversion(files, tables=[PROVIDERS, REFERENCES]).commit_to(RateOutput(spark, str(tmp_path)))
+    output = convert_tables(files, RateOutput(spark, str(tmp_path)), tables=[PROVIDERS, REFERENCES])
     assert_rows(output.providers().select("npi"), [(npi,) for npi in ["7", *TOKENS.values(), "[ 8 ]"]])
     exported = output.references().first().provider_groups[0].npi
     assert exported[1:] == [*(token.replace("\n", " ") for token in TOKENS), None, '"[ 8 ]"']

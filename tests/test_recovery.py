@@ -226,13 +226,27 @@ def test_a_replayed_batch_of_rates_is_not_counted_twice(spark, odd_dir, tmp_path
     assert_matches_sql(table.read(), connect(odd_dir), STREAM_CURRENT_RATES)
 
 
-def test_links_survive_a_crash_and_need_no_stream_state(spark, odd_dir, tmp_path):
+@pytest.mark.parametrize("is_committed", [True, False])
+def test_links_survive_a_crash_and_need_no_stream_state(spark, odd_dir, tmp_path, is_committed):
     items, entries = load_tables(spark, odd_dir, "in_network_items", "provider_references")
-    streams = landed(items, tmp_path / "items"), landed(entries, tmp_path / "entries")
+    early, late = in_batches(entries, ["entry_id"], 2)
+    streams = landed(items, tmp_path / "items"), landed(early, tmp_path / "entries")
     output = OutputFolder(spark, str(tmp_path / "out"))
-    fail_once_after(output, "commit")
+    fail_once_after(*((output, "commit") if is_committed else (jobs, "run_together")))
     with pytest.raises(Exception, match="stopped"):
         run_available(jobs.link_citations(*streams, output), str(tmp_path / "checkpoint"))
     run_available(jobs.link_citations(*streams, output), str(tmp_path / "checkpoint"))
+    late.write.mode("append").parquet(str(tmp_path / "entries"))
+    run_available(jobs.link_citations(*streams, output), str(tmp_path / "checkpoint"))
     assert_matches_sql(output.read(jobs.LINKS), connect(odd_dir), STREAM_LINK_REFERENCES)
     assert not (tmp_path / "checkpoint" / "state").exists()
+    with pytest.raises(Exception, match="written with another checkpoint"):
+        run_available(jobs.link_citations(*streams, output), str(tmp_path / "new checkpoint"))
+
+
+def test_a_batch_opens_only_the_days_near_its_own(spark, tmp_path):
+    day = 86_400_000_000
+    stored = spark.range(30).select((F.col("id") * day).alias("time"), F.col("id").alias("day"))
+    stored.write.partitionBy("day").parquet(str(tmp_path / "arrivals"))
+    near = jobs.arrivals_near(stored.where("day IN (0, 20)").drop("day"), str(tmp_path / "arrivals"), gap=day)
+    assert {path.split("/")[-2] for path in near.inputFiles()} == {f"day={n}" for n in (0, 1, 19, 20, 21)}
