@@ -61,6 +61,14 @@ def staging_scope() -> Iterator[None]:
         yield
 
 
+def staging_path(spark: SparkSession, label: str) -> str:
+    """A :func:`scratch_dir` that the innermost :func:`staging_scope`, if there is one, frees."""
+    path = scratch_dir(spark, label)
+    if staged := _staged_in_scope.get():
+        staged.callback(_remove, spark, path)
+    return path
+
+
 def store(rows: DataFrame, path: str, options: dict | None = None) -> DataFrame:
     """Write a new Parquet table and return a scan of it."""
     rows.write.options(**(options or {})).parquet(path)
@@ -74,10 +82,7 @@ def stage(rows: DataFrame, label: str, options: dict | None = None) -> DataFrame
     is broadcast only under Spark's size threshold; above it, it is a plain shuffle join whose hot
     keys adaptive execution can split, which it cannot do for a join fed directly by an aggregation.
     """
-    path = scratch_dir(rows.sparkSession, label)
-    if staged := _staged_in_scope.get():
-        staged.callback(_remove, rows.sparkSession, path)
-    return store(rows, path, options)
+    return store(rows, staging_path(rows.sparkSession, label), options)
 
 
 def stage_together(**tables: DataFrame) -> list[DataFrame]:
