@@ -1,18 +1,16 @@
 """The columns of a document table, and intermediate tables made from it."""
 
 from collections.abc import Callable
-from contextvars import ContextVar
 from functools import reduce, wraps
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ratelake.storage import scratch_dir, store, temporary_dir
+from ratelake.storage import staging_path, staging_scope, store
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 # A Bloom filter has at most this many rows of 64 bits, however many keys it stands for.
 _FILTER_WORDS = 1 << 20
-_step_folder: ContextVar[str | None] = ContextVar("step_folder", default=None)
 
 
 def with_safe_names(docs: DataFrame, used: tuple[str, ...] = ("doc_id", "text")) -> DataFrame:
@@ -43,9 +41,10 @@ def settle(rows: DataFrame, label: str, options: dict | None = None) -> DataFram
 
     Spark would otherwise keep the shuffle files of finished steps until a garbage collection happens to run.
     """
-    path = scratch_dir(rows.sparkSession, label)
-    if folder := _step_folder.get():
-        path = f"{folder}/{path.rpartition('/')[2]}"
+    return _store_and_clean_up(rows, staging_path(rows.sparkSession, label), options)
+
+
+def _store_and_clean_up(rows: DataFrame, path: str, options: dict | None = None) -> DataFrame:
     settings = rows.sparkSession.conf
     earlier = settings.get(_SHUFFLE_CLEANUP)
     settings.set(_SHUFFLE_CLEANUP, "true")
@@ -60,13 +59,9 @@ def settled(step: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
 
     @wraps(step)
     def run(rows: DataFrame, *args, **options) -> DataFrame:
-        with temporary_dir(rows.sparkSession) as folder:
-            outer = _step_folder.set(folder)
-            try:
-                result = step(rows, *args, **options)
-            finally:
-                _step_folder.reset(outer)
-            return settle(result, "result")
+        result_path = staging_path(rows.sparkSession, "result")
+        with staging_scope():
+            return _store_and_clean_up(step(rows, *args, **options), result_path)
 
     return run
 

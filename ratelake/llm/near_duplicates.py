@@ -5,12 +5,12 @@ A bucket may hold a third of the corpus, so its pairs are never listed, and none
 
 1. Every node is checked against one *hub*, the most central node of its buckets. That settles an ordinary group of
    copies with one comparison per member.
-2. Only buckets that still span several components stay open. A node leaves them if too few of its shingles occur
-   in any other component, which disposes of documents that merely share boilerplate.
-3. What remains is compared exactly, in tiles of bounded size that each return a spanning forest.
+2. Only buckets that still span several components stay open. Their nodes are paired through the exact filters of
+   :mod:`ratelake.llm.set_filters`, on rows a small fraction of the size of their sets.
+3. Full sets are fetched for the surviving pairs alone. Where those are many, each node tries its likeliest partners
+   first, and only pairs that still lie in different components afterwards are all compared.
 """
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -20,7 +20,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ratelake.llm.arrays import as_lists, bounds_of, changes, from_lists, owners_of
+from ratelake.llm.arrays import as_lists, bounds_of, changes
 from ratelake.llm.corpus import (
     document_key,
     ids_and_texts,
@@ -31,13 +31,14 @@ from ratelake.llm.corpus import (
     with_names_of,
     with_safe_names,
 )
+from ratelake.llm.set_filters import likeliest_pairs, parity_bits, prefix_cells, surviving_pairs
 from ratelake.llm.superminhash import band_keys, band_width, signatures
 from ratelake.llm.tasks import map_slices
-from ratelake.llm.union_find import LINKS, find_roots, spanning_forest
+from ratelake.llm.union_find import find_roots
 from ratelake.llm.words import WHITE_SPACE, all_but, ngrams, split_words
 
-_NODES_PER_TILE = 1024
-_SHINGLES_PER_PRODUCT = 2048
+# While more than this share of the likeliest pairs are links, components still merge fast enough to spare comparisons.
+_WORTH_ANOTHER_PASS = 0.1
 
 
 @dataclass(frozen=True)
@@ -55,6 +56,12 @@ class Similarity:
     max_miss: float = 1e-6
     tile_shingles: int = 1 << 20
 
+    def __post_init__(self):
+        self.band_slots()
+
+    def band_slots(self) -> int:
+        return band_width(self.percent / 100, self.n_slots, self.max_miss)
+
     def holds(self, n_shared, n_left, n_right):
         return 100 * n_shared >= self.percent * (n_left + n_right - n_shared)
 
@@ -64,7 +71,8 @@ def group_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()
     """For every row: ``doc_id``, ``n_shingles`` and ``component_id``, the smallest id reachable through links.
 
     A null text or one without words has no shingles and is linked with nothing. Rows with a null or repeated id are
-    grouped by their own texts; ``component_id`` is null only if no member has an id.
+    grouped by their own texts; ``component_id`` is null only if no member has an id. A very long text is compared
+    whole; its set takes eight bytes a word in one row.
     """
     grouped = _with_keepers(docs, similarity)
     return grouped.select("key.doc_id", "n_shingles", F.col("keeper.doc_id").alias("component_id"))
@@ -88,9 +96,8 @@ def _contested_keys(docs: DataFrame, similarity: Similarity) -> DataFrame:
 def _with_keepers(docs: DataFrame, similarity: Similarity) -> DataFrame:
     """Each row's ``key`` and ``n_shingles``, and ``keeper``, the smallest key of its component."""
     texts = ids_and_texts(docs).select(document_key().alias("key"), "text")
-    width = band_width(similarity.percent / 100, similarity.n_slots, similarity.max_miss)
     schema = f"key {texts.schema['key'].dataType.simpleString()}, n_shingles long, digest binary, buckets array<long>"
-    sketches = settle(map_slices(texts, partial(_sketch, similarity, width), schema), "sketches")
+    sketches = settle(map_slices(texts, partial(_sketch, similarity), schema), "sketches")
     equal_sets = sketches.where("n_shingles > 0").groupBy("digest")
     nodes = equal_sets.agg(F.min("key").alias("key"), F.first("buckets").alias("buckets"))
     nodes = settle(nodes.withColumn("node", F.monotonically_increasing_id()), "nodes")
@@ -117,10 +124,14 @@ def shingle_sets(texts: pa.Array, shingle_words: int) -> list[np.ndarray]:
     return [part[changes(part)] for part in in_order]
 
 
-def _sketch(similarity: Similarity, width: int, docs: pa.RecordBatch) -> dict:
+def _bands(sets: list[np.ndarray], similarity: Similarity) -> np.ndarray:
+    lowest = signatures(np.concatenate(sets), bounds_of(list(map(len, sets))), similarity.n_slots)
+    return band_keys(lowest, similarity.band_slots())
+
+
+def _sketch(similarity: Similarity, docs: pa.RecordBatch) -> dict:
     sets = shingle_sets(docs["text"], similarity.shingle_words)
-    sizes = np.array([len(shingles) for shingles in sets])
-    bands = band_keys(signatures(np.concatenate(sets), bounds_of(sizes), similarity.n_slots), width)
+    sizes, bands = np.array(list(map(len, sets))), _bands(sets, similarity)
     return {
         "key": docs["key"],
         "n_shingles": sizes,
@@ -129,10 +140,15 @@ def _sketch(similarity: Similarity, width: int, docs: pa.RecordBatch) -> dict:
     }
 
 
-def _list_shingles(shingle_words: int, docs: pa.RecordBatch) -> dict:
-    sets = shingle_sets(docs["text"], shingle_words)
-    shingles = as_lists(np.concatenate(sets).view(np.int64), bounds_of([len(part) for part in sets]))
-    return {"node": docs["node"], "hub": docs["hub"], "is_hub": docs["is_hub"], "shingles": shingles}
+def _list_shingles(similarity: Similarity, docs: pa.RecordBatch) -> dict:
+    sets = shingle_sets(docs["text"], similarity.shingle_words)
+    sizes = np.array(list(map(len, sets)))
+    return {name: docs[name] for name in ("node", "hub", "is_hub")} | {
+        "shingles": as_lists(np.concatenate(sets).view(np.int64), bounds_of(sizes)),
+        "n_shingles": sizes,
+        "parity": list(map(parity_bits, sets)),
+        "bands": [keys.tobytes() for keys in _bands(sets, similarity).astype(np.uint16)],
+    }
 
 
 def _link_nodes(nodes: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -140,15 +156,34 @@ def _link_nodes(nodes: DataFrame, texts: DataFrame, similarity: Similarity) -> D
     candidates = _find_candidates(nodes)
     sets = _candidate_sets(candidates, texts, similarity)
     forest = find_roots(_confirm_hubs(sets, similarity))
-    undecided = _in_open_buckets(_with_roots(candidates.select("node", "hub", "buckets"), forest))
+    undecided = _in_open_buckets(_with_roots(candidates.select("node", "buckets"), forest))
     if undecided.isEmpty():
         return forest
     open_sets = settle(pick(sets.select("node", "shingles"), undecided, "node"), "open-sets")
-    linkable = settle(open_sets.join(_linkable_nodes(open_sets, similarity).hint("merge"), "node"), "linkable-sets")
-    if linkable.isEmpty():
+    cells = settle(prefix_cells(open_sets, similarity.holds), "prefix-cells")
+    if cells.isEmpty():
         return forest
-    links = settle(_compare_in_tiles(linkable, similarity), "tile-links")
-    return forest if links.isEmpty() else find_roots(forest.union(links))
+    members = settle(pick(sets.select("node", "n_shingles", "parity", "bands"), cells, "node"), "cell-members")
+    return _link_members(members, open_sets.drop("root"), forest, similarity)
+
+
+def _link_members(members: DataFrame, sets: DataFrame, forest: DataFrame, similarity: Similarity) -> DataFrame:
+    """Try the likeliest pairs while that spares many comparisons, and then all that are left between components."""
+    may_defer = True
+    while True:
+        pairs = surviving_pairs(_with_roots(members, forest), similarity.holds, similarity.tile_shingles, may_defer)
+        pairs = settle(pairs, "surviving-pairs")
+        n_pairs, has_deferred = pairs.select(F.count("*"), F.bool_or("has_deferred")).first()
+        if not n_pairs:
+            return forest
+        n_likeliest = likeliest_pairs(pairs).count() if may_defer else n_pairs
+        tries_all = not has_deferred and n_pairs <= 2 * n_likeliest
+        links = settle(_confirm_pairs(pairs if tries_all else likeliest_pairs(pairs), sets, similarity), "links")
+        if n_links := links.count():
+            forest = find_roots(forest.union(links))
+        if tries_all:
+            return forest
+        may_defer = n_links > _WORTH_ANOTHER_PASS * n_likeliest
 
 
 def _by_bucket(nodes: DataFrame) -> DataFrame:
@@ -174,91 +209,32 @@ def _candidate_sets(candidates: DataFrame, texts: DataFrame, similarity: Similar
     """The full sets, which are larger than the text, of only those nodes that share a bucket."""
     wanted = candidates.select("key", "node", F.col("hub.node").alias("hub"), "is_hub")
     wanted_texts = pick(texts, wanted, "key").dropDuplicates(["key"]).drop("key")
-    schema = "node long, hub long, is_hub boolean, shingles array<long>"
-    return settle(map_slices(wanted_texts, partial(_list_shingles, similarity.shingle_words), schema), "shingle-sets")
+    schema = "node long, hub long, is_hub boolean, shingles array<long>, n_shingles long, parity binary, bands binary"
+    return settle(map_slices(wanted_texts, partial(_list_shingles, similarity), schema), "shingle-sets")
 
 
 def _size(shingles: str | Column) -> Column:
     return F.size(shingles).cast("long")
 
 
-def _confirm_hubs(sets: DataFrame, similarity: Similarity) -> DataFrame:
-    hubs = sets.where("is_hub").select(F.col("node").alias("hub"), F.col("shingles").alias("others"))
+def _links(pairs: DataFrame, similarity: Similarity) -> DataFrame:
     is_link = similarity.holds(_size(F.array_intersect("shingles", "others")), _size("shingles"), _size("others"))
-    return sets.where("node <> hub").join(hubs, "hub").where(is_link).select("node", F.col("hub").alias("root"))
+    return pairs.where(is_link).select("node", F.col("other").alias("root"))
 
 
-def _in_open_buckets(nodes: DataFrame) -> DataFrame:
-    """The nodes in buckets that span several components, with their ``areas``: one per hub of such buckets."""
-    members = _by_bucket(settle(nodes, "placed-nodes"))
-    is_open = F.min("root") != F.max("root")
-    buckets = members.groupBy("bucket").agg(is_open.alias("is_open"), F.max("hub")["node"].alias("area"))
-    in_open = members.join(settle(buckets.where("is_open"), "open-buckets"), "bucket")
-    return settle(in_open.groupBy("node", "root").agg(F.collect_set("area").alias("areas")), "open-nodes")
-
+def _confirm_hubs(sets: DataFrame, similarity: Similarity) -> DataFrame:
+    hubs = sets.where("is_hub").select("node", "shingles").toDF("other", "others")
+    return _links(sets.where("node <> hub").withColumnRenamed("hub", "other").join(hubs, "other"), similarity)
 
-def _linkable_nodes(nodes: DataFrame, similarity: Similarity) -> DataFrame:
-    """``node`` and ``n_shingles`` of those whose shingles found in other components could make up a link."""
-    uses = nodes.select("node", "root", _size("shingles").alias("n_shingles"), F.explode("shingles").alias("shingle"))
-    spread = uses.groupBy("shingle").agg((F.min("root") != F.max("root")).alias("crosses"))
-    crossing = settle(spread.where("crosses").select("shingle"), "crossing-shingles")
-    counted = uses.join(crossing.hint("merge"), "shingle", "left_semi").groupBy("node", "n_shingles").count()
-    return counted.where(similarity.holds(F.col("count"), F.col("n_shingles"), F.col("count"))).drop("count")
 
+def _confirm_pairs(pairs: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
+    others, _ = screen(sets.toDF("other", "others"), pairs, "other")
+    return _links(pick(sets, pairs, "node").join(others.hint("merge"), "other"), similarity)
 
-def _compare_in_tiles(sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """Links between the components of each area.
 
-    An area's nodes are dealt into tiles, those of its largest component into tiles of their own. These never meet
-    each other, so a huge group with a few outsiders costs time in proportion to its size.
-    """
-    nodes = sets.withColumn("area", F.explode("areas")).drop("areas")
-    load = F.greatest(F.col("n_shingles") / similarity.tile_shingles, F.lit(1 / _NODES_PER_TILE))
-    components = nodes.groupBy("area", "root").agg(F.sum(F.least(load, F.lit(1.0))).alias("load"))
-    areas = components.groupBy("area").agg(
-        F.max_by("root", "load").alias("core"),
-        F.ceil(F.max("load")).alias("n_core"),
-        F.ceil(F.sum("load") - F.max("load")).alias("n_outer"),
-    )
-    in_core, lot, n_outer = F.col("root") == F.col("core"), F.xxhash64("node"), F.col("n_outer")
-    tile = F.when(in_core, n_outer + F.pmod(lot, "n_core")).otherwise(F.pmod(lot, n_outer))
-    n_partners = F.when(in_core, n_outer).otherwise(n_outer + F.col("n_core"))
-    return (
-        nodes.join(settle(areas.where("n_outer > 0"), "areas"), "area")
-        .withColumns({"tile": tile, "partner": F.explode(F.sequence(F.lit(0), n_partners - 1))})
-        .withColumns({"low": F.least("tile", "partner"), "high": F.greatest("tile", "partner")})
-        .select("area", "low", "high", "tile", "root", "shingles")
-        # The join's partitions would satisfy the grouping, and keep all tiles of an area in one task.
-        .repartition("area", "low", "high")
-        .groupBy("area", "low", "high")
-        .applyInArrow(lambda tiles: _link_tiles(tiles, similarity), LINKS)
-    )
-
-
-def _link_tiles(tiles: pa.Table, similarity: Similarity) -> pa.Table:
-    left, right = (tiles.filter(tiles["tile"].to_numpy() == tiles[side].to_numpy()) for side in ("low", "high"))
-    left_sets, right_sets = from_lists(left["shingles"]), from_lists(right["shingles"])
-    n_shared = _intersection_sizes(left_sets, right_sets)
-    rows, columns = np.nonzero(similarity.holds(n_shared, np.diff(left_sets[1])[:, None], np.diff(right_sets[1])))
-    return spanning_forest(left["root"].to_numpy()[rows], right["root"].to_numpy()[columns])
-
-
-def _intersection_sizes(left: tuple[np.ndarray, np.ndarray], right: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
-    """For two lists of sets, as values and bounds: the product of their incidence matrices, in strips of columns."""
-    common = np.intersect1d(left[0], right[0])
-
-    def strips(values: np.ndarray, bounds: np.ndarray) -> Iterator[np.ndarray]:
-        used = np.flatnonzero(np.isin(values, common))
-        used = used[np.argsort(values[used])]
-        rows, columns = owners_of(bounds)[used], np.searchsorted(common, values[used])
-        for first in range(0, len(common), _SHINGLES_PER_PRODUCT):
-            width = min(_SHINGLES_PER_PRODUCT, len(common) - first)
-            inside = slice(*np.searchsorted(columns, [first, first + width]))
-            strip = np.zeros((len(bounds) - 1, width), np.float32)
-            strip[rows[inside], columns[inside] - first] = 1
-            yield strip
-
-    sizes = np.zeros((len(left[1]) - 1, len(right[1]) - 1), np.int64)
-    for left_strip, right_strip in zip(strips(*left), strips(*right)):
-        sizes += (left_strip @ right_strip.T).astype(np.int64)
-    return sizes
+def _in_open_buckets(nodes: DataFrame) -> DataFrame:
+    """Each ``node``, with its ``root``, of the buckets that span several components."""
+    members = _by_bucket(settle(nodes, "placed-nodes"))
+    buckets = members.groupBy("bucket").agg((F.min("root") != F.max("root")).alias("is_open"))
+    in_open = members.join(settle(buckets.where("is_open"), "open-buckets"), "bucket")
+    return settle(in_open.select("node", "root").distinct(), "open-nodes")

@@ -7,6 +7,7 @@ import pytest
 from ratelake.llm import near_duplicates, queries, queries_sql, superminhash
 from ratelake.llm.arrays import bounds_of
 from ratelake.llm.near_duplicates import Similarity, drop_near_duplicates, group_near_duplicates
+from ratelake.llm.set_filters import parity_bits, surviving_pairs
 from ratelake.llm.union_find import LINKS, find_roots
 from tests.llm import brute_force
 from tests.llm.corpora import ODD_DOCUMENTS, bag, edited, prose
@@ -77,18 +78,43 @@ def test_no_link_is_lost_around_the_threshold(table_of):
 
 
 def test_large_groups_and_shared_boilerplate_need_no_tiles(table_of, monkeypatch):
-    monkeypatch.setattr(near_duplicates, "_compare_in_tiles", None)
+    monkeypatch.setattr(near_duplicates, "surviving_pairs", None)
     copies = [prose(1, 300)] * 500 + [edited(prose(1, 300), n, 2) for n in range(1000)]
     boilerplate = [f"{prose(2, 100)} {prose(100 + n, 40)}" for n in range(1000)]
     groups = group_near_duplicates(table_of(list(enumerate(copies + boilerplate))))
     assert dict(groups.select("doc_id", "component_id").collect()) == {n: 0 if n < 1500 else n for n in range(2500)}
 
 
-def test_the_tiles_of_one_area_go_to_different_tasks(table_of):
-    schema = "node long, root long, n_shingles long, shingles array<long>, areas array<long>"
-    tiles = near_duplicates._compare_in_tiles(table_of([(n, n, 1, [5], [0]) for n in (1, 2)], schema), Similarity())
-    assert re.search(r"hashpartitioning\(area#\w+, low#\w+, high#\w+, \d+\), REPARTITION_BY_COL", plan_of(tiles))
-    assert tiles.collect() == [(2, 1)]
+def template_page(seed):
+    """A made-up page whose twelve slots each hold one of eight phrases, so that none of its text is unique."""
+    draw = random.Random(seed)
+    return " ".join(f"{prose(slot, 25)} {prose(100 * slot + 100 + draw.randrange(8), 2)}" for slot in range(12))
+
+
+@pytest.mark.parametrize("n_pages", [250, 1000])
+def test_pages_of_one_template_move_full_sets_only_for_likely_pairs(table_of, monkeypatch, n_pages):
+    def counting(pairs, *rest):
+        n_compared.append(pairs.count())
+        return confirm(pairs, *rest)
+
+    n_compared, confirm = [], near_duplicates._confirm_pairs
+    monkeypatch.setattr(near_duplicates, "_confirm_pairs", counting)
+    documents = [(n, template_page(n)) for n in range(n_pages)]
+    assert bag(group_near_duplicates(table_of(documents))) == bag(brute_force.near_duplicates(documents, 80))
+    assert 0 < sum(n_compared) < 4 * n_pages
+
+
+@pytest.mark.parametrize("may_defer", [True, False])
+def test_the_tiles_of_one_cell_go_to_different_tasks(table_of, may_defer):
+    schema = "node long, root long, cell long, n_shingles long, n_left long, parity binary, bands binary"
+    # Sets of 256 and 257 shingles have bitmaps of different lengths. The last node shares no band.
+    sets = [np.arange(256 + n % 2, dtype=np.uint64) * 7 for n in range(301)]
+    members = [(n, n, 0, len(s), len(s), parity_bits(s), bytes([n // 300, 0])) for n, s in enumerate(sets)]
+    pairs = surviving_pairs(table_of(members, schema), Similarity(percent=99).holds, 1 << 20, may_defer)
+    assert re.search(r"hashpartitioning\(cell#\w+, low#\w+, high#\w+, \d+\), REPARTITION_BY_COL", plan_of(pairs))
+    found = pairs.select("node", "other").collect()
+    assert brute_force.components(range(301), found)[0] == set(range(300))
+    assert len(found) < 10 * 300 if may_defer else len(found) == 300 * 299 / 2
 
 
 def test_empty_table(no_docs):
