@@ -17,7 +17,7 @@ from pyspark.sql.types import StructType
 
 from ratelake.llm.arrays import as_lists, changes, from_lists
 from ratelake.llm.corpus import settle
-from ratelake.llm.tasks import map_slices, map_tasks
+from ratelake.llm.tasks import map_slices, map_tasks, tasks_for
 
 BLOCK_BYTES = 4 << 20
 _KEYS_PER_SHARD = 1 << 20
@@ -84,7 +84,7 @@ def explode_keys(blocks: DataFrame, keys_of: KeysOf, n_keys: int) -> DataFrame:
                 )
 
     exploded = map_tasks(blocks, list_keys, "block long, shard long, keys array<long>, counts array<int>")
-    return exploded.repartition("shard")
+    return exploded.repartition(tasks_for(blocks.sparkSession, n_shards), "shard")
 
 
 def count_keys(exploded: DataFrame, min_total: int = 1) -> DataFrame:
@@ -130,4 +130,6 @@ def map_blocks(
     def visit(block: pa.Table, its_notes: pa.Table) -> pa.Table:
         return pa.table(work(block["block"][0].as_py(), unpack_rows(block["rows"][0]), its_notes))
 
-    return blocks.groupBy("block").cogroup(notes.groupBy("block")).applyInArrow(visit, schema)
+    n_tasks = tasks_for(blocks.sparkSession, blocks.count())
+    blocks, notes = (side.repartition(n_tasks, "block").groupBy("block") for side in (blocks, notes))
+    return blocks.cogroup(notes).applyInArrow(visit, schema)

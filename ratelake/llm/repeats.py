@@ -9,12 +9,14 @@ hold the corpus's suffix array, so suffixes are dealt out in a way that keeps eq
    first within a block and then by a partial aggregation, so a much-copied passage is not a hot key.
 3. Distinct snippets are sharded by anchor. Each shard builds its suffix array by bucket-pointer refinement and
    compares neighbours in it.
-4. An anchor with more distinct snippets than a shard holds, such as a footer in ever different surroundings, is
-   split further: its windows are grouped by their SHA-256 across the cluster.
+4. An anchor's bucket may hold more than a shard, as that of a footer in ever different surroundings does. It is then
+   refined across the cluster: each position's bucket id is paired with the id of a later offset, which gives ids for
+   longer substrings, and the bucket's windows choose new anchors among those. Steps 2 to 4 repeat on the new buckets.
+   At the length of a window only equal windows share a bucket, so every window ends in a shard of bounded size.
 """
 
-from collections.abc import Callable
-from functools import partial
+from collections.abc import Callable, Iterator
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -36,6 +38,7 @@ from ratelake.llm.blocks import (
 )
 from ratelake.llm.corpus import ids_and_texts, settle, with_names_of, with_safe_names
 from ratelake.llm.suffix_sort import Q, qgrams, repeated_windows
+from ratelake.llm.tasks import map_slices, tasks_for
 
 MIN_BYTES = 200
 SHARD_BYTES = 1 << 20
@@ -54,6 +57,7 @@ def find_repeats(
     may repeat within its own document or overlap its copy; none crosses documents. A null text is empty, and one
     shorter than ``min_bytes`` stays whole. Rows with a null or repeated id are documents like any other, so
     repeated rows are copies of each other. The block and shard sizes bound memory and do not affect the result.
+    A very long text stays whole in its block, and its snippets are sorted across the cluster like any others.
     """
 
     def describe(rows: pa.RecordBatch, texts: list[bytes], spans: list[Spans]) -> dict:
@@ -106,8 +110,9 @@ def _with_spans(
     if width < Q:
         raise ValueError(f"min_bytes must be at least {Q}")
     blocks = store_blocks(docs, lambda rows: (rows, len(from_binary(rows["text"])[0])), block_bytes)
-    n_anchors = 2 * total_size(blocks) // (width - _anchor_bytes(width) + 2)
-    anchors = explode_keys(blocks, lambda rows: _anchor_runs(*from_binary(rows["text"]), width)[0], n_anchors)
+    depth = _anchor_bytes(width)
+    n_anchors = 2 * total_size(blocks) // (width - depth + 2)
+    anchors = explode_keys(blocks, lambda rows: _anchor_runs(*from_binary(rows["text"]), width, depth)[0], n_anchors)
     counts = join_counts(anchors, count_keys(anchors, min_total=2))
     cut = partial(_cut_snippets, width)
     snippets = map_blocks(blocks, counts, cut, "block long, anchor long, snippet binary, starts array<long>")
@@ -115,7 +120,8 @@ def _with_spans(
     # Every window of a snippet counts as repeated unless it is found unique. A unique window has a single place,
     # which travels with it, so no verdict has to be joined back to the many copies of a snippet.
     suspects = snippets.select("block", F.explode("starts").alias("start"), "n_windows", F.lit(1).alias("sign"))
-    cleared = settle(_unique_windows(snippets, width, shard_bytes), "unique-windows").withColumn("sign", F.lit(-1))
+    unique = reduce(DataFrame.union, _unique_windows(snippets, width, shard_bytes))
+    cleared = settle(unique, "unique-windows").withColumn("sign", F.lit(-1))
 
     def visit(_block: int, rows: pa.RecordBatch, runs: pa.Table) -> dict:
         data, bounds = from_binary(rows["text"])
@@ -130,15 +136,16 @@ def _anchor_bytes(width: int) -> int:
     return max(Q, 1 << ((width // 3).bit_length() - 1))
 
 
-def _lowest_substrings(data: bytes, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """For every window of ``data``, the place of its anchor, the leftmost on a tie; and the hashes by place."""
+def _lowest_substrings(data: bytes, width: int, depth: int) -> tuple[np.ndarray, np.ndarray]:
+    """For every window, the place of its anchor of ``depth`` bytes, the leftmost on a tie; and bucket ids by place."""
     hashes, covered = qgrams(data)[: len(data) - Q + 1], Q
-    while covered < _anchor_bytes(width):
-        hashes = hashes[:-covered] * GOLDEN_GAMMA + hashes[covered:]
+    while covered < depth:
+        later = min(covered, depth - covered)
+        hashes = hashes[:-later] * GOLDEN_GAMMA + hashes[later:]
         hashes ^= hashes >> 29
-        covered *= 2
+        covered += later
     hashes *= GOLDEN_GAMMA
-    place_mask = np.uint64((1 << len(data).bit_length()) - 1)
+    place_mask = np.uint64((1 << (_WINDOWS_PER_STEP + width).bit_length()) - 1)
     lowest = hashes & ~place_mask | np.arange(len(hashes), dtype=np.uint64)
     compared, n_choices = 1, width - covered + 1
     while compared < n_choices:
@@ -148,14 +155,14 @@ def _lowest_substrings(data: bytes, width: int) -> tuple[np.ndarray, np.ndarray]
     return (lowest & place_mask).view(np.int64), hashes
 
 
-def _anchor_runs(data: bytes, bounds: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _anchor_runs(data: bytes, bounds: np.ndarray, width: int, depth: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Each occurrence of an anchor: its hash, and the start and stop of the run of windows that choose it."""
     is_start = _window_starts(bounds, width)
     firsts, places, anchors = [], [], []
     for first in range(0, len(data), _WINDOWS_PER_STEP):
         wanted = is_start[first : first + _WINDOWS_PER_STEP]
         n_bytes = len(wanted) + width - 1
-        lowest, hashes = _lowest_substrings(data[first : first + n_bytes].ljust(n_bytes), width)
+        lowest, hashes = _lowest_substrings(data[first : first + n_bytes].ljust(n_bytes), width, depth)
         place = np.where(wanted, lowest + first, -1)
         opens = np.flatnonzero(changes(place))
         firsts.append(opens + first)
@@ -179,14 +186,11 @@ def _window_starts(bounds: np.ndarray, width: int) -> np.ndarray:
 def _cut_snippets(width: int, block: int, rows: pa.RecordBatch, counts: pa.Table) -> dict:
     """The block's distinct snippets whose anchor occurs more than once, each with the places where it starts."""
     data, bounds = from_binary(rows["text"])
-    anchors, starts, stops = _anchor_runs(data, bounds, width)
-    recurs = totals_for(anchors, counts) > 1
-    anchors, starts, stops = anchors[recurs].view(np.int64), starts[recurs], stops[recurs]
-    # Periodic text has the same anchor every few bytes. Such runs are joined, up to about a window's length.
-    opens = changes(anchors) | changes(starts // width) | (starts != np.roll(stops, 1))
+    runs = _anchor_runs(data, bounds, width, _anchor_bytes(width))
+    recurs = totals_for(runs[0], counts) > 1
     places: dict[tuple[int, bytes], list[int]] = {}
-    for anchor, start, stop in zip(anchors[opens].tolist(), starts[opens].tolist(), stops[np.roll(opens, -1)].tolist()):
-        places.setdefault((anchor, data[start : stop + width - 1]), []).append(start)
+    for anchor, start, snippet in zip(*_snippets(data, width, *(values[recurs] for values in runs))):
+        places.setdefault((anchor, snippet), []).append(start)
     return {
         "block": np.full(len(places), block),
         "anchor": pa.array([anchor for anchor, _ in places], pa.int64()),
@@ -195,27 +199,59 @@ def _cut_snippets(width: int, block: int, rows: pa.RecordBatch, counts: pa.Table
     }
 
 
-def _unique_windows(snippets: DataFrame, width: int, shard_bytes: int) -> DataFrame:
-    """The runs of windows, as ``block``, ``start`` and ``n_windows``, that occur once among all snippets."""
-    distinct = snippets.groupBy("anchor", "snippet").agg(
-        (F.sum(F.size("starts")) == 1).alias("is_single"),
-        F.min("block").alias("block"),
-        F.min(F.col("starts")[0]).alias("start"),
-    )
-    distinct = settle(distinct.withColumn("n_bytes", F.length("snippet")), "distinct-snippets")
-    anchors = distinct.groupBy("anchor").agg(F.sum("n_bytes").alias("load"), F.bool_or("is_single").alias("is_open"))
-    anchors = settle(anchors.where("is_open"), "open-anchors")
-    fitting, crowded = anchors.where(F.col("load") <= shard_bytes), anchors.where(F.col("load") > shard_bytes)
-    n_shards = (fitting.select(F.sum("load")).first()[0] or 0) // shard_bytes + 1
-    by_suffix_array = (
-        distinct.join(fitting, "anchor", "left_semi")
-        .withColumn("shard", F.pmod("anchor", F.lit(n_shards)))
-        .groupBy("shard")
-        .applyInArrow(lambda shard: _unique_in_shard(shard, width), "block long, start long, n_windows long")
-    )
-    if crowded.isEmpty():
-        return by_suffix_array
-    return by_suffix_array.union(_unique_by_digest(distinct.join(crowded, "anchor", "left_semi"), width))
+def _snippets(
+    data: bytes, width: int, anchors: np.ndarray, starts: np.ndarray, stops: np.ndarray
+) -> tuple[list[int], list[int], list[bytes]]:
+    # Periodic text has the same anchor every few bytes. Such runs are joined, up to about a window's length.
+    opens = changes(anchors) | changes(starts // width) | (starts != np.roll(stops, 1))
+    starts, stops = starts[opens].tolist(), (stops[np.roll(opens, -1)] + width - 1).tolist()
+    return anchors[opens].view(np.int64).tolist(), starts, [data[start:stop] for start, stop in zip(starts, stops)]
+
+
+def _refine_snippets(width: int, depth: int, rows: pa.RecordBatch) -> dict:
+    """Cut the snippets of crowded buckets again, by anchors of a greater ``depth``."""
+    data, bounds = from_binary(rows["text"])
+    anchors, starts, snippets = _snippets(data, width, *_anchor_runs(data, bounds, width, depth))
+    owners = np.searchsorted(bounds, starts, "right") - 1
+    return {
+        "anchor": pa.array(anchors, pa.int64()),
+        "snippet": snippets,
+        "is_single": rows["is_single"].take(owners),
+        "block": rows["block"].take(owners),
+        "start": rows["start"].to_numpy()[owners] + starts - bounds[owners],
+    }
+
+
+def _unique_windows(snippets: DataFrame, width: int, shard_bytes: int) -> Iterator[DataFrame]:
+    """Depth by depth, the runs of windows that occur once among all snippets: ``block``, ``start``, ``n_windows``."""
+    spark, depth = snippets.sparkSession, _anchor_bytes(width)
+    snippets = snippets.withColumns({"is_single": F.size("starts") == 1, "start": F.col("starts")[0]})
+    while True:
+        distinct = snippets.groupBy("anchor", "snippet").agg(
+            ((F.count("*") == 1) & F.bool_and("is_single")).alias("is_single"),
+            F.min("block").alias("block"),
+            F.min("start").alias("start"),
+        )
+        distinct = settle(distinct.withColumn("n_bytes", F.length("snippet")), "distinct-snippets")
+        loads = distinct.groupBy("anchor").agg(F.sum("n_bytes").alias("load"), F.bool_or("is_single").alias("is_open"))
+        fits = (F.col("load") <= shard_bytes) | F.lit(depth == width)
+        buckets = settle(loads.where("is_open").withColumn("fits", fits), "open-buckets")
+        n_shards = {fit: load // shard_bytes + 1 for fit, load in buckets.groupBy("fits").sum("load").collect()}
+        yield (
+            distinct.join(buckets.where("fits"), "anchor", "left_semi")
+            .withColumn("shard", F.pmod("anchor", F.lit(n_shards.get(True, 1))))
+            .repartition(tasks_for(spark, n_shards.get(True, 1) * shard_bytes // SHARD_BYTES), "shard")
+            .groupBy("shard")
+            .applyInArrow(lambda shard: _unique_in_shard(shard, width), "block long, start long, n_windows long")
+        )
+        if False not in n_shards:
+            return
+        depth = min(depth + _anchor_bytes(width), width)
+        crowded = distinct.join(settle(buckets.where("NOT fits"), "crowded-buckets"), "anchor", "left_semi")
+        crowded = crowded.repartition(tasks_for(spark, n_shards[False] * shard_bytes // SHARD_BYTES), "snippet")
+        schema = "anchor long, snippet binary, is_single boolean, block long, start long"
+        refine = partial(_refine_snippets, width, depth)
+        snippets = map_slices(crowded.withColumnRenamed("snippet", "text"), refine, schema)
 
 
 def _unique_in_shard(shard: pa.Table, width: int) -> pa.Table:
@@ -228,22 +264,6 @@ def _unique_in_shard(shard: pa.Table, width: int) -> pa.Table:
     return pa.table({"block": shard["block"].take(owners), "start": in_block, "n_windows": stops - starts})
 
 
-def _unique_by_digest(snippets: DataFrame, width: int) -> DataFrame:
-    offsets = F.explode(F.sequence(F.lit(0), F.col("n_bytes") - width))
-    digest = F.unhex(F.sha2(F.substring("snippet", F.col("offset") + 1, width), 256))
-    windows = (
-        snippets.repartition("snippet")
-        .withColumn("offset", offsets)
-        .groupBy(digest)
-        .agg(
-            ((F.count("*") == 1) & F.bool_and("is_single")).alias("is_unique"),
-            F.min("block").alias("block"),
-            F.min(F.col("start") + F.col("offset")).alias("start"),
-        )
-    )
-    return windows.where("is_unique").select("block", "start", F.lit(1).cast("long").alias("n_windows"))
-
-
 def _spans_by_document(runs: pa.Table, bounds: np.ndarray, width: int) -> list[Spans]:
     """Add up a block's signed runs of windows, and merge the bytes that the remaining windows cover."""
     firsts, signs = runs["start"].to_numpy(), runs["sign"].to_numpy().astype(np.int8)

@@ -22,6 +22,9 @@ SLICE_BYTES = 2 << 20
 # Every row counts as this much text at least, so that a slice of empty texts is bounded too.
 _ROW_BYTES = 64
 _BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_UNITS_PER_TASK = 4
+# A corpus too large for this many tasks gives each of them more to work through.
+MAX_TASKS = 1 << 17
 _stage_caches = []
 
 
@@ -61,6 +64,11 @@ def ship_package(spark: SparkSession) -> None:
     spark.sparkContext.addPyFile(path)
 
 
+def tasks_for(spark: SparkSession, n_units: int) -> int:
+    """The partitions for a shuffle of blocks or shards: a few of them each, so that no task grows with the corpus."""
+    return min(max(n_units // _UNITS_PER_TASK, spark.sparkContext.defaultParallelism), MAX_TASKS)
+
+
 def text_slices(batches: Iterable[pa.RecordBatch], max_bytes: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Regroup rows, in order, so that a slice ends with the row that brings its ``text`` to ``max_bytes``."""
     held, room = [], max_bytes

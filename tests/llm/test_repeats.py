@@ -5,7 +5,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from ratelake.llm import queries, suffix_sort
+from ratelake.llm import queries, repeats, suffix_sort
 from ratelake.llm.repeats import cut_repeats, find_repeats
 from tests.llm import brute_force
 from tests.llm.corpora import ODD_DOCUMENTS, bag, prose
@@ -50,6 +50,17 @@ def test_dense_repeats_whether_or_not_an_anchor_fits_a_shard(table_of, width, sh
     assert bag(found) == bag(brute_force.repeats(documents, width))
 
 
+def test_a_footer_in_ever_different_surroundings_is_refined_into_small_shards(table_of, monkeypatch):
+    def bounded(shard, width):
+        assert shard["snippet"].nbytes < 30_000
+        return sort_shard(shard, width)
+
+    sort_shard = repeats._unique_in_shard
+    monkeypatch.setattr(repeats, "_unique_in_shard", bounded)
+    documents = [(n, f"{prose(n + 1, 30)} {prose(0, 35)} {prose(n + 1000, 30)}") for n in range(400)]
+    assert bag(find_repeats(table_of(documents), shard_bytes=5000)) == bag(brute_force.repeats(documents))
+
+
 def test_cutting_keeps_whole_characters_and_other_columns(table_of, odd_docs):
     passage = prose(9, 60)
     # The two accented letters have their first byte in common, so the repeat ends inside them.
