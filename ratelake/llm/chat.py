@@ -1,5 +1,6 @@
 """Training samples from multi-party dialogues, by letting each participant in turn be the assistant."""
 
+import json
 from dataclasses import dataclass
 
 import numpy as np
@@ -10,11 +11,15 @@ from pyspark.sql.types import StructType
 
 from ratelake.llm.arrays import as_lists, bounds_of
 from ratelake.llm.corpus import settle, with_safe_names
+from ratelake.llm.ordering import with_positions
 from ratelake.llm.tasks import map_slices
 from ratelake.llm.tokens import encoder_for, read_tokenizer
 
 SYSTEM = "system"
 UNKNOWN_SPEAKER = "unknown"
+PART_BYTES = 128 << 10
+# What a turn counts for in a part beside its role and text, so that a part of empty turns is bounded too.
+TURN_OVERHEAD = 64
 _TURN_ORDER = ["no_turn", "turn", "role", "text_hash"]
 
 
@@ -32,18 +37,20 @@ class ChatTemplate:
         return text
 
 
-def rotate_perspectives(turns: DataFrame, template: ChatTemplate = ChatTemplate(), max_turns: int = 512) -> DataFrame:
-    """Render every dialogue once per participant: ``conv_id``, ``part``, ``speaker``, ``n_turns``, ``text``, spans.
+def rotate_perspectives(
+    turns: DataFrame, template: ChatTemplate = ChatTemplate(), part_bytes: int = PART_BYTES
+) -> DataFrame:
+    """Render every dialogue once per participant.
 
     ``turns`` has ``conv_id``, ``turn``, ``role`` and ``text``; other columns are ignored. Every role but ``system``
     is a participant. In a speaker's sample that speaker's turns have the role ``assistant``, system turns stay as
-    they are, and the others become ``user name=<role>``. ``loss_spans`` are the character ranges ``(start, stop)``
-    to train on: the speaker's own texts with their end markers.
+    they are, and the others become ``user name=<role>``, percent-encoded unless the role is a plain word.
+    The result has ``conv_id``, ``speaker``, ``part``, ``n_parts``, ``n_turns``, ``text`` and ``loss_spans``, the
+    character ranges ``(start, stop)`` to train on: the speaker's own texts with their end markers.
 
-    A sample beyond ``max_turns`` is stored in consecutive parts, numbered from 0, which bound the size of a row. Every
-    participant gets every part, also one in which they are silent, and a speaker's parts in order are exactly the
-    uncut rendering. A part is thus no dialogue of its own: train on it after the earlier ones. Its ``loss_spans``
-    count from the start of its own text.
+    Parts are only a layout that bounds the size of a row. A sample is cut between turns about every ``part_bytes``,
+    so a very long turn stays whole. Every participant gets every part, and :func:`join_parts` gives back exactly
+    the uncut rendering. A part's ``loss_spans`` count from the start of its own text.
 
     A null text is empty, a null role is the speaker ``unknown``, null turn numbers come last, and rows without a
     ``conv_id`` form one conversation. Equal turn numbers are ordered by role and then by a hash of the text, and a
@@ -57,49 +64,42 @@ def rotate_perspectives(turns: DataFrame, template: ChatTemplate = ChatTemplate(
         F.xxhash64("text").alias("text_hash"),
         template.defuse(F.coalesce(F.col("text").cast("string"), F.lit(""))).alias("text"),
     )
+    rows = rows.withColumn("n_bytes", F.octet_length("role").cast("long") + F.octet_length("text") + TURN_OVERHEAD)
+    sizes = rows.groupBy("conversation").agg(F.sum("n_bytes").alias("total"))
+    too_long = settle(sizes.where(F.col("total") > part_bytes), "long-conversations")
+    placed = with_positions(rows.join(too_long, "conversation", "left_semi"), "conversation", _TURN_ORDER, "n_bytes")
+    placed = placed.select(*rows.columns, F.expr(f"position div {part_bytes}").alias("slot"))
+    slotted = placed.unionByName(rows.join(too_long, "conversation", "left_anti").withColumn("slot", F.lit(0)))
     in_order = F.sort_array(F.collect_list(F.struct(*_TURN_ORDER, "text")))
-    too_long = settle(rows.groupBy("conversation").count().where(F.col("count") > max_turns), "long-conversations")
-    parts = _with_parts(rows, too_long, max_turns).groupBy("conversation", "part").agg(in_order.alias("turns"))
-    speakers = _speakers_by_part(rows, too_long, max_turns)
+    parts = slotted.groupBy("conversation", "slot").agg(in_order.alias("turns"))
     rendered = F.transform("turns", lambda turn: _render_turn(turn, F.col("speaker"), template))
     # Both sides grow with the corpus, and a shuffle by part spreads a long conversation over the tasks.
-    samples = parts.join(speakers.hint("merge"), ["conversation", "part"]).withColumn("rendered", rendered)
-    return samples.select(
+    samples = parts.join(_speakers_by_part(rows, placed).hint("merge"), ["conversation", "slot"])
+    return samples.withColumn("rendered", rendered).select(
         "conversation.conv_id",
-        "part",
         "speaker",
-        F.size("rendered").alias("n_turns"),
+        "part",
+        "n_parts",
+        F.size("rendered").cast("long").alias("n_turns"),
         F.array_join("rendered.text", "").alias("text"),
         _loss_spans(F.col("rendered")).alias("loss_spans"),
     )
 
 
-def _speakers_by_part(rows: DataFrame, too_long: DataFrame, max_turns: int) -> DataFrame:
-    """Every participant of a whole conversation, once for each of its parts."""
+def _speakers_by_part(rows: DataFrame, long_turns: DataFrame) -> DataFrame:
+    """Every participant of a whole conversation, once for each ``slot`` of bytes in which one of its turns begins."""
+    whole = Window.partitionBy("conversation")
+    numbers = {"part": F.count("*").over(whole.orderBy("slot")) - 1, "n_parts": F.count("*").over(whole)}
+    slots = settle(long_turns.select("conversation", "slot").distinct().withColumns(numbers), "parts")
     speakers = rows.where(F.col("role") != SYSTEM).select("conversation", F.col("role").alias("speaker")).distinct()
-    last_part = F.floor((F.coalesce("count", F.lit(1)) - 1) / max_turns)
-    part = F.explode(F.sequence(F.lit(0).cast("long"), last_part))
-    return speakers.join(too_long, "conversation", "left").select("conversation", "speaker", part.alias("part"))
-
-
-def _with_parts(rows: DataFrame, too_long: DataFrame, max_turns: int) -> DataFrame:
-    """Number the turns of long conversations across tasks, so that none has to be gathered in one."""
-    order = ["conversation", *_TURN_ORDER]
-    ranged = rows.join(too_long, "conversation", "left_semi").repartitionByRange(*order).sortWithinPartitions(*order)
-    numbers = {"range": F.spark_partition_id(), "number": F.monotonically_increasing_id()}
-    ranged = settle(ranged.withColumns(numbers), "long-turns")
-    runs = ranged.groupBy("conversation", "range").agg(F.count("*").alias("n"), F.min("number").alias("first"))
-    before = F.sum("n").over(Window.partitionBy("conversation").orderBy("range")) - F.col("n")
-    placed = ranged.join(runs.withColumn("before", before), ["conversation", "range"])
-    part = F.floor((F.col("before") + F.col("number") - F.col("first")) / max_turns)
-    whole = rows.join(too_long, "conversation", "left_anti").withColumn("part", F.lit(0).cast("long"))
-    return whole.unionByName(placed.select(*rows.columns, part.alias("part")))
+    return speakers.join(slots, "conversation", "left").fillna({"slot": 0, "part": 0, "n_parts": 1})
 
 
 def _render_turn(turn: Column, speaker: Column, template: ChatTemplate) -> Column:
     """The turn's ``text``, and ``n_trained``, how many characters before its last line feed count for the loss."""
     is_own = turn["role"] == speaker
-    as_user = F.concat(F.lit("user name="), template.defuse(F.regexp_replace(turn["role"], r"(?U)\s", "_")))
+    name = F.when(turn["role"].rlike(r"\A[\p{L}\p{N}_.-]*+\z"), turn["role"]).otherwise(F.url_encode(turn["role"]))
+    as_user = F.concat(F.lit("user name="), template.defuse(name))
     role = F.when(is_own, "assistant").when(turn["role"] == SYSTEM, SYSTEM).otherwise(as_user)
     text = F.concat(F.lit(template.start), role, F.lit("\n"), turn["text"], F.lit(f"{template.end}\n"))
     n_trained = F.when(is_own, F.length(turn["text"]) + len(template.end)).otherwise(0)
@@ -113,17 +113,25 @@ def _loss_spans(rendered: Column) -> Column:
         spans = F.when(turn["n_trained"] > 0, F.array_append(so_far["spans"], span)).otherwise(so_far["spans"])
         return F.struct(length.alias("length"), spans.alias("spans"))
 
-    nothing = F.struct(F.lit(0).alias("length"), F.array().cast("array<struct<start:int,stop:int>>").alias("spans"))
-    return F.aggregate(rendered, nothing, add_turn)["spans"]
+    return F.aggregate(rendered, _no_spans(), add_turn)["spans"]
 
 
-def with_token_masks(samples: DataFrame, tokenizer_path: str) -> DataFrame:
-    """Add ``token_ids`` and ``loss_mask``, a flag per token, to the rows of :func:`rotate_perspectives`.
+def _no_spans() -> Column:
+    return F.struct(F.lit(0).alias("length"), F.array().cast("array<struct<start:int,stop:int>>").alias("spans"))
+
+
+def with_token_masks(samples: DataFrame, tokenizer_path: str, template: ChatTemplate = ChatTemplate()) -> DataFrame:
+    """Add ``token_ids``, ``loss_mask`` with a flag per token, and ``token_offset``, the tokens of the earlier parts.
 
     The text is encoded in stretches that end at the edges of its loss spans, so no token is trained on in part.
+    Of the tokenizer's special strings only the template's markers get their ids. Any other is encoded as the plain
+    text that a speaker typed, so a turn cannot end the document.
     """
-    definition = read_tokenizer(tokenizer_path)
-    samples = samples.drop("token_ids", "loss_mask")
+    settings = json.loads(read_tokenizer(tokenizer_path))
+    for token in settings.get("added_tokens", []):
+        token["special"] &= token["content"] not in (template.start, template.end)
+    definition = json.dumps(settings)
+    samples = samples.drop("token_ids", "loss_mask", "token_offset")
 
     def encode(rows: pa.RecordBatch) -> dict:
         stretches, is_trained, n_stretches = [], [], []
@@ -132,7 +140,7 @@ def with_token_masks(samples: DataFrame, tokenizer_path: str) -> DataFrame:
             stretches += [text[start:stop] for start, stop in zip(edges, edges[1:])]
             is_trained += [False, True] * len(spans) + [False]
             n_stretches.append(len(edges) - 1)
-        ids = encoder_for(definition).encode(pa.array(stretches, pa.large_string()))
+        ids = encoder_for(definition, specials_as_text=True).encode(pa.array(stretches, pa.large_string()))
         bounds = ids.bounds[bounds_of(n_stretches)]
         return {
             **dict(zip(rows.column_names, rows.columns)),
@@ -141,4 +149,33 @@ def with_token_masks(samples: DataFrame, tokenizer_path: str) -> DataFrame:
         }
 
     added = StructType.fromDDL("token_ids array<int>, loss_mask array<boolean>")
-    return map_slices(samples, encode, StructType(samples.schema.fields + added.fields))
+    schema = StructType(samples.schema.fields + added.fields)
+    whole = map_slices(samples.where("n_parts = 1"), encode, schema).withColumn("token_offset", F.lit(0).cast("long"))
+    cut = map_slices(samples.where("n_parts > 1"), encode, schema)
+    cut = settle(cut.withColumn("sample", F.struct("conv_id", "speaker")), "encoded-parts")
+    n_tokens = F.col("n_tokens")
+    before = F.sum(n_tokens).over(Window.partitionBy("sample").orderBy("part")) - n_tokens
+    offsets = cut.select("sample", "part", F.size("token_ids").alias("n_tokens")).withColumn("token_offset", before)
+    return whole.union(cut.join(offsets, ["sample", "part"]).select(whole.columns))
+
+
+def join_parts(samples: DataFrame) -> DataFrame:
+    """One row per conversation and speaker, with or without token masks. Each sample must then fit in a row."""
+
+    def add_spans(so_far: Column, part: Column) -> Column:
+        def shifted(span: Column) -> Column:
+            return F.struct(*[(span[edge] + so_far["length"]).alias(edge) for edge in ("start", "stop")])
+
+        spans = F.concat(so_far["spans"], F.transform(part["loss_spans"], shifted))
+        return F.struct((so_far["length"] + F.length(part["text"])).alias("length"), spans.alias("spans"))
+
+    lists = [name for name in ("token_ids", "loss_mask") if name in samples.columns]
+    in_order = F.sort_array(F.collect_list(F.struct("part", "text", "loss_spans", *lists)))
+    return samples.groupBy("conv_id", "speaker").agg(F.sum("n_turns").alias("n_turns"), in_order.alias("parts")).select(
+        "conv_id",
+        "speaker",
+        "n_turns",
+        F.concat_ws("", "parts.text").alias("text"),
+        F.aggregate("parts", _no_spans(), add_spans)["spans"].alias("loss_spans"),
+        *[F.flatten(f"parts.{name}").alias(name) for name in lists],
+    )

@@ -6,16 +6,20 @@ from pyspark.sql import functions as F
 from ratelake.llm.corpus import settle
 
 
-def with_positions(rows: DataFrame, group: str, order: list[Column | str]) -> DataFrame:
+def with_positions(rows: DataFrame, group: str, order: list[Column | str], size: str | None = None) -> DataFrame:
     """Add each row's ``position`` in the ``order`` of its ``group``, from 0, and the ``group_size``.
 
-    The rows are sorted across the cluster and numbered within each range. Only a group's counts, one per range,
-    meet in one task. The group must not be null, but it may be a struct of nulls.
+    A row takes one position, or as many as its column ``size`` says. The rows are sorted across the cluster and
+    numbered within each range. Only a group's totals, one per range, meet in one task. The group must not be null,
+    but it may be a struct of nulls.
     """
     ranged = rows.repartitionByRange(group, *order).sortWithinPartitions(group, *order)
     numbers = {"range": F.spark_partition_id(), "number": F.monotonically_increasing_id()}
     ranged = settle(ranged.withColumns(numbers), "ranges")
-    runs = ranged.groupBy(group, "range").agg(F.count("*").alias("n"), F.min("number").alias("first"))
+    if size:
+        so_far = F.sum(size).over(Window.partitionBy("range").orderBy("number"))
+        ranged = ranged.withColumn("number", so_far - F.col(size))
+    runs = ranged.groupBy(group, "range").agg(F.sum(size or F.lit(1)).alias("n"), F.min("number").alias("first"))
     whole_group = Window.partitionBy(group)
     shift = F.sum("n").over(whole_group.orderBy("range")) - F.col("n") - F.col("first")
     shifts = runs.select(group, "range", shift.alias("shift"), F.sum("n").over(whole_group).alias("group_size"))

@@ -62,10 +62,11 @@ class Encoder:
     Other tokenizers get whole texts.
     """
 
-    def __init__(self, definition: str):
+    def __init__(self, definition: str, specials_as_text: bool = False):
         # Spark gives a task one core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_str(definition)
+        self.tokenizer.encode_special_tokens = specials_as_text
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self._memo = WordMemo(self._encode_words) if _works_word_by_word(json.loads(definition)) else None
@@ -113,9 +114,9 @@ class Encoder:
 
 
 @kept_for_stage
-def encoder_for(definition: str) -> Encoder:
+def encoder_for(definition: str, specials_as_text: bool = False) -> Encoder:
     """One encoder per worker process, so that its memory of words serves later tasks too."""
-    return Encoder(definition)
+    return Encoder(definition, specials_as_text)
 
 
 def _works_word_by_word(settings: dict) -> bool:

@@ -1,3 +1,4 @@
+import re
 from collections import defaultdict
 from itertools import chain, pairwise
 
@@ -5,7 +6,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from ratelake.llm import queries
-from ratelake.llm.chat import rotate_perspectives, with_token_masks
+from ratelake.llm.chat import PART_BYTES, TURN_OVERHEAD, join_parts, rotate_perspectives, with_token_masks
 from tests.llm.corpora import bag, prose, with_clashing_columns
 
 TURNS = "conv_id long, turn long, role string, text string"
@@ -23,21 +24,24 @@ def render(turns, speaker):
     return rendered, spans
 
 
-def expected_samples(ordered_rows, max_turns=512):
+def expected_samples(ordered_rows, part_bytes=PART_BYTES):
     conversations = defaultdict(list)
     for conv_id, _, role, text in ordered_rows:
         conversations[conv_id].append((role or "unknown", text or ""))
     for conv_id, turns in conversations.items():
-        for part, first in enumerate(range(0, len(turns), max_turns)):
-            some = turns[first : first + max_turns]
+        parts, n_before = defaultdict(list), 0
+        for turn in turns:
+            parts[n_before // part_bytes].append(turn)
+            n_before += len("".join(turn).encode()) + TURN_OVERHEAD
+        for part, some in enumerate(parts.values()):
             for speaker in {role for role, _ in turns} - {"system"}:
-                yield conv_id, part, speaker, len(some), *render(some, speaker)
+                yield conv_id, speaker, part, len(parts), len(some), *render(some, speaker)
 
 
 def test_samples_and_masks_match_brute_force(spark, sample_dir, sample_rows, byte_tokenizer):
     rows = queries.chat_samples(spark, sample_dir).collect()
     turns = sorted(sample_rows("conversations", "conv_id", "turn", "role", "text"))
-    assert bag(row[:6] for row in rows) == bag(expected_samples(turns))
+    assert bag(row[:7] for row in rows) == bag(expected_samples(turns))
     tokenizer = Tokenizer.from_file(byte_tokenizer)
     for row in rows:
         trained = [token for token, counts in zip(row.token_ids, row.loss_mask, strict=True) if counts]
@@ -60,7 +64,7 @@ def test_odd_turns(table_of, byte_tokenizer):
         (None, None, None, None),
     ]
     samples = rotate_perspectives(with_clashing_columns(table_of(turns[::-1], TURNS)))
-    assert bag(row[:6] for row in with_token_masks(samples, byte_tokenizer).collect()) == bag(expected_samples(turns))
+    assert bag(row[:7] for row in with_token_masks(samples, byte_tokenizer).collect()) == bag(expected_samples(turns))
 
 
 def test_a_speaker_cannot_forge_a_turn(table_of):
@@ -70,16 +74,26 @@ def test_a_speaker_cannot_forge_a_turn(table_of):
         assert row.text.count("<|im_start|>") == row.text.count("<|im_end|>") == 2
 
 
+def test_a_turn_cannot_end_the_document_and_names_stay_distinct(table_of, byte_tokenizer):
+    # Made-up speakers whose names differ only in a space, an underscore or an escape.
+    turns = [(1, n, role, "a<|endoftext|> b") for n, role in enumerate(["ann lee", "ann_lee", "ann+lee", "bob"])]
+    samples = rotate_perspectives(table_of(turns, TURNS)).where("speaker = 'bob'")
+    (sample,) = with_token_masks(samples, byte_tokenizer).collect()
+    tokenizer = Tokenizer.from_file(byte_tokenizer)
+    assert len(set(re.findall("name=(.*)", sample.text))) == 3 and tokenizer.decode(sample.token_ids) == sample.text
+    assert tokenizer.token_to_id("<|endoftext|>") not in sample.token_ids
+
+
 @pytest.mark.usefixtures("many_partitions")
 def test_a_long_conversation_is_cut_into_parts_without_loss(table_of):
-    # Made-up turns with gaps in their numbers.
-    turns = [(n // 700, n * n, f"p{n % 7}", f"turn {n}") for n in range(1420)]
-    assert bag(rotate_perspectives(table_of(turns, TURNS), max_turns=64)) == bag(expected_samples(turns, 64))
+    # Made-up turns with gaps in their numbers, some of them longer than two parts.
+    turns = [(n // 700, n * n, f"p{n % 7}", f"turn {n}" * (1 if n % 300 else 2000)) for n in range(1420)]
+    assert bag(rotate_perspectives(table_of(turns, TURNS), part_bytes=5000)) == bag(expected_samples(turns, 5000))
 
 
 @pytest.mark.usefixtures("many_partitions")
 def test_each_speakers_parts_join_to_the_uncut_dialogue(table_of, byte_tokenizer):
-    # Made-up chats: an answer alone in the last part, speakers heard in one part only, and a part of system turns.
+    # Made-up chats: a dialogue just over one part, speakers heard in one part only, and a part of system turns.
     roles = {
         1: ["system", *["user", "assistant"] * 256],
         2: ["early", *["ann", "bob"] * 600, "late"],
@@ -87,23 +101,20 @@ def test_each_speakers_parts_join_to_the_uncut_dialogue(table_of, byte_tokenizer
     }
     chats = {conv_id: [(role, f"turn {n} é") for n, role in enumerate(some)] for conv_id, some in roles.items()}
     turns = table_of([(conv_id, n, *turn) for conv_id, chat in chats.items() for n, turn in enumerate(chat)], TURNS)
-    samples = defaultdict(list)
-    for row in sorted(with_token_masks(rotate_perspectives(turns), byte_tokenizer).collect(), key=lambda row: row.part):
-        samples[row.conv_id, row.speaker].append(row)
+    parts = with_token_masks(rotate_perspectives(turns, part_bytes=40_000), byte_tokenizer)
+    samples = {(row.conv_id, row.speaker): row for row in join_parts(parts).collect()}
     assert set(samples) == {(conv_id, role) for conv_id, some in roles.items() for role in some if role != "system"}
     tokenizer = Tokenizer.from_file(byte_tokenizer)
-    for (conv_id, speaker), parts in samples.items():
-        text, spans = "", []
-        for part in parts:
-            spans += [(len(text) + start, len(text) + stop) for start, stop in part.loss_spans]
-            text += part.text
-        assert sum(part.n_turns for part in parts) == len(chats[conv_id])
-        assert max(part.n_turns for part in parts) <= 512
-        assert (text, spans) == render(chats[conv_id], speaker)
+    for (conv_id, speaker), sample in samples.items():
+        text, spans = render(chats[conv_id], speaker)
+        assert (sample.n_turns, sample.text, sample.loss_spans) == (len(chats[conv_id]), text, spans)
         stretches = [text[start:stop] for start, stop in pairwise([0, *chain(*spans), len(text)])]
         encoded = tokenizer.encode_batch(stretches, add_special_tokens=False)
         uncut = [(token, n % 2 == 1) for n, stretch in enumerate(encoded) for token in stretch.ids]
-        assert [pair for part in parts for pair in zip(part.token_ids, part.loss_mask, strict=True)] == uncut
+        assert list(zip(sample.token_ids, sample.loss_mask, strict=True)) == uncut
+    for part in parts.collect():
+        from_offset = samples[part.conv_id, part.speaker].token_ids[part.token_offset :]
+        assert part.n_parts > 1 and len(part.text) < 40_000 and from_offset[: len(part.token_ids)] == part.token_ids
 
 
 def test_empty_table(table_of, byte_tokenizer):
