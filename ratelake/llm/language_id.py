@@ -18,14 +18,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratelake.llm.arrays import as_lists, from_binary, from_lists, owners_of
-from ratelake.llm.corpus import ids_and_texts, settle
+from ratelake.llm.corpus import ids_and_texts, settle, with_safe_names
 from ratelake.llm.lattice import Lattice, PieceTrie, read_pieces
 from ratelake.llm.tasks import SLICE_BYTES, kept_for_stage, map_slices, text_slices
 from ratelake.llm.words import LETTERS, WordMemo, split_words
 
 UNDETERMINED = "und"
-# The model has a number per language and piece, and every worker gets a copy.
-MAX_LANGUAGES = 512
 # Each language takes this share of its probabilities from all languages together, so that none is zero.
 _POOLED_SHARE = 0.01
 _LATTICE_BYTES = 1 << 20
@@ -45,22 +43,29 @@ class LanguageModel:
 
 
 def fit_language_model(
-    labelled: DataFrame, vocabulary_path: str, bytes_per_language: int = 8 << 20, n_steps: int = 3
+    labelled: DataFrame,
+    vocabulary_path: str,
+    bytes_per_language: int = 8 << 20,
+    n_steps: int = 3,
+    max_languages: int = 512,
 ) -> LanguageModel:
     """Learn from the columns ``text`` and ``lang``, ignoring rows in which either is null or the text is empty.
 
     The fit uses a bounded sample: the distinct texts of a language are drawn by their hash, about
     ``bytes_per_language`` of them, or all if there are fewer. Priors come from all rows. Without any usable row the
-    model knows no language.
+    model knows no language. A very long text that is drawn is used whole.
+
+    Every worker holds the model, at eight bytes per language and piece. ``max_languages`` bounds that memory: with
+    more languages the fit fails and says so, and never leaves one out.
     """
     pieces = read_pieces(vocabulary_path)
-    rows = labelled.select(F.col("lang").cast("string"), F.col("text").cast("string"))
+    rows = with_safe_names(labelled, ("lang", "text")).select([F.col(name).cast("string") for name in ("lang", "text")])
     rows = rows.where(F.isnotnull("lang") & (F.col("text") != ""))
     lot = F.xxhash64("text") / 2.0**64 + 0.5
     sizes = rows.groupBy("lang").agg(F.count("*"), F.sum(F.octet_length("text")), F.min(lot))
-    sizes = sizes.orderBy("lang").take(MAX_LANGUAGES + 1)
-    if len(sizes) > MAX_LANGUAGES:
-        raise ValueError(f"lang has more than {MAX_LANGUAGES} values")
+    sizes = sizes.orderBy("lang").take(max_languages + 1)
+    if len(sizes) > max_languages:
+        raise ValueError(f"lang has more than {max_languages} values; raise max_languages if workers have the memory")
     if not sizes:
         return LanguageModel((), (), pieces, b"")
     languages, n_rows, n_bytes, lowest_lots = zip(*sizes)
@@ -78,7 +83,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """For every row: ``doc_id``, the likeliest language ``lang_pred`` of its whole text, and its posterior ``score``.
 
     A null text, one without a letter, and any text under a model that knows no language get ``und`` and 0. A tie
-    goes to the language that sorts first. Only the text is used, so repeated rows get the same answer.
+    goes to the language that sorts first. Only the text is used, so repeated rows get the same answer. A very long
+    text or word is scored whole, in time and memory in proportion to its length.
     """
     texts = ids_and_texts(docs)
     if not model.languages:

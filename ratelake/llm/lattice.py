@@ -47,32 +47,39 @@ class PieceTrie:
 
 
 class Lattice:
-    """The pieces within some non-empty words, as edges between byte positions. Each path is one segmentation."""
+    """The pieces within some non-empty words, as edges between byte positions. Each path is one segmentation.
+
+    Every path passes a position that no piece spans. The *stretches* between such positions are therefore summed
+    side by side, so even a very long word takes only as many steps as its longest stretch.
+    """
 
     def __init__(self, trie: PieceTrie, data: bytes, bounds: np.ndarray):
         starts, stops, self.pieces = trie.matches(data, bounds)
         self.words = owners_of(bounds)[starts]
-        # A word of n bytes has n + 1 nodes of its own.
-        self._sources, self._targets = starts + self.words, stops + self.words
-        numbers = np.arange(len(bounds) - 1)
-        self._firsts, self._lasts = bounds[:-1] + numbers, bounds[1:] + numbers
+        n_spanning = np.cumsum(np.bincount(starts + 1, minlength=len(data) + 1) - np.bincount(stops))
+        cuts = np.flatnonzero(n_spanning == 0)
+        self._stretches, self._word_starts = owners_of(cuts)[starts], np.searchsorted(cuts, bounds[:-1])
+        # A stretch of n bytes has n + 1 nodes of its own.
+        self._sources, self._targets = starts + self._stretches, stops + self._stretches
+        numbers = np.arange(len(cuts) - 1)
+        self._firsts, self._lasts = cuts[:-1] + numbers, cuts[1:] + numbers
         self._n_nodes = len(data) + len(numbers)
 
     def log_likelihoods(self, edge_scores: np.ndarray) -> np.ndarray:
         """Per word, the log of the summed probability of its paths. Edge scores may have a column per model."""
-        return self._forward(edge_scores)[self._lasts]
+        return np.add.reduceat(self._forward(edge_scores)[self._lasts], self._word_starts)
 
     def edge_posteriors(self, edge_scores: np.ndarray) -> np.ndarray:
         """The probability that each edge is used, given its word."""
-        forward = self._forward(edge_scores)
-        backward = self._sweep(self._targets, self._sources, self._lasts[self.words] - self._sources, edge_scores)
-        return np.exp(forward[self._sources] + edge_scores + backward[self._targets] - forward[self._lasts][self.words])
+        forward, lasts = self._forward(edge_scores), self._lasts[self._stretches]
+        backward = self._sweep(self._targets, self._sources, lasts - self._sources, edge_scores)
+        return np.exp(forward[self._sources] + edge_scores + backward[self._targets] - forward[lasts])
 
     def _forward(self, edge_scores: np.ndarray) -> np.ndarray:
-        return self._sweep(self._sources, self._targets, self._targets - self._firsts[self.words], edge_scores)
+        return self._sweep(self._sources, self._targets, self._targets - self._firsts[self._stretches], edge_scores)
 
     def _sweep(self, origins: np.ndarray, goals: np.ndarray, levels: np.ndarray, scores: np.ndarray) -> np.ndarray:
-        """Sum the paths into each node, taking the nodes of all words that are equally far in together."""
+        """Sum the paths into each node, taking the nodes of all stretches that are equally far in together."""
         totals = np.zeros((self._n_nodes, *scores.shape[1:]))
         order = np.argsort(levels * self._n_nodes + goals)
         for edges in np.split(order, np.flatnonzero(changes(levels[order])))[1:]:

@@ -1,5 +1,7 @@
 import math
+import re
 import zlib
+from collections import Counter
 from functools import cache
 
 import numpy as np
@@ -8,8 +10,8 @@ import pytest
 from ratelake.llm import queries
 from ratelake.llm.arrays import bounds_of
 from ratelake.llm.language_id import fit_language_model, identify_languages
-from ratelake.llm.lattice import Lattice, PieceTrie
-from tests.llm.corpora import ODD_DOCUMENTS, bag, prose
+from ratelake.llm.lattice import Lattice, PieceTrie, read_pieces
+from tests.llm.corpora import ODD_DOCUMENTS, bag, prose, with_clashing_columns
 
 LABELLED = "lang string, text string"
 
@@ -55,10 +57,46 @@ def test_held_out_accuracy(spark, sample_dir, sample_rows):
     assert np.mean([row.lang_pred == truth[row.doc_id] for row in rows if row.held_out]) >= 0.98
 
 
+def test_query_equals_a_fit_that_lists_every_segmentation(spark, tmp_path, sample_rows, vocabulary):
+    def words_of(text):
+        return re.findall(r"[^\x00-\x60\x7B-\x7F]+", text.lower())
+
+    @cache
+    def paths(data):
+        heads = [stop for stop in range(1, len(data) + 1) if data[:stop] in pieces]
+        return [[pieces[data[:stop]], *rest] for stop in heads for rest in paths(data[stop:])] if data else [[]]
+
+    # Short words only, because the segmentations of long ones are too many to list.
+    rows = sample_rows("documents", "doc_id", "lang", "text")[:80]
+    rows = [(n, lang, " ".join([w for w in words_of(text) if len(w) < 6][:4]) + " a") for n, lang, text in rows]
+    learned = [row[1:] for row in rows if zlib.crc32(str(row[0]).encode()) % 4 != 2]
+    pieces, n_rows = {piece: n for n, piece in enumerate(read_pieces(vocabulary))}, Counter(lang for lang, _ in learned)
+    languages = sorted(n_rows)
+    shares = np.full((len(languages), len(pieces)), 1 / len(pieces))
+    for _ in range(3):
+        uses = np.zeros_like(shares)
+        for language, word in ((languages.index(lang), w) for lang, text in set(learned) for w in words_of(text)):
+            weights = [shares[language, path].prod() for path in paths(f" {word}".encode())]
+            for path, weight in zip(paths(f" {word}".encode()), weights):
+                np.add.at(uses[language], path, weight / sum(weights))
+        pooled = uses.sum(axis=0) + 1
+        shares = 0.99 * uses / uses.sum(axis=1, keepdims=True) + 0.01 * pooled / pooled.sum()
+
+    spark.createDataFrame(rows, ["doc_id", "lang", "text"]).write.parquet(str(tmp_path / "documents.parquet"))
+    found = {row.doc_id: row for row in queries.document_languages(spark, str(tmp_path)).collect()}
+    for doc_id, _, text in rows:
+        by_word = [sum(shares[:, path].prod(axis=1) for path in paths(f" {w}".encode())) for w in words_of(text)]
+        joint = np.prod(by_word, axis=0) * [n_rows[lang] for lang in languages]
+        assert found[doc_id][2:] == (languages[joint.argmax()], pytest.approx(joint.max() / joint.sum()))
+
+
 def test_odd_rows_with_a_model_fitted_to_a_small_sample(odd_docs, table_of, vocabulary):
     labelled = [("xx", prose(n, 200)) for n in range(100, 130)] + [("yy", "ab ab ab a aa")] * 3
     labelled += [(None, "one"), ("zz", None), ("zz", ""), ("nn", "123")]
-    model = fit_language_model(table_of(labelled, LABELLED), vocabulary, bytes_per_language=5000)
+    labelled = with_clashing_columns(table_of(labelled, LABELLED))
+    with pytest.raises(ValueError, match="raise max_languages"):
+        fit_language_model(labelled, vocabulary, max_languages=2)
+    model = fit_language_model(labelled, vocabulary, bytes_per_language=5000, max_languages=3)
     assert model.languages == ("nn", "xx", "yy")
     rows = identify_languages(odd_docs, model).collect()
     assert len(rows) == len(ODD_DOCUMENTS) and all(0 <= row.score <= 1 for row in rows)
