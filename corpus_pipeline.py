@@ -2,7 +2,9 @@
 
 Each stage takes a session, the documents that the stage before it kept, and the folder of the stored tables. All
 but the last return rows with the columns that they were given. Null and empty texts leave at the first stage and
-repeated rows at the second; an empty table passes through every stage.
+repeated rows at the second; an empty table passes through every stage. Of copies with the same id, the hash of the
+text decides which stays. Further columns are carried along whatever their names, and every stage takes a very long
+text whole.
 """
 
 from functools import partial
@@ -10,11 +12,11 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratelake.llm.corpus import settled
+from ratelake.llm.corpus import settled, with_safe_names
 from ratelake.llm.decontamination import drop_contaminated
 from ratelake.llm.near_duplicates import drop_near_duplicates
 from ratelake.llm.quality import keep_quality
-from ratelake.llm.queries import describe_pieces, fit_quality_to_labels, pack_for_training
+from ratelake.llm.queries import fit_quality_to_labels, training_sequences
 from ratelake.llm.repeats import cut_repeats
 from ratelake.sources.tables import load_table
 
@@ -34,7 +36,8 @@ def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str)
     rest = cut_repeats(docs)
     if "n_chars" not in docs.columns:
         return rest
-    return rest.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    n_chars = F.length("text").cast(docs.schema["n_chars"].dataType)
+    return with_safe_names(rest, ("text", "n_chars")).withColumn("n_chars", n_chars).toDF(*docs.columns)
 
 
 def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -43,8 +46,8 @@ def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per piece of a document, with its place in a sequence of 2,048 tokens."""
-    return describe_pieces(pack_for_training(docs))
+    """One row per sequence of 2,048 ``input_ids``, with the ``doc_ids`` and lengths of its pieces."""
+    return training_sequences(docs)
 
 
 STAGES = [

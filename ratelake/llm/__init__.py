@@ -2,7 +2,8 @@
 
 They take a DataFrame of documents with an integer ``doc_id`` and a string ``text``. Unless an operator says
 otherwise, a null text is an empty one, every row is a document of its own even if its id is null or repeated,
-an empty table gives an empty result, and other columns have no effect, whatever their names.
+an empty table gives an empty result, and other columns have no effect, whatever their names. A task holds a few
+megabytes of text at a time. A longer text is never cut short: it is held whole, in memory in proportion to its size.
 
 Nothing else in the library imports this package.
 """

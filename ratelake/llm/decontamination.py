@@ -36,7 +36,8 @@ def find_contamination(
     Spans are maximal, ordered ranges ``(start, stop)`` of word numbers from 0. ``item_ids`` lists the items with
     an occurring window once each, sorted as strings; an item without an id makes spans but is not listed. A null
     text has no words. Rows with a null or repeated id are each judged on their own text. An empty benchmark hits
-    nothing, and one beyond ``max_broadcast_bytes`` is looked for in several scans.
+    nothing, and one beyond ``max_broadcast_bytes`` is looked for in several scans. A very long text is scanned whole,
+    within its row.
     """
     texts = ids_and_texts(docs)
     n_words = F.regexp_count(F.coalesce("text", F.lit("")), F.lit(_WORD)).cast("long")

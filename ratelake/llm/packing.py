@@ -8,7 +8,7 @@ mixes their sources, and the pools are packed side by side.
 
 import heapq
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -17,20 +17,23 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ratelake.llm.arrays import as_lists, bounds_of
+from ratelake.llm.arrays import as_lists, bounds_of, changes, from_lists, ranges
 from ratelake.llm.corpus import ids_and_texts
-from ratelake.llm.tasks import map_tasks, text_slices
+from ratelake.llm.tasks import MAX_TASKS, map_tasks, text_slices
 from ratelake.llm.tokens import TokenIds, encoder_for, read_tokenizer
 
 # A layer of width d takes 24 d^2 n operations in its dense parts and 4 d n^2 in attention. This is for d = 2048.
 ATTENTION_WEIGHT = 1 / (6 * 2048)
+POOL_BYTES = 4 << 20
 _POOLS_PER_TASK = 4
-# A corpus too large for this many tasks gives each of them more pools.
-_MAX_TASKS = 1 << 17
 _PIECES = (
     "doc_id long, doc_tokens long, start long, length long, sequence_id long, offset long, cost double, "
     "token_ids array<int>, ids_crc32 long"
 )
+_SEQUENCES = (
+    "sequence_id long, input_ids array<int>, piece_lengths array<long>, n_tokens long, cost double, "
+    "doc_ids array<long>, starts array<long>"
+)
 
 
 class Piece(NamedTuple):
@@ -84,7 +87,7 @@ def pack_documents(
     end_id: int,
     capacity: int = 2048,
     attention_weight: float = ATTENTION_WEIGHT,
-    pool_bytes: int = 4 << 20,
+    pool_bytes: int = POOL_BYTES,
 ) -> DataFrame:
     """One row per piece of a document, with its ``token_ids``, their checksum, its ``cost`` and its place.
 
@@ -92,13 +95,63 @@ def pack_documents(
     id lies in exactly one piece, which begins at ``start`` in its document and at ``offset`` in its sequence.
     Sequences are filled without gaps, and each pool of ``pool_bytes`` of text leaves fewer than ``capacity`` places
     unused. Sequence ids are unique but not consecutive. Rows with a null or repeated id are each packed. The result
-    does not depend on the order or partitioning of the input.
+    does not depend on the order or partitioning of the input. A very long text is encoded whole, and enlarges its pool.
+    """
+    return _pack(docs, tokenizer_path, end_id, capacity, attention_weight, pool_bytes, lambda pieces: pieces, _PIECES)
+
+
+def pack_sequences(
+    docs: DataFrame,
+    tokenizer_path: str,
+    end_id: int,
+    pad_id: int,
+    capacity: int = 2048,
+    attention_weight: float = ATTENTION_WEIGHT,
+    pool_bytes: int = POOL_BYTES,
+) -> DataFrame:
+    """:func:`assemble_sequences` of :func:`pack_documents`, made within each pool, so that no id is shuffled.
+
+    ``doc_ids`` and ``starts`` tell where each of a sequence's pieces comes from.
     """
+
+    def assemble(pieces: pa.RecordBatch) -> pa.RecordBatch:
+        pieces = pieces.sort_by([("sequence_id", "ascending"), ("offset", "ascending")])
+        bounds = np.append(np.flatnonzero(changes(pieces["sequence_id"].to_numpy())), len(pieces))
+        n_tokens, costs = (np.add.reduceat(pieces[name].to_numpy(), bounds[:-1]) for name in ("length", "cost"))
+        padded = bounds_of(np.where(n_tokens & (n_tokens - 1), capacity, n_tokens))
+        ids = np.full(padded[-1], pad_id, np.int32)
+        ids[ranges(padded[:-1], n_tokens)] = from_lists(pieces["token_ids"])[0]
+        return pa.record_batch(
+            {
+                "sequence_id": pieces["sequence_id"].take(bounds[:-1]),
+                "input_ids": as_lists(ids, padded),
+                "piece_lengths": as_lists(pieces["length"], bounds),
+                "n_tokens": n_tokens,
+                "cost": costs,
+                "doc_ids": as_lists(pieces["doc_id"], bounds),
+                "starts": as_lists(pieces["start"], bounds),
+            }
+        )
+
+    return _pack(docs, tokenizer_path, end_id, capacity, attention_weight, pool_bytes, assemble, _SEQUENCES)
+
+
+def _pack(
+    docs: DataFrame,
+    tokenizer_path: str,
+    end_id: int,
+    capacity: int,
+    attention_weight: float,
+    pool_bytes: int,
+    finish: Callable[[pa.RecordBatch], pa.RecordBatch],
+    schema: str,
+) -> DataFrame:
+    """Give ``finish`` the pieces of each pool."""
     definition = read_tokenizer(tokenizer_path)
     texts = ids_and_texts(docs)
     n_bytes = texts.select(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + 1)).first()[0] or 1
     lot = F.xxhash64("doc_id", "text")
-    n_tasks = min(math.ceil(n_bytes / (_POOLS_PER_TASK * pool_bytes)), _MAX_TASKS)
+    n_tasks = min(math.ceil(n_bytes / (_POOLS_PER_TASK * pool_bytes)), MAX_TASKS)
     shuffled = texts.withColumn("lot", lot).repartition(n_tasks, "lot").sortWithinPartitions("lot", "doc_id")
 
     def pack_pools(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -108,7 +161,7 @@ def pack_documents(
             doc_tokens = np.diff(ids.bounds)
             pieces = Piece(*np.array(place_documents(doc_tokens.tolist(), capacity, attention_weight)).T)
             piece_ids = TokenIds(ids.values, bounds_of(pieces.length))
-            yield pa.record_batch(
+            placed = pa.record_batch(
                 {
                     "doc_id": pool["doc_id"].take(pieces.document),
                     "doc_tokens": doc_tokens[pieces.document],
@@ -121,9 +174,10 @@ def pack_documents(
                     "ids_crc32": piece_ids.checksums(),
                 }
             )
+            yield finish(placed)
             first_sequence += pieces.sequence.max() + 1
 
-    return map_tasks(shuffled, pack_pools, _PIECES)
+    return map_tasks(shuffled, pack_pools, schema)
 
 
 def assemble_sequences(pieces: DataFrame, pad_id: int, capacity: int = 2048) -> DataFrame:

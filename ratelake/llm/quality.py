@@ -59,6 +59,7 @@ def judge_quality(docs: DataFrame, log_ratios: np.ndarray, rules: QualityRules =
     ``n_dup_lines`` the lines with a word that equal an earlier line, and ``n_repeat_words`` the words within a
     window that the text has more than once. A null or empty text has all zeros and fails. A score exactly at the
     threshold passes. The verdict depends on the text alone, so repeated rows and null ids need no special care.
+    A very long text is judged whole, by one task, which needs about twelve times its size in memory.
     """
     return _judged(ids_and_texts(docs), ["doc_id"], log_ratios, rules)
 

@@ -136,19 +136,16 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
 
 
-def pack_for_training(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """The pieces, with their ids, of sequences of 2,048 tokens in which id 1 ends each document."""
-    return packing.pack_documents(documents, _tokenizer_file(WORD_TOKENIZER, tokenizer_dir), end_id=1)
-
-
-def describe_pieces(pieces: DataFrame) -> DataFrame:
-    """Where each packed piece lies in its document and in its sequence, with a checksum in place of its ids."""
-    return pieces.select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", "cost")
+def training_sequences(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """Sequences of 2,048 token ids, in which id 1 ends each document and id 0 pads."""
+    return packing.pack_sequences(documents, _tokenizer_file(WORD_TOKENIZER, tokenizer_dir), end_id=1, pad_id=0)
 
 
 def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
-    """Pack all documents into training sequences and describe each piece."""
-    return describe_pieces(pack_for_training(load_table(spark, data_dir, "documents"), tokenizer_dir))
+    """Where each piece of a document lies in its training sequence, with a checksum in place of its ids."""
+    documents = load_table(spark, data_dir, "documents")
+    pieces = packing.pack_documents(documents, _tokenizer_file(WORD_TOKENIZER, tokenizer_dir), end_id=1)
+    return pieces.select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", "cost")
 
 
 def compressed_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:

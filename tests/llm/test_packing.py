@@ -7,7 +7,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from ratelake.llm import queries
-from ratelake.llm.packing import assemble_sequences, pack_documents, place_documents
+from ratelake.llm.packing import assemble_sequences, pack_documents, pack_sequences, place_documents
 from tests.llm import brute_force
 from tests.llm.corpora import ODD_DOCUMENTS, bag
 
@@ -81,6 +81,11 @@ def test_odd_rows_are_packed_alike_however_they_are_partitioned(odd_docs, word_t
         n_pads = 0 if sequence.n_tokens.bit_count() == 1 else 100 - sequence.n_tokens
         assert sequence.input_ids[sum(sequence.piece_lengths) :] == [-1] * n_pads
 
+    direct = pack_sequences(odd_docs, word_tokenizer, 1, -1, capacity=100, pool_bytes=9000).collect()
+    assert bag(row[:4] for row in direct) == bag(row[:4] for row in sequences.values())
+    origins = [(row.sequence_id, *piece) for row in direct for piece in zip(row.doc_ids, row.starts, row.piece_lengths)]
+    assert bag(origins) == bag((row.sequence_id, row.doc_id, row.start, row.length) for row in rows)
+
 
 def test_empty_table(no_docs, word_tokenizer):
     assert assemble_sequences(pack_documents(no_docs, word_tokenizer, 1), 0).isEmpty()

@@ -1,9 +1,9 @@
 import corpus_pipeline
 from ratelake.llm.corpus import settle
 from tests.llm import brute_force
-from tests.llm.corpora import edited, prose
+from tests.llm.corpora import CLASHING_NAMES, edited, prose, with_clashing_columns
 
-SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, key string"
+SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
 CLEAN = {n: prose(n, 150) for n in range(100, 400)}
 PASSAGE, QUESTION = prose(1, 60), prose(2, 15)
 # Made-up documents, each planted for one stage to catch.
@@ -21,7 +21,7 @@ PLANTED = {
 
 
 def write_tables(spark, folder, texts):
-    rows = [(n, text, None, "web", text and len(text), "k") for n, text in texts]
+    rows = [(n, text, None, "web", text and len(text)) for n, text in texts]
     spark.createDataFrame(rows, SCHEMA).write.parquet(f"{folder}/documents.parquet")
     labels = [(n, 1, 0) for n, _ in texts if n in CLEAN]
     spark.createDataFrame(labels, "doc_id long, quality int, toxic int").write.parquet(f"{folder}/labels.parquet")
@@ -40,12 +40,22 @@ def test_each_stage_catches_what_was_planted_for_it(spark, tmp_path, word_tokeni
         {7: None},
     ]
     for (name, apply_stage), effect in zip(corpus_pipeline.STAGES, effects):
-        docs = settle(apply_stage(spark, docs, folder), name)
+        given = with_clashing_columns(docs)
+        kept = apply_stage(spark, given, folder)
+        assert kept.dtypes == given.dtypes
+        stored = settle(kept.toDF(*map(str, range(len(kept.columns)))), name)
+        assert {row[5:] for row in stored.collect()} == {tuple(range(len(CLASHING_NAMES)))}
+        docs = stored.select(stored.columns[:5]).toDF(*original.columns)
         expected = {n: text for n, text in (expected | effect).items() if text is not None}
         assert docs.dtypes == original.dtypes
-        assert set(docs.collect()) == {(n, text, None, "web", len(text), "k") for n, text in expected.items()}
-    lengths = corpus_pipeline.pack_sequences(spark, docs, folder).groupBy("doc_id").sum("length").collect()
-    assert dict(lengths) == {n: len(brute_force.token_ids(word_tokenizer, text)) + 1 for n, text in expected.items()}
+        assert set(docs.collect()) == {(n, text, None, "web", len(text)) for n, text in expected.items()}
+    packed = {}
+    for sequence in corpus_pipeline.pack_sequences(spark, with_clashing_columns(docs), folder).collect():
+        ids = iter(sequence.input_ids)
+        for doc_id, start, length in zip(sequence.doc_ids, sequence.starts, sequence.piece_lengths):
+            packed |= {(doc_id, place): next(ids) for place in range(start, start + length)}
+    encoded = {doc_id: brute_force.token_ids(word_tokenizer, text) + [1] for doc_id, text in expected.items()}
+    assert packed == {(doc_id, place): token for doc_id, ids in encoded.items() for place, token in enumerate(ids)}
 
 
 def test_nothing_left_after_the_first_stage(spark, tmp_path):

@@ -1,7 +1,11 @@
+import re
+
 import numpy as np
 import pytest
+import xxhash
 
 from ratelake.llm import queries
+from ratelake.llm.arrays import chain
 from ratelake.llm.quality import QualityRules, fit_log_ratios, judge_quality, keep_quality, sample_trusted
 from tests.llm import brute_force
 from tests.llm.corpora import ODD_DOCUMENTS, bag
@@ -13,6 +17,28 @@ def expected_measures(documents):
     return bag((doc_id, *brute_force.quality_measures(text)) for doc_id, text in documents)
 
 
+def feature_buckets(text, n_buckets):
+    tokens = re.findall(rb"[A-Za-z0-9\x80-\xff]+|[^A-Za-z0-9\x80-\xff \t-\r]+", text.encode())
+    hashes = np.array(list(map(xxhash.xxh3_64_intdigest, tokens)), np.uint64)
+    return [feature % n_buckets for feature in [*hashes.tolist(), *chain(hashes[:-1], hashes[1:]).tolist()]]
+
+
+def test_scores_and_verdicts_match_a_plain_fit(spark, sample_dir, sample_documents, sample_rows):
+    n_buckets, labels = 1 << 14, sample_rows("labels", "doc_id", "quality", "toxic")
+    features = {doc_id: feature_buckets(text, n_buckets) for doc_id, text in sample_documents}
+    raw, trusted = np.ones(n_buckets), np.zeros(n_buckets)
+    for doc_id, buckets in features.items():
+        np.add.at(raw, buckets, 1)
+        np.add.at(trusted, buckets, (doc_id, 1, 0) in labels)
+    raw /= raw.sum()
+    trusted += 5 * n_buckets * raw
+    log_ratios, texts = np.log(trusted / trusted.sum() / raw), dict(sample_documents)
+    for row in queries.quality_verdicts(spark, sample_dir).collect():
+        score = log_ratios[features[row.doc_id]].mean()
+        assert row.score == pytest.approx(score)
+        assert row.kept == (score >= -0.25 and not brute_force.quality_measures(texts[row.doc_id])[-1])
+
+
 def test_measures_match_brute_force(spark, sample_dir, sample_documents):
     verdicts = queries.quality_verdicts(spark, sample_dir)
     assert bag(verdicts.select(MEASURES)) == expected_measures(sample_documents)
