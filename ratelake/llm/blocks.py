@@ -3,10 +3,16 @@
 A corpus has about as many n-grams as words, so a Spark row for each would outweigh the text many times. Here
 documents are stored in blocks of a few megabytes, and both sides of the join are packed: a row holds all the keys
 that one block, or the count table, has in one hash range, or *shard*. Totals go back to a block in the order of its
-keys, so neither keys nor document ids make the return trip. However frequent a key is, it costs one entry per block.
+keys, so neither keys nor document ids make the return trip.
+
+Blocks and shards both grow with the corpus, so a block cannot send a row to every shard. It sends one to each of a
+bounded number of wide ranges. A *relay* adds up the lists of a bounded number of blocks for one range, and passes the
+sum on in narrower ranges. Rows thus grow in proportion to the corpus, and no task gets a row from every block.
 """
 
+import math
 from collections.abc import Callable, Iterator
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +27,9 @@ from ratelake.llm.tasks import map_slices, map_tasks, tasks_for
 
 BLOCK_BYTES = 4 << 20
 _KEYS_PER_SHARD = 1 << 20
+_MAX_FAN_OUT = 4096
+_KEY_LISTS = "block long, shard long, keys array<long>, counts array<{}>"
+_TOTALS = "block long, shard long, totals array<long>"
 # A block is compressed already, and large enough to be a row group of its own.
 BLOCK_FILES = {
     "compression": "none",
@@ -60,34 +69,71 @@ def unpack_rows(rows: pa.Scalar) -> pa.RecordBatch:
     return pa.ipc.open_stream(rows.as_buffer(), options=pa.ipc.IpcReadOptions(use_threads=False)).read_next_batch()
 
 
-def explode_keys(blocks: DataFrame, keys_of: KeysOf, n_keys: int) -> DataFrame:
-    """Per ``block`` and ``shard``, the distinct ``keys`` with their ``counts``, partitioned by shard.
+def look_up_counts(
+    blocks: DataFrame, keys_of: KeysOf, n_keys: int, counted: DataFrame | None = None, min_total: int = 1
+) -> DataFrame:
+    """Join the keys of ``blocks`` to the count table of the ``counted`` blocks, by default of the same ones.
 
-    ``keys_of`` gives a block's keys as well-mixed unsigned 64-bit hashes. ``n_keys`` says roughly how many there are
-    in all; it sets the number of shards, and so must be the same for both sides of a join.
+    ``keys_of`` gives a block's keys as well-mixed unsigned 64-bit hashes, and ``n_keys`` says roughly how many the
+    larger side has. A key that is counted fewer than ``min_total`` times gets 0. The result is stored, to be read by
+    :func:`totals_for`.
     """
     n_shards = n_keys // _KEYS_PER_SHARD + 1
+    n_hops = next(n for n in count(1) if _MAX_FAN_OUT**n >= n_shards)
+    fan_out = math.ceil(n_shards ** (1 / n_hops))
+    *relayed, asking = _route_keys(blocks, keys_of, fan_out, n_hops)
+    # A count table made from the asking rows themselves shares their shuffle with the join.
+    counted_keys = asking if counted is None else _route_keys(counted, keys_of, fan_out, n_hops)[-1]
+    count_table = _count_keys(counted_keys, min_total)
+    answers = asking.groupBy("shard").cogroup(count_table.groupBy("shard")).applyInArrow(_join_shard, _TOTALS)
+    for asking in reversed(relayed):
+        by_relay = answers.withColumns({"relay": F.col("block"), "wide": F.expr(f"shard div {fan_out}")})
+        relays = asking.groupBy("relay", "shard").cogroup(by_relay.groupBy("relay", "wide"))
+        answers = relays.applyInArrow(_hand_back, _TOTALS)
+    return settle(answers, "key-totals")
+
+
+def _route_keys(blocks: DataFrame, keys_of: KeysOf, fan_out: int, n_hops: int) -> list[DataFrame]:
+    """For each hop, the distinct ``keys`` and ``counts`` that each ``block`` or relay has in a ``shard``."""
 
     def list_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block, rows in zip(batch["block"], batch["rows"]):
                 keys, counts = np.unique(keys_of(unpack_rows(rows)), return_counts=True)
-                shards = (((keys >> 32) * n_shards) >> 32).view(np.int64)
-                bounds = np.append(np.flatnonzero(changes(shards)), len(keys))
-                yield pa.record_batch(
-                    {
-                        "block": pa.repeat(block, len(bounds) - 1),
-                        "shard": shards[bounds[:-1]],
-                        "keys": as_lists(keys.view(np.int64), bounds),
-                        "counts": as_lists(counts.astype(np.int32), bounds),
-                    }
-                )
-
-    exploded = map_tasks(blocks, list_keys, "block long, shard long, keys array<long>, counts array<int>")
-    return exploded.repartition(tasks_for(blocks.sparkSession, n_shards), "shard")
-
-
-def count_keys(exploded: DataFrame, min_total: int = 1) -> DataFrame:
+                yield _by_shard(block, keys, counts.astype(np.int32), fan_out)
+
+    def relay_to(n_shards: int) -> Callable[[pa.Table], pa.Table]:
+        def relay(lists: pa.Table) -> pa.Table:
+            keys, places = np.unique(from_lists(lists["keys"])[0].view(np.uint64), return_inverse=True)
+            sums = np.bincount(places, from_lists(lists["counts"])[0]).astype(np.int64)
+            return pa.table(_by_shard(lists["relay"][0], keys, sums, n_shards))
+
+        return relay
+
+    n_tasks = tasks_for(blocks.sparkSession, fan_out**n_hops)
+    hops, sent = [], map_tasks(blocks, list_keys, _KEY_LISTS.format("int"))
+    for hop in range(1, n_hops):
+        relay = F.pmod(F.xxhash64("block"), F.lit(fan_out ** (n_hops - hop)))
+        hops.append(sent.withColumn("relay", relay).repartition(n_tasks, "relay", "shard"))
+        relays = hops[-1].groupBy("relay", "shard")
+        sent = relays.applyInArrow(relay_to(fan_out ** (hop + 1)), _KEY_LISTS.format("long"))
+    return [*hops, sent.repartition(n_tasks, "shard")]
+
+
+def _by_shard(block: pa.Scalar, sorted_keys: np.ndarray, counts: np.ndarray, n_shards: int) -> pa.RecordBatch:
+    shards = (((sorted_keys >> 32) * n_shards) >> 32).view(np.int64)
+    bounds = np.append(np.flatnonzero(changes(shards)), len(shards))
+    return pa.record_batch(
+        {
+            "block": pa.repeat(block, len(bounds) - 1),
+            "shard": shards[bounds[:-1]],
+            "keys": as_lists(sorted_keys.view(np.int64), bounds),
+            "counts": as_lists(counts, bounds),
+        }
+    )
+
+
+def _count_keys(lists: DataFrame, min_total: int) -> DataFrame:
     """The count table: per ``shard``, the ``keys`` that occur at least ``min_total`` times, and their ``totals``."""
 
     def add_up(shard: pa.Table) -> pa.Table:
@@ -97,27 +143,24 @@ def count_keys(exploded: DataFrame, min_total: int = 1) -> DataFrame:
         keys, totals = (as_lists(sums[name].to_numpy(), [0, len(sums)]) for name in ("key", "count_sum"))
         return pa.table({"shard": shard["shard"][:1], "keys": keys, "totals": totals})
 
-    return exploded.groupBy("shard").applyInArrow(add_up, "shard long, keys array<long>, totals array<long>")
+    return lists.groupBy("shard").applyInArrow(add_up, "shard long, keys array<long>, totals array<long>")
 
 
-def join_counts(exploded: DataFrame, count_table: DataFrame) -> DataFrame:
-    """A left join, shard by shard, in which a missing key gets 0. It is stored, to be read by :func:`totals_for`.
-
-    A count table made from the same ``exploded`` rows shares their shuffle with the join.
-    """
+def _join_shard(asking: pa.Table, known: pa.Table) -> pa.Table:
+    keys, bounds = from_lists(asking["keys"])
+    places = pc.index_in(keys, value_set=pa.array(from_lists(known["keys"])[0])).fill_null(-1).to_numpy()
+    totals = np.append(from_lists(known["totals"])[0], 0)[places]
+    return pa.table({"block": asking["block"], "shard": asking["shard"], "totals": as_lists(totals, bounds)})
 
-    def look_up(asking: pa.Table, known: pa.Table) -> pa.Table:
-        keys, bounds = from_lists(asking["keys"])
-        places = pc.index_in(keys, value_set=pa.array(from_lists(known["keys"])[0])).fill_null(-1).to_numpy()
-        totals = np.append(from_lists(known["totals"])[0], 0)[places]
-        return pa.table({"block": asking["block"], "shard": asking["shard"], "totals": as_lists(totals, bounds)})
 
-    shards = exploded.groupBy("shard").cogroup(count_table.groupBy("shard"))
-    return settle(shards.applyInArrow(look_up, "block long, shard long, totals array<long>"), "key-totals")
+def _hand_back(asking: pa.Table, answers: pa.Table) -> pa.Table:
+    keys, bounds = from_lists(asking["keys"])
+    totals = as_lists(totals_for(keys.view(np.uint64), answers), bounds)
+    return pa.table({"block": asking["block"], "shard": asking["shard"], "totals": totals})
 
 
 def totals_for(keys: np.ndarray, answers: pa.Table) -> np.ndarray:
-    """The corpus count of each of a block's ``keys``, given that block's rows of :func:`join_counts`."""
+    """The corpus count of each of a block's ``keys``, given that block's rows of :func:`look_up_counts`."""
     totals, _ = from_lists(answers.sort_by("shard")["totals"])
     return totals[np.unique(keys, return_inverse=True)[1]]
 

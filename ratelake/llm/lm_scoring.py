@@ -15,16 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratelake.llm.arrays import as_lists, count_per_row, from_lists, occurrences_in_row, owners_of
-from ratelake.llm.blocks import (
-    BLOCK_BYTES,
-    count_keys,
-    explode_keys,
-    join_counts,
-    map_blocks,
-    store_blocks,
-    total_size,
-    totals_for,
-)
+from ratelake.llm.blocks import BLOCK_BYTES, look_up_counts, map_blocks, store_blocks, total_size, totals_for
 from ratelake.llm.corpus import ids_and_texts
 from ratelake.llm.words import DIGITS, LETTERS, ngrams, split_words
 
@@ -45,7 +36,8 @@ def score_documents(
 
     Words are lower-cased runs of ASCII letters, digits and characters beyond ASCII, and n-grams are known by a
     64-bit hash. A document's first words have a shorter context, at no penalty. An unknown word scores as if it had
-    been seen ``backoff`` times. A text without words, or a null one, scores 0 and has a null perplexity.
+    been seen ``backoff`` times. A text without words, or a null one, scores 0 and has a null perplexity. A very long
+    text is scored whole, and enlarges its block.
     """
     if order < 1 or not 0 < backoff <= 1:
         raise ValueError("order must be positive and backoff in (0, 1]")
@@ -55,11 +47,9 @@ def score_documents(
     n_counted = n_scored if counted is None else total_size(counted)
 
     def counts_of_order(n: int) -> DataFrame:
-        explode = partial(explode_keys, keys_of=partial(_ngram_keys, n), n_keys=max(n_scored, n_counted))
-        grams = explode(blocks)
         # An n-gram that the corpus has once is unknown to its only document, so the table can do without it.
-        table = count_keys(grams, min_total=2) if counted is None else count_keys(explode(counted))
-        return join_counts(grams, table).withColumn("n", F.lit(n))
+        n_keys, min_total = max(n_scored, n_counted), 2 if counted is None else 1
+        return look_up_counts(blocks, partial(_ngram_keys, n), n_keys, counted, min_total).withColumn("n", F.lit(n))
 
     counts = reduce(DataFrame.union, map(counts_of_order, range(1, order + 1)))
     scores = map_blocks(blocks, counts, partial(_score_block, order, backoff, n_counted, counted is None), _SCORES)

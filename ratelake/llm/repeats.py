@@ -26,16 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ratelake.llm.arrays import GOLDEN_GAMMA, changes, from_binary, ranges, scramble, true_runs
-from ratelake.llm.blocks import (
-    BLOCK_BYTES,
-    count_keys,
-    explode_keys,
-    join_counts,
-    map_blocks,
-    store_blocks,
-    total_size,
-    totals_for,
-)
+from ratelake.llm.blocks import BLOCK_BYTES, look_up_counts, map_blocks, store_blocks, total_size, totals_for
 from ratelake.llm.corpus import ids_and_texts, settle, with_names_of, with_safe_names
 from ratelake.llm.suffix_sort import Q, qgrams, repeated_windows
 from ratelake.llm.tasks import map_slices, tasks_for
@@ -112,8 +103,11 @@ def _with_spans(
     blocks = store_blocks(docs, lambda rows: (rows, len(from_binary(rows["text"])[0])), block_bytes)
     depth = _anchor_bytes(width)
     n_anchors = 2 * total_size(blocks) // (width - depth + 2)
-    anchors = explode_keys(blocks, lambda rows: _anchor_runs(*from_binary(rows["text"]), width, depth)[0], n_anchors)
-    counts = join_counts(anchors, count_keys(anchors, min_total=2))
+
+    def anchors_of(rows: pa.RecordBatch) -> np.ndarray:
+        return _anchor_runs(*from_binary(rows["text"]), width, depth)[0]
+
+    counts = look_up_counts(blocks, anchors_of, n_anchors, min_total=2)
     cut = partial(_cut_snippets, width)
     snippets = map_blocks(blocks, counts, cut, "block long, anchor long, snippet binary, starts array<long>")
     snippets = settle(snippets.withColumn("n_windows", F.length("snippet") - width + 1), "snippets")

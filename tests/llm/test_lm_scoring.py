@@ -1,6 +1,7 @@
+import numpy as np
 import pytest
 
-from ratelake.llm import queries, queries_sql
+from ratelake.llm import blocks, queries, queries_sql
 from ratelake.llm.lm_scoring import score_documents
 from tests.llm import brute_force
 from tests.llm.corpora import ODD_DOCUMENTS, edited, prose
@@ -21,8 +22,19 @@ def test_scores_match_brute_force_and_sql(spark, sample_dir, sample_documents, s
     assert_matches_sql(scores, sample_db, queries_sql.BACKOFF_SCORES)
 
 
-def test_odd_rows_in_many_blocks_and_shards(odd_docs, monkeypatch):
-    monkeypatch.setattr("ratelake.llm.blocks._KEYS_PER_SHARD", 2000)
+@pytest.mark.parametrize("n_blocks, fan_out, n_hops", [(16, 4, 2), (64, 4, 3)])
+def test_each_hop_has_rows_in_proportion_to_the_blocks(spark, n_blocks, fan_out, n_hops):
+    def keys_of(rows):
+        return np.random.default_rng(rows["id"][0].as_py()).integers(0, 2**64, 5000, np.uint64)
+
+    stored = blocks.store_blocks(spark.range(n_blocks).selectExpr("id", "'' AS text"), lambda rows: (rows, 1), 1)
+    assert all(hop.count() <= fan_out * n_blocks for hop in blocks._route_keys(stored, keys_of, fan_out, n_hops))
+
+
+@pytest.mark.parametrize("max_fan_out", [3, 100], ids=["relayed", "direct"])
+def test_odd_rows_in_many_blocks_and_shards(odd_docs, monkeypatch, max_fan_out):
+    monkeypatch.setattr(blocks, "_KEYS_PER_SHARD", 2000)
+    monkeypatch.setattr(blocks, "_MAX_FAN_OUT", max_fan_out)
     scores = score_documents(odd_docs, order=4, block_bytes=100)
     assert_same_scores(scores, brute_force.backoff_scores(ODD_DOCUMENTS, order=4))
 
