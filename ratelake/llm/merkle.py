@@ -87,6 +87,19 @@ class Manifest:
             _top(F.col("copies"), F.col("new_leaf")).alias("new_root"),
         )
 
+    def audit(self, changes: DataFrame) -> DataFrame:
+        """Per row: ``doc_id``, ``leaf``, ``subroot``, ``root``, ``proof_sha256``, ``folded_root`` and ``verified``.
+
+        The folded root of a row among the ``changes`` is that of its version. Any other row's is recomputed from its
+        leaf and path. A row is verified if that equals the root.
+        """
+        path = F.col("path")
+        digests = {"proof_sha256": proof_digest(path), "folded_root": fold_path(F.col("leaf"), path)}
+        versions = self.versions(changes).select("place", "new_root")
+        audited = self.proofs().withColumns(digests).drop("path").join(versions.hint("merge"), "place", "left")
+        audited = audited.withColumn("folded_root", F.coalesce("new_root", "folded_root")).drop("place", "new_root")
+        return audited.withColumn("verified", F.col("folded_root") == F.col("root"))
+
 
 def build_manifest(docs: DataFrame, shape: TreeShape = TreeShape()) -> Manifest:
     """The tree over the ``LEAF_COLUMNS`` of all rows; other columns are ignored.
@@ -116,12 +129,26 @@ def leaf_digest(**replaced: Column) -> Column:
     return F.sha2(F.concat(*[F.coalesce(value, F.lit("-")) for value in framed]), 256)
 
 
-def text_changes(docs: DataFrame, is_changed: Column, new_text: Column) -> DataFrame:
-    """The ``leaf`` and ``new_leaf`` of the rows that get a new text, for :meth:`Manifest.versions`."""
-    rows = with_safe_names(docs, LEAF_COLUMNS).where(is_changed).withColumn("new_text", new_text)
+def text_changes(edited: DataFrame) -> DataFrame:
+    """The ``leaf`` and ``new_leaf`` of documents that have a ``new_text`` beside their own columns."""
+    rows = with_safe_names(edited, (*LEAF_COLUMNS, "new_text"))
     return rows.select(leaf_digest().alias("leaf"), leaf_digest(text=F.col("new_text")).alias("new_leaf"))
 
 
+def find_differences(docs: DataFrame, proofs: DataFrame, root: str) -> DataFrame:
+    """Hold a copy of a corpus against stored :meth:`Manifest.proofs` and a trusted ``root``.
+
+    Returns each ``doc_id`` and ``leaf`` for which ``n_found`` in the copy is not ``n_proven``. A changed document
+    thus has two rows, and an added or lost one has one. A proof that does not lead to the root proves nothing, and
+    a document that is lost together with its proof goes unnoticed.
+    """
+    proven = proofs.where(fold_path(F.col("leaf"), F.col("path")) == root).select("doc_id", "leaf", F.lit(False))
+    rows = with_safe_names(docs, LEAF_COLUMNS)
+    found = rows.select("doc_id", leaf_digest().alias("leaf"), F.lit(True).alias("found"))
+    counts = [F.count_if("found").alias("n_found"), F.count_if(~F.col("found")).alias("n_proven")]
+    return found.union(proven).groupBy("doc_id", "leaf").agg(*counts).where("n_found <> n_proven")
+
+
 def fold_path(leaf: Column, path: Column) -> Column:
     """The root that a leaf and its siblings lead to. It is the manifest's root only for the original leaf."""
     return F.aggregate(path, leaf, lambda below, step: _digest_of(_around(below, step)))

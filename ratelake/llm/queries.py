@@ -7,7 +7,6 @@ files are taken from ``tokenizer_dir``, by default the folder that the environme
 
 import hashlib
 import os
-import string
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +19,6 @@ from ratelake.llm import (
     language_id,
     licenses,
     lm_scoring,
-    merkle,
     near_duplicates,
     packing,
     quality,
@@ -172,23 +170,3 @@ def license_report(spark: SparkSession, data_dir: str) -> DataFrame:
         F.array_join("labels", ",").alias("labels"),
         "score",
     )
-
-
-def manifest_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document, its leaf and proof in the manifest, and the outcome of a tampering drill.
-
-    The drill lower-cases A to Z in a third of the documents, each in a version of its own. A document is ``verified``
-    if its leaf still leads to the root, which must be so exactly where its text has not changed.
-    """
-    documents = load_table(spark, data_dir, "documents")
-    manifest = merkle.build_manifest(documents)
-    is_tampered = F.crc32(F.col("doc_id").cast("string")) % 3 == 0
-    lowered = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
-    versions = manifest.versions(merkle.text_changes(documents, is_tampered, lowered)).select("place", "new_root")
-    digests = {
-        "proof_sha256": merkle.proof_digest(F.col("path")),
-        "folded_root": merkle.fold_path(F.col("leaf"), F.col("path")),
-    }
-    audited = manifest.proofs().withColumns(digests).drop("path").join(versions.hint("merge"), "place", "left")
-    audited = audited.withColumn("folded_root", F.coalesce("new_root", "folded_root")).drop("place", "new_root")
-    return audited.withColumn("verified", F.col("folded_root") == F.col("root"))

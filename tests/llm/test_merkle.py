@@ -1,7 +1,6 @@
 """The manifest agrees with a tree that is built whole in memory. Small tables here are made up."""
 
 import hashlib
-import zlib
 from itertools import batched, groupby
 
 import pytest
@@ -50,10 +49,9 @@ def plain_proofs(rows, fan_out=8):
         yield from ((row, subroot, root, path + upper) for row, path in zip(members, paths))
 
 
-def plain_audit(rows):
+def plain_audit(rows, new_text):
     for row, subroot, root, path in plain_proofs(rows):
-        is_tampered = row[0] is not None and zlib.crc32(str(row[0]).encode()) % 3 == 0
-        folded = leaf_of((*row[:4], row[4] and row[4].encode().lower().decode()) if is_tampered else row)
+        folded = leaf_of((*row[:4], new_text(row)))
         for before, after in path:
             folded = digest(*before, folded, *after)
         siblings = [sibling for before, after in path for sibling in before + after]
@@ -62,7 +60,7 @@ def plain_audit(rows):
 
 @pytest.fixture(scope="module")
 def odd_table(table_of):
-    return with_clashing_columns(table_of(ODD_ROWS, ROWS)).selectExpr("*", "0 AS tree", "0 AS new_text")
+    return with_clashing_columns(table_of(ODD_ROWS, ROWS)).selectExpr("*", "0 AS tree", "'forged' AS new_text")
 
 
 @pytest.fixture(scope="module")
@@ -71,16 +69,23 @@ def tall_manifest(odd_table):
     return merkle.build_manifest(odd_table, merkle.TreeShape(fan_out=2, block_levels=2))
 
 
-def test_query_equals_the_plain_tree(spark, sample_dir, sample_rows):
-    expected = list(plain_audit(sample_rows("documents", *merkle.LEAF_COLUMNS)))
-    assert bag(queries.manifest_audit(spark, sample_dir)) == bag(expected)
-    assert {row[-1] for row in expected} == {True, False}
+@pytest.mark.parametrize("rows", [ODD_ROWS, ODD_ROWS[3:4], [], None], ids=["odd", "lone", "empty", "sample"])
+def test_an_audit_equals_that_of_the_plain_tree(table_of, sample_rows, rows):
+    rows = sample_rows("documents", *merkle.LEAF_COLUMNS) if rows is None else rows
+    docs = table_of(rows, ROWS)
+    changes = merkle.text_changes(docs.where("doc_id % 2 = 0").withColumn("new_text", F.lit("")))
+    expected = plain_audit(rows, lambda row: row[4] if row[0] is None or row[0] % 2 else "") if rows else []
+    assert bag(merkle.build_manifest(docs).audit(changes)) == bag(expected)
 
 
-@pytest.mark.parametrize("rows", [ODD_ROWS, [(7, "web", "en", 1, "A")], []], ids=["odd", "lone", "empty"])
-def test_query_on_small_tables(spark, tmp_path, rows):
-    spark.createDataFrame(rows, ROWS).write.parquet(str(tmp_path / "documents.parquet"))
-    assert bag(queries.manifest_audit(spark, str(tmp_path))) == bag(plain_audit(rows) if rows else [])
+def test_a_copy_is_held_against_the_proofs_and_the_root(table_of, odd_table, tall_manifest):
+    proofs, root = tall_manifest.proofs(), next(plain_proofs(ODD_ROWS, fan_out=2))[2]
+    assert merkle.find_differences(odd_table, proofs, root).isEmpty()
+    lost, changed, doubled = ODD_ROWS[:3]
+    forged = (*changed[:4], "forged")
+    copy = table_of([forged, doubled, *ODD_ROWS[2:]], ROWS)
+    found = merkle.find_differences(copy, proofs.replace(leaf_of(changed), leaf_of(forged), "leaf"), root)
+    assert bag(found) == bag((row[0], leaf_of(row), *n) for row, *n in [(lost, 0, 1), (forged, 1, 0), (doubled, 2, 1)])
 
 
 def test_blocks_do_not_show_in_the_proofs(tall_manifest):
@@ -96,7 +101,7 @@ def test_a_version_copies_one_path_and_shares_all_other_nodes(odd_table, tall_ma
     proofs = list(plain_proofs(ODD_ROWS, fan_out=2))
     shared, original = dict(tall_manifest.nodes().collect()), [leaf_of(row) for row, *_ in proofs]
     assert leaves_below(proofs[0][2], shared) == original
-    versions = tall_manifest.versions(merkle.text_changes(odd_table, F.lit(True), F.lit("forged"))).collect()
+    versions = tall_manifest.versions(merkle.text_changes(odd_table)).collect()
     changed = []
     for version in versions:
         leaves = leaves_below(version.new_root, shared | dict(version.copies))
