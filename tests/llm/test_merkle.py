@@ -6,11 +6,11 @@ from itertools import batched, groupby
 import pytest
 from pyspark.sql import functions as F
 
-from ratelake.llm import merkle, queries
+from ratelake.llm import merkle
 from tests.llm.corpora import ODD_DOCUMENTS, bag, with_clashing_columns
 
 ROWS = "doc_id long, source string, lang string, n_chars long, text string"
-LANGUAGES = [None, "", "en", "en", "en", "￿", "😀"]
+LANGUAGES = [None, "", "en", "en", "en", "\uffff", "😀"]
 ODD_ROWS = [
     *((doc_id, None, "en", None, text) for doc_id, text in ODD_DOCUMENTS),
     *((n * 7 % 101, "web", LANGUAGES[n % 7], n, f"Text {n}") for n in range(100)),
