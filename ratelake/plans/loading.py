@@ -9,7 +9,7 @@ from ratelake.operators.rates import item_yield
 from ratelake.schemas import ENTRY_SECTION, ITEM_SECTION, RATE_ROW
 from ratelake.sinks.formats import store_by_code
 from ratelake.sources import csv_files, documents
-from ratelake.storage import spread, stage, store
+from ratelake.storage import spread, store
 
 
 def shard_documents(files: DataFrame, output_dir: str) -> DataFrame:

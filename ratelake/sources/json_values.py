@@ -1,7 +1,5 @@
 """Every value of a JSON text as a row, whatever its keys, size and depth."""
 
-from functools import partial
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 

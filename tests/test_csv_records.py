@@ -46,7 +46,7 @@ def random_files(draw):
 @pytest.mark.parametrize("in_storage, split_bytes", [(True, 7), (True, 1 << 20), (False, 5)])
 def test_detected_dialects_in_splits_of_any_size(spark, tmp_path, in_storage, split_bytes):
     texts = dict(random_files(random.Random(split_bytes))) | {"empty.csv": "", "header.csv": "a,b"}
-    texts["marked.csv.gz"] = "﻿" + as_csv([["a", "b"], VALUES[5:7]])
+    texts["marked.csv.gz"] = "\ufeff" + as_csv([["a", "b"], VALUES[5:7]])
     in_table = spark.createDataFrame(list(texts.items()), ["file_id", "content"])
     files = stored(spark, tmp_path, texts) if in_storage else in_table
     found = read_records(files, COLUMNS, Dialect(SEPARATORS, None, ends_lines=True), split_bytes=split_bytes)
