@@ -20,6 +20,7 @@ from ratelake.sources.line_blocks import SPLIT_BYTES, LineBlocks
 from ratelake.storage import stage
 
 SEPARATORS = ",;\t|"
+_MAX_BROADCAST_FILES = 50_000
 
 # In these patterns a comma stands for the file's separator. Possessive quantifiers keep them linear and off the stack.
 _OPENED = r'"(?:[^"]++|"")*+'
@@ -76,7 +77,7 @@ def read_records(
         raise ValueError(f"{unclosed.file_id} has a quote that is never closed")
     layouts = _layouts(survey.where("block = 0"), headers, optional)
     seams = survey.where("is_quoted").select("file_id", "block", "starts_open", "ends_open")
-    blocks = _whole_lines(source, dialect).join(layouts, "file_id").join(seams, ["file_id", "block"], "left")
+    blocks = _with_file_columns(_whole_lines(source, dialect), layouts).join(seams, ["file_id", "block"], "left")
 
     def parsed(pieces: DataFrame) -> DataFrame:
         values = {name: _value(F.get("fields", F.col("places")[index])) for index, name in enumerate(headers)}
@@ -106,6 +107,11 @@ def _pattern(template: str) -> Column:
     return F.call_function("concat_ws", F.col("separator"), *map(F.lit, template.split(",")))
 
 
+def _with_file_columns(blocks: DataFrame, files: DataFrame) -> DataFrame:
+    """The planner takes the blocks to be as small as the list of their paths, so it is told what to broadcast."""
+    return blocks.join(files.hint("broadcast" if files.count() <= _MAX_BROADCAST_FILES else "merge"), "file_id")
+
+
 def _whole_lines(source: LineBlocks, dialect: Dialect) -> DataFrame:
     """Blocks whose ``text`` ends with a line feed, each with the ``rest`` that followed it."""
     text, rest = F.col("text"), F.col("rest")
@@ -124,7 +130,7 @@ def _with_separator(blocks: DataFrame, source: LineBlocks, choices: str) -> Data
     counts = F.array(*[F.regexp_count(unquoted, F.lit(f"[{choice}]")) for choice in choices])
     commonest = F.substr(F.lit(choices), F.array_position(counts, F.array_max(counts)).cast("int"), F.lit(1))
     separators = source.first_lines().select("file_id", commonest.alias("separator"))
-    return blocks.join(stage(separators, "csv-separators"), "file_id")
+    return _with_file_columns(blocks, stage(separators, "csv-separators"))
 
 
 def _survey(source: LineBlocks, dialect: Dialect) -> DataFrame:

@@ -18,7 +18,7 @@ from ratelake.operators.joins import split_join
 from ratelake.operators.matching import attach_directory
 from ratelake.operators.ranking import first_rows
 from ratelake.operators.rates import item_yield, rate_rows
-from ratelake.plans.conversion import FILES, RateOutput, convert_tables
+from ratelake.plans.conversion import FETCH_TIMEOUT, FILES, RateOutput, convert_tables
 from ratelake.plans.matching import MATCHES
 from ratelake.session import run_together
 from ratelake.sinks.commits import KeyedTable, OutputFolder
@@ -55,6 +55,7 @@ def ingest_files(
 
     The committed file reports are the record of known versions, so the stream itself keeps no state. A batch
     commits its rows and reports together, which makes a replay harmless, even after losing the checkpoint.
+    A version that only missed its fetch deadline is tried again if it is delivered again.
     """
     version = ["file_name", "digest"]
 
@@ -62,7 +63,8 @@ def ingest_files(
     def convert(batch: DataFrame, _: int) -> None:
         versions = with_digest(batch).groupBy(version).agg(F.min("file_id").alias("file_id"))
         if output.paths(FILES):
-            versions = versions.join(output.read(FILES).select(version), version, "left_anti")
+            known = output.read(FILES).where(~F.col("reason").eqNullSafe(FETCH_TIMEOUT))
+            versions = versions.join(known.select(version), version, "left_anti")
         versions = stage(versions, "versions")
         if output.paths(FILES) and versions.isEmpty():
             return

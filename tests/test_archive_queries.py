@@ -140,4 +140,4 @@ def test_matching_from_grown_files_links_rows_only_within_their_document(spark,
     records = [tuple(row[name] for name in REGISTRY_COLUMNS) for row in table(data_dir, "provider_registry")]
     found = delivered_matches(data_dir, records)
     expected = [(*match[:10], *(None if field == "" else field for field in match[10:])) for match in found]
-    assert_rows(matches.match_grown_files(spark, data_dir).drop("rate_file"), expected)
+    assert_rows(matches.match_grown_files(spark, data_dir), expected)
