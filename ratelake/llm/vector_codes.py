@@ -141,7 +141,7 @@ def _unpack_tree(packed: pa.Scalar) -> tuple[BallTree, np.ndarray]:
 
 
 def _move_entries(blocks: DataFrame, codebooks: np.ndarray) -> np.ndarray:
-    """One step of k-means. Each task adds up its blocks, and the driver receives one row per codebook component."""
+    """One step of k-means. Each task adds up its blocks, and one row per codebook component is collected."""
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums, counts = np.zeros((2, *codebooks.shape), np.int64)
