@@ -1,6 +1,6 @@
 """Listing files as a Spark job.
 
-Spark's own file index lives on the driver and leaves out empty files, which must be reported as damaged deliveries.
+Spark's own file index is held in one process and leaves out empty files, which must be reported as damaged deliveries.
 Here tasks list the folders. One that meets very many hands the rest back, to be dealt out to all tasks.
 """
 
@@ -42,12 +42,12 @@ def find_files(inputs: DataFrame, folders_per_task: int = FOLDERS_PER_TASK) -> D
         found = _search((row for batch in batches for row in batch.to_pylist()), folders_per_task)
         return (pa.RecordBatch.from_pylist(list(some), _ENTRY) for some in batched(found, 10_000))
 
-    pending, rounds = inputs.select("input", F.col("input").alias("path"), F.lit("").alias("glob")), []
-    while not rounds or not pending.isEmpty():
+    pending, passes = inputs.select("input", F.col("input").alias("path"), F.lit("").alias("glob")), []
+    while not passes or not pending.isEmpty():
         dealt = pending.repartition(inputs.sparkSession.sparkContext.defaultParallelism)
-        rounds.append(stage(dealt.mapInArrow(search, from_arrow_schema(_ENTRY)), "listing"))
-        pending = rounds[-1].where(F.isnull("size"))
-    return reduce(DataFrame.union, rounds).where(F.isnotnull("size")).drop("glob")
+        passes.append(stage(dealt.mapInArrow(search, from_arrow_schema(_ENTRY)), "listing"))
+        pending = passes[-1].where(F.isnull("size"))
+    return reduce(DataFrame.union, passes).where(F.isnotnull("size")).drop("glob")
 
 
 def require_files(spark: SparkSession, patterns: list[str]) -> DataFrame:
