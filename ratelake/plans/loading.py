@@ -9,7 +9,7 @@ from ratelake.operators.rates import item_yield
 from ratelake.schemas import ENTRY_SECTION, ITEM_SECTION, RATE_ROW
 from ratelake.sinks.formats import store_by_code
 from ratelake.sources import csv_files, documents
-from ratelake.storage import spread, store
+from ratelake.storage import store
 
 
 def shard_documents(files: DataFrame, output_dir: str) -> DataFrame:
@@ -53,13 +53,13 @@ def salvage_documents(files: DataFrame, output_dir: str) -> DataFrame:
 def load_registry_extracts(extracts: DataFrame, report_dir: str) -> DataFrame:
     """The records of all complete extracts. Incomplete ones are listed in ``incomplete_extracts``."""
     csv_files.incomplete_extracts(extracts).write.mode("append").parquet(f"{report_dir}/incomplete_extracts")
-    return csv_files.parse_registry_extracts(spread(extracts))
+    return csv_files.parse_registry_extracts(extracts)
 
 
 def import_rate_files(run_files: DataFrame, output_dir: str) -> DataFrame:
     """Move per-code CSV files into one typed ``rates`` table and a ``quarantine``, and account for every line."""
     rate_files = run_files.where(F.col("file_path").startswith(csv_files.RATE_FOLDER))
-    lines = csv_files.parse_rate_lines(spread(rate_files))
+    lines = csv_files.parse_rate_lines(rate_files)
     is_loaded = F.col("line_class") == "loaded"
     loaded = store_by_code(lines.where(is_loaded).select("file_id", "run_id", *RATE_ROW.names), f"{output_dir}/rates")
     bad = store(lines.where(~is_loaded).select("file_id", "line_no", "line", "line_class"), f"{output_dir}/quarantine")

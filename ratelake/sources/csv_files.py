@@ -2,8 +2,9 @@
 
 Such a run leaves ``provider_references/provider_groups.csv`` in standard CSV and one never-quoted
 ``in_network/in_network_<code>.csv`` per billing code. The ``parse_*`` functions take files archived in a
-table, with their text in ``content``. The ``read_*`` functions go by header names, split files of any size among
-tasks, and account for every record.
+table, with their text in ``content``: the task that reads one only cuts it into blocks of records, which many tasks
+then parse. The ``read_*`` functions go by header names, split files of any size among tasks, and account for every
+record.
 """
 
 from collections.abc import Mapping
@@ -22,10 +23,14 @@ from ratelake.storage import stage
 PROVIDER_FILE = "provider_references/provider_groups.csv"
 RATE_FOLDER = "in_network/"
 RATE_FILE = "in_network/in_network_{code}.csv"
+RECORDS_PER_BLOCK = 1000
 
 # Possessive quantifiers keep matching linear and off the stack, whatever a field's length.
 _FIELD = r'(?:"(?:[^"]++|"")*+")?+(?:[^,\r\n]++|\r(?!\n))*+'
 _RECORD = rf"(?!\z)({_FIELD}(?:,{_FIELD})*+)(?:\r?\n|\z)"
+# A whole record, found by quotes and line feeds alone. A quote counts only if it opens a field and is closed.
+_QUOTED_LINE = r'(?:[^"\n]++|(?<![^,\n])"(?:[^"]++|"")*+"|")*+\n?+'
+_PLAIN_LINE = r"[^\n]*+\n?+"
 _BYTE_ORDER_MARK = "\\A\ufeff"
 
 
@@ -45,11 +50,17 @@ def _plain_decimal(text: Column) -> Column:
     return F.when(text.rlike(r"\A-?[0-9]+(\.[0-9]+)?\z"), text.try_cast("double"))
 
 
+def _record_blocks(files: DataFrame, line: str, *carried: str) -> DataFrame:
+    """The ``content`` of each numbered ``block`` of whole records, dealt out to tasks. Only a file's last is short."""
+    blocks = F.regexp_extract_all("content", F.lit(rf"(?:(?!\z){line}){{1,{RECORDS_PER_BLOCK}}}+"), 0)
+    return files.select(*carried, F.posexplode(blocks).alias("block", "content")).repartition(*carried, "block")
+
+
 def _data_records(files: DataFrame, *carried: str) -> DataFrame:
     """The still-quoted ``fields`` of every record after the header."""
     records = F.posexplode(F.regexp_extract_all("content", F.lit(_RECORD))).alias("record_no", "record")
-    rows = files.select(*carried, records).where(F.col("record_no") > 0)
-    return rows.select(*carried, once(_fields(F.col("record"))).alias("fields"))
+    rows = _record_blocks(files, _QUOTED_LINE, *carried).select(*carried, "block", records)
+    return rows.where("block > 0 OR record_no > 0").select(*carried, once(_fields(F.col("record"))).alias("fields"))
 
 
 def _with_header(files: DataFrame) -> DataFrame:
@@ -109,12 +120,13 @@ def _type_rate_lines(lines: DataFrame) -> DataFrame:
 
 def parse_rate_lines(run_files: DataFrame) -> DataFrame:
     """Every data ``line`` of the rate files, typed, with a ``line_class`` of loaded, malformed or cut."""
-    is_last = F.col("line_no") == F.col("n_lines") - 1
+    is_last = F.col("pos") == F.col("n_lines") - 1
     lines = (
-        run_files.where(F.col("file_path").startswith(RATE_FOLDER))
-        .select("file_id", "run_id", F.split("content", "\n").alias("lines"))
+        _record_blocks(run_files.where(F.col("file_path").startswith(RATE_FOLDER)), _PLAIN_LINE, "file_id", "run_id")
+        .withColumn("lines", F.split("content", "\n"))
         .withColumn("n_lines", F.size("lines"))
-        .select("file_id", "run_id", "n_lines", F.posexplode("lines").alias("line_no", "line"))
+        .select("file_id", "run_id", "block", "n_lines", F.posexplode("lines").alias("pos", "line"))
+        .withColumn("line_no", F.col("block") * RECORDS_PER_BLOCK + F.col("pos"))
         .where((F.col("line_no") > 0) & ~(is_last & (F.col("line") == "")))
         .select("file_id", "run_id", "line_no", "line", is_last.alias("is_cut"))
     )
