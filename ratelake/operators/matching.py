@@ -78,11 +78,13 @@ def match_in_ranges(
 ) -> DataFrame:
     """:func:`match_rates` in partitions that are consecutive ranges of billing code, NPI and rate.
 
-    The matches are made once and shuffled once. The registry's text is attached only after that shuffle if it is
-    measured to fit in ``max_broadcast_bytes``, and first otherwise.
+    The matches are made once and shuffled once. The members' registry records are attached only after that shuffle
+    if they are measured to fit in ``max_broadcast_bytes``, and first otherwise. Records of other providers do not
+    count, so a regional network is matched on narrow rows even against a national registry.
     """
+    of_members = registry.join(members.select("npi").distinct(), "npi", "left_semi")
     records, rosters = stage_together(
-        records=registry_records(registry), rosters=registered_members(members, registry, scope)
+        records=registry_records(of_members), rosters=registered_members(members, registry, scope)
     )
     record_bytes = F.octet_length(F.concat_ws("", *REGISTRY_COLUMNS)) + _RECORD_OVERHEAD
     is_small = records.select(or_zero(F.sum(record_bytes))).first()[0] <= max_broadcast_bytes

@@ -61,6 +61,15 @@ def test_a_codes_files_are_in_order_after_one_join_and_one_shuffle(spark, odd_di
     assert len(list((tmp_path / "out/code=0002M").glob("*.parquet"))) > 5
 
 
+def test_providers_outside_the_network_do_not_widen_the_shuffled_matches(spark, odd_dir):
+    rates, members, registry = load_tables(spark, odd_dir, "rate_rows", "group_members", "provider_registry")
+    outsiders = spark.range(20_000).select(F.concat(F.lit("outsider "), "id").alias("npi"))
+    national = registry.unionByName(outsiders, allowMissingColumns=True)
+    ranges = match_in_ranges(rates, members, national, "document_id", max_broadcast_bytes=1 << 20)
+    assert not any("/directory-" in file for file in ranges.inputFiles())
+    assert_matches_sql(ranges, connect(odd_dir), matches_sql.MATCH_RATES_ALL_CODES)
+
+
 def test_a_small_sample_of_a_hot_join_gives_even_ranges(spark):
     key = F.when(F.col("id") < 1000, -1).otherwise(F.col("id") % 500).alias("key")
     left, right = spark.range(3000).select(key, F.lit("hot").alias("a")), spark.range(3000).select(key, "id")
