@@ -10,17 +10,20 @@ The tree is stored in aligned *blocks*, each a row that holds a small subtree. T
 the bottom of the next, so neither a language nor a level of the tree is ever gathered in one task.
 """
 
-from dataclasses import dataclass
+import json
+from dataclasses import asdict, dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratelake.functions.evaluation import once
 from ratelake.llm.corpus import settle, with_safe_names
 from ratelake.llm.ordering import with_positions
+from ratelake.storage import create_text, read_text
 
 LEAF_COLUMNS = ("doc_id", "source", "lang", "n_chars", "text")
+_DESCRIPTION = "manifest.json"
 _PATH = "array<struct<before:array<string>,after:array<string>>>"
 _NODES = "array<struct<digest:string,children:array<string>>>"
 
@@ -43,12 +46,28 @@ class TreeShape:
 
 @dataclass(frozen=True)
 class Manifest:
-    """A stored tree: its ``tiers`` from the leaves up, and the lowest ``blocks`` with the path ``above`` each."""
+    """A stored tree: its ``tiers`` from the leaves up, and the lowest ``blocks`` with the path ``above`` each.
+
+    The first ``n_lower`` tiers lead to the subroots, and the others from there to the root.
+    """
 
     shape: TreeShape
     tiers: list[DataFrame]
+    n_lower: int
     blocks: DataFrame
 
+    def root(self) -> str | None:
+        """The one digest that vouches for all rows, or None if there are none."""
+        top = _tops(self.tiers[-1], self.shape).first()
+        return top.digest if top else None
+
+    def save(self, path: str) -> None:
+        """Write the tree to a new folder. Its description comes last, so a write that stopped cannot be loaded."""
+        for number, tier in enumerate(self.tiers):
+            tier.write.parquet(f"{path}/tier-{number}", compression="zstd")
+        layout = {"shape": asdict(self.shape), "n_tiers": len(self.tiers), "n_lower": self.n_lower}
+        create_text(self.blocks.sparkSession, f"{path}/{_DESCRIPTION}", json.dumps({"root": self.root(), **layout}))
+
     def proofs(self) -> DataFrame:
         """Per row: ``doc_id``, its unique ``place`` in the tree, ``leaf``, ``subroot``, ``root`` and ``path``.
 
@@ -71,9 +90,9 @@ class Manifest:
         are copied within the leaf's block first, and each version then continues along the path above that block.
         """
         changes = settle(changes.select("leaf", "new_leaf").distinct(), "changed-leaves")
-        leaves = _members(self.blocks).select("key", "slot", "member", F.col("digest").alias("leaf"))
         in_blocks = (
-            leaves.join(changes.hint("merge"), "leaf")
+            _leaves(self.blocks)
+            .join(changes.hint("merge"), "leaf")
             .join(self.blocks.hint("merge"), "key")
             .withColumn("path", once(_path_in_block(self.shape)))
             .withColumn("lower", _copy_path(F.col("new_leaf"), F.col("path")))
@@ -87,6 +106,25 @@ class Manifest:
             _top(F.col("copies"), F.col("new_leaf")).alias("new_root"),
         )
 
+    def updated(self, changes: DataFrame) -> "Manifest":
+        """The one version that has all ``changes``, and that can be changed further. This manifest stays as it is.
+
+        Only the blocks above a changed leaf are hashed and written again; both versions share all others. A new leaf
+        takes every place of the old one. A leaf that the tree lacks changes nothing, and one that is given two
+        different new leaves is an error.
+        """
+        changes = settle(changes.select("leaf", "new_leaf").dropna().distinct(), "changed-leaves")
+        if disputed := changes.groupBy("leaf").count().where("count > 1").first():
+            raise ValueError(f"the leaf {disputed.leaf} has several replacements")
+        edits = _leaves(self.tiers[0]).join(changes.toDF("leaf", "digest").hint("merge"), "leaf")
+        copies = [_copy_blocks(self.tiers[0], edits, self.shape)]
+        for tier in self.tiers[1:]:
+            slots = _members(tier).select("key", "slot", "member")
+            edits = slots.join(_tops(copies[-1], self.shape).hint("merge"), "member")
+            copies.append(_copy_blocks(tier, edits, self.shape))
+        tiers = [tier.join(new, "key", "left_anti").unionByName(new) for tier, new in zip(self.tiers, copies)]
+        return Manifest(self.shape, tiers, self.n_lower, _leaf_blocks(tiers, self.n_lower, self.shape))
+
     def audit(self, changes: DataFrame) -> DataFrame:
         """Per row: ``doc_id``, ``leaf``, ``subroot``, ``root``, ``proof_sha256``, ``folded_root`` and ``verified``.
 
@@ -113,13 +151,16 @@ def build_manifest(docs: DataFrame, shape: TreeShape = TreeShape()) -> Manifest:
     leaves = settle(rows.select(language, F.col("doc_id").alias("member"), leaf_digest().alias("digest")), "leaves")
     lower = _build_tiers(with_positions(leaves, "tree", [F.asc_nulls_last("member"), "digest"]), shape)
     subroots = _tops(lower[-1], shape).select(F.lit(True).alias("tree"), "member", "digest")
-    upper = _build_tiers(with_positions(subroots, "tree", ["member"]), shape)
+    tiers = lower + _build_tiers(with_positions(subroots, "tree", ["member"]), shape)
+    return Manifest(shape, tiers, len(lower), settle(_leaf_blocks(tiers, len(lower), shape), "leaf-blocks"))
 
-    top = _level(shape.block_levels)[0]
-    blocks = upper[-1].withColumns({"above": F.array().cast(_PATH), "root": top})
-    blocks = _descend(blocks, [lower[-1], *upper[:-1]], shape, "root").withColumn("subroot", top)
-    blocks = _descend(blocks, lower[:-1], shape, "root", "subroot")
-    return Manifest(shape, [*lower, *upper], settle(blocks, "leaf-blocks"))
+
+def load_manifest(spark: SparkSession, path: str) -> Manifest:
+    """What :meth:`Manifest.save` wrote. Whoever can write there can forge it, so keep its root somewhere else too."""
+    layout = json.loads(read_text(spark, f"{path}/{_DESCRIPTION}"))
+    shape, n_lower = TreeShape(**layout["shape"]), layout["n_lower"]
+    tiers = [spark.read.parquet(f"{path}/tier-{number}") for number in range(layout["n_tiers"])]
+    return Manifest(shape, tiers, n_lower, _leaf_blocks(tiers, n_lower, shape))
 
 
 def leaf_digest(**replaced: Column) -> Column:
@@ -212,7 +253,17 @@ def _build_blocks(nodes: DataFrame, shape: TreeShape) -> DataFrame:
     in_order = F.sort_array(F.collect_list(F.struct("position", "member", "digest"))).alias("nodes")
     n_levels = sum((F.col("group_size") > shape.fan_out**level).cast("int") for level in range(shape.block_levels))
     bottom = {"n_levels": n_levels, "members": F.col("nodes.member"), "level_0": F.col("nodes.digest")}
-    blocks = nodes.groupBy(key, "group_size").agg(in_order).withColumns(bottom).drop("nodes")
+    return _hash_upwards(nodes.groupBy(key, "group_size").agg(in_order).withColumns(bottom).drop("nodes"), shape)
+
+
+def _copy_blocks(tier: DataFrame, edits: DataFrame, shape: TreeShape) -> DataFrame:
+    """New blocks for those in which ``edits`` give a ``slot`` another ``digest``."""
+    by_block = edits.groupBy("key").agg(F.map_from_entries(F.collect_list(F.struct("slot", "digest"))).alias("edits"))
+    bottom = F.transform(_level(0), lambda digest, slot: F.coalesce(F.try_element_at("edits", slot), digest))
+    return _hash_upwards(tier.join(by_block.hint("merge"), "key").withColumn("level_0", bottom).drop("edits"), shape)
+
+
+def _hash_upwards(blocks: DataFrame, shape: TreeShape) -> DataFrame:
     for level in range(shape.block_levels):
         parents = F.when(F.col("n_levels") > level, F.transform(_runs(_level(level), shape), _digest_of))
         blocks = blocks.withColumn(f"level_{level + 1}", parents.otherwise(_level(level)))
@@ -235,6 +286,10 @@ def _members(blocks: DataFrame) -> DataFrame:
     return slots.withColumn("digest", F.get(_level(0), "slot"))
 
 
+def _leaves(blocks: DataFrame) -> DataFrame:
+    return _members(blocks).select("key", "slot", "member", F.col("digest").alias("leaf"))
+
+
 def _path_in_block(shape: TreeShape) -> Column:
     steps = []
     for level in range(shape.block_levels):
@@ -250,6 +305,14 @@ def _with_paths(blocks: DataFrame, shape: TreeShape) -> DataFrame:
     return _members(blocks).withColumn("path", F.concat(_path_in_block(shape), "above"))
 
 
+def _leaf_blocks(tiers: list[DataFrame], n_lower: int, shape: TreeShape) -> DataFrame:
+    """The lowest tier, with each block's ``subroot``, the ``root`` and the path ``above`` it."""
+    top = _level(shape.block_levels)[0]
+    blocks = tiers[-1].withColumns({"above": F.array().cast(_PATH), "root": top})
+    blocks = _descend(blocks, tiers[n_lower - 1 : -1], shape, "root").withColumn("subroot", top)
+    return _descend(blocks, tiers[: n_lower - 1], shape, "root", "subroot")
+
+
 def _descend(blocks: DataFrame, tiers: list[DataFrame], shape: TreeShape, *inherited: str) -> DataFrame:
     """Hand paths down through ``tiers``, which are listed bottom first. Every join matches one block to one slot."""
     for tier in reversed(tiers):

@@ -111,3 +111,39 @@ def test_a_version_copies_one_path_and_shares_all_other_nodes(odd_table, tall_ma
         assert all(copy.digest == digest(*copy.children) for copy in version.copies)
         changed.append(place)
     assert sorted(changed) == list(range(len(ODD_ROWS)))
+
+
+def test_updates_of_a_saved_manifest_equal_a_new_tree_and_write_only_their_paths(spark, table_of, tmp_path):
+    def expected(rows):
+        return bag((row[0], leaf_of(row), *rest) for row, *rest in plain_proofs(rows, fan_out=2))
+
+    def redact(rows, ids):
+        edited = table_of([row for row in rows if row[0] in ids], ROWS).withColumn("new_text", F.lit("redacted"))
+        return [(*row[:4], "redacted") if row[0] in ids else row for row in rows], merkle.text_changes(edited)
+
+    rows = [(n, "web", LANGUAGES[n % 7], n, f"Text {n}") for n in range(35)]
+    merkle.build_manifest(table_of(rows, ROWS), merkle.TreeShape(fan_out=2, block_levels=2)).save(str(tmp_path))
+    first = merkle.load_manifest(spark, str(tmp_path))
+    second_rows, changes = redact(rows, {3})
+    second = first.updated(changes)
+    third_rows, changes = redact(second_rows, {0, 2, 3, 4, 34})
+    third = second.updated(changes.union(changes))
+    for old, new in zip(first.tiers, second.tiers, strict=True):
+        assert spark.read.parquet(*set(new.inputFiles()) - set(old.inputFiles())).count() == 1
+    assert second.root() == next(plain_proofs(second_rows, fan_out=2))[2]
+    assert bag(third.proofs().drop("place")) == expected(third_rows)
+    assert bag(first.proofs().drop("place")) == expected(rows)
+
+
+def test_an_update_ignores_unknown_leaves_and_refuses_disputed_ones(table_of):
+    manifest, changes = merkle.build_manifest(table_of(ODD_ROWS[3:4], ROWS)), "leaf string, new_leaf string"
+    leaf = leaf_of(ODD_ROWS[3])
+    assert manifest.updated(table_of([("unknown", "a"), (None, "b"), (leaf, None)], changes)).root() == leaf
+    with pytest.raises(ValueError, match="several replacements"):
+        manifest.updated(table_of([(leaf, "a"), (leaf, "b")], changes))
+
+
+def test_an_empty_manifest_can_be_saved_and_has_no_root(spark, table_of, tmp_path):
+    merkle.build_manifest(table_of([], ROWS)).save(str(tmp_path))
+    loaded = merkle.load_manifest(spark, str(tmp_path))
+    assert loaded.root() is None and loaded.proofs().isEmpty()
