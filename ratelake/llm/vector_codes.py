@@ -68,19 +68,29 @@ def compress_vectors(
     lengths = rows.where((F.col("length") > 0) & (F.col("length") % quantizer.n_parts == 0)).groupBy("length").count()
     commonest = lengths.orderBy(F.desc("count"), "length").first()
     length = commonest.length if commonest else quantizer.n_parts
-    usable, unusable = rows.where(F.col("length") == length), rows.where(F.col("length") != length)
+    usable = rows.where(F.col("length") == length)
 
     seeds = usable.orderBy(F.asc_nulls_last("row.vec_id"), "grid").select("grid").take(quantizer.n_entries)
     codebooks = np.array(seeds, np.int64).reshape(-1, quantizer.n_parts, length // quantizer.n_parts).swapaxes(0, 1)
-    index = partial(_index_blocks, quantizer.n_parts, max(quantizer.block_values // length, 1))
-    blocks = settle(map_tasks(usable.drop("length"), index, "rows binary, trees array<binary>"), "trees", BLOCK_FILES)
+    blocks = settle(_with_trees(rows, length, quantizer), "trees", BLOCK_FILES)
     for _ in range(quantizer.n_steps):
         codebooks = _move_entries(blocks, codebooks)
+    return Compressed(_codes(rows, length, blocks, codebooks), codebooks)
 
-    schema = StructType([rows.schema["row"], *StructType.fromDDL("code binary, error long")])
-    codes = map_tasks(blocks, partial(_encode_blocks, codebooks), schema)
-    codes = codes.unionByName(unusable.select("row"), allowMissingColumns=True)
-    return Compressed(settle(codes, "codes").select("row.*", "code", "error"), codebooks)
+
+def encode_vectors(
+    vectors: DataFrame, codebooks: np.ndarray, quantizer: Quantizer = Quantizer(), carried: Sequence[str] = ()
+) -> DataFrame:
+    """Codes for further vectors, from the ``codebooks`` that :func:`compress_vectors` fitted with that ``quantizer``.
+
+    Earlier codes stay valid, and nothing is shuffled. Odd rows are treated as in the fit, with the codebooks setting
+    the length of the vectors. Empty codebooks, or those of another number of parts, are an error.
+    """
+    n_parts, n_entries, width = codebooks.shape
+    if n_parts != quantizer.n_parts or not 1 <= n_entries <= quantizer.n_entries:
+        raise ValueError(f"{n_parts} codebooks of {n_entries} entries do not suit {quantizer}")
+    rows, length = _on_grid(vectors, quantizer.scale, carried), n_parts * width
+    return _codes(rows, length, _with_trees(rows, length, quantizer), codebooks)
 
 
 def decode_vectors(code: Column | str, codebooks: np.ndarray, quantizer: Quantizer = Quantizer()) -> Column:
@@ -103,6 +113,20 @@ def _on_grid(vectors: DataFrame, scale: int, carried: Sequence[str]) -> DataFram
     return settle(rows.withColumn("length", F.size("grid")), "grid")
 
 
+def _with_trees(rows: DataFrame, length: int, quantizer: Quantizer) -> DataFrame:
+    """The ``rows`` of that length in blocks, each with its ``trees``."""
+    index = partial(_index_blocks, quantizer.n_parts, max(quantizer.block_values // length, 1))
+    return map_tasks(rows.where(F.col("length") == length).drop("length"), index, "rows binary, trees array<binary>")
+
+
+def _codes(rows: DataFrame, length: int, blocks: DataFrame, codebooks: np.ndarray) -> DataFrame:
+    """The code and error of the rows in ``blocks``, and nulls for those of another length."""
+    schema = StructType([rows.schema["row"], *StructType.fromDDL("code binary, error long")])
+    codes = map_tasks(blocks, partial(_encode_blocks, codebooks), schema)
+    codes = codes.unionByName(rows.where(F.col("length") != length).select("row"), allowMissingColumns=True)
+    return settle(codes, "codes").select("row.*", "code", "error")
+
+
 def _in_blocks(batches: Iterator[pa.RecordBatch], n_rows: int) -> Iterator[pa.RecordBatch]:
     held = []
     for batch in batches:

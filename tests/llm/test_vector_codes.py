@@ -8,7 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from ratelake.llm import ball_tree, queries, queries_sql
-from ratelake.llm.vector_codes import Quantizer, compress_vectors, decode_vectors
+from ratelake.llm.vector_codes import Quantizer, compress_vectors, decode_vectors, encode_vectors
 from tests.llm.corpora import bag, with_clashing_columns
 from tests.support import assert_matches_sql
 
@@ -98,6 +98,21 @@ def test_decoding_gives_back_a_vector_at_the_reported_distance(table_of):
         assert ((np.floor(256 * vectors[vec_id]) - np.floor(256 * np.array(decoded))) ** 2).sum() == error
 
 
+def test_later_vectors_get_their_nearest_entries_of_earlier_codebooks(table_of):
+    vectors, quantizer = np.random.default_rng(5).normal(size=(400, 6)), Quantizer(3, 9, block_values=6 * 50)
+    rows = [(n, vector, 0) for n, vector in enumerate(vectors.tolist())]
+    codes, codebooks = compress_vectors(table_of(rows[:100], VECTORS), quantizer)
+    parts = np.floor(256 * vectors).astype(int).reshape(-1, 3, 2).swapaxes(0, 1)
+    gaps = np.stack([distances(*part) for part in zip(parts, codebooks)], axis=1)
+    expected = [(n, bytes(gap.argmin(axis=1).tolist()), int(gap.min(axis=1).sum())) for n, gap in enumerate(gaps)]
+    later = with_clashing_columns(table_of([*rows, (-1, [1.0] * 3, 0), (-2, None, 0)], VECTORS))
+    assert bag(codes) == bag(expected[:100])
+    assert bag(encode_vectors(later, codebooks, quantizer)) == bag([*expected, (-1, None, None)])
+    assert encode_vectors(table_of([], VECTORS), codebooks, quantizer).isEmpty()
+    with pytest.raises(ValueError, match="do not suit"):
+        encode_vectors(later, codebooks[:, :0], quantizer)
+
+
 def test_an_empty_table_has_no_codes(table_of):
     codes, codebooks = compress_vectors(table_of([], VECTORS))
     assert codes.columns == ["vec_id", "code", "error"] and codes.isEmpty() and codebooks.size == 0
