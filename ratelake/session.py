@@ -1,8 +1,11 @@
 """A Spark session with the settings the jobs are tuned for."""
 
-from collections.abc import Callable
+from collections import Counter
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from contextvars import copy_context
+from threading import Lock
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -21,6 +24,7 @@ DEFAULT_SETTINGS = {
     # Recording a Python call site for every column expression slows plan building severalfold.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
+_defaults_in_use, _defaults_lock = Counter(), Lock()
 
 
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
@@ -29,6 +33,29 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+@contextmanager
+def default_setting(spark: SparkSession, name: str, value: str | int) -> Iterator[None]:
+    """Within the block, give a value to a setting that the session has not chosen. A chosen one is left alone.
+
+    Settings belong to the whole session, so of blocks that overlap in several threads, the last to end unsets it.
+    """
+    key = (spark, name)
+    with _defaults_lock:
+        if is_unset := spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+        if is_default := is_unset or key in _defaults_in_use:
+            _defaults_in_use[key] += 1
+    try:
+        yield
+    finally:
+        if is_default:
+            with _defaults_lock:
+                _defaults_in_use[key] -= 1
+                if not _defaults_in_use[key]:
+                    del _defaults_in_use[key]
+                    spark.conf.unset(name)
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], object]) -> list:
     """Submit independent Spark actions at once, so that each fills the cores that the others leave idle."""
     with ThreadPoolExecutor(len(actions)) as pool:

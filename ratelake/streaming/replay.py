@@ -1,35 +1,26 @@
 """Backfill: feed stored tables through a streaming job."""
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
+from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from ratelake.session import default_setting
 from ratelake.sources.tables import in_batches
 
-_PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
-
 
 def run_available(job: DataStreamWriter, checkpoint_dir: str) -> None:
     """Continue a job from its saved progress, process what has landed, and stop."""
     job.option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start().awaitTermination()
 
 
-@contextmanager
-def state_sized_to_cores(spark: SparkSession) -> Iterator[None]:
+def state_sized_to_cores(spark: SparkSession) -> AbstractContextManager[None]:
     """Start streams with one state store per core, unless the session chose a number of shuffle partitions.
 
     Stateful streams cannot coalesce partitions, so each of Spark's default 200 would cost files in every batch.
     """
-    if spark.conf.get(_PARTITIONS_SETTING, None) is not None:
-        yield
-        return
-    spark.conf.set(_PARTITIONS_SETTING, spark.sparkContext.defaultParallelism)
-    try:
-        yield
-    finally:
-        spark.conf.unset(_PARTITIONS_SETTING)
+    return default_setting(spark, "spark.sql.shuffle.partitions", spark.sparkContext.defaultParallelism)
 
 
 def replay(
