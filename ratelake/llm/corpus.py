@@ -6,6 +6,7 @@ from functools import reduce, wraps
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ratelake.session import default_setting
 from ratelake.storage import staging_path, staging_scope, store
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -45,13 +46,8 @@ def settle(rows: DataFrame, label: str, options: dict | None = None) -> DataFram
 
 
 def _store_and_clean_up(rows: DataFrame, path: str, options: dict | None = None) -> DataFrame:
-    settings = rows.sparkSession.conf
-    earlier = settings.get(_SHUFFLE_CLEANUP)
-    settings.set(_SHUFFLE_CLEANUP, "true")
-    try:
+    with default_setting(rows.sparkSession, _SHUFFLE_CLEANUP, "true"):
         return store(rows, path, {"compression": "zstd", "parquet.block.size": 16 << 20, **(options or {})})
-    finally:
-        settings.set(_SHUFFLE_CLEANUP, earlier)
 
 
 def settled(step: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
