@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratelake.functions.evaluation import once
-from ratelake.llm.corpus import settle, with_safe_names
+from ratelake.llm.corpus import pick, settle, with_safe_names
 from ratelake.llm.ordering import with_positions
 from ratelake.storage import create_text, read_text
 
@@ -125,6 +125,20 @@ class Manifest:
         tiers = [tier.join(new, "key", "left_anti").unionByName(new) for tier, new in zip(self.tiers, copies)]
         return Manifest(self.shape, tiers, self.n_lower, _leaf_blocks(tiers, self.n_lower, self.shape))
 
+    def changes_since(self, earlier: "Manifest") -> DataFrame:
+        """Each ``doc_id`` and ``leaf`` that occurs ``n_before`` times in ``earlier`` and another ``n_after`` here.
+
+        An edited document has two rows, and an added or removed one has one. No text is needed, and a block that both
+        trees have is known by its top digest and is not opened. Adding or removing a row shifts the later rows of its
+        language into other blocks, which costs time but does not show in the result.
+        """
+        if self.shape != earlier.shape:
+            raise ValueError(f"a tree of {self.shape} shares no blocks with one of {earlier.shape}")
+        before = _unshared_leaves(earlier.tiers[0], self.tiers[0], self.shape).withColumn("is_later", F.lit(False))
+        after = _unshared_leaves(self.tiers[0], earlier.tiers[0], self.shape).withColumn("is_later", F.lit(True))
+        counts = [F.count_if(~F.col("is_later")).alias("n_before"), F.count_if("is_later").alias("n_after")]
+        return before.union(after).groupBy("doc_id", "leaf").agg(*counts).where("n_before <> n_after")
+
     def audit(self, changes: DataFrame) -> DataFrame:
         """Per row: ``doc_id``, ``leaf``, ``subroot``, ``root``, ``proof_sha256``, ``folded_root`` and ``verified``.
 
@@ -290,6 +304,13 @@ def _leaves(blocks: DataFrame) -> DataFrame:
     return _members(blocks).select("key", "slot", "member", F.col("digest").alias("leaf"))
 
 
+def _unshared_leaves(blocks: DataFrame, others: DataFrame, shape: TreeShape) -> DataFrame:
+    """The ``doc_id`` and ``leaf`` of the rows in those lowest ``blocks`` that ``others`` lack or have changed."""
+    unshared = _tops(blocks, shape).join(_tops(others, shape).hint("merge"), ["member", "digest"], "left_anti")
+    keys = settle(unshared.select(F.col("member").alias("key")), "unshared-blocks")
+    return _leaves(pick(blocks, keys, "key")).select(F.col("member").alias("doc_id"), "leaf")
+
+
 def _path_in_block(shape: TreeShape) -> Column:
     steps = []
     for level in range(shape.block_levels):

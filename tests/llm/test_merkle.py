@@ -1,6 +1,8 @@
 """The manifest agrees with a tree that is built whole in memory. Small tables here are made up."""
 
 import hashlib
+from collections import Counter
+from dataclasses import replace
 from itertools import batched, groupby
 
 import pytest
@@ -17,6 +19,7 @@ ODD_ROWS = [
     (None, None, "alone", None, "X" * 3_000_000),
     (None, None, None, None, None),
 ]
+EDITED_ROWS = [(*ODD_ROWS[1][:4], "edited"), ODD_ROWS[2], *ODD_ROWS[2:-1], (5, "", "new", 0, "")]
 
 
 def digest(*texts):
@@ -135,6 +138,24 @@ def test_updates_of_a_saved_manifest_equal_a_new_tree_and_write_only_their_paths
     assert bag(first.proofs().drop("place")) == expected(rows)
 
 
+@pytest.mark.parametrize("rows", [EDITED_ROWS, []], ids=["odd", "empty"])
+def test_two_manifests_tell_which_rows_changed(table_of, rows):
+    before, after = (Counter((row[0], leaf_of(row)) for row in some) for some in (ODD_ROWS, rows))
+    earlier, later = (merkle.build_manifest(table_of(some, ROWS), merkle.TreeShape(4, 2)) for some in (ODD_ROWS, rows))
+    expected = [(*row, before[row], after[row]) for row in before | after if before[row] != after[row]]
+    assert bag(later.changes_since(earlier)) == bag(expected)
+
+
+def test_a_comparison_opens_only_the_blocks_that_differ(table_of):
+    rows, shape = [(n, "web", None, n, f"Text {n}") for n in range(200)], merkle.TreeShape(4, 2)
+    earlier = merkle.build_manifest(table_of(rows, ROWS), shape)
+    later = earlier.updated(table_of([(leaf_of(rows[70]), "new")], "leaf string, new_leaf string"))
+    assert bag(later.changes_since(earlier)) == bag([(70, leaf_of(rows[70]), 1, 0), (70, "new", 0, 1)])
+    assert merkle._unshared_leaves(later.tiers[0], earlier.tiers[0], shape).count() == shape.block_size
+    with pytest.raises(ValueError, match="shares no blocks"):
+        replace(later, shape=merkle.TreeShape()).changes_since(earlier)
+
+
 def test_an_update_ignores_unknown_leaves_and_refuses_disputed_ones(table_of):
     manifest, changes = merkle.build_manifest(table_of(ODD_ROWS[3:4], ROWS)), "leaf string, new_leaf string"
     leaf = leaf_of(ODD_ROWS[3])
