@@ -16,7 +16,7 @@ from itertools import batched
 import pyarrow as pa
 from pyarrow.fs import FileInfo, FileSelector, FileType
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -32,17 +32,18 @@ _ENTRY = pa.schema(
 )
 
 
-def find_files(inputs: DataFrame, folders_per_task: int = FOLDERS_PER_TASK) -> DataFrame:
+def find_files(inputs: DataFrame, folders_per_task: int = FOLDERS_PER_TASK, glob: str = "") -> DataFrame:
     """The ``path``, ``size`` and ``modified_ms`` of the files at or below each ``input``, a qualified path or glob.
 
-    Empty files are included. Names that start with ``_`` or ``.`` are found only if they are spelled out.
+    A ``glob`` narrows the search within each input. Empty files are included. Names that start with ``_`` or ``.``
+    are found only if they are spelled out, and a name that is spelled out is looked up without listing its folder.
     """
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found = _search((row for batch in batches for row in batch.to_pylist()), folders_per_task)
         return (pa.RecordBatch.from_pylist(list(some), _ENTRY) for some in batched(found, 10_000))
 
-    pending, passes = inputs.select("input", F.col("input").alias("path"), F.lit("").alias("glob")), []
+    pending, passes = inputs.select("input", F.col("input").alias("path"), F.lit(glob).alias("glob")), []
     while not passes or not pending.isEmpty():
         dealt = pending.repartition(inputs.sparkSession.sparkContext.defaultParallelism)
         passes.append(stage(dealt.mapInArrow(search, from_arrow_schema(_ENTRY)), "listing"))
@@ -61,6 +62,10 @@ def require_files(spark: SparkSession, patterns: list[str]) -> DataFrame:
     return found.drop("input").distinct()
 
 
+def parent_of(path: Column | str) -> Column:
+    return F.regexp_replace(path, r"/[^/]*+\z", "")
+
+
 def count_tasks(files: DataFrame, bytes_per_task: int) -> int:
     """How many tasks should share rows that each stand for ``size`` bytes: one per row, unless the rows are small."""
     n_rows, n_bytes = files.select(F.count("*"), F.sum("size")).first()
@@ -91,6 +96,9 @@ def _entries(path: str, glob: str) -> Iterator[tuple[str, str, FileInfo]]:
         yield path, glob, info
     elif info.type == FileType.Directory:
         wanted, _, rest = glob.partition("/")
+        if wanted and not re.search(r"[*?\[{]", wanted):
+            yield f"{path}/{wanted}", rest, file_system.get_file_info(f"{inner}/{wanted}")
+            return
         for child in file_system.get_file_info(FileSelector(inner)):
             if not child.base_name.startswith(("_", ".")) and _fits(child.base_name, wanted or "*"):
                 yield f"{path}/{child.base_name}", rest, child

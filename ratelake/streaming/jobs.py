@@ -18,7 +18,7 @@ from ratelake.operators.joins import split_join
 from ratelake.operators.matching import attach_directory
 from ratelake.operators.ranking import first_rows
 from ratelake.operators.rates import item_yield, rate_rows
-from ratelake.plans.conversion import FETCH_TIMEOUT, FILES, RateOutput, convert_tables
+from ratelake.plans.conversion import FILES, RateOutput, convert_tables
 from ratelake.plans.matching import MATCHES
 from ratelake.session import run_together
 from ratelake.sinks.commits import KeyedTable, OutputFolder
@@ -26,6 +26,7 @@ from ratelake.sources.deadlines import DocumentFetcher
 from ratelake.sources.documents import with_digest
 from ratelake.sources.remote import Fetcher
 from ratelake.storage import exists, stage, staging_scope
+from ratelake.streaming.versions import VERSION, known_versions
 
 ARRIVALS = "arrivals"
 LINKS = "links"
@@ -57,15 +58,11 @@ def ingest_files(
     commits its rows and reports together, which makes a replay harmless, even after losing the checkpoint.
     A version that only missed its fetch deadline is tried again if it is delivered again.
     """
-    version = ["file_name", "digest"]
 
     @staging_scope()
     def convert(batch: DataFrame, _: int) -> None:
-        versions = with_digest(batch).groupBy(version).agg(F.min("file_id").alias("file_id"))
-        if output.paths(FILES):
-            known = output.read(FILES).where(~F.col("reason").eqNullSafe(FETCH_TIMEOUT))
-            versions = versions.join(known.select(version), version, "left_anti")
-        versions = stage(versions, "versions")
+        delivered = with_digest(batch).groupBy(VERSION).agg(F.min("file_id").alias("file_id"))
+        versions = stage(delivered.join(known_versions(output), VERSION, "left_anti"), "versions")
         if output.paths(FILES) and versions.isEmpty():
             return
         convert_tables(batch.join(versions.drop("file_name"), "file_id"), output, fetcher, append=True)

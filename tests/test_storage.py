@@ -3,15 +3,18 @@
 import os
 from pathlib import Path
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
-from ratelake.plans.conversion import RateOutput, convert_paths
+from ratelake.plans.conversion import FETCH_TIMEOUT, FILES, RateOutput, convert_paths
 from ratelake.sinks.commits import OutputFolder
 from ratelake.sources.documents import stream_documents
 from ratelake.sources.listing import find_files, require_files
 from ratelake.storage import scratch_dir, stage, stage_together, staging_scope
 from ratelake.streaming.jobs import ingest_files
 from ratelake.streaming.replay import run_available
+from ratelake.streaming.versions import SUMMARIES, known_versions
 from tests.support import assert_rows, document_with, pack
 
 
@@ -35,6 +38,12 @@ def test_paths_folders_and_globs_list_each_file_once(spark, tmp_path):
         require_files(spark, [f"{tmp_path}/a", f"{tmp_path}/b/*.csv"])
 
 
+def test_a_name_that_is_spelled_out_is_found_behind_a_wildcard(spark, tmp_path):
+    make_files(tmp_path, ["a/_log/1", "b/_log/2", "b/other", "c/other", "_d/_log/3", "file"])
+    found = find_files(spark.createDataFrame([(f"file:{tmp_path}",)], ["input"]), glob="*/_log")
+    assert_rows(found.select("path"), [(f"file:{tmp_path}/a/_log/1",), (f"file:{tmp_path}/b/_log/2",)])
+
+
 def test_a_wide_tree_is_listed_by_many_tasks_without_a_call_per_file(spark, tmp_path, monkeypatch):
     make_files(tmp_path, [f"{n % 40}/{n % 3}/{n}" for n in range(5000)])
     client, calls = spark.sparkContext._gateway._gateway_client, []
@@ -64,6 +73,30 @@ def test_converting_and_ingesting_leave_no_staged_table(spark, tmp_path):
     assert staged_tables(spark) == before and converted.rates().count() == ingested.rates().count() == 1
 
 
+def test_known_versions_come_from_a_few_summaries_of_the_visible_runs(spark, tmp_path):
+    def add_run(number, append=True):
+        run, reason = output.begin(), {0: FETCH_TIMEOUT, 1: "bad_gzip"}.get(number)
+        report = {"file_name": ["plan"], "digest": [str(number)], "reason": pa.array([reason], pa.string())}
+        pq.write_to_dataset(pa.table(report), f"{run}/{FILES}")
+        output.commit(run, [FILES], append)
+
+    def assert_known(numbers, n_opened, n_summaries):
+        known = known_versions(output, fan_in=3)
+        assert_rows(known, [("plan", str(number)) for number in numbers])
+        assert (len(known.inputFiles()), len(list(tmp_path.glob(f"{SUMMARIES}/*")))) == (n_opened, n_summaries)
+
+    output = OutputFolder(spark, str(tmp_path))
+    assert_known([], n_opened=0, n_summaries=0)
+    for number in range(13):
+        add_run(number)
+    assert_known(range(1, 13), n_opened=3, n_summaries=5)
+    add_run(13)
+    assert_known(range(1, 14), n_opened=4, n_summaries=5)
+    for number in (20, 21, 22):
+        add_run(number, append=number > 20)
+    assert_known([20, 21, 22], n_opened=1, n_summaries=6)
+
+
 def test_the_thousandth_append_writes_no_more_than_the_first(spark, tmp_path):
     output = OutputFolder(spark, str(tmp_path))
     runs = [output.begin() for _ in range(1000)]
