@@ -7,16 +7,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratelake.analytics.deliveries import locate_faults
-from ratelake.plans import conversion, matching
+from ratelake.plans import conversion, matching, publishing
 from ratelake.plans.appending import GrowingFiles
 from ratelake.session import build_session
 from ratelake.sinks.commits import OutputFolder
 from ratelake.sinks.named_files import MAX_NAME_BYTES
-from ratelake.sources.csv_files import list_csv_files, read_registry_files
+from ratelake.sources.csv_files import PROVIDER_FILE, list_csv_files, read_registry_files
 from ratelake.sources.deadlines import DocumentFetcher, LiveDocumentFetcher, RecordedDocumentFetcher
 from ratelake.sources.documents import list_documents, stream_documents
 from ratelake.sources.remote import OVERALL_TIMEOUT_S, Fetcher, live_fetcher, recorded_fetcher
-from ratelake.storage import staging_scope, store
+from ratelake.storage import exists, staging_scope, store
 from ratelake.streaming.jobs import ingest_files
 from ratelake.streaming.replay import run_available
 
@@ -111,11 +111,18 @@ def _warn_of_skipped(skipped: DataFrame) -> None:
 
 
 def _match(spark: SparkSession, args: argparse.Namespace) -> int:
-    registry, converted = _registry(spark, args), conversion.RateOutput(spark, args.converted_dir)
+    """Match from whichever kind of output the folder holds."""
+    folder, request = args.converted_dir, (_registry(spark, args), args.billing_code, args.output_dir)
+    converted, grown = conversion.RateOutput(spark, folder), GrowingFiles(spark, folder, args.max_name_bytes)
     if converted.paths(conversion.RATES):
-        return _show(matching.match_converted(converted, registry, args.billing_code, args.output_dir))
-    result = matching.match_run_folder(args.converted_dir, registry, args.billing_code, args.output_dir)
-    return _show_with_losses(result)
+        return _show(matching.match_converted(converted, *request))
+    if grown.is_unfinished() or (exists(spark, grown.runs.root) and exists(spark, grown.provider_file)):
+        return _show_with_losses(matching.match_grown(grown, *request))
+    if exists(spark, f"{folder}/{PROVIDER_FILE}"):
+        return _show_with_losses(matching.match_run_folder(folder, *request))
+    if publishing.published_files(spark, folder, publishing.PROVIDER_FILE).isEmpty():
+        raise FileNotFoundError(f"{folder} holds no output of convert, append or publish")
+    return _show_with_losses(matching.match_published(folder, *request, args.max_name_bytes))
 
 
 def _match_files(spark: SparkSession, args: argparse.Namespace) -> int:
@@ -164,8 +171,6 @@ def _parser() -> argparse.ArgumentParser:
     convert.add_argument("--keep-local", action=switch, default=True, help="write the CSV tables to output_dir")
     for command in (convert, publish):
         command.add_argument("--prefix", default=conversion.DEFAULT_PREFIX, help="folder within the destination")
-    for command in (publish, append):
-        command.add_argument("--max-name-bytes", type=int, default=MAX_NAME_BYTES, help="the store's limit on a name")
     for command in (convert, publish, append):
         command.add_argument("--only-ffs", action="store_true", help="leave out bundles and capitation")
         command.add_argument("--only-dollars", action="store_true", help="keep only negotiated and fee-schedule prices")
@@ -183,8 +188,10 @@ def _parser() -> argparse.ArgumentParser:
 
     match = commands.add_parser("match", help="list what each registry provider is paid for one billing code")
     match.set_defaults(run=_match)
-    match.add_argument("converted_dir", help="output of convert, or a folder of per-code CSV files")
+    match.add_argument("converted_dir", help="output of convert or append, a published prefix, or per-code CSV files")
     match.add_argument("billing_code")
+    for command in (publish, append, match):
+        command.add_argument("--max-name-bytes", type=int, default=MAX_NAME_BYTES, help="the store's limit on a name")
     match_files = commands.add_parser("match-files", help="match rate CSVs of any dialect and their provider CSV")
     match_files.set_defaults(run=_match_files)
     match_files.add_argument("rate_files", nargs="+", help="files, folders or globs")

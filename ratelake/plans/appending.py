@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 
 from ratelake.functions.hashing import fingerprint
 from ratelake.plans.conversion import FILES, NAMED_FILE_REPORTS, RENAMED_CODES, RUNS, Conversion
-from ratelake.plans.publishing import csv_pieces, rate_file_name, renamed_codes
+from ratelake.plans.publishing import csv_pieces, name_of_code, rate_file_name, renamed_codes
 from ratelake.schemas import PROVIDER_ROW, RATE_ROW, WHOLE
 from ratelake.session import run_together
 from ratelake.sinks import named_files
@@ -46,8 +46,11 @@ class GrowingFiles:
         return f"{self.root}/{PROVIDER_FILE}"
 
     def rate_file(self, billing_code: str) -> str:
-        codes = self.spark.range(1).select(F.lit(billing_code).alias("billing_code"))
-        return f"{self.root}/{RATE_FOLDER}{codes.select(rate_file_name(self.max_name_bytes)).first()[0]}"
+        return f"{self.root}/{RATE_FOLDER}{name_of_code(self.spark, billing_code, self.max_name_bytes)}"
+
+    def is_unfinished(self) -> bool:
+        """Whether a run has begun to append and not ended, so that some files may lack its rows."""
+        return exists(self.spark, self._next_run())
 
     @staging_scope()
     def append(self, files: DataFrame, fetcher: Fetcher | DocumentFetcher | None = None, **rate_filters: bool) -> None:

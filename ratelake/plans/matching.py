@@ -10,15 +10,20 @@ from pyspark.sql import functions as F
 
 from ratelake.operators.counting import with_row_counts
 from ratelake.operators.matching import MATCH_ORDER, match_rates
+from ratelake.plans.appending import GrowingFiles
 from ratelake.plans.conversion import Conversion, RateOutput
 from ratelake.plans.loading import load_registry_extracts
+from ratelake.plans.publishing import PROVIDER_FILE, document_of, name_of_code, published_files
 from ratelake.session import run_together
 from ratelake.sinks.commits import OutputFolder
 from ratelake.sinks.formats import plain_decimal, six_decimals, write_csv, write_parquet
+from ratelake.sinks.named_files import MAX_NAME_BYTES
+from ratelake.sinks.revisions import unrevised
 from ratelake.sources import csv_files
 from ratelake.sources.csv_records import Records
+from ratelake.sources.listing import parent_of, require_files
 from ratelake.sources.remote import Fetcher
-from ratelake.storage import create_text, spread, stage
+from ratelake.storage import create_text, qualified, spread, stage
 
 MATCHES = "matched_rates"
 SUMMARY = "reports/summary.json"
@@ -114,14 +119,16 @@ def match_csv_files(
     """Match rate files with their provider file, wherever they lie. Quoting is detected unless ``quoted`` tells it.
 
     Files that hold several documents have a ``file_id`` column, and only rows with the same one are linked. It is the
-    matches' ``document_id``, which is 0 for the files of a single document.
+    matches' ``document_id``, which is 0 for the files of a single document. A provider file whose publication is
+    unfinished, or is repeated while the files are read, is an error.
     """
     spark = registry.sparkSession
-    rates, members = run_together(
-        spark,
-        lambda: csv_files.read_rate_files(csv_files.list_csv_files(spark, rate_paths), quoted),
-        lambda: csv_files.read_provider_files(csv_files.list_csv_files(spark, [provider_path])),
-    )
+    with unrevised(require_files(spark, [provider_path]).select(parent_of("path").alias("folder"))):
+        rates, members = run_together(
+            spark,
+            lambda: csv_files.read_rate_files(csv_files.list_csv_files(spark, rate_paths), quoted),
+            lambda: csv_files.read_provider_files(csv_files.list_csv_files(spark, [provider_path])),
+        )
     has_ids = F.array_contains("columns", "file_id")
     provider_files = members.files.select(has_ids).take(2)
     if len(provider_files) > 1:
@@ -133,6 +140,38 @@ def match_csv_files(
     return _match_records(rates, members.rows, skipped, registry, "document_id", output_dir)
 
 
+def match_published(
+    folder: str, registry: DataFrame, billing_code: str, output_dir: str, max_name_bytes: int = MAX_NAME_BYTES
+) -> MatchResult:
+    """Match one code in every ``document`` that was published to a folder, each with its own provider file.
+
+    Only that code's files are opened, and the provider files beside them. A code that no document has gives no
+    matches. A document whose publication is unfinished, or that has lost its provider file, is an error.
+    """
+    spark, document = registry.sparkSession, document_of("file_id")
+    names = name_of_code(spark, billing_code, max_name_bytes), PROVIDER_FILE
+    with unrevised(spark.range(1).select(F.lit(qualified(spark, folder)).alias("folder")), glob="*/"):
+        listings = run_together(spark, *[partial(published_files, spark, folder, name) for name in names])
+        rate_files, provider_files = (files.withColumn("document", document) for files in listings)
+        if orphan := rate_files.join(provider_files, "document", "left_anti").first():
+            raise FileNotFoundError(f"no {PROVIDER_FILE} beside {orphan.path}")
+        needed = stage(provider_files.join(rate_files, "document", "left_semi"), "provider-files")
+        rates, members = run_together(
+            spark,
+            partial(csv_files.read_rate_files, rate_files, quoted=True),
+            partial(csv_files.read_provider_files, needed),
+        )
+    rates, members = (found._replace(rows=found.rows.withColumn("document", document)) for found in (rates, members))
+    return _match_records(rates, members.rows, rates.skipped.union(members.skipped), registry, "document", output_dir)
+
+
+def match_grown(folder: GrowingFiles, registry: DataFrame, billing_code: str, output_dir: str) -> MatchResult:
+    """Match a code's growing file with the shared provider file. A run that has appended only in part is an error."""
+    if folder.is_unfinished():
+        raise ValueError(f"an append to {folder.root} is unfinished: wait for it, or append the same files again")
+    return match_csv_files([folder.rate_file(billing_code)], folder.provider_file, registry, output_dir, quoted=True)
+
+
 def account_for_files(result: MatchResult) -> DataFrame:
     """Per rate file: its loaded and skipped records, and its matches with their providers, groups and highest rate."""
     totals = result.matches.groupBy(F.col("rate_file").alias("file_id")).agg(

@@ -8,10 +8,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ratelake.functions.text import ascii_upper, or_zero
-from ratelake.schemas import ENTRY_SECTION, ITEM_SECTION, ITEM_TEXT_COLUMNS, PROVIDER_ROW, RATE_ROW, TEXT, record
+from ratelake.schemas import ENTRY_SECTION, ITEM_SECTION, ITEM_TEXT_COLUMNS, PROVIDER_ROW, RATE_ROW
 from ratelake.sinks import formats
 from ratelake.sinks.named_files import MAX_NAME_BYTES, file_name, name_part, write_named_files
-from ratelake.sources.listing import find_files
+from ratelake.sinks.revisions import revising
+from ratelake.sources.csv_records import read_records
+from ratelake.sources.line_blocks import SPLIT_BYTES
+from ratelake.sources.listing import find_files, parent_of
 from ratelake.storage import exists, qualified, stage, stage_together
 
 PROVIDER_FILE = "provider_groups.csv"
@@ -22,15 +25,32 @@ _NAMED_IN_ERROR = 20
 
 
 def _document_folder(scope: str, max_name_bytes: int = MAX_NAME_BYTES) -> Column:
-    # With its first dot encoded, no folder name leads out of the destination.
+    # With a leading dot or underscore encoded, no folder leads out of the destination or is taken to be hidden.
     name = F.regexp_replace(name_part(F.col(scope).cast("string"), max_name_bytes - 2), r"\A\.", "%2E")
-    return F.concat(name, F.lit("/"))
+    return F.concat(F.regexp_replace(name, r"\A_", "%5F"), F.lit("/"))
 
 
 def rate_file_name(max_name_bytes: int) -> Column:
     return file_name(RATE_PREFIX, "billing_code", ".csv", max_name_bytes)
 
 
+def name_of_code(spark: SparkSession, billing_code: str, max_name_bytes: int) -> str:
+    """The :func:`rate_file_name` of one code."""
+    code = spark.range(1).select(F.lit(billing_code).alias("billing_code"))
+    return code.select(rate_file_name(max_name_bytes)).first()[0]
+
+
+def document_of(path: str) -> Column:
+    """The document in whose folder a published file lies."""
+    return F.url_decode(F.substring_index(parent_of(path), "/", -1))
+
+
+def published_files(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """Every document's files that fit the glob ``name``, for the CSV readers. A file's ``file_id`` is its path."""
+    destination = spark.range(1).select(F.lit(qualified(spark, folder)).alias("input"))
+    return find_files(destination, glob=f"*/{name}").drop("input").withColumn("file_id", F.col("path"))
+
+
 def renamed_codes(codes: DataFrame, max_name_bytes: int) -> DataFrame:
     """The rows of ``codes`` whose ``billing_code`` is too long for a name, with the ``file_name`` it gets instead."""
     return codes.withColumn("file_name", rate_file_name(max_name_bytes)).where(F.col("file_name").contains("~"))
@@ -57,7 +77,8 @@ def publish_csv_files(
     ``max_name_bytes`` is the destination's limit on a name; the :func:`renamed_codes` that pass it are returned.
 
     Nothing is written if a document's folder holds a code file that would not be replaced. Its group ids would be
-    read against the new provider file, and give prices to the wrong providers.
+    read against the new provider file, and give prices to the wrong providers. For the same reason each folder is
+    marked as unfinished while it is written, and matching refuses it until a publication has run to its end.
     """
     place = _document_folder(scope, max_name_bytes)
     provider_file, rate_file = F.concat(place, F.lit(PROVIDER_FILE)), F.concat(place, rate_file_name(max_name_bytes))
@@ -71,7 +92,9 @@ def publish_csv_files(
         .union(documents.select(provider_file, F.lit(0), formats.csv_header(PROVIDER_ROW)))
         .union(codes.select(rate_file, F.lit(0), formats.csv_header(RATE_ROW)))
     )
-    write_named_files(pieces, folder)
+    destination = F.lit(f"{qualified(documents.sparkSession, folder)}/")
+    with revising(documents.select(parent_of(F.concat(destination, place)).alias("folder"))):
+        write_named_files(pieces, folder)
     return renamed_codes(codes, max_name_bytes)
 
 
@@ -90,19 +113,21 @@ def _refuse_outdated(folders: DataFrame, new_files: DataFrame, destination: str)
         )
 
 
-def describe_csv_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Per CSV file found in the folder: its ``object_key``, ``document``, records and highest rate."""
-    as_text = record(**dict.fromkeys(RATE_ROW.names, TEXT))
-    records = formats.read_csv(spark, [folder] if exists(spark, folder) else [], as_text, header=False)
-    files = records.withColumn("uri", F.input_file_name()).groupBy("uri").agg(
-        (F.count("*") - 1).alias("n_rows"), F.max(F.col("negotiated_rate").try_cast("double")).alias("max_rate")
+def describe_csv_files(spark: SparkSession, folder: str, split_bytes: int = SPLIT_BYTES) -> DataFrame:
+    """Per CSV file found in the documents' folders: its ``object_key``, ``document``, records and highest rate.
+
+    Tasks list the folders, and a large file is read by many of them.
+    """
+    files = published_files(spark, folder, "*.csv")
+    records = read_records(files, {"amount": "negotiated_rate"}, optional=["amount"], split_bytes=split_bytes)
+    totals = records.rows.groupBy("file_id").agg(
+        F.count("*").alias("n_rows"), F.max(F.col("amount").try_cast("double")).alias("max_rate")
     )
-    key = F.url_decode(F.substring_index("uri", "/", -2))
-    return files.select(
-        key.alias("object_key"),
-        F.url_decode(F.substring_index(key, "/", 1)).alias("document"),
-        "n_rows",
-        F.when(~key.endswith(f"/{PROVIDER_FILE}"), F.col("max_rate")).alias("max_rate"),
+    return files.join(totals, "file_id", "left").select(
+        F.substring_index("path", "/", -2).alias("object_key"),
+        document_of("path").alias("document"),
+        or_zero("n_rows").alias("n_rows"),
+        "max_rate",
     )
 
 

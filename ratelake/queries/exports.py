@@ -14,15 +14,20 @@ from ratelake.sources.tables import load_tables
 from ratelake.storage import scratch_dir, stage, staging_scope
 
 
+def publish_documents(spark: SparkSession, data_dir: str, folder: str) -> None:
+    """Write each document's provider file and its rate file per code into a subfolder named by its id."""
+    entries, items = load_tables(spark, data_dir, "provider_references", "in_network_items")
+    documents = entries.select(SCOPE).union(items.select(SCOPE))
+    with staging_scope():
+        publish_csv_files(documents, flatten_provider_groups(spark, data_dir), rate_rows(items, SCOPE), SCOPE, folder)
+
+
 def publish_named_files(
     spark: SparkSession, data_dir: str, destination: str | None = None, prefix: str = DEFAULT_PREFIX
 ) -> DataFrame:
     """Publish each document's provider file and its rate file per code, and list what the prefix then holds."""
-    entries, items = load_tables(spark, data_dir, "provider_references", "in_network_items")
     folder = under_prefix(destination or scratch_dir(spark, "bucket"), prefix)
-    documents = entries.select(SCOPE).union(items.select(SCOPE))
-    with staging_scope():
-        publish_csv_files(documents, flatten_provider_groups(spark, data_dir), rate_rows(items, SCOPE), SCOPE, folder)
+    publish_documents(spark, data_dir, folder)
     listing = describe_csv_files(spark, folder)
     return listing.select("object_key", F.col("document").try_cast("long").alias(SCOPE), "n_rows", "max_rate")
 

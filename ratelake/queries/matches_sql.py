@@ -1,5 +1,7 @@
 """DuckDB SQL for the jobs in :mod:`ratelake.queries.matches`."""
 
+from ratelake.queries.elements_sql import FLATTEN_PROVIDER_GROUPS, FLATTEN_RATES
+
 _RECORDS = """(SELECT DISTINCT npi, org_name, last_name, first_name, city, state, zip, phone, taxonomy_code
   FROM provider_registry)"""
 
@@ -19,6 +21,12 @@ MATCH_PROVIDER_GROUPS = "SELECT DISTINCT * FROM group_members WHERE npi IN (SELE
 
 MATCH_RATES_ALL_CODES = matches_of("rate_rows", "group_members")
 
+MATCH_PUBLISHED_FILES = matches_of(
+    f"""(SELECT * REPLACE (round(negotiated_rate, 6) AS negotiated_rate)
+  FROM ({FLATTEN_RATES}) WHERE billing_code = '0002M')""",
+    f"({FLATTEN_PROVIDER_GROUPS})",
+)
+
 MATCH_SUMMARY = f"""
 SELECT billing_code, count(*) AS n_records, count(DISTINCT npi) AS n_npis,
   count(DISTINCT (document_id, provider_group_id)) AS n_groups

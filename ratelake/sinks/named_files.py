@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratelake.storage import qualified, spread, stage
-from ratelake.task_files import appendable_size, extend_file
+from ratelake.task_files import appendable_size, extend_file, replace_file
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -45,6 +45,11 @@ def write_named_files(pieces: DataFrame, folder: str, compress: bool = False) ->
     return apply_additions(_as_chunks(pieces, compress).withColumn("offset", F.lit(0)), folder)
 
 
+def create_empty_files(files: DataFrame) -> None:
+    """Write an empty file at each qualified ``path``."""
+    spread(files.select("path")).mapInArrow(_create_empty, "path string").write.format("noop").mode("append").save()
+
+
 def plan_additions(headers: DataFrame, pieces: DataFrame, folder: str) -> DataFrame:
     """The chunks that add ``pieces`` to their files, each with the ``offset`` at which its file now ends.
 
@@ -85,6 +90,13 @@ def _join_pieces(compress: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[
         yield batch.select(["name", "section"]).take(groups["row_min"].combine_chunks()).append_column("chunk", chunks)
 
 
+def _create_empty(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for path in batch["path"].to_pylist():
+            replace_file(path, ())
+        yield batch
+
+
 def _write_files(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     rows = (row for b in batches for row in zip(b["name"].to_pylist(), b["offset"].to_pylist(), b["chunk"]))
     for (name, offset), chunks in groupby(rows, itemgetter(0, 1)):
