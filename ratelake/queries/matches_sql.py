@@ -15,6 +15,10 @@ JOIN (SELECT DISTINCT * FROM {members}) m ON m.document_id = r.document_id AND p
 JOIN {_RECORDS} p ON p.npi = m.npi"""
 
 
+def _empty_as_null(*columns: str) -> str:
+    return ", ".join(f"nullif({name}, '') AS {name}" for name in columns)
+
+
 DISTINCT_REGISTRY = f"SELECT *, count(*) OVER (PARTITION BY npi) AS n_records FROM {_RECORDS}"
 
 MATCH_PROVIDER_GROUPS = "SELECT DISTINCT * FROM group_members WHERE npi IN (SELECT npi FROM provider_registry)"
@@ -22,9 +26,10 @@ MATCH_PROVIDER_GROUPS = "SELECT DISTINCT * FROM group_members WHERE npi IN (SELE
 MATCH_RATES_ALL_CODES = matches_of("rate_rows", "group_members")
 
 MATCH_PUBLISHED_FILES = matches_of(
-    f"""(SELECT * REPLACE (round(negotiated_rate, 6) AS negotiated_rate)
+    f"""(SELECT * REPLACE (round(negotiated_rate, 6) AS negotiated_rate,
+    {_empty_as_null("billing_code_type", "negotiation_arrangement", "negotiated_type", "billing_class")})
   FROM ({FLATTEN_RATES}) WHERE billing_code = '0002M')""",
-    f"({FLATTEN_PROVIDER_GROUPS})",
+    f"(SELECT * REPLACE ({_empty_as_null('tin_type', 'tin_value')}) FROM ({FLATTEN_PROVIDER_GROUPS}))",
 )
 
 MATCH_SUMMARY = f"""
