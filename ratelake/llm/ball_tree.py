@@ -45,6 +45,11 @@ def squared_lengths(vectors: np.ndarray) -> np.ndarray:
     return np.einsum("...i,...i->...", vectors, vectors)
 
 
+def _squared_distances(left: np.ndarray, in_left: np.ndarray, right: np.ndarray, in_right: np.ndarray) -> np.ndarray:
+    """Between chosen rows of two tables. ``take`` gathers short rows several times faster than indexing does."""
+    return squared_lengths(left.take(in_left, axis=0) - right.take(in_right, axis=0))
+
+
 def build_tree(points: np.ndarray, weights: np.ndarray, leaf_size: int = 16) -> BallTree:
     """The tree over one or more distinct points."""
     capacity, width = 2 * len(points), points.shape[1]
@@ -90,18 +95,19 @@ def _choose_anchors(points: np.ndarray, bounds: np.ndarray, n_anchors: np.ndarra
     The point farthest from its anchor is the next anchor. By the triangle inequality it can take over only points
     that lie more than half way out from their own anchor, so no other distance is computed.
     """
-    balls = owners_of(bounds)
-    pivots = np.repeat(points[bounds[:-1], None], n_anchors.max(), axis=1)
-    anchors, distances = np.zeros(len(points), np.int64), squared_lengths(points - pivots[balls, 0])
-    for anchor in range(1, n_anchors.max()):
-        pivots[:, anchor] = points[_first_lowest(-distances, bounds)]
-        half_way = squared_lengths(pivots - pivots[:, anchor, None]) // 4
+    balls, n_slots = owners_of(bounds), n_anchors.max()
+    pivots = np.repeat(points[bounds[:-1], None], n_slots, axis=1)
+    slots, distances = balls * n_slots, squared_lengths(points - pivots[balls, 0])
+    for anchor in range(1, n_slots):
+        pivots[:, anchor] = newest = points[_first_lowest(-distances, bounds)]
+        half_way = squared_lengths(pivots - newest[:, None]) // 4
         half_way[n_anchors <= anchor] = np.iinfo(np.int64).max
-        exposed = np.flatnonzero(distances > half_way[balls, anchors])
-        offers = squared_lengths(points[exposed] - pivots[balls[exposed], anchor])
+        exposed = np.flatnonzero(distances > half_way.take(slots))
+        offers = _squared_distances(points, exposed, newest, balls[exposed])
         is_nearer = offers < distances[exposed]
-        anchors[exposed[is_nearer]], distances[exposed[is_nearer]] = anchor, offers[is_nearer]
-    return anchors
+        moved = exposed[is_nearer]
+        slots[moved], distances[moved] = balls[moved] * n_slots + anchor, offers[is_nearer]
+    return slots % n_slots
 
 
 def _merge_upwards(tree: BallTree, tops: np.ndarray, firsts: np.ndarray) -> int:
@@ -128,8 +134,9 @@ def _merge_upwards(tree: BallTree, tops: np.ndarray, firsts: np.ndarray) -> int:
 
 def _joint_radii(tree: BallTree, left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """The radius of the smallest ball around each pair of balls; infinite unless they are two."""
-    span = np.sqrt(squared_lengths(tree.centers[left] - tree.centers[right])) + tree.radii[left] + tree.radii[right]
-    radii = np.maximum(span / 2, np.maximum(tree.radii[left], tree.radii[right]))
+    left_radii, right_radii = tree.radii[left], tree.radii[right]
+    span = np.sqrt(_squared_distances(tree.centers, left, tree.centers, right)) + left_radii + right_radii
+    radii = np.maximum(span / 2, np.maximum(left_radii, right_radii))
     return np.where((left == right) | (left == _NONE) | (right == _NONE), np.inf, radii)
 
 
@@ -153,17 +160,17 @@ def find_owners(tree: BallTree, entries: np.ndarray) -> Ownership:
     A ball inherits its parent's list of candidates. It strikes out each that loses everywhere in the ball to the one
     nearest its center. With one candidate left the ball is owned, and nothing below it is visited.
     """
-    gaps = np.sqrt(squared_lengths(entries[:, None] - entries))
+    gaps, real_entries = np.sqrt(squared_lengths(entries[:, None] - entries)), entries.astype(float)
     candidates = np.sort(np.unique(entries, axis=0, return_index=True)[1])
     balls, lengths, found = np.zeros(1, np.int64), np.array([len(candidates)]), []
     by_leaf, leaf_sizes = np.argsort(tree.leaves), np.bincount(tree.leaves, minlength=len(tree.radii))
     leaf_starts = bounds_of(leaf_sizes)
     while len(balls):
         bounds = bounds_of(lengths)
-        rows = owners_of(bounds)
-        distances = squared_lengths(tree.centers[balls[rows]] - entries[candidates])
-        nearest = _first_lowest(distances, bounds)[rows]
-        reach = distances[nearest] + 2 * tree.radii[balls[rows]] * gaps[candidates[nearest], candidates]
+        distances = _squared_distances(tree.centers, np.repeat(balls, lengths), real_entries, candidates)
+        nearest = _first_lowest(distances, bounds)
+        to_nearest = gaps.take(np.repeat(candidates[nearest] * len(entries), lengths) + candidates)
+        reach = np.repeat(distances[nearest], lengths) + np.repeat(2 * tree.radii[balls], lengths) * to_nearest
         stays = distances <= reach * (1 + _SLACK)
         candidates, lengths = candidates[stays], count_per_row(stays, bounds)
 
@@ -185,7 +192,7 @@ def _nearest_listed(
 ) -> np.ndarray:
     """Each point's nearest entry within its own stretch of ``candidates``, in exact arithmetic."""
     listed = candidates[ranges(starts, lengths)]
-    distances = squared_lengths(np.repeat(points, lengths, axis=0) - entries[listed])
+    distances = squared_lengths(np.repeat(points, lengths, axis=0) - entries.take(listed, axis=0))
     return listed[_first_lowest(distances, bounds_of(lengths))]
 
 
