@@ -1,10 +1,10 @@
 """Which NPIs of the registry describe the same person or organization."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ratelake.operators.graph import label_components, link_through
-from ratelake.storage import stage
+from ratelake.operators.graph import label_components
+from ratelake.storage import stage, tasks_for
 
 _ACCENTED, _UNACCENTED = "ÀÁÂÃÄÅÇÈÉÊËÌÍÎÏÑÒÓÔÕÖØÙÚÛÜÝ", "AAAAAACEEEEIIIINOOOOOOUUUUY"
 _LEGAL_FORMS = r"\b(AND|THE|LLC|LLP|PLLC|INC|INCORPORATED|CORP|CORPORATION|LTD|PC)\b"
@@ -30,6 +30,8 @@ _ABBREVIATIONS = {
 # A first name that this many families use is a name in its own right, and no misspelling of another.
 _FAMILIES_PER_NAME = 3
 _CONFIRMED = ["street", "state", "entity_type", "taxonomy_code", "known_first"]
+# A phone number or address with more spellings of names than this is shared out among tasks.
+MAX_NAMES_PER_CONTACT = 100_000
 
 
 def _plain(text: Column | str) -> Column:
@@ -78,11 +80,58 @@ def _names() -> Column:
         either_order = F.concat_ws(",", F.least(one, other), F.greatest(one, other))
         return F.when(one.isNotNull() & other.isNotNull(), either_order)
 
-    return F.concat(
+    names = F.concat(
         _spellings(F.col("org")),
         F.transform(_spellings(F.col("last")), lambda last: person(last, F.col("first"))),
         F.transform(_spellings(F.col("first"), n_fixed=1), lambda first: person(F.col("last"), first)),
     )
+    return F.array_distinct(F.array_compact(names))
+
+
+def _contacts() -> Column:
+    contacts = F.array(
+        F.concat(F.lit("phone "), "phone"),
+        F.concat("street", F.lit(" zip "), "zip"),
+        F.concat("street", F.lit(" city "), "city", F.lit(" "), "state"),
+    )
+    return F.array_compact(contacts)
+
+
+def _candidates(records: DataFrame) -> DataFrame:
+    """A row per record, shared ``contact`` and spelling of its ``name``, partitioned by contact and ``lane``.
+
+    A name has dozens of spellings, so they are made after the shuffle. Only those of a crowded contact are made
+    before it, and each is then a lane of its own.
+    """
+    reachable, lane = records.withColumn("contact", F.explode(_contacts())), F.col("lane")
+    n_names = F.sum(F.length(F.concat_ws(" ", "org", "last", "first")) + 1).alias("n_names")
+    sizes = reachable.groupBy("contact").agg(F.count("*").alias("n_records"), n_names)
+    shared = stage(sizes.where(F.col("n_records") > 1), "provider-contacts")
+    (n_rows,) = shared.select(F.sum("n_names")).fillna(0).first()
+    return (
+        reachable.join(shared, "contact")
+        .withColumn("lane", F.explode_outer(F.when(F.col("n_names") > MAX_NAMES_PER_CONTACT, _names())))
+        .repartition(tasks_for(records.sparkSession, n_rows), "contact", "lane")
+        .withColumn("name", F.explode(F.when(lane.isNull(), _names()).otherwise(F.array(lane))))
+        .select("npi", "name", "contact", "lane", *_CONFIRMED)
+    )
+
+
+def _confirmed_links(candidates: DataFrame) -> DataFrame:
+    """Edges between candidates of one name and contact whose details agree. No candidate leaves its partition."""
+    block = ["name", "contact", "lane"]
+
+    def filled(name: str) -> Column:
+        lowest, highest = (extreme(name).over(Window.partitionBy(block)) for extreme in (F.min, F.max))
+        return F.coalesce(name, F.when(lowest == highest, lowest))
+
+    return (
+        candidates.withColumn("n_alike", F.count("*").over(Window.partitionBy(block)))
+        .where(F.col("n_alike") > 1)
+        .withColumns({name: filled(name) for name in _CONFIRMED})
+        .select(F.col("npi").alias("high"), F.min("npi").over(Window.partitionBy(*block, *_CONFIRMED)).alias("low"))
+        .where(F.col("high") != F.col("low"))
+    )
 
 
 def duplicate_providers(registry: DataFrame) -> DataFrame:
@@ -94,24 +143,14 @@ def duplicate_providers(registry: DataFrame) -> DataFrame:
     agrees if the other candidates are unanimous. All tests are equalities of derived keys, so no pair of records
     is ever compared and no block has to be capped.
     """
-    block = ["name", "contact"]
-    contacts = F.array(
-        F.concat(F.lit("phone "), "phone"),
-        F.concat("street", F.lit(" zip "), "zip"),
-        F.concat("street", F.lit(" city "), "city", F.lit(" "), "state"),
-    )
-    candidates = stage(
-        _normalized(registry)
-        .withColumn("name", F.explode(F.array_distinct(F.array_compact(_names()))))
-        .select("npi", "name", F.explode(F.array_compact(contacts)).alias("contact"), *_CONFIRMED),
-        "provider-keys",
-    )
-    unanimous = [F.when(F.min(name) == F.max(name), F.min(name)).alias(name) for name in _CONFIRMED]
-    is_shared = (F.min("npi") < F.max("npi")).alias("is_shared")
-    blocks = candidates.groupBy(block).agg(F.struct(*unanimous).alias("usual"), is_shared).where("is_shared")
-    details = F.struct(*[F.coalesce(name, f"usual.{name}").alias(name) for name in _CONFIRMED])
-    confirmed = candidates.join(stage(blocks, "provider-blocks"), block).withColumn("details", details)
-    edges = link_through(confirmed, "npi", [*block, "details"])
+    has_name = F.col("org").isNotNull() | (F.col("last").isNotNull() & F.col("first").isNotNull())
+    records = _normalized(registry).where(has_name & (F.size(_contacts()) > 0))
+    records = records.select("npi", F.struct(*records.drop("npi").columns).alias("profile"))
+    # Records that differ only in their NPI are linked at once, and the lowest stands for them all.
+    profiles = stage(records.groupBy("profile").agg(F.min("npi").alias("low"), F.count("*").alias("n")), "profiles")
+    copies = records.join(profiles.where(F.col("n") > 1), "profile").select(F.col("npi").alias("high"), "low")
+    edges = _confirmed_links(_candidates(profiles.select(F.col("low").alias("npi"), "profile.*")))
+    edges = edges.union(copies.where(F.col("high") != F.col("low")))
     linked = label_components(registry.select("npi").distinct(), "npi", edges, "canonical_npi")
     sizes = linked.groupBy("canonical_npi").agg(F.count("*").alias("n_npis")).where(F.col("n_npis") > 1)
     return linked.join(stage(sizes, "provider-sets"), "canonical_npi").select("npi", "canonical_npi", "n_npis")

@@ -2,10 +2,12 @@
 
 import random
 
+from ratelake.analytics import duplicates
 from ratelake.analytics.duplicates import duplicate_providers
 from ratelake.sources.tables import load_table
 from tests.brute_force import table
 from tests.support import assert_rows
+from tests.task_metrics import recorded_tasks
 
 COLUMNS = "npi org_name last_name first_name street city zip phone state entity_type taxonomy_code".split()
 
@@ -79,3 +81,27 @@ def test_precision_and_recall_on_planted_duplicates(spark, sample_dir):
     planted = [npi.split() for npi in canonical if " " in npi.strip()]
     n_right = sum(kind == "twin" and canonical.get(npi) == canonical[f"twin {npi}"] for kind, npi in planted)
     assert n_right / len(twins) >= 0.97 and n_right / len(planted) >= 0.99
+
+
+def practices(n_pairs):
+    """Pairs of organizations one typo apart, each pair at an address of its own."""
+    names = ["QUICK BROWN FOX AND LAZY DOG VETERINARY SURGERY", "QUICK BROWN FOX AND LAZY DOG VETERINRY SURGERY"]
+    return [
+        (f"{n}-{twin}", name, None, None, f"{n} ELM ST", "ALPHA", "11111", f"212555{n:04d}", "QA")
+        for n in range(n_pairs)
+        for twin, name in enumerate(names)
+    ]
+
+
+def test_the_spellings_of_a_name_are_not_shuffled(spark):
+    rows = practices(200)
+    with recorded_tasks(spark) as tasks:
+        assert_rows(link(spark, rows), [(npi, npi[:-1] + "0", 2) for npi, *_ in rows])
+    assert 0 < sum(task.rows_shuffled for task in tasks) < 25 * len(rows)
+
+
+def test_crowded_contacts_and_copies_lose_no_link(spark, monkeypatch):
+    monkeypatch.setattr(duplicates, "MAX_NAMES_PER_CONTACT", 1)
+    rows = practices(3)
+    rows += [(f"0-{n}", *rows[1][1:]) for n in range(2, 10)]
+    assert_rows(link(spark, rows), [(npi, npi[:-1] + "0", 10 if npi[0] == "0" else 2) for npi, *_ in rows])
