@@ -8,6 +8,7 @@ from ratelake.functions.hashing import row_hash
 from ratelake.functions.npi import has_valid_check_digit, is_ten_digits
 from ratelake.functions.text import clean_text, or_empty, strip_space
 from ratelake.operators.equal_sets import group_equal_sets
+from ratelake.operators.grouping import distinct_rows, gather_keys
 from ratelake.operators.matching import by_group
 from ratelake.operators.ranking import first_rows, lower_quantile, rank_values
 from ratelake.operators.rates import explode_prices, is_dollar_price
@@ -58,8 +59,10 @@ def unknown_npis(members: DataFrame, registry: DataFrame) -> DataFrame:
 
 def price_conflicts(rates: DataFrame) -> DataFrame:
     """Services for which one document gives one group several amounts."""
+    service = [name for name in rates.columns if name != "negotiated_rate"]
     return (
-        rates.groupBy([name for name in rates.columns if name != "negotiated_rate"])
+        gather_keys(rates, service)
+        .groupBy(service)
         .agg(
             F.count_distinct("negotiated_rate").alias("n_amounts"),
             F.count("*").alias("n_rows"),
@@ -95,7 +98,8 @@ def frequent_amounts(rates: DataFrame, min_share: float = 0.002) -> DataFrame:
 
 def equal_fee_schedules(rates: DataFrame) -> DataFrame:
     """For each group, how many groups of its document have the very same price list."""
-    return group_equal_sets(rates.distinct(), ["document_id", "provider_reference"], within=("document_id",)).select(
+    lines = distinct_rows(rates)
+    return group_equal_sets(lines, ["document_id", "provider_reference"], within=("document_id",)).select(
         "document_id",
         "provider_reference",
         F.col("set_size").alias("n_lines"),
@@ -173,7 +177,8 @@ def audit_sample(rates: DataFrame, n: int = 100, seed: int = 1) -> DataFrame:
         return elapsed - F.log(uniform) / (n_copies - copy + 1)
 
     candidates = (
-        rates.groupBy(rates.columns)
+        gather_keys(rates, rates.columns)
+        .groupBy(rates.columns)
         .agg(F.count("*").alias("n_copies"))
         .select("*", code, row_hash(rates.columns, seed).alias("row_hash"))
         .withColumn("copy", F.explode(F.sequence(F.lit(1), F.least(n_copies, F.lit(n)).cast("int"))))
