@@ -15,6 +15,8 @@ from ratelake.storage import stage
 
 EDITION = [*PLAN, "edition_date"]
 PRICE_KEY = [*PLAN, "tin_value", "billing_code"]
+# The same columns for sorting by: it is much faster if the first one tells most rows apart.
+SERIES = ["tin_value", "billing_code", *PLAN]
 
 
 def plan_editions(documents: DataFrame) -> DataFrame:
@@ -45,7 +47,7 @@ def edition_prices(rates: DataFrame, members: DataFrame, editions: DataFrame) ->
 
 def with_neighbour_rates(prices: DataFrame) -> DataFrame:
     """Add the price in the plan's previous and next edition, null where that edition lacks it."""
-    in_order = Window.partitionBy(PRICE_KEY).orderBy("edition_date")
+    in_order = Window.partitionBy(SERIES).orderBy("edition_date")
 
     def neighbour(shift: Callable[[str], Column], date: str) -> Column:
         return F.when(shift("edition_date").over(in_order) == F.col(date), shift("rate").over(in_order))
@@ -125,7 +127,7 @@ def price_periods(prices: DataFrame) -> DataFrame:
     bounds = with_neighbour_rates(prices).withColumns(
         {"opens": ~rate.eqNullSafe(F.col("previous_rate")), "closes": ~rate.eqNullSafe(F.col("next_rate"))}
     )
-    in_order = Window.partitionBy(PRICE_KEY).orderBy("edition_date")
+    in_order = Window.partitionBy(SERIES).orderBy("edition_date")
     opened_on = F.max(F.when(F.col("opens"), F.col("valid_from"))).over(in_order)
     closing = bounds.withColumn("valid_from", opened_on).where("closes")
     return closing.select(*PRICE_KEY, "valid_from", "valid_to", "rate")

@@ -1,9 +1,9 @@
 """A stored price history with validity periods, kept right while editions arrive late or are reissued."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ratelake.analytics.editions import PRICE_KEY, documents_with, edition_prices, plan_editions, price_periods
+from ratelake.analytics.editions import SERIES, documents_with, edition_prices, plan_editions, price_periods
 from ratelake.analytics.prices import PLAN
 from ratelake.sinks.commits import KeyedTable
 from ratelake.storage import stage, staging_scope
@@ -17,18 +17,26 @@ _SCHEMA = (
 class RateHistory:
     """Price periods per plan, tax entity and code.
 
-    One table holds the periods and, as rows with a ``document_id``, the editions merged so far. Both
+    One table holds the periods and, as rows with a ``document_id`` and no tax entity, the editions merged so far. Both
     therefore change in a single commit.
     """
 
     def __init__(self, spark: SparkSession, root: str):
-        self.table = KeyedTable(spark, root, _SCHEMA, [*PRICE_KEY, "valid_from"])
+        self.table = KeyedTable(spark, root, _SCHEMA, [*SERIES, "valid_from"])
+
+    def _current(self, versions: DataFrame) -> DataFrame:
+        """The rows in force, given all versions of some keys. A key has at most one per batch."""
+        latest = versions.withColumn("latest", F.max("batch").over(Window.partitionBy(self.table.keys)))
+        return latest.where("batch = latest AND is_removed IS NULL").drop("batch", "latest", "is_removed")
+
+    def _period_versions(self) -> DataFrame:
+        return self.table.versions().where(F.col("tin_value").isNotNull()).drop("document_id")
 
     def periods(self) -> DataFrame:
-        return self.table.read().where(F.col("document_id").isNull()).drop("document_id")
+        return self._current(self._period_versions())
 
     def editions(self) -> DataFrame:
-        merged = self.table.read().where(F.col("document_id").isNotNull())
+        merged = self._current(self.table.versions().where(F.col("tin_value").isNull()))
         return merged.select(*PLAN, F.col("valid_from").alias("edition_date"), "document_id")
 
     @staging_scope()
@@ -38,17 +46,22 @@ class RateHistory:
         New editions can only affect the periods that reach from the edition before them to the one after. Those
         are unfolded over that span, joined by the new prices and folded anew. Only periods that differ are written.
         """
-        known = self.editions()
+        known = stage(self.editions(), "known-editions")
         editions = plan_editions(known.union(documents_with(documents, rates).select(known.columns)))
         arrived = stage(editions.join(known, "document_id", "left_anti"), "arrived")
+        lowest, highest = arrived.select(F.min("document_id"), F.max("document_id")).first()
+        if lowest is None:
+            return
+        # Unlike the join with the arrived documents, this lets a scan skip files and row groups.
+        rates, members = (rows.where(F.col("document_id").between(lowest, highest)) for rows in (rates, members))
         date, first, last = F.col("edition_date"), F.col("first_date"), F.col("last_date")
         spans = arrived.groupBy(PLAN).agg(
             F.min(F.coalesce("previous_date", date)).alias("first_date"),
             F.max(F.coalesce("next_date", date)).alias("last_date"),
         )
         begins, ends = F.col("valid_from"), F.col("valid_to")
-        touched = self.periods().join(spans, PLAN).where((begins <= last) & (ends.isNull() | (first < ends)))
-        touched = stage(touched, "touched-periods")
+        begun = self._current(self._period_versions().join(spans, PLAN).where(begins <= last))
+        touched = stage(begun.where(ends.isNull() | (first < ends)), "touched-periods")
         unfolded = (
             touched.join(editions.join(arrived, "document_id", "left_anti"), PLAN)
             .where(date.between(F.greatest(begins, first), last) & (ends.isNull() | (date < ends)))
@@ -57,9 +70,12 @@ class RateHistory:
         )
         fresh = edition_prices(rates, members, arrived)
         fresh = fresh.withColumns({"valid_from": date, "valid_to": F.col("next_date")})
-        periods = stage(price_periods(fresh.union(unfolded.select(fresh.columns))), "periods")
-        changes = periods.exceptAll(touched.select(periods.columns))
-        self.table.upsert(
-            changes.unionByName(arrived.withColumn("valid_from", date), allowMissingColumns=True),
-            removed=touched.join(periods, self.table.keys, "left_anti"),
+        periods = price_periods(fresh.union(unfolded.select(fresh.columns)))
+        stored = touched.select(*self.table.keys, ends.alias("stored_end"), F.col("rate").alias("stored_rate"))
+        changes = (
+            periods.join(stored, self.table.keys, "full")
+            .where(~(ends.eqNullSafe(F.col("stored_end")) & F.col("rate").eqNullSafe(F.col("stored_rate"))))
+            .withColumn("is_removed", F.when(F.col("rate").isNull(), True))
+            .unionByName(arrived.withColumn("valid_from", date), allowMissingColumns=True)
         )
+        self.table.add_batch(changes.select(*self.table.schema.names, "is_removed"))
