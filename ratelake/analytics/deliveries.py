@@ -8,7 +8,7 @@ from pyspark.sql.types import ArrayType, DataType, StructType
 
 from ratelake.schemas import NUMBER, SECTIONS, TEXT, WHOLE, record
 from ratelake.sources import cutter
-from ratelake.sources.documents import UNREADABLE, cut_files, outlines, readable_elements, type_elements
+from ratelake.sources.documents import UNREADABLE, cut_files, outlines, readable_elements, small_batches, type_elements
 from ratelake.sources.json_values import explode_values, kind_of
 from ratelake.storage import stage
 
@@ -46,7 +46,8 @@ def locate_faults(files: DataFrame) -> DataFrame:
     functions, and only those that fail are searched for the faulty places.
     """
     checked = type_elements(cut_files(files)).where(F.col("outline.defect").isNotNull() | F.col("mistyped"))
-    flawed = stage(checked.select("file_id", "section", "pos", "element", "outline"), "flaws")
+    with small_batches(files.sparkSession):
+        flawed = stage(checked.select("file_id", "section", "pos", "element", "outline"), "flaws")
     in_elements = _mistyped_values(readable_elements(flawed)).select(
         "file_id",
         F.format_string("$.%s[%d]%s", "section", "pos", F.array_join("steps", "")).alias("path"),
@@ -73,12 +74,13 @@ def profile_fields(files: DataFrame) -> DataFrame:
     pieces = cut_files(files, cutter.cut_values).repartition("file_id", "section", "pos")
     publisher = F.col("outline.reporting_entity_name").alias("publisher")
     path = F.concat("section", F.array_join("steps", "")).alias("path")
-    by_file = stage(
+    counts = (
         explode_values(pieces.select("file_id", "outline.defect", publisher, "section", "element"))
         .groupBy("file_id", "defect", "publisher", path, "kind")
-        .agg(F.count("*").alias("n_values")),
-        "fields",
+        .agg(F.count("*").alias("n_values"))
     )
+    with small_batches(files.sparkSession):
+        by_file = stage(counts, "fields")
     is_readable = F.col("path").isNull() & (F.col("defect").isNull() | ~F.col("defect").isin(*UNREADABLE))
     document = record(**{section: ArrayType(element) for section, element in SECTIONS.items()})
     return (

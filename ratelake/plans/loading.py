@@ -17,7 +17,8 @@ def shard_documents(files: DataFrame, output_dir: str) -> DataFrame:
 
     The text is written once, while it is cut. Damage shows only at a file's end, so use :func:`read_shards`.
     """
-    shards = store(documents.cut_files(files), f"{output_dir}/shards")
+    with documents.small_batches(files.sparkSession):
+        shards = store(documents.cut_files(files), f"{output_dir}/shards")
     documents.unreadable_files(shards).write.parquet(f"{output_dir}/unreadable")
     return read_shards(files.sparkSession, output_dir)
 

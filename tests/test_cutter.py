@@ -6,11 +6,12 @@ import json
 import tracemalloc
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from ratelake.sources.cutter import cut_document, cut_values
+from ratelake.sources.cutter import cut_batches, cut_document, cut_values
 from tests.brute_force import kind_of, values_below
 from tests.support import pack
 
@@ -69,3 +70,16 @@ def test_memory_does_not_grow_with_the_document(start):
     peak = tracemalloc.get_traced_memory()[1]
     tracemalloc.stop()
     assert peak < 2_000_000
+
+
+@pytest.mark.parametrize("n_files, n_items", [(1, 200_000), (40_000, 0)], ids=["large file", "many files"])
+def test_a_task_holds_little_however_much_it_cuts(n_files, n_items):
+    document = {"in_network": [{"billing_code": str(n), "rates": [{}]} for n in range(n_items)]} if n_items else {}
+    files = pa.record_batch({"file_id": list(range(n_files)), "content": [pack(document)] * n_files})
+    n_rows = sum(batch.num_rows for batch in cut_batches(iter([files.slice(0, 1)]), cut_values)) * n_files
+    tracemalloc.start()
+    try:
+        assert sum(batch.num_rows for batch in cut_batches(iter([files]), cut_values)) == n_rows >= n_files + n_items
+        assert tracemalloc.get_traced_memory()[1] < 8 << 20
+    finally:
+        tracemalloc.stop()
