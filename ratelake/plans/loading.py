@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from ratelake.functions.text import or_zero
 from ratelake.operators.counting import with_row_counts
+from ratelake.operators.grouping import distinct_rows
 from ratelake.operators.rates import item_yield
 from ratelake.schemas import ENTRY_SECTION, ITEM_SECTION, RATE_ROW
 from ratelake.sinks.formats import store_by_code
@@ -77,7 +78,7 @@ def import_rate_files(run_files: DataFrame, output_dir: str) -> DataFrame:
 def compact_rates(rates: DataFrame, path: str) -> DataFrame:
     """Store each distinct rate row once, by billing code, and count what that removed."""
     key = ["document_id", "billing_code"]
-    compacted = store_by_code(rates.distinct(), path)
+    compacted = store_by_code(distinct_rows(rates), path)
     return (
         rates.select(*key, F.lit(False).alias("is_kept"))
         .union(compacted.select(*key, F.lit(True)))

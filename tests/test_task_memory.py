@@ -4,6 +4,7 @@ import pytest
 
 from ratelake import storage
 from ratelake.analytics import quality
+from ratelake.plans.loading import compact_rates
 from tests.task_metrics import recorded_tasks
 
 
@@ -30,3 +31,17 @@ def test_comparing_fee_schedules_takes_bounded_memory(memory_growth):
         assert [row.n_lines for row in quality.equal_fee_schedules(rates).collect()] == [n_rows // 10] * 10
 
     assert memory_growth(job) < 1.25
+
+
+def test_compacting_takes_bounded_memory(memory_growth, tmp_path):
+    def job(rates, n_rows):
+        report = compact_rates(rates, str(tmp_path / str(n_rows)))
+        assert [(row.n_after, row.n_removed) for row in report.collect()] == [(n_rows // 40, 0)] * 40
+
+    assert memory_growth(job) < 1.25
+
+
+def test_compacting_compares_amounts_as_numbers_and_nulls_as_equal(spark, tmp_path):
+    rows = [(1, group, amount, None) for group in range(20) for amount in (0.0, -0.0)]
+    rates = spark.createDataFrame(rows, "document_id long, group long, negotiated_rate double, billing_code string")
+    assert compact_rates(rates, str(tmp_path / "out")).collect() == [(1, None, 40, 20, 20)]
