@@ -15,6 +15,8 @@ from ratelake.analytics.prices import (
     with_tins,
 )
 from ratelake.functions.text import length_of, or_empty
+from ratelake.operators.equal_sets import group_equal_sets
+from ratelake.operators.grouping import gather_keys
 from ratelake.operators.joins import reach_members
 from ratelake.operators.matching import by_group
 from ratelake.operators.ranking import first_rows, lower_quantile, quantile, rank_values
@@ -44,20 +46,40 @@ def price_distribution(rates: DataFrame) -> DataFrame:
 
 
 def _distinct_levels(rows: DataFrame, keys: list[str], details: list[str]) -> DataFrame:
-    """Distinct rows at every level of detail, with the details that a level leaves out set to null."""
-    levels = [[*keys, *details[:depth]] for depth in range(len(details) + 1)]
-    return rows.groupingSets(levels, *keys, *details).count().drop("count")
+    """Distinct rows at every level of detail, with the details that a level leaves out set to null.
+
+    Unlike grouping sets, this needs no shuffle if the rows of each key are together already.
+    """
+    levels = rows.withColumn("depth", F.explode(F.lit(list(range(len(details) + 1)))))
+    kept = [F.when(F.col("depth") > place, F.col(name)).alias(name) for place, name in enumerate(details)]
+    return levels.select(*keys, *kept).distinct()
+
+
+def _cohorts(registry: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each NPI's ``cohort``, the providers listed in just the same markets, and each cohort's areas at every level."""
+    markets = stage(provider_markets(registry), "markets")
+    cohorts = group_equal_sets(markets, ["npi"]).select("npi", F.col("canonical.npi").alias("cohort"))
+    cohorts = stage(cohorts, "cohorts")
+    shared = markets.join(cohorts.where(F.col("npi") == F.col("cohort")), "npi")
+    return cohorts, stage(_distinct_levels(shared, ["cohort"], ["state", "taxonomy_code"]), "cohort-areas")
 
 
 def regional_benchmarks(rates: DataFrame, members: DataFrame, registry: DataFrame) -> DataFrame:
-    """Base prices per code by specialty and state, by state, and overall. Each NPI and rate counts once."""
-    area = ["billing_code", "state", "taxonomy_code"]
-    paid = reach_members(base_prices(rates), group_npis(members), GROUP)
-    markets = _distinct_levels(provider_markets(registry), ["npi"], ["state", "taxonomy_code"])
-    # The row without a rate stands for the provider, so one join feeds both counts.
-    observations = _distinct_levels(paid, ["npi", "billing_code"], ["negotiated_rate"])
-    counts = stage(observations.join(markets, "npi").groupBy(*area, "negotiated_rate").count(), "observations")
-    ranked = rank_values(counts.dropna(subset="negotiated_rate"), area, "negotiated_rate", "count")
+    """Base prices per code by specialty and state, by state, and overall. Each NPI and rate counts once.
+
+    An NPI is in one cohort only, so observations are counted per cohort, and just the counts are copied to its areas.
+    Few rows repeat within a join's task, so they are grouped after the shuffle, in tasks of a bounded size.
+    """
+    area, provider = ["billing_code", "state", "taxonomy_code"], ["npi", "billing_code"]
+    cohorts, areas = _cohorts(registry)
+    listed = stage(group_npis(members).join(cohorts, "npi"), "listed-members")
+    paid = reach_members(base_prices(rates), gather_keys(listed, [*GROUP, "npi"]), GROUP)
+    # The row without a rate stands for the provider, so one shuffle feeds both counts.
+    observations = _distinct_levels(gather_keys(paid, provider), [*provider, "cohort"], ["negotiated_rate"])
+    counts = stage(observations.groupBy("cohort", "billing_code", "negotiated_rate").count(), "observations")
+    counts = counts.join(areas, "cohort")
+    priced = gather_keys(counts.dropna(subset="negotiated_rate"), [*area, "negotiated_rate"])
+    ranked = rank_values(priced, area, "negotiated_rate", "count")
     providers = counts.where(F.col("negotiated_rate").isNull()).select(*area, "count")
     level = F.when(F.col("state").isNull(), "all").when(F.col("taxonomy_code").isNull(), "state").otherwise("specialty")
     return ranked.unionByName(providers, allowMissingColumns=True).groupBy(level.alias("level"), *area).agg(

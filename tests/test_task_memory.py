@@ -1,10 +1,12 @@
 """What a task holds does not grow with the split that it reads. The rates are made up."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from ratelake import storage
-from ratelake.analytics import quality
+from ratelake.analytics import benchmarks, quality
 from ratelake.plans.loading import compact_rates
+from tests.support import assert_rows
 from tests.task_metrics import recorded_tasks
 
 
@@ -45,3 +47,46 @@ def test_compacting_compares_amounts_as_numbers_and_nulls_as_equal(spark, tmp_pa
     rows = [(1, group, amount, None) for group in range(20) for amount in (0.0, -0.0)]
     rates = spark.createDataFrame(rows, "document_id long, group long, negotiated_rate double, billing_code string")
     assert compact_rates(rates, str(tmp_path / "out")).collect() == [(1, None, 40, 20, 20)]
+
+
+def as_base_prices(rates):
+    fixed = ["'negotiated' AS negotiated_type", "'professional' AS billing_class"]
+    return rates.selectExpr("*", *fixed, "string(NULL) AS billing_code_modifier")
+
+
+def test_regional_benchmarks_take_bounded_memory(spark, memory_growth):
+    def job(_, n_rows):
+        # Each of ten groups has 400 prices, so few members give many observations.
+        n_npis = n_rows // 400
+        rates = one_split_of_rates(spark, 4000).withColumn("negotiated_rate", F.col("negotiated_rate") + 1)
+        npis = spark.range(0, n_npis, 1, 1).selectExpr("id", "string(id) AS npi")
+        members = npis.selectExpr("id % 2 AS document_id", "id % 10 AS provider_group_id", "npi")
+        registry = npis.selectExpr("npi", "'MA' AS state", "'A' AS taxonomy_code")
+        found = benchmarks.regional_benchmarks(as_base_prices(rates), members, registry).collect()
+        assert [(row.n_providers, row.n_observations) for row in found] == [(n_npis // 10, n_rows // 40)] * 120
+
+    assert memory_growth(job) < 1.25
+
+
+def test_regional_benchmarks_count_a_provider_once_per_area_despite_repeats_and_nulls(spark):
+    def table(rows, schema):
+        return spark.createDataFrame(rows * 2, schema)
+
+    rates = [(1, 1, 10.0, "x"), (1, 2, 10.0, "x"), (1, 2, 30.0, "x"), (1, None, 7.0, "x"), (1, 1, 7.0, None)]
+    rates = table(rates, "document_id long, provider_reference long, negotiated_rate double, billing_code string")
+    members = [(1, 1, npi) for npi in "abc"] + [(1, 2, npi) for npi in [*"ade", None]] + [(1, None, "c")]
+    members = table(members, "document_id long, provider_group_id long, npi string")
+    registry = [(npi, *market) for npi in "ab" for market in [("MA", "A"), ("MA", "B"), ("", "A")]]
+    registry += [("c", "MA", "A"), ("c", "NY", None), ("d", None, "A"), (None, "MA", "A")]
+    registry = table(registry, "npi string, state string, taxonomy_code string")
+    all_three, a_and_b = (3, 4, 10.0, 10.0, 30.0), (2, 3, 10.0, 10.0, 30.0)
+    expected = [
+        ("all", "x", None, None, *all_three),
+        ("state", "x", "MA", None, *all_three),
+        ("state", "x", "", None, *a_and_b),
+        ("specialty", "x", "MA", "A", *all_three),
+        ("specialty", "x", "MA", "B", *a_and_b),
+        ("specialty", "x", "", "A", *a_and_b),
+    ]
+    assert_rows(benchmarks.regional_benchmarks(as_base_prices(rates), members, registry), expected)
+    assert benchmarks.regional_benchmarks(as_base_prices(rates), members, registry.limit(0)).isEmpty()
