split_documents_by_state: group, join and order items in one shuffle

Symptom: The job shuffled about twenty times what it read, because items and the ids they cite were partitioned anew for every step.
Evidence: At ten times sf0.1, whole items took 113 MB for a join and their text, copied per state, 110 MB more to be ordered. The cited ids took 25, 28 and 27 MB for two groupings and that join.
Fix: Items, cut down to their texts and prices, and cited ids are each partitioned once, by document and run of 512 item ids. Grouping, joining and ordering all use that partitioning. No broadcast is forced.
Effect: at 1 GB of input CPU 1596 -> 1496 s, shuffle 5.42 -> 3.47 GB, spill 0.00 -> 0.00 GB, read 0.81 -> 0.77 GB, longest task 32 -> 31 s, peak JVM execution memory of a task 310 -> 308 MB; at 6 GB of input CPU 7345 -> 6147 s, shuffle 34.21 -> 22.22 GB, spill 0.60 -> 0.00 GB, read 4.84 -> 4.58 GB, longest task 105 -> 73 s, peak JVM execution memory of a task 411 -> 411 MB; with hot keys, at 1 GB of input CPU 1575 -> 1623 s, shuffle 5.38 -> 3.45 GB, spill 0.00 -> 0.00 GB, read 0.81 -> 0.77 GB, longest task 37 -> 34 s, peak JVM execution memory of a task 310 -> 308 MB.

@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 
 from ratelake.functions.text import ascii_upper, or_zero
 from ratelake.schemas import ENTRY_SECTION, ITEM_SECTION, ITEM_TEXT_COLUMNS, PROVIDER_ROW, RATE_ROW
+from ratelake.session import default_setting
 from ratelake.sinks import formats
 from ratelake.sinks.named_files import MAX_NAME_BYTES, file_name, name_part, write_named_files
 from ratelake.sinks.revisions import revising
@@ -21,6 +22,8 @@ PROVIDER_FILE = "provider_groups.csv"
 RATE_PREFIX = "in_network_"
 # Elements are ordered in runs of this many ids, side by side. Only the finished runs are ordered per file.
 _IDS_PER_RUN = 4096
+# One task renders a run of items for all states, so these runs are shorter. Very short ones would compress badly.
+_ITEMS_PER_RUN = 512
 _NAMED_IN_ERROR = 20
 
 
@@ -142,29 +145,45 @@ def split_by_state(providers: DataFrame, items: DataFrame, registry: DataFrame,
     states = stage(registry.select("npi", ascii_upper("state").alias("state")).dropna().distinct(), "states")
     entries = stage(_local_entries(providers.join(states, "npi"), document), "state-entries")
     documents = entries.select(document).distinct().select("*", name)
-    cited = stage(_cited_ids(items, entries.select(*group, "state"), scope), "state-citations")
+    citations = stage(_citations(items, entries.select(*group, "state"), scope), "state-citations")
 
     def fixed(part: int, text: str) -> DataFrame:
         return documents.select("name", _section(part, F.lit(0)), F.lit(text).alias("text"))
 
-    def listed(part: int, elements: DataFrame, index: DataFrame, order: str, value: Column) -> DataFrame:
-        firsts = stage(index.groupBy(document).agg(F.min(order).alias("first")), "first-elements")
-        text = F.concat(F.when(F.col(order) == F.col("first"), "\n").otherwise(",\n"), F.to_json(value)).alias("text")
-        pieces = elements.join(firsts, document).select(name, _section(part, F.col(order)), text, order)
-        return pieces.repartition("name", "section").sortWithinPartitions("name", "section", order).drop(order)
-
+    def in_runs(elements: DataFrame, run: list[str], order: str, length: int) -> DataFrame:
+        """The elements partitioned by their ``run``, with a mark on the ``first`` of each document."""
+        firsts = stage(elements.groupBy(document).agg(F.min(order).alias(order)), "first-elements")
+        elements, firsts = (rows.select("*", _run(order, length)).repartition(*run) for rows in (elements, firsts))
+        return elements.join(firsts.withColumn("first", F.lit(True)), [*document, "run", order], "left")
+
+    def listed(part: int, elements: DataFrame, run: list[str], order: str, value: Column) -> DataFrame:
+        text = F.concat(F.when(F.col("first"), "\n").otherwise(",\n"), F.to_json(value)).alias("text")
+        pieces = elements.select(*document, "run", order, text).repartition(*run).sortWithinPartitions(*run, order)
+        return pieces.select(name, _section(part, F.col("run")), "text")
+
+    entry_run, item_run = [*document, "run"], [scope, "run"]
+    local = in_runs(entries, entry_run, "provider_group_id", _IDS_PER_RUN)
+    cited = _cited_items(items, in_runs(citations, item_run, "item_id", _ITEMS_PER_RUN), scope)
+    entry = F.struct("provider_group_id", "provider_groups")
     pieces = (
         fixed(0, f'{{"{ENTRY_SECTION}":[')
-        .union(listed(1, entries, entries, "provider_group_id", F.struct("provider_group_id", "provider_groups")))
+        .union(listed(1, local, entry_run, "provider_group_id", entry))
         .union(fixed(2, f'\n],"{ITEM_SECTION}":['))
-        .union(listed(3, items.join(cited, [scope, "item_id"]), cited, "item_id", _reduced_item()))
+        .union(listed(3, cited, item_run, "item_id", _reduced_item()))
         .union(fixed(4, "\n]}\n"))
     )
-    return documents.join(write_named_files(pieces, folder, compress=True), "name").drop("name")
+    # Spark may then join items within their runs, which leaves their text in order without a shuffle or sort.
+    with default_setting(items.sparkSession, "spark.sql.requireAllClusterKeysForCoPartition", "false"):
+        written = write_named_files(pieces, folder, compress=True)
+    return documents.join(written, "name").drop("name")
+
 
+def _run(element_id: str, length: int) -> Column:
+    return F.floor(F.col(element_id) / length).alias("run")
 
-def _section(part: int, element_id: Column) -> Column:
-    return F.struct(F.lit(part).alias("part"), F.floor(element_id / _IDS_PER_RUN).alias("run")).alias("section")
+
+def _section(part: int, run: Column) -> Column:
+    return F.struct(F.lit(part).alias("part"), run.alias("run")).alias("section")
 
 
 def _local_entries(members: DataFrame, document: list[str]) -> DataFrame:
@@ -174,26 +193,39 @@ def _local_entries(members: DataFrame, document: list[str]) -> DataFrame:
     return groups.groupBy(entry).agg(F.sort_array(F.collect_list(F.struct("npi", "tin"))).alias("provider_groups"))
 
 
-def _cited_ids(items: DataFrame, group_states: DataFrame, scope: str) -> DataFrame:
-    """Per item and state, its ``kept`` rates: those with prices that cite the state's groups, each with those ids."""
+def _citations(items: DataFrame, group_states: DataFrame, scope: str) -> DataFrame:
+    """Each id that a rate with prices cites, with its place in the item, once for every state of its group."""
     item = [scope, "item_id"]
-    ids_in_order = F.sort_array(F.collect_list(F.struct("pos", "provider_group_id")))["provider_group_id"]
     return (
         items.select(*item, F.posexplode("negotiated_rates").alias("rate_pos", "rate"))
         .where(F.size("rate.negotiated_prices") > 0)
         .select(*item, "rate_pos", F.posexplode("rate.provider_references"))
-        .withColumn("provider_group_id", or_zero("col"))
+        .select(*item, "rate_pos", "pos", or_zero("col").alias("provider_group_id"))
         .join(group_states, [scope, "provider_group_id"])
-        .groupBy(*item, "state", "rate_pos")
+    )
+
+
+def _cited_ids(citations: DataFrame, item: list[str]) -> DataFrame:
+    """Per item and state, its ``kept`` rates: those with prices that cite the state's groups, each with those ids."""
+    ids_in_order = F.sort_array(F.collect_list(F.struct("pos", "provider_group_id")))["provider_group_id"]
+    return (
+        citations.groupBy(*item, "state", "first", "rate_pos")
         .agg(ids_in_order.alias("ids"))
-        .groupBy(*item, "state")
+        .groupBy(*item, "state", "first")
         .agg(F.sort_array(F.collect_list(F.struct("rate_pos", "ids"))).alias("kept"))
     )
 
 
+def _cited_items(items: DataFrame, citations: DataFrame, scope: str) -> DataFrame:
+    """The :func:`_cited_ids` with their item's texts and ``prices``, which are sent to the run's citations."""
+    item, prices = [scope, "run", "item_id"], F.col("negotiated_rates.negotiated_prices").alias("prices")
+    contents = items.select(scope, _run("item_id", _ITEMS_PER_RUN), "item_id", *ITEM_TEXT_COLUMNS, prices)
+    return _cited_ids(citations, item).join(contents.repartition(scope, "run"), item)
+
+
 def _reduced_item() -> Column:
     def reduced_rate(kept: Column) -> Column:
-        prices = F.get("negotiated_rates", kept["rate_pos"])["negotiated_prices"]
+        prices = F.get("prices", kept["rate_pos"])
         return F.struct(kept["ids"].alias("provider_references"), prices.alias("negotiated_prices"))
 
     return F.struct(*ITEM_TEXT_COLUMNS, F.transform("kept", reduced_rate).alias("negotiated_rates"))
