profile_document_fields: open JSON levels with variant_explode

Symptom: The field survey took over 3,000 CPU seconds per GB, nearly all of it in the JVM.
Evidence: At ten times sf0.1, the stage that turns JSON into rows took 62 of the job's 77 CPU seconds. At each of eight levels it tried two casts per value in interpreted code and copied every finished row again.
Fix: All levels are opened by variant_explode in one generated stage, and a value's path and kind are built once at the end. Keys are no longer copied with each value, so the scan that limited their size is gone. locate_file_faults uses the same code.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1183 -> 376 s, shuffle 1.03 -> 0.57 GB, spill 0.00 -> 0.00 GB, read 0.52 -> 0.28 GB, longest task 105 -> 21 s, peak JVM execution memory of a task 134 -> 134 MB; at 6 GB of input CPU 7280 -> 1857 s, shuffle 6.95 -> 4.22 GB, spill 0.00 -> 0.00 GB, read 3.19 -> 1.75 GB, longest task 131 -> 24 s, peak JVM execution memory of a task 336 -> 336 MB; with hot keys, at 1 GB of input CPU 1327 -> 464 s, shuffle 1.03 -> 0.57 GB, spill 0.00 -> 0.00 GB, read 0.52 -> 0.28 GB, longest task 121 -> 28 s, peak JVM execution memory of a task 134 -> 134 MB.

@@ -8,10 +8,17 @@ from ratelake.sources.documents import split_elements
 
 # A value's kind by its first character. Any other opens a number.
 _KINDS = {"{": "object", "[": "array", '"': "string", "t": "boolean", "f": "boolean", "n": "null", "": "absent"}
-_VARIANT_KINDS = {"STRING": "string", "BOOLEAN": "boolean", "VOID": "null", "BIGINT": "integer"}
+_LEAF_KINDS = {
+    "STRING": "string",
+    "BIGINT": "integer",
+    "BOOLEAN": "boolean",
+    "VOID": "null",
+    "ARRAY<VOID>": "array",
+    "OBJECT<>": "object",
+}
 _STRING = r'"(?:[^"\\]++|\\.)*+"'
-# The plan has a step per level, and every value of a VARIANT carries a copy of all its distinct keys.
-_MAX_NESTING, _MAX_KEY_BYTES, _MAX_BYTES = 7, 4 << 10, 8 << 20
+# The plan has a step per level, and a VARIANT is held whole.
+_MAX_NESTING, _MAX_BYTES = 7, 8 << 20
 
 
 def _look_up(kinds: dict[str, str], key: Column) -> Column:
@@ -35,50 +42,63 @@ def explode_values(elements: DataFrame, numbered: bool = False, max_depth: int |
     text, kind = F.col("element"), F.col("kind")
     parsed = elements.withColumn("value", once(_as_variant(text)))
     is_unsuited = text.isNotNull() & F.isnull("value")
-    walked = parsed.where(~is_unsuited).drop("element")
-    walked = walked.withColumns({"steps": F.array().cast("array<string>"), "kind": F.lit(None).cast("string")})
-    for _ in range(_MAX_NESTING + 1):
-        walked = walked.select(*elements.drop("element").columns, F.inline(_open_level(numbered)))
+    walked = _walk(parsed.where(~is_unsuited).drop("element"), numbered)
     if max_depth is not None:
         walked = walked.where(F.size("steps") <= max_depth)
     split = split_elements(parsed.where(is_unsuited).drop("value"), numbered, max_depth)
     split_kind = F.when(text.try_cast("long").isNotNull(), "integer").otherwise(kind_of(F.substring(text, 1, 1)))
-    values = walked.drop("value").unionByName(split.withColumn("kind", split_kind).drop("element"))
+    values = walked.unionByName(split.withColumn("kind", split_kind).drop("element"))
     is_whole = kind == "integer"
     return values.withColumns({"is_whole": is_whole, "kind": F.when(is_whole, "number").otherwise(kind)})
 
 
 def _as_variant(text: Column) -> Column:
-    """Null for a text that is too long, deep or rich in keys, or that the parser refuses, as it does repeated keys."""
+    """Null for a text that is too long or deep, or that the parser refuses, as it does repeated keys."""
     flat = rf'[^"\[\]{{}}]++|{_STRING}'
     shallow = f"(?:{flat})*+"
     for _ in range(_MAX_NESTING):
         shallow = rf"(?:{flat}|[\[{{]{shallow}[\]}}])*+"
-    keys = F.array_distinct(F.regexp_extract_all(text, F.lit(rf"({_STRING})\s*+:|{_STRING}"), 1))
-    has_few_keys = (F.octet_length(text) <= _MAX_KEY_BYTES) | (F.octet_length(F.array_join(keys, "")) <= _MAX_KEY_BYTES)
-    is_suited = (F.octet_length(text) <= _MAX_BYTES) & text.rlike(rf"\A{shallow}\z") & has_few_keys
+    is_suited = (F.octet_length(text) <= _MAX_BYTES) & text.rlike(rf"\A{shallow}\z")
     return F.when(is_suited, F.try_parse_json(text))
 
 
-def _open_level(numbered: bool) -> Column:
-    """The row itself, with its ``kind`` in the place of its ``value``, and a row for each value directly within."""
-    value, steps, no_kind = F.col("value"), F.col("steps"), F.lit(None).cast("string")
+def _open_level(values: DataFrame, level: int) -> DataFrame:
+    """Replace each ``value`` by those directly within it, with their place and key. One that holds none stays."""
+    children = values.sparkSession.tvf.variant_explode_outer(F.col("value").outer())
+    opened = values.lateralJoin(children.toDF(f"place_{level}", f"key_{level}", "child"))
+    return opened.withColumn("value", F.coalesce("child", "value")).drop("child")
 
-    def itself(kind: Column) -> Column:
-        return F.array(F.struct(steps, kind.alias("kind"), F.lit(None).cast("variant").alias("value")))
 
-    def child(inner: Column, *step: Column) -> Column:
-        further = F.array_append(steps, F.concat(*step))
-        return F.struct(further.alias("steps"), no_kind.alias("kind"), inner.alias("value"))
+def _step(level: int, numbered: bool) -> Column:
+    """The step that leads to a leaf at this level, or null if the leaf lies higher."""
+    place, key = F.col(f"place_{level}"), F.col(f"key_{level}")
+    item = F.concat(F.lit("["), place.cast("string"), F.lit("]")) if numbered else F.when(place.isNotNull(), "[]")
+    return F.coalesce(F.concat(F.lit("."), key), item)
 
-    def item(inner: Column, place: Column) -> Column:
-        return child(inner, F.lit("["), place.cast("string") if numbered else F.lit(""), F.lit("]"))
 
-    entries = F.map_entries(value.try_cast("map<string,variant>"))
-    fields = F.transform(entries, lambda entry: child(entry["value"], F.lit("."), entry["key"]))
-    return F.coalesce(
-        F.when(value.isNull(), itself(F.col("kind"))),
-        F.concat(F.transform(value.try_cast("array<variant>"), item), itself(F.lit("array"))),
-        F.concat(fields, itself(F.lit("object"))),
-        itself(_look_up(_VARIANT_KINDS, F.schema_of_variant(value))),
+def _walk(parsed: DataFrame, numbered: bool) -> DataFrame:
+    """Replace ``value`` by the ``steps`` and ``kind`` of itself and of all that it holds.
+
+    Opening every level leaves a row per leaf: a scalar or an empty container. Each other container is reported
+    along with its first leaf, the one whose places below the container are all 0. All levels run in one stage of
+    generated code, where a VARIANT's keys are shared by its values instead of being copied with each.
+    """
+    leaves, levels = parsed, range(1, _MAX_NESTING + 1)
+    for level in levels:
+        leaves = _open_level(leaves, level)
+
+    def last_level_from(place: int) -> Column:
+        return F.greatest(F.lit(0), *[F.when(F.col(f"place_{level}") >= place, level) for level in levels])
+
+    carried, value, depth = parsed.drop("value").columns, F.col("value"), F.col("depth")
+    leaves = leaves.select(
+        *carried,
+        F.array([_step(level, numbered) for level in levels]).alias("steps"),
+        F.when(value.isNotNull(), _look_up(_LEAF_KINDS, F.schema_of_variant(value))).alias("kind"),
+        last_level_from(1).alias("top"),
+        last_level_from(0).alias("bottom"),
     )
+    inward = F.get("steps", depth)
+    kind = F.when(inward.isNull(), F.col("kind")).when(inward.startswith("."), "object").otherwise("array")
+    values = leaves.withColumn("depth", F.explode(F.sequence("top", "bottom")))
+    return values.select(*carried, F.slice("steps", 1, depth).alias("steps"), kind.alias("kind"))

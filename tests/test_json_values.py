@@ -1,7 +1,9 @@
 """Values are found and typed alike, whether or not their text suits VARIANT. The documents are made up."""
 
 import json
+import re
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -22,13 +24,17 @@ UNKNOWN = [
 ITEMS = [f'{{{FIELDS}, "x": {unknown}}}' for unknown in UNKNOWN]
 
 
-def test_ordinary_documents_are_only_cut_in_python(spark, monkeypatch):
+@pytest.fixture
+def no_splitting_in_python(monkeypatch):
     def refuse(batches, **_):
         if any(len(batch) for batch in batches):
             raise RuntimeError("an ordinary element was split in Python")
         return iter(())
 
     monkeypatch.setattr(cutter, "split_batches", refuse)
+
+
+def test_ordinary_documents_are_only_cut_in_python(spark, no_splitting_in_python):
     files = files_table(spark, document_with(5))
     faults = locate_faults(files)
     assert "EvalPython" not in faults._jdf.queryExecution().executedPlan().toString()
@@ -60,3 +66,22 @@ def test_every_value_gives_one_row(spark):
     expected += [(n, *found) for n in (-1, -2) for found in [("", "object"), (".?", "number"), (".?", "array")]]
     values = json_values.explode_values(spark.createDataFrame(rows, "n int, element string"))
     assert_rows(values.selectExpr("n", "array_join(steps, '')", "kind"), expected)
+
+
+def test_null_texts_repeated_rows_and_empty_containers(spark):
+    schema, text = "n int, element string", '[[], [{"": {}}, null], 7]'
+    found = [("", "array"), ("[0]", "array"), ("[1]", "array"), ("[1][0]", "object"), ("[1][0].", "object")]
+    found += [("[1][1]", "null"), ("[2]", "number")]
+    elements = spark.createDataFrame([(1, text), (1, text), (None, "{}"), (2, None), (3, "null")], schema)
+    values = json_values.explode_values(elements, numbered=True).selectExpr("n", "array_join(steps, '')", "kind")
+    assert_rows(values, [(1, *row) for row in found * 2] + [(None, "", "object"), (2, "", None), (3, "", "null")])
+    assert json_values.explode_values(spark.createDataFrame([], schema)).isEmpty()
+
+
+def test_all_levels_are_opened_in_one_generated_stage_however_many_keys(spark, no_splitting_in_python):
+    text = json.dumps({f"key {n}": [n] for n in range(1000)})
+    values = json_values.explode_values(spark.createDataFrame([(text,)], "element string").repartition(2))
+    assert len(values.collect()) == 2001
+    plan = values._jdf.queryExecution().executedPlan().toString()
+    stages = re.findall(r"\*\((\d+)\) Generate variant_explode", plan)
+    assert len(stages) == json_values._MAX_NESTING and len(set(stages)) == 1
