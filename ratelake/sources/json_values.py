profile_document_fields: unpack each file once instead of twice

Symptom: Every file was unpacked, cut and written to the shuffle twice.
Evidence: At ten times sf0.1, two stages each read all 8,000 files and wrote 45 MB. Spark had pushed a null test below the shuffle in one of the plan's two branches, so they could not share it.
Fix: Both branches are chosen by one condition that stays above the shuffle, and Spark reuses the exchange.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1183 -> 376 s, shuffle 1.03 -> 0.57 GB, spill 0.00 -> 0.00 GB, read 0.52 -> 0.28 GB, longest task 105 -> 21 s, peak JVM execution memory of a task 134 -> 134 MB; at 6 GB of input CPU 7280 -> 1857 s, shuffle 6.95 -> 4.22 GB, spill 0.00 -> 0.00 GB, read 3.19 -> 1.75 GB, longest task 131 -> 24 s, peak JVM execution memory of a task 336 -> 336 MB; with hot keys, at 1 GB of input CPU 1327 -> 464 s, shuffle 1.03 -> 0.57 GB, spill 0.00 -> 0.00 GB, read 0.52 -> 0.28 GB, longest task 121 -> 28 s, peak JVM execution memory of a task 134 -> 134 MB.

@@ -41,7 +41,8 @@ def explode_values(elements: DataFrame, numbered: bool = False, max_depth: int |
     """
     text, kind = F.col("element"), F.col("kind")
     parsed = elements.withColumn("value", once(_as_variant(text)))
-    is_unsuited = text.isNotNull() & F.isnull("value")
+    # A separate test of the text would be pushed into the input of one branch, which the other could then not share.
+    is_unsuited = F.isnull("value") != text.isNull()
     walked = _walk(parsed.where(~is_unsuited).drop("element"), numbered)
     if max_depth is not None:
         walked = walked.where(F.size("steps") <= max_depth)

@@ -85,3 +85,16 @@ def test_all_levels_are_opened_in_one_generated_stage_however_many_keys(spark, n
     plan = values._jdf.queryExecution().executedPlan().toString()
     stages = re.findall(r"\*\((\d+)\) Generate variant_explode", plan)
     assert len(stages) == json_values._MAX_NESTING and len(set(stages)) == 1
+
+
+def test_a_profile_unpacks_each_file_once(spark, monkeypatch):
+    n_cuts, cut_values = spark.sparkContext.accumulator(0), cutter.cut_values
+
+    def counted(window, outline):
+        n_cuts.add(1)
+        return cut_values(window, outline)
+
+    monkeypatch.setattr(cutter, "cut_values", counted)
+    profile = profile_fields(files_table(spark, document_with(5), document_with(6))).collect()
+    assert {row.n_files for row in profile} == {2}
+    assert n_cuts.value == 2
